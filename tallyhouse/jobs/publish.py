@@ -1,0 +1,57 @@
+"""Write reports to folders, and run everything from CSV files to reports in one call."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from datetime import date
+
+from pyspark.sql import DataFrame
+
+from tallyhouse.jobs.load import Load, load_folder
+from tallyhouse.jobs.refresh import TableRun, rebuild
+from tallyhouse.operators.audits import load_audit
+from tallyhouse.operators.reports import standard_reports
+from tallyhouse.session import concurrently
+from tallyhouse.sources.extract import Poll
+from tallyhouse.sources.operational_store import OperationalStore
+from tallyhouse.sources.warehouse import Warehouse, current_rows
+
+
+@dataclass(frozen=True)
+class FullRun:
+    """What ``files_to_reports`` did. After a load that failed, there is nothing but ``load``."""
+
+    load: Load
+    refreshed: list[TableRun] = field(default_factory=list)
+    reports: dict[str, DataFrame] = field(default_factory=dict)
+
+
+def export(report: DataFrame, folder: str) -> DataFrame:
+    """Write a report to a new folder and read it back. The files of a sorted report follow its order."""
+    report.write.parquet(folder)
+    return report.sparkSession.read.schema(report.schema).parquet(folder)
+
+
+def export_all(reports: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """``export`` each report to a subfolder with its name."""
+    spark = next(iter(reports.values())).sparkSession
+    return dict(zip(reports, concurrently(spark, lambda name: export(reports[name], f"{folder}/{name}"), reports)))
+
+
+def warehouse_reports(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The five standard reports on the warehouse as it is now."""
+    return standard_reports(current_rows(warehouse.fact_transactions), current_rows(warehouse.dim_customer))
+
+
+def files_to_reports(
+    csv_folder: str, store: OperationalStore, warehouse: Warehouse, reports_folder: str, as_of: date
+) -> FullRun:
+    """Load a delivery, rebuild the warehouse from it, and write the load audit and the five reports."""
+    load = load_folder(store, csv_folder)
+    if not load.succeeded:
+        return FullRun(load)
+    snapshot = store.current()
+    refreshed = rebuild(Poll(snapshot), warehouse, as_of)
+    reports = {"load_audit": load_audit(snapshot.tables(), as_of)} | warehouse_reports(warehouse)
+    return FullRun(load, refreshed, export_all(reports, reports_folder))

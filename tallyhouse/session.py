@@ -1,0 +1,50 @@
+"""Session settings, and small helpers that need a session."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+import pyarrow as pa
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+# No result depends on these settings. They let Spark split the partitions of busy keys.
+SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
+MAX_CONCURRENT_JOBS = 8
+
+
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session with ``SETTINGS``, overridden by ``settings``."""
+    builder = SparkSession.builder.appName("tallyhouse").config(map=SETTINGS | dict(settings or {}))
+    return (builder.master(master) if master else builder).getOrCreate()
+
+
+def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A DataFrame of a few literal rows, such as declared rules or a run log.
+
+    Going through Arrow gives Spark the exact size, and starts no Python worker.
+    """
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Run independent Spark jobs side by side, so that small ones do not leave the cluster idle."""
+    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        return [future.result() for future in running]

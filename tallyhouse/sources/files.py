@@ -1,0 +1,60 @@
+"""Small operations on any file system that Spark can reach. Table data never passes through here."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder, which need not exist yet."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = str(path).rstrip("/")
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._root = self._hadoop_path(self.path)
+        self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def names(self) -> list[str]:
+        """Sorted names of the files and folders inside."""
+        if not self._fs.exists(self._root):
+            return []
+        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._root))
+
+    def read_text(self, name: str) -> str:
+        stream = self._fs.open(self._child(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Create a file that appears whole or not at all. An existing file is never replaced."""
+        draft, target = self._child(f".draft-{uuid.uuid4().hex}"), self._child(name)
+        stream = self._fs.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self._fs.exists(target) or not self._fs.rename(draft, target):
+            raise FileExistsError(f"{self.path}/{name} was created by another writer")
+
+    def _child(self, name: str):
+        return self._hadoop_path(self._root, name)
+
+
+class NewFolder(Folder):
+    """A subfolder with a random name. Only such a folder, which holds nothing older, is ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.name = f"{prefix}{uuid.uuid4().hex}"
+        super().__init__(spark, f"{parent}/{self.name}")
+
+    def remove(self) -> None:
+        self._fs.delete(self._root, True)
+
+    def remove_on_exit(self) -> None:
+        """Create the folder, and have it removed when the Spark application ends."""
+        self._fs.mkdirs(self._root)
+        self._fs.deleteOnExit(self._root)

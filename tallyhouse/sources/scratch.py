@@ -1,0 +1,59 @@
+"""Intermediate tables in the cluster's shared folder, where they outlive any executor."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.sources.files import NewFolder
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+_root_by_application: dict[str, str] = {}
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path for data that is needed until the Spark application ends."""
+    application = spark.sparkContext.applicationId
+    if application not in _root_by_application:
+        root = NewFolder(spark, _shared_folder(spark), "tallyhouse-")
+        root.remove_on_exit()
+        _root_by_application[application] = root.path
+    return f"{_root_by_application[application]}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Write the rows once and read them back.
+
+    This cuts the lineage, fixes the rows for all later readers, and tells Spark their true size.
+    """
+    spark = rows.sparkSession
+    path = scratch_folder(spark, "rows")
+    rows.write.partitionBy(*partition_by).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    """``materialize``, which also takes one aggregate of the rows while they are written."""
+    observation = Observation()
+    written = materialize(rows.observe(observation, measure.alias("measure")))
+    return written, observation.get["measure"]
+
+
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """``materialize``, which also counts the rows."""
+    return materialize_measured(rows, F.count("*"))
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if context.master.startswith("local"):
+        return tempfile.gettempdir()
+    raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
