@@ -1,12 +1,16 @@
 """Strict reading of CSV records and of their cells.
 
 Spark's CSV parser repairs bad quoting and its casts accept text such as ``2025`` for a date, so
-neither can tell a faulty record from a sound one. These expressions can. The per-column ones
-are SQL text, so that the checks for all sixty columns can be composed into one expression.
+neither can tell a faulty record from a sound one. These expressions can.
+
+Records of all tables are read in one pass, so cells are named by position: ``cell_5`` is the
+sixth cell's text, and ``money_5`` its value in the tables that have an amount there. Most of the
+expressions are SQL text, so that the checks for all columns can be composed into one.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
@@ -14,58 +18,89 @@ from pyspark.sql import functions as F
 
 from tallyhouse.model.operational import DATE, MONEY, SMALLINT, TABLES, TEXT, TIME, Table
 
+CELLS = tuple(f"cell_{position}" for position in range(max(len(table.fields) for table in TABLES.values())))
+
 # A cell is quoted, with inner quotes doubled, or bare. The quantifiers never give back, so
 # matching takes linear time and constant stack however long the cell is.
 _CELL = r'"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+'
 
-# What the text of each type must look like, apart from spaces around it.
+# Each type's name in columns, and what its text must look like apart from spaces around it.
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_SHAPES = {
-    SMALLINT: r"[+-]?[0-9]+",
-    MONEY: r"[+-]?[0-9]+(?:\.[0-9]+)?",
-    DATE: _DAY,
-    TIME: _DAY + r"[ T](?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6})?",
+_TYPES = {
+    SMALLINT: ("number", r"[+-]?[0-9]+"),
+    MONEY: ("money", r"[+-]?[0-9]+(?:\.[0-9]+)?"),
+    DATE: ("date", _DAY),
+    TIME: ("time", _DAY + r"[ T](?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6})?"),
 }
 
 
-def split_cells(record: Column) -> Column:
-    """The cell texts of a record, or null if its quoting is broken.
-
-    A bare empty cell is null and a quoted empty one is ''. Nothing is trimmed.
-    """
+def raw_cells(record: Column) -> Column:
+    """The cells of a record as they were written, or null if its quoting is broken."""
     plain = ~(record.contains('"') | record.contains("\r") | record.contains("\n"))
-    raw_cells = F.when(plain, F.split(record, ",")).when(
+    return F.when(plain, F.split(record, ",")).when(
         record.rlike(rf"\A(?:{_CELL})(?:,(?:{_CELL}))*+\z"),
         F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CELL}),")),
     )
-    return F.transform(raw_cells, _unquoted)
+
+
+def unquoted(raw: str) -> str:
+    """SQL for the text of a raw cell. A bare empty cell is null and a quoted empty one is ''. Nothing is trimmed."""
+    inside = f"""replace(substr({raw}, 2, length({raw}) - 2), '""', '"')"""
+    return f"""CASE WHEN startswith({raw}, '"') THEN {inside} WHEN {raw} != '' THEN {raw} END"""
 
 
 def cell_text(table: Table, column: str) -> str:
-    """SQL for a column's text in the ``cells`` of a well-formed record."""
-    return f"cells[{table.position(column)}]"
+    """The name under which a record holds a column's text."""
+    return CELLS[table.position(column)]
 
 
 def cell_value(table: Table, column: str) -> str:
-    """SQL for a column's typed value; null if the text does not fit the type or length."""
+    """SQL for a column's typed value in a record that has its ``parsed_cells``; null if the text does not fit."""
     field, text = table.field(column), cell_text(table, column)
     if field.type != TEXT:
-        return rf"IF({text} RLIKE r'\A *+{_SHAPES[field.type]} *+\z', try_cast({text} AS {field.type}), NULL)"
+        return _value_name(table.position(column), field.type)
     fitted = f"rpad({text}, {field.length})" if field.padded else text
-    return f"IF(octet_length({text}) <= {field.length} OR length({text}) <= {field.length}, {fitted}, NULL)"
+    return f"IF(length({text}) <= {field.length}, {fitted}, NULL)"
+
 
+def parsed_cells(tables: Iterable[Table]) -> list[str]:
+    """SQL columns with the value of every cell that is not text, and with the ``lengths`` that text may have."""
+    values = [
+        rf"""IF(table_name IN ({", ".join(map(repr, names))}) AND {CELLS[position]} RLIKE r'\A *+{_TYPES[kind][1]} *+\z',
+            try_cast({CELLS[position]} AS {kind}), NULL) AS {_value_name(position, kind)}"""
+        for (position, kind), names in _typed_positions(tables).items()
+    ]
+    lengths = by_table(lambda table: f"array({', '.join(str(f.length or 'NULL') for f in table.fields)})", tables)
+    return [*values, f"{lengths} AS lengths"]
 
-def is_ill_typed(table: Table, column: str) -> str:
-    """SQL that is true if a column has text, but no value of its type."""
-    return f"({cell_text(table, column)} IS NOT NULL AND {cell_value(table, column)} IS NULL)"
+
+def misfits(tables: Iterable[Table]) -> list[str]:
+    """For each of ``CELLS``, SQL that is true if it has text that does not fit its column."""
+    typed = _typed_positions(tables)
+
+    def misfit(position: int) -> str:
+        unparsed = [f"{_value_name(place, kind)} IS NULL" for place, kind in typed if place == position]
+        too_long = f"(length({CELLS[position]}) <= get(lengths, {position})) IS NOT TRUE"
+        return " AND ".join([f"{CELLS[position]} IS NOT NULL", *unparsed, too_long])
+
+    return [misfit(position) for position in range(len(CELLS))]
 
 
 def by_table(sql_for: Callable[[Table], str], tables: Iterable[Table] = TABLES.values()) -> str:
-    """SQL that picks an expression by ``table_name``, so that one scan serves records of all tables."""
+    """SQL that picks an expression by the record's ``table_name``."""
     branches = " ".join(f"WHEN '{table.name}' THEN {sql_for(table)}" for table in tables)
     return f"CASE table_name {branches} END"
 
 
-def _unquoted(cell: Column) -> Column:
-    inside = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
-    return F.when(cell.startswith('"'), inside).when(cell != "", cell)
+def _typed_positions(tables: Iterable[Table]) -> dict[tuple[int, str], list[str]]:
+    """For each position and type other than text, the tables that have such a column there."""
+    names = defaultdict(list)
+    for table in tables:
+        for position, field in enumerate(table.fields):
+            if field.type != TEXT:
+                names[position, field.type].append(table.name)
+    return names
+
+
+def _value_name(position: int, kind: str) -> str:
+    return f"{_TYPES[kind][0]}_{position}"

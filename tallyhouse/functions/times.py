@@ -44,6 +44,12 @@ def hour_start(time: Column | str) -> Column:
     return F.make_timestamp_ntz(F.year(time), F.month(time), F.dayofmonth(time), F.hour(time), zero, zero)
 
 
+def second_start(time: Column) -> Column:
+    """The time cut to whole seconds."""
+    parts = (F.year, F.month, F.dayofmonth, F.hour, F.minute, F.second)
+    return F.make_timestamp_ntz(*(part(time) for part in parts))
+
+
 def micros_between(start: Column, end: Column) -> Column:
     """``end`` minus ``start`` in microseconds."""
     seconds = (end - start).cast("decimal(18,6)")

@@ -18,7 +18,7 @@ from tallyhouse.sources.stored_table import InputPiece, StoredTable
 
 _REPORTED = ("transaction_type", "status", "amount")
 
-VERSIONS = by_month(Layout(feed_columns("txns", *FACT_KEY, *VERSION_ORDER, *_REPORTED)))
+VERSIONS = by_month(Layout(feed_columns("txns", *FACT_KEY, *VERSION_ORDER, *_REPORTED), FACT_KEY))
 
 REPORT = Layout(
     {

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.model.operational import feed_columns
-from tallyhouse.model.star import TXN_MONTH, Layout, by_month
+from tallyhouse.model.star import FACT_KEY, TXN_MONTH, Layout, by_month
 from tallyhouse.operators.combine import lookup
 from tallyhouse.operators.star import with_month
 from tallyhouse.operators.versions import newest, version
@@ -17,7 +17,7 @@ from tallyhouse.sources.stored_table import StoredTable
 from tallyhouse.sources.warehouse import visible
 
 # A transaction table that physically holds one row per id.
-TXNS_BY_ID = by_month(Layout(feed_columns("txns"), ("transaction_id",)))
+TXNS_BY_ID = by_month(Layout(feed_columns("txns"), FACT_KEY))
 
 
 def compact(table: StoredTable, months: Collection[int] | None = None) -> None:
@@ -34,17 +34,17 @@ def merge_by_id(table: StoredTable, changes: DataFrame) -> None:
     A corrected date moves the row to its new month. Only months that gain or lose a row are
     rewritten. Merging the same changes again, or batches in another order, gives the same table.
     """
-    key = table.layout.key
+    key = ["transaction_id"]
     stored = table.read().select(*key, version().alias("stored_version"), F.col(TXN_MONTH).alias("old_month"))
     winners, months = materialize_measured(
         with_month(newest(changes, key))
-        .join(stored, list(key), "left")
+        .join(stored, key, "left")
         .where(F.col("stored_version").isNull() | (version() > F.col("stored_version"))),
         F.array_union(F.collect_set(TXN_MONTH), F.collect_set("old_month")),
     )
 
     def merged(rows: DataFrame) -> DataFrame:
-        untouched = rows.join(winners.select(*key), list(key), "left_anti")
+        untouched = rows.join(winners.select(*key), key, "left_anti")
         return untouched.unionByName(winners.select(*rows.columns))
 
     table.rewrite(merged, months)

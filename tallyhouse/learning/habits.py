@@ -47,7 +47,7 @@ def unusual_txn_scores(txns: DataFrame, accounts: DataFrame, details: Mapping[st
 
     surprises = {"amount": _amount_surprise()} | {trait: F.log(1 / _usual(trait, 1.0)) for trait in _TRAITS}
     parts = {name: f"{name}_surprise" for name in surprises}
-    greatest = F.greatest(*(F.expr(f"struct({column} AS surprise, '{name}' AS name)") for name, column in parts.items()))
+    greatest = F.greatest(*(F.expr(f"struct({parts[name]} AS surprise, '{name}' AS name)") for name in parts))
     return (
         lookup(described, habits, cell)
         .withColumns({parts[name]: surprise for name, surprise in surprises.items()})
@@ -75,6 +75,7 @@ def _described(txns: DataFrame, accounts: DataFrame, details: Mapping[str, DataF
         "cashout_channel || transfer_method || merchant_country AS channel",
         "merchant_name || destination_account_id || cashout_location AS paid_to",
     )
+    detailed = materialize(detailed)
     payees = detailed.groupBy("account_id", "paid_to").agg(F.expr("count(*) = 1 AND paid_to != '' AS payee"))
     typed_payees = lookup(payees, accounts.select("account_id", "account_type"), "account_id", "left")
     return lookup(detailed, typed_payees.fillna("", "account_type"), ["account_id", "paid_to"]).drop("paid_to")

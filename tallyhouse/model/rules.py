@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 from tallyhouse.model.operational import TABLES, Field, Table
@@ -76,3 +76,13 @@ RULES = tuple(Rule(number, *declared) for number, declared in enumerate(_DECLARE
 def rules_of(*kinds: str, table: Table | None = None) -> list[Rule]:
     """The rules of the given kinds, on one table or on all."""
     return [rule for rule in RULES if rule.kind in kinds and table in (None, rule.table)]
+
+
+def tables_of(rules: Iterable[Rule]) -> list[Table]:
+    """The tables on which the rules are declared, each once."""
+    return list(dict.fromkeys(rule.table for rule in rules))
+
+
+def keys_of(foreign_keys: Iterable[Rule]) -> list[Rule]:
+    """The keys that the foreign keys point at, each once."""
+    return list(dict.fromkeys(rule.key for rule in foreign_keys))

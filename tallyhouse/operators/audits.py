@@ -12,9 +12,9 @@ from tallyhouse.functions.money import TOTAL
 from tallyhouse.functions.payments import is_expired, is_type
 from tallyhouse.functions.times import micros_between
 from tallyhouse.model.operational import DETAIL_TYPES
-from tallyhouse.model.rules import FOREIGN_KEY, rules_of
+from tallyhouse.model.rules import FOREIGN_KEY, keys_of, rules_of
 from tallyhouse.operators.combine import stack
-from tallyhouse.operators.constraints import key_number, table_entries
+from tallyhouse.operators.constraints import table_entries, value_uses
 from tallyhouse.operators.star import by_reference
 from tallyhouse.session import small_frame
 
@@ -50,8 +50,7 @@ def load_audit(tables: Tables, as_of: date) -> DataFrame:
     A check that finds nothing shows 0.
     """
     audits = [
-        _counts(tables[name], {(1, name): F.lit(True)}) for name in tables
-    ] + [
+        *(_counts(rows, {(1, name): F.lit(True)}) for name, rows in tables.items()),
         type_profile(tables["txns"]).selectExpr(
             "stack(2, 2, transaction_type, txns, 7, transaction_type, without_card) AS (audit, check_name, n)"
         ),
@@ -152,23 +151,18 @@ def orphan_summary(tables: Tables, later_rows: Tables) -> DataFrame:
     ``later_rows`` holds, by table, the rows that arrived after the snapshot.
     """
     foreign_keys = rules_of(FOREIGN_KEY)
-    keys = list(dict.fromkeys(rule.key for rule in foreign_keys))
-    held = [table_entries(tables, keys).withColumn("in_snapshot", F.lit(True))]
+    keys = keys_of(foreign_keys)
+    entries = [table_entries(tables, [*keys, *foreign_keys]).withColumn("is_later", F.lit(False))]
     if later_keys := [key for key in keys if key.table.name in later_rows]:
-        held.append(table_entries(later_rows, later_keys).withColumn("in_snapshot", F.lit(False)))
-    parents = stack(held).groupBy(F.col("rule").alias("key"), "value").agg(F.bool_or("in_snapshot").alias("in_snapshot"))
+        entries.append(table_entries(later_rows, later_keys).withColumn("is_later", F.lit(True)))
     counts = (
-        table_entries(tables, foreign_keys)
-        .groupBy("rule", "value")
-        .agg(F.count("*").alias("children"))
-        .withColumn("key", key_number())
-        .join(parents, ["key", "value"], "left")
+        value_uses(stack(entries), later_holders=F.count_if("is_later"))
         .groupBy("rule")
         .agg(
-            F.expr("sum(children) AS checked"),
-            F.expr("sum(children) FILTER (WHERE in_snapshot IS NOT TRUE) AS orphans"),
-            F.expr("count_if(in_snapshot IS NOT TRUE) AS missing_keys"),
-            F.expr("sum(children) FILTER (WHERE in_snapshot IS NULL) AS unresolved"),
+            F.expr("sum(times) AS checked"),
+            F.expr("sum(IF(holders = later_holders, times, 0)) AS orphans"),
+            F.expr("count_if(holders = later_holders) AS missing_keys"),
+            F.expr("sum(IF(holders = 0, times, 0)) AS unresolved"),
         )
     )
     declared = small_frame(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.payments import is_expired
@@ -14,6 +14,8 @@ from tallyhouse.operators.star import by_reference
 # A whole run of digits, in which one space or hyphen may stand between two digits.
 _WRITTEN_NUMBER = r"[0-9](?:[ -]?[0-9])*+"
 
+VISIBLE_DIGITS = 4
+
 
 def expired_card_share(cards: DataFrame, as_of: date) -> DataFrame:
     """The share of cards that expired before the month of ``as_of``: per recorded status, and of all."""
@@ -55,12 +57,38 @@ def card_number_leaks(txns: DataFrame, cards: DataFrame) -> DataFrame:
     The numbers in a description are extracted and joined to the cards, so the work grows with the
     text and not with text times cards. The result names the card, and never shows its number.
     """
-    written = F.regexp_extract_all("description", F.lit(_WRITTEN_NUMBER), 0)
-    numbers = F.array_distinct(F.transform(written, lambda number: F.translate(number, " -", "")))
-    mentions = txns.where(F.col("description").rlike("[0-9]")).select(
-        "transaction_id", "account_id", F.explode(numbers).alias("card_number")
-    )
     issued = cards.selectExpr("card_number", "card_id", "account_id AS card_account_id")
-    return lookup(mentions, issued, "card_number").selectExpr(
+    return lookup(_mentions(txns, "transaction_id", "account_id"), issued, "card_number").selectExpr(
         "transaction_id", "card_id", "card_account_id = account_id AS own_card"
     )
+
+
+def masked_descriptions(txns: DataFrame, cards: DataFrame) -> DataFrame:
+    """The descriptions that leak a card, with all but the last digits of each such number starred out.
+
+    Other numbers, such as those of invoices, stay as they are.
+    """
+    leaks = lookup(_mentions(txns, "transaction_id", "description"), cards, "card_number", "left_semi")
+    hidden_digit = rf"[0-9](?=(?:[ -]?[0-9]){{{VISIBLE_DIGITS}}})"
+
+    def masked(piece: Column) -> Column:
+        is_leak = F.array_contains("leaked", _digits(piece))
+        return F.when(is_leak, F.regexp_replace(piece, hidden_digit, "*")).otherwise(piece)
+
+    pieces = F.regexp_extract_all("description", F.lit(f"{_WRITTEN_NUMBER}|[^0-9]++"), 0)
+    return (
+        leaks.groupBy("transaction_id", "description")
+        .agg(F.collect_set("card_number").alias("leaked"))
+        .select("transaction_id", F.array_join(F.transform(pieces, masked), "").alias("description"))
+    )
+
+
+def _mentions(txns: DataFrame, *keep: str) -> DataFrame:
+    """Each different number in a description, as the ``card_number`` that it might be."""
+    numbers = F.transform(F.regexp_extract_all("description", F.lit(_WRITTEN_NUMBER), 0), _digits)
+    with_digits = txns.where(F.col("description").rlike("[0-9]"))
+    return with_digits.select(*keep, F.explode(F.array_distinct(numbers)).alias("card_number"))
+
+
+def _digits(written: Column) -> Column:
+    return F.translate(written, " -", "")

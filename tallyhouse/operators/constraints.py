@@ -19,12 +19,15 @@ from tallyhouse.model.operational import Table
 from tallyhouse.model.rules import (
     DOMAIN,
     FOREIGN_KEY,
+    KEY_KINDS,
     LOCAL_KINDS,
     NOT_NULL,
     PRIMARY_KEY,
     RANGE,
     RULES,
     Rule,
+    keys_of,
+    tables_of,
 )
 from tallyhouse.operators.combine import lookup, stack
 
@@ -86,63 +89,85 @@ def constraint_report(entries: DataFrame, scopes: DataFrame) -> DataFrame:
 
 def violation_counts(entries: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Per scope and rule that has entries: their number, and how many of them break the rule."""
+    is_reference = of_rule(lambda rule: rule.kind == FOREIGN_KEY)
+    broken = F.when(is_reference, F.expr("holders = 0")).otherwise(F.expr("times > 1 OR value IS NULL"))
+    return (
+        value_uses(entries, scope)
+        .groupBy(*scope, "rule")
+        .agg(F.sum("times").alias("entries"), F.sum(F.when(broken, F.col("times")).otherwise(0)).alias("violations"))
+    )
+
+
+def value_uses(entries: DataFrame, scope: Sequence[str] = (), **more: Column) -> DataFrame:
+    """Per scope, rule and value: how many ``times`` it occurs, and how many ``holders`` it has in the rule's key.
+
+    A key and the foreign keys to it are counted side by side in one grouping, which needs no join.
+    The aggregates in ``more`` are taken over the same entries.
+    """
     slots = range(max(len(_sharing(rule)) for rule in RULES))
-    uses = (
+    uses = F.expr(f"array({', '.join(f'count_if(slot = {slot})' for slot in slots)}) AS uses")
+    rule_in_slot = of_rule(lambda key: [rule.number for rule in _sharing(key)], "key")[F.col("slot")]
+    return (
         entries.withColumns({"key": key_number(), "slot": of_rule(lambda rule: _sharing(rule).index(rule))})
         .groupBy(*scope, "key", "value")
-        .agg(F.expr(f"array({', '.join(f'count_if(slot = {slot})' for slot in slots)}) AS uses"))
-    )
-    broken = "IF(slot = 0, times > 1 OR value IS NULL, holders = 0)"
-    rule_by_slot = of_rule(lambda key: [rule.number for rule in _sharing(key)], "key")
-    return (
-        uses.selectExpr(*scope, "key", "value", "uses[0] AS holders", "posexplode(uses) AS (slot, times)")
+        .agg(uses, *(aggregate.alias(name) for name, aggregate in more.items()))
+        .selectExpr("*", "uses[0] AS holders", "posexplode(uses) AS (slot, times)")
         .where("times > 0")
-        .groupBy(*scope, rule_by_slot[F.col("slot")].alias("rule"))
-        .agg(F.sum("times").alias("entries"), F.expr(f"sum(IF({broken}, times, 0)) AS violations"))
+        .select(*scope, rule_in_slot.alias("rule"), "value", "times", "holders", *more)
     )
 
 
-def repeated_entries(entries: DataFrame, rules: Sequence[Rule], scope: Sequence[str], *more: Column) -> DataFrame:
-    """Entries of the key ``rules`` whose value is held more than once, with ``holders`` and ``more`` aggregates."""
-    held, value = entries_for(entries, rules), [*scope, "rule", "value"]
-    return lookup(held, held.groupBy(*value).agg(F.count("*").alias("holders"), *more).where("holders > 1"), value)
+def repeated_entries(entries: DataFrame, keys: Sequence[Rule], scope: Sequence[str], *more: Column) -> DataFrame:
+    """Entries of ``keys`` whose value is held more than once, with ``holders`` and ``more`` aggregates."""
+    held, value = entries_for(entries, keys), ["value", "rule", *scope]
+    repeated = held.groupBy(*value).agg(F.count("*").alias("holders"), *more).where("holders > 1")
+    return lookup(held, repeated, value)
 
 
-def orphan_entries(children: DataFrame, parents: DataFrame, rules: Sequence[Rule], scope: Sequence[str]) -> DataFrame:
-    """Entries of the foreign key ``rules`` whose value is not held by any entry among ``parents``."""
-    held = entries_for(parents, [rule.key for rule in rules]).selectExpr(*scope, "rule AS key", "value")
-    wanted = entries_for(children, rules).withColumn("key", key_number())
-    return lookup(wanted, held.distinct(), [*scope, "key", "value"], "left_anti").drop("key")
+def orphan_entries(
+    children: DataFrame, parents: DataFrame, foreign_keys: Sequence[Rule], scope: Sequence[str]
+) -> DataFrame:
+    """Entries of ``foreign_keys`` whose value is not held by any entry among ``parents``."""
+    held = entries_for(parents, keys_of(foreign_keys)).selectExpr("value", "rule AS key", *scope).distinct()
+    wanted = entries_for(children, foreign_keys).withColumn("key", key_number())
+    return lookup(wanted, held, held.columns, "left_anti").drop("key")
 
 
 def table_entries(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
     """The entries of typed tables for the given rules: ``table_name``, ``rule`` and ``value``."""
-    return stack(
-        unpack_entries(
-            tables[table.name].withColumn("table_name", F.lit(table.name)),
-            entry_list(table, rules, TYPED_COLUMNS),
-            "table_name",
-        )
-        for table in tables_of(rules)
-    )
+
+    def entries(table: Table) -> DataFrame:
+        listed = all_entries(key_entries(table, rules, TYPED_COLUMNS), broken_rules(table, rules, TYPED_COLUMNS))
+        return unpack_entries(tables[table.name], listed, f"'{table.name}' AS table_name")
+
+    return stack(map(entries, tables_of(rules)))
 
 
-def entry_list(table: Table, rules: Sequence[Rule], reading: Reading) -> str:
-    """SQL for the array of one row's entries. It holds null for a rule that the row has no entry for."""
+def key_entries(table: Table, rules: Sequence[Rule], reading: Reading) -> str:
+    """SQL for the array of a row's entries for the table's key rules. A null passes, except as a primary key."""
 
     def entry(rule: Rule) -> str:
         text = reading.text(table, rule.field.name)
-        if rule.kind in LOCAL_KINDS:
-            present, text = is_broken(rule, reading), "CAST(NULL AS string)"
-        else:
-            present = "TRUE" if rule.kind == PRIMARY_KEY else f"{text} IS NOT NULL"
-        return f"IF({present}, struct({rule.number} AS rule, {text} AS value), NULL)"
+        number = rule.number if rule.kind == PRIMARY_KEY else f"IF({text} IS NULL, NULL, {rule.number})"
+        return f"struct({number} AS rule, {text} AS value)"
+
+    return f"array({', '.join(entry(rule) for rule in rules if rule.table == table and rule.kind in KEY_KINDS)})"
+
 
-    return f"array({', '.join(entry(rule) for rule in rules if rule.table == table)})"
+def broken_rules(table: Table, rules: Sequence[Rule], reading: Reading) -> str:
+    """SQL for an array with, for each of the table's local rules, its number if the row breaks it, else null."""
+    local = [rule for rule in rules if rule.table == table and rule.kind in LOCAL_KINDS]
+    return f"array({', '.join(f'IF({is_broken(rule, reading)}, {rule.number}, NULL)' for rule in local)})"
+
+
+def all_entries(key_entries_sql: str, broken_rules_sql: str) -> str:
+    """SQL for one array with a row's key entries and an entry for each local rule that it breaks."""
+    local = f"CAST(arrays_zip({broken_rules_sql}, array()) AS array<struct<rule: int, value: string>>)"
+    return f"concat({key_entries_sql}, {local})"
 
 
 def unpack_entries(rows: DataFrame, entries_sql: str, *keep: str) -> DataFrame:
-    """One row for each entry in an ``entry_list``, with the ``keep`` columns of the row that it came from."""
+    """One row for each entry in an array, with the ``keep`` columns of the row that it came from."""
     return rows.selectExpr(*keep, f"inline({entries_sql})").where("rule IS NOT NULL")
 
 
@@ -177,11 +202,6 @@ def key_number() -> Column:
     return of_rule(lambda rule: rule.key.number)
 
 
-def tables_of(rules: Sequence[Rule]) -> list[Table]:
-    """The tables on which the rules are declared, each once."""
-    return list(dict.fromkeys(rule.table for rule in rules))
-
-
 def _sharing(rule: Rule) -> list[Rule]:
     """The rules whose values are compared with this rule's: a key first, then the foreign keys to it."""
     return [rule] if rule.kind in LOCAL_KINDS else [rule.key, *rule.key.foreign_keys]

@@ -7,24 +7,38 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.model.rules import DOMAIN, rules_of
+from tallyhouse.functions.times import MICROS_PER_HOUR, micros_between, second_start
+from tallyhouse.model.rules import DOMAIN, rules_of, tables_of
 from tallyhouse.operators.combine import stack
-from tallyhouse.operators.constraints import tables_of
 from tallyhouse.operators.versions import SNAPSHOT_BATCH
 from tallyhouse.session import small_frame
 
+LOOK_BACK_HOURS = (0, 1, 6, 24, 48, 7 * 24, 30 * 24)
+
 _COLUMN = ["table_name", "column_name"]
 
 
 def value_counts(tables: Mapping[str, DataFrame], columns: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Rows per table, column and value, as text. However many columns, there is one scan and one shuffle."""
-    cells = (
-        tables[table]
-        .selectExpr(f"'{table}' AS table_name", *(f"CAST({name} AS string) AS {name}" for name in names))
-        .unpivot("table_name", list(names), "column_name", "value")
-        for table, names in columns.items()
-    )
-    return stack(cells).groupBy(*_COLUMN, "value").agg(F.count("*").alias("row_count"))
+    """Rows per table, column and ``value``, which is shown as text. One scan and one shuffle serve all columns.
+
+    Until they are counted, cells keep their type and carry only the number of their column.
+    """
+    labels = [(table, name) for table, names in columns.items() for name in names]
+    types = [dict(tables[table].dtypes)[name] for table, name in labels]
+    slots = {type_name: f"value_{slot}" for slot, type_name in enumerate(dict.fromkeys(types))}
+
+    def cell(number: int) -> str:
+        values = (f"CAST({labels[number][1] if kind == types[number] else 'NULL'} AS {kind})" for kind in slots)
+        return f"{number}, {', '.join(values)}"
+
+    def cells(table: str) -> DataFrame:
+        own = [cell(number) for number, label in enumerate(labels) if label[0] == table]
+        return tables[table].selectExpr(f"stack({len(own)}, {', '.join(own)})").toDF("number", *slots.values())
+
+    table_names, column_names = (F.lit(list(names))[F.col("number")] for names in zip(*labels, strict=True))
+    as_text = F.coalesce(*(F.col(slot).cast("string") for slot in slots.values()))
+    counted = stack(map(cells, columns)).groupBy("number", *slots.values()).count()
+    return counted.select(table_names, column_names, as_text, "count").toDF(*_COLUMN, "value", "row_count")
 
 
 def value_profile(tables: Mapping[str, DataFrame], columns: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -120,3 +134,23 @@ def prior_maxima(history: DataFrame) -> DataFrame:
     """One row per ``batch_no`` with ``prior_max``: the greatest ``updated_at`` of all earlier batches."""
     earlier = Window.orderBy("batch_no").rowsBetween(Window.unboundedPreceding, -1)
     return history.groupBy("batch_no").agg(F.max(F.max("updated_at")).over(earlier).alias("prior_max"))
+
+
+def look_back_coverage(versions: DataFrame, hours: Sequence[int] = LOOK_BACK_HOURS) -> DataFrame:
+    """For each candidate look-back: the changes in a table's history, and how many a refresh would miss.
+
+    A change is missed if it lies at least the look-back before its run's mark. ``versions`` holds each change once.
+    """
+    marks = prior_maxima(versions).select("batch_no", second_start(F.col("prior_max")).alias("mark"))
+    lateness = micros_between(F.col("updated_at"), F.col("mark"))
+    candidates = [
+        F.struct(F.lit(hour).alias("look_back_hours"), F.count_if(lateness >= hour * MICROS_PER_HOUR).alias("missed"))
+        for hour in hours
+    ]
+    return (
+        versions.where(F.col("batch_no") != SNAPSHOT_BATCH)
+        .join(F.broadcast(marks), "batch_no")
+        .agg(F.count("*").alias("changes"), F.array(*candidates).alias("candidates"))
+        .select("changes", F.inline("candidates"))
+        .select("look_back_hours", "changes", "missed")
+    )

@@ -11,15 +11,28 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.csv_cells import by_table, cell_text, is_ill_typed
-from tallyhouse.model.operational import TEXT, Table
-from tallyhouse.model.rules import DOMAIN, FOREIGN_KEY, NOT_NULL, RANGE, ROW_RULE, RULES, UNIQUE, Rule, rules_of
+from tallyhouse.functions.csv_cells import CELLS, by_table
+from tallyhouse.model.rules import (
+    DOMAIN,
+    FOREIGN_KEY,
+    NOT_NULL,
+    PRIMARY_KEY,
+    RANGE,
+    ROW_RULE,
+    RULES,
+    UNIQUE,
+    Rule,
+    keys_of,
+    rules_of,
+    tables_of,
+)
 from tallyhouse.operators import constraints
 from tallyhouse.operators.combine import stack
 from tallyhouse.operators.constraints import CSV_CELLS, of_rule
-from tallyhouse.operators.records import FAULTS, IDENTITY, record_entries, well_formed, with_cells
+from tallyhouse.operators.records import FAULTS, IDENTITY, ready_for, record_entries, with_values
 
 _DELIVERY = ("delivery_no",)
+_CELL_ARRAY = f"array({', '.join(CELLS)})"
 
 # The counts that ``findings`` gives besides the number of records. A sound delivery has only zeros.
 PROBLEMS = (*FAULTS, "bad_keys", "bad_references")
@@ -27,22 +40,18 @@ PROBLEMS = (*FAULTS, "bad_keys", "bad_references")
 
 def check_types(records: DataFrame) -> DataFrame:
     """Every cell that does not fit its column's type or length, and one row per malformed record."""
-
-    def cells(table: Table) -> str:
-        found = [
-            f"""struct('{field.name}' AS column_name, {cell_text(table, field.name)} AS cell,
-                '{"too_long" if field.type == TEXT else "bad_value"}' AS problem,
-                {is_ill_typed(table, field.name)} AS found)"""
-            for field in table.fields
-        ]
-        return f"array({', '.join(found)})"
-
-    malformed = "struct('*' AS column_name, NULL AS cell, 'malformed' AS problem, TRUE AS found)"
+    names = by_table(lambda table: f"array({', '.join(map(repr, table.columns))})")
     return (
-        with_cells(records)
-        .selectExpr(*IDENTITY, f"inline(IF(cells IS NULL, array({malformed}), {by_table(cells)}))")
+        with_values(records)
+        .where("malformed OR array_contains(misfits, TRUE)")
+        .selectExpr("*", "posexplode(IF(malformed, array(TRUE), misfits)) AS (place, found)")
         .where("found")
-        .select(*IDENTITY, "column_name", "problem", "cell")
+        .selectExpr(
+            *IDENTITY,
+            f"IF(malformed, '*', {names}[place]) AS column_name",
+            "IF(malformed, 'malformed', IF(lengths[place] IS NULL, 'bad_value', 'too_long')) AS problem",
+            f"{_CELL_ARRAY}[place] AS cell",
+        )
     )
 
 
@@ -94,7 +103,7 @@ def check_unique_keys(records: DataFrame) -> DataFrame:
 def check_foreign_keys(records: DataFrame) -> DataFrame:
     """Every foreign key cell that no well-formed parent record holds, whatever else is wrong with either."""
     rules = rules_of(FOREIGN_KEY)
-    parents = record_entries(records, list(dict.fromkeys(rule.key for rule in rules)))
+    parents = record_entries(records, keys_of(rules))
     return constraints.orphan_entries(record_entries(records, rules), parents, rules, _DELIVERY).select(
         *IDENTITY,
         _column_name(),
@@ -103,6 +112,21 @@ def check_foreign_keys(records: DataFrame) -> DataFrame:
     )
 
 
+def all_checks(records: DataFrame) -> dict[str, DataFrame]:
+    """The result of every check above by name. Together they list all that makes a load reject the records."""
+    checks = (
+        check_types,
+        check_not_null,
+        check_domains,
+        check_ranges,
+        check_row_rules,
+        check_primary_keys,
+        check_unique_keys,
+        check_foreign_keys,
+    )
+    return {check.__name__: check(records) for check in checks}
+
+
 def constraint_report(records: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Records checked and violations for every declared rule and every ``delivery_no`` in ``deliveries``."""
     return constraints.constraint_report(record_entries(records, RULES), deliveries.select(*_DELIVERY).distinct())
@@ -164,21 +188,24 @@ def delivery_diff(records: DataFrame, files: DataFrame) -> DataFrame:
 def _breaking_cells(records: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """One row per record and broken local rule, with its ``cell`` and the ``other_cell`` that it is compared to."""
 
-    def outcome(rule: Rule) -> str:
-        table, field = rule.table, rule.field
-        other = field.not_before or field.differs_from or field.name
-        return f"""struct({rule.number} AS rule, {constraints.is_broken(rule, CSV_CELLS)} AS found,
-            {cell_text(table, field.name)} AS cell, {cell_text(table, other)} AS other_cell)"""
+    def compared_place(rule: Rule) -> int:
+        return rule.table.position(rule.field.not_before or rule.field.differs_from or rule.field.name)
 
-    tables = constraints.tables_of(rules)
-    outcomes = by_table(lambda table: f"array({', '.join(outcome(r) for r in rules if r.table == table)})", tables)
-    return well_formed(records, tables).selectExpr(*IDENTITY, f"inline({outcomes})").where("found")
+    broken = by_table(lambda table: constraints.broken_rules(table, rules, CSV_CELLS), tables_of(rules))
+    cells = F.expr(_CELL_ARRAY)
+    return (
+        ready_for(records, rules)
+        .selectExpr("*", f"explode({broken}) AS rule")
+        .where("rule IS NOT NULL")
+        .withColumn("cell", cells[of_rule(lambda rule: rule.table.position(rule.field.name))])
+        .withColumn("other_cell", cells[of_rule(compared_place)])
+    )
 
 
 def _fingerprinted(records: DataFrame) -> DataFrame:
     """Well-formed records as their key and a SHA-256 of their cells, so that shuffles carry no long text."""
-    return well_formed(records).selectExpr(
-        *IDENTITY, "cells[0] AS key_value", "unhex(sha2(to_json(cells), 256)) AS fingerprint"
+    return ready_for(records, rules_of(PRIMARY_KEY)).selectExpr(
+        *IDENTITY, f"{CELLS[0]} AS key_value", f"unhex(sha2(to_json({_CELL_ARRAY}), 256)) AS fingerprint"
     )
 
 

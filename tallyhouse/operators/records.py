@@ -11,10 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.csv_cells import by_table, cell_text, cell_value, is_ill_typed, split_cells
+from tallyhouse.functions import csv_cells
+from tallyhouse.functions.csv_cells import CELLS, by_table
 from tallyhouse.model.operational import TABLES, Table
-from tallyhouse.model.rules import KEY_KINDS, LOCAL_KINDS, Rule, rules_of
-from tallyhouse.operators.constraints import CSV_CELLS, entry_list, is_broken, tables_of, unpack_entries
+from tallyhouse.model.rules import KEY_KINDS, LOCAL_KINDS, RANGE, ROW_RULE, Rule, rules_of, tables_of
+from tallyhouse.operators.constraints import CSV_CELLS, all_entries, broken_rules, is_broken, key_entries, unpack_entries
 
 IDENTITY = ("record_id", "delivery_no", "table_name")
 HEADER_RECORD_NO = 1
@@ -22,35 +23,53 @@ HEADER_RECORD_NO = 1
 # What can be wrong with a record by itself, the gravest first.
 FAULTS = ("malformed", "ill_typed", "rule_broken")
 
+_ALL_TABLES = tuple(TABLES.values())
+
 
 def without_headers(archive: DataFrame) -> DataFrame:
     """The data records of an archive's known tables. A header repeated in mid-file is an ordinary record."""
-    is_data = F.col("table_name").isin(*TABLES) & (F.col("record_no") != HEADER_RECORD_NO)
-    return archive.where(is_data).select(*IDENTITY, "content")
+    data = _of_tables(archive, _ALL_TABLES).where(F.col("record_no") != HEADER_RECORD_NO)
+    return data.select(*IDENTITY, "content")
 
 
-def with_cells(records: DataFrame) -> DataFrame:
-    """Add ``cells``: the record's cell texts, or null if its quoting or its number of cells is wrong.
+def with_cells(records: DataFrame, tables: Sequence[Table] = _ALL_TABLES) -> DataFrame:
+    """The records of ``tables`` with their ``CELLS``.
 
-    The split is wrapped in a generator. As a plain column, Spark would copy it into every later
-    filter that mentions a cell, and split each record many times.
+    A record is ``malformed`` if its quoting or its number of cells is wrong. All its cells are then null.
     """
-    width = F.expr(by_table(lambda table: str(len(table.fields))))
-    split = records.withColumn("cells", F.explode(F.array(split_cells(F.col("content")))))
-    return split.withColumn("cells", F.when(F.size("cells") == width, F.col("cells")))
+    width = by_table(lambda table: str(len(table.fields)), tables)
+    kept = [*records.columns, "malformed"]
+    split = (
+        _of_tables(records, tables)
+        .withColumn("raw", F.explode(F.array(csv_cells.raw_cells(F.col("content")))))
+        .withColumn("malformed", F.expr(f"array_size(raw) IS DISTINCT FROM {width}"))
+        .selectExpr(*kept, *(f"IF(malformed, NULL, get(raw, {place})) AS {name}" for place, name in enumerate(CELLS)))
+    )
+    return computed_once(split, *kept, *(f"{csv_cells.unquoted(name)} AS {name}" for name in CELLS))
+
 
+def with_values(records: DataFrame, tables: Sequence[Table] = _ALL_TABLES) -> DataFrame:
+    """``with_cells``, and also the cells' typed values and ``misfits``, which says of each cell if it is ill-typed."""
+    parsed = computed_once(with_cells(records, tables), "*", *csv_cells.parsed_cells(tables))
+    return computed_once(parsed, "*", f"array({', '.join(csv_cells.misfits(tables))}) AS misfits")
 
-def well_formed(records: DataFrame, tables: Sequence[Table] = tuple(TABLES.values())) -> DataFrame:
-    """The records of the given tables that are not malformed, with their ``cells``."""
-    wanted = records.where(F.col("table_name").isin(*(table.name for table in tables)))
-    return with_cells(wanted).where("cells IS NOT NULL")
+
+def ready_for(records: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The well-formed records to which the rules apply, parsed as far as those rules need."""
+    parse = with_values if any(rule.kind in (RANGE, ROW_RULE) for rule in rules) else with_cells
+    return parse(records, tables_of(rules)).where("NOT malformed")
 
 
 def record_entries(records: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The entries of well-formed records for the given rules, each with its record's identity."""
     tables = tables_of(rules)
-    entries = by_table(lambda table: entry_list(table, rules, CSV_CELLS), tables)
-    return unpack_entries(well_formed(records, tables), entries, *IDENTITY)
+    keys = by_table(lambda table: key_entries(table, rules, CSV_CELLS), tables)
+    rows = ready_for(records, rules)
+    if any(rule.kind in LOCAL_KINDS for rule in rules):
+        broken = by_table(lambda table: broken_rules(table, rules, CSV_CELLS), tables)
+        rows = computed_once(rows.selectExpr("*", f"{keys} AS keys"), "*", f"{broken} AS broken")
+        keys = all_entries("keys", "broken")
+    return unpack_entries(rows, keys, *IDENTITY)
 
 
 def judge(records: DataFrame) -> DataFrame:
@@ -59,18 +78,15 @@ def judge(records: DataFrame) -> DataFrame:
     ``fault`` is the first of ``FAULTS`` that applies, or null. ``keys`` lists the record's entries
     for the key rules.
     """
-    key_rules = rules_of(*KEY_KINDS)
 
-    def fault(table: Table) -> str:
-        broken = [is_broken(rule, CSV_CELLS) for rule in rules_of(*LOCAL_KINDS, table=table)]
-        return f"""CASE WHEN {_any_ill_typed(table)} THEN 'ill_typed'
-            WHEN {cell_text(table, table.key)} IS NULL OR {" OR ".join(broken)} THEN 'rule_broken' END"""
+    def breaks_a_rule(table: Table) -> str:
+        return " OR ".join(is_broken(rule, CSV_CELLS) for rule in rules_of(*LOCAL_KINDS, table=table))
 
-    return with_cells(records).selectExpr(
-        *records.columns,
-        f"IF(cells IS NULL, 'malformed', {by_table(fault)}) AS fault",
-        f"IF(cells IS NULL, NULL, {by_table(lambda table: entry_list(table, key_rules, CSV_CELLS))}) AS keys",
-    )
+    fault = f"""CASE WHEN malformed THEN 'malformed' WHEN array_contains(misfits, TRUE) THEN 'ill_typed'
+        WHEN {CELLS[0]} IS NULL OR {by_table(breaks_a_rule)} THEN 'rule_broken' END"""
+    keys = by_table(lambda table: key_entries(table, rules_of(*KEY_KINDS), CSV_CELLS))
+    faulted = computed_once(with_values(records), "*", f"{fault} AS fault")
+    return computed_once(faulted, "*", f"IF(malformed, NULL, {keys}) AS keys").select(*records.columns, "fault", "keys")
 
 
 def typed_rows(records: DataFrame, table: Table, *keep: str) -> DataFrame:
@@ -78,15 +94,24 @@ def typed_rows(records: DataFrame, table: Table, *keep: str) -> DataFrame:
 
     Cells bind to columns by position. A cell that does not fit is null, as is all of a malformed record.
     """
-    values = (f"{cell_value(table, column)} AS {column}" for column in table.columns)
-    return with_cells(records.where(F.col("table_name") == table.name)).selectExpr(*keep, *values)
+    values = (f"{csv_cells.cell_value(table, column)} AS {column}" for column in table.columns)
+    return with_values(records, [table]).selectExpr(*keep, *values)
 
 
 def typed_scan(records: DataFrame, table: Table) -> DataFrame:
     """``typed_rows`` with each record's id, delivery and ``state``: malformed, ill_typed or ok."""
-    state = f"CASE WHEN cells IS NULL THEN 'malformed' WHEN {_any_ill_typed(table)} THEN 'ill_typed' ELSE 'ok' END"
+    state = "CASE WHEN malformed THEN 'malformed' WHEN array_contains(misfits, TRUE) THEN 'ill_typed' ELSE 'ok' END"
     return typed_rows(records, table, "record_id", "delivery_no", f"{state} AS state")
 
 
-def _any_ill_typed(table: Table) -> str:
-    return " OR ".join(is_ill_typed(table, column) for column in table.columns)
+def computed_once(rows: DataFrame, *columns: str) -> DataFrame:
+    """``selectExpr`` through a generator of one row, which keeps Spark from merging it with its neighbours.
+
+    Merged, a costly expression is copied into every filter that mentions its column. And all the
+    parsing would land in one generated method, too long for the JVM to compile.
+    """
+    return rows.selectExpr(f"inline(array(struct({', '.join(columns)})))")
+
+
+def _of_tables(records: DataFrame, tables: Sequence[Table]) -> DataFrame:
+    return records.where(F.col("table_name").isin(*(table.name for table in tables)))

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.model.operational import DETAIL_TYPES, FEEDS, TABLES, TEXT
-from tallyhouse.model.rules import DOMAIN, FOREIGN_KEY, Rule, rules_of
-from tallyhouse.operators import audits, cards, profiles
+from tallyhouse.model.rules import DOMAIN, FOREIGN_KEY, RULES, Rule, rules_of
+from tallyhouse.operators import audits, cards, constraints, profiles
 from tallyhouse.operators.combine import stack
 from tallyhouse.plans.common import REPORTING_DATE
 from tallyhouse.sources.extract import Extract
@@ -66,6 +66,32 @@ LOAD_AUDIT_REPORT_SQL = _WITH_DETAILS_SQL + _union_sql(
 )
 
 
+def snapshot_constraint_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows checked and violations of every declared rule in the snapshot, where no database enforces them."""
+    return constraints.table_constraint_report(Extract(spark, folder).tables())
+
+
+def _violations_sql(rule: Rule) -> str:
+    table, field, column = rule.table.name, rule.field, f"t.{rule.field.name}"
+    repeated = f"{column} IN (SELECT {field.name} FROM {table} GROUP BY 1 HAVING count(*) > 1)"
+    broken = {
+        "primary_key": f"{column} IS NULL OR {repeated}",
+        "unique": repeated,
+        "foreign_key": f"{column} IS NOT NULL AND {column} NOT IN (SELECT {rule.key.column} FROM {rule.key.table.name})",
+        "not_null": f"{column} IS NULL",
+        "domain": f"{column} NOT IN {field.allowed}",
+        "range": f"NOT {column} {field.bound}",
+        "row_rule": f"{column} < {field.not_before}" if field.not_before else f"{column} = {field.differs_from}",
+    }
+    return f"""
+        SELECT '{table}' AS table_name, '{rule.kind}' AS rule_kind, '{field.name}' AS column_name,
+            count(*) AS checked, count(*) FILTER ({broken[rule.kind]}) AS violations
+        FROM {table} t"""
+
+
+SNAPSHOT_CONSTRAINT_REPORT_SQL = _union_sql(map(_violations_sql, RULES))
+
+
 def detail_exclusivity(spark: SparkSession, folder: str) -> DataFrame:
     """Transactions that do not have exactly one detail row of the right type."""
     return audits.detail_exclusivity(Extract(spark, folder).tables("txns", *DETAIL_TYPES))
@@ -200,6 +226,12 @@ JOIN cards c ON card_number = regexp_replace(written, '\D', '', 'g')
 """
 
 
+def masked_descriptions(spark: SparkSession, folder: str) -> DataFrame:
+    """Safe replacements for the descriptions that hold a card number."""
+    extract = Extract(spark, folder)
+    return cards.masked_descriptions(extract.table("txns"), extract.table("cards"))
+
+
 def unused_domain_values(spark: SparkSession, folder: str) -> DataFrame:
     """The use of every allowed value, exposing those that never occur."""
     names = {rule.table.name for rule in rules_of(DOMAIN)}
@@ -273,3 +305,24 @@ def _feed_quality_sql(table: str, feed: str, key: str) -> str:
 
 
 CHANGE_FEED_QUALITY_SQL = _union_sql(_feed_quality_sql(table, feed, TABLES[table].key) for table, feed in FEEDS.items())
+
+
+def look_back_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """How many changes of each feed a refresh would miss with each of several look-backs, to choose one."""
+    extract = Extract(spark, folder)
+    return stack(
+        profiles.look_back_coverage(extract.versions(table)).select(F.lit(feed).alias("feed"), "*")
+        for table, feed in FEEDS.items()
+    )
+
+
+LOOK_BACK_COVERAGE_SQL = _union_sql(
+    f"""SELECT '{feed}' AS feed, {hours} AS look_back_hours, count(DISTINCT change_id) AS changes,
+        count(DISTINCT change_id) FILTER (updated_at + INTERVAL {hours} HOUR <= (
+            SELECT date_trunc('second', max(updated_at))
+            FROM (SELECT *, 0 AS batch_no FROM {table} UNION ALL BY NAME FROM {feed}) known
+            WHERE known.batch_no < f.batch_no)) AS missed
+    FROM {feed} f"""
+    for table, feed in FEEDS.items()
+    for hours in profiles.LOOK_BACK_HOURS
+)

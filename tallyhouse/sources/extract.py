@@ -75,15 +75,19 @@ class Poll:
         """The versions that this poll brought. A change that arrived several times counts once."""
         return self.arrived(table) if self.batch_no == SNAPSHOT_BATCH else self.arrived(table).distinct()
 
-    def changes(self, table: str, since: datetime) -> DataFrame:
-        return changed_since(self.offered(table), since)
-
-    def related(self, table: str, since: datetime) -> DataFrame:
+    def known(self, table: str) -> DataFrame:
+        """The newest version of each row that this poll or an earlier one brought."""
         if self.batch_no == SNAPSHOT_BATCH or table not in FEEDS:
             return self.extract.table(table)
         so_far = self.extract.history(table).where(F.col("batch_no") <= self.batch_no)
         return newest(so_far, [TABLES[table].key])
 
+    def changes(self, table: str, since: datetime) -> DataFrame:
+        return changed_since(self.offered(table), since)
+
+    def related(self, table: str, since: datetime) -> DataFrame:
+        return self.known(table)
+
 
 @dataclass(frozen=True)
 class PresentState:

@@ -183,12 +183,13 @@ class StoredTable:
     def write_files(self, rows: DataFrame, folder: str, measures: Mapping[str, Column]) -> dict[str, Any]:
         """Write rows in the table's layout, and return the aggregates in ``measures``.
 
-        The rebalance joins small partitions and splits large ones, so that files are of even
-        size and a month with most of the rows is written by many tasks.
+        A partitioned table with a key is rebalanced before it is sorted. That joins small
+        partitions and splits large ones, so that files are of even size and a month with most of
+        the rows is written by many tasks.
         """
         partition = [self.layout.partition] if self.layout.partition else []
         rows = conform(rows, self.layout.columns)
-        if partition:
+        if partition and self.layout.key:
             rows = rows.hint("rebalance", *partition)
         observation = Observation()
         rows = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))

@@ -81,17 +81,21 @@ class AccountBursts:
         placed = parts.withColumn("opening", F.when(opens, F.col("burst_start"))).withColumn(
             "opening", F.max("opening").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
         )
-        absorbed = placed.where("NOT is_new AND burst_start != opening").select(*_KEY, "burst_end")
-        grown = (
-            placed.groupBy("account_id", F.col("opening").alias("burst_start"))
+        sums, no_sums = ", ".join(_SUMS), ", ".join(["NULL"] * len(_SUMS))
+        as_part_and_absorbed = f"""stack(2,
+            opening, is_new, {sums},
+            IF(is_new OR burst_start = opening, NULL, burst_start), TRUE, {no_sums}) AS (start, changed, {sums})"""
+        return (
+            placed.selectExpr("account_id", "burst_end", as_part_and_absorbed)
+            .where("start IS NOT NULL")
+            .groupBy("account_id", F.col("start").alias("burst_start"))
             .agg(
-                F.bool_or("is_new").alias("is_new"),
+                F.bool_or("changed").alias("changed"),
                 F.max("burst_end").alias("burst_end"),
                 *(F.sum(name).alias(name) for name in _SUMS),
             )
-            .where("is_new")
+            .where("changed")
         )
-        return stack([grown, absorbed])
 
 
 def _standing(versions: DataFrame) -> DataFrame:

@@ -39,8 +39,8 @@ def in_fixed_order(rows: Iterable[Sequence]) -> list[tuple]:
     return sorted(map(tuple, rows), key=key)
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, folder: str | Path, ordered: bool = False) -> None:
-    """Column names, types and rows must all agree: doubles to nine digits, everything else exactly."""
+def assert_matches_sql(frame: DataFrame, sql: str, folder: str | Path, ordered: bool = False) -> int:
+    """Names, types and rows must agree: doubles to nine digits, all else exactly. Returns the number of rows."""
     with connect(folder) as connection:
         result = connection.sql(sql)
         types = [_SPARK_TYPES.get(str(name).lower(), str(name).lower()) for name in result.types]
@@ -53,3 +53,9 @@ def assert_matches_sql(frame: DataFrame, sql: str, folder: str | Path, ordered:
         if got != wanted:
             assert got == tuple(pytest.approx(v, rel=1e-9) if isinstance(v, float) else v for v in wanted)
     assert len(actual) == len(expected)
+    return len(actual)
+
+
+def plan_of(frame: DataFrame, mode: str = "simple") -> str:
+    """What ``explain`` prints. After an action on the frame, that includes the adaptive plan that ran."""
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), mode)
