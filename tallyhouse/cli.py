@@ -49,7 +49,8 @@ def check(spark: SparkSession, args: Arguments) -> int:
 
 def audit(spark: SparkSession, args: Arguments) -> int:
     """Run the post-load audits on the operational store."""
-    return _deliver({"load_audit": load_audit(OperationalStore(spark, args.store).current().tables(), args.as_of)}, args)
+    tables = OperationalStore(spark, args.store).current().tables()
+    return _deliver({"load_audit": load_audit(tables, args.as_of)}, args)
 
 
 def rebuild(spark: SparkSession, args: Arguments) -> int:

@@ -11,7 +11,7 @@ expressions are SQL text, so that the checks for all columns can be composed int
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -63,18 +63,22 @@ def cell_value(table: Table, column: str) -> str:
     return f"IF(length({text}) <= {field.length}, {fitted}, NULL)"
 
 
-def parsed_cells(tables: Iterable[Table]) -> list[str]:
+def parsed_cells(tables: Collection[Table]) -> list[str]:
     """SQL columns with the value of every cell that is not text, and with the ``lengths`` that text may have."""
-    values = [
-        rf"""IF(table_name IN ({", ".join(map(repr, names))}) AND {CELLS[position]} RLIKE r'\A *+{_TYPES[kind][1]} *+\z',
-            try_cast({CELLS[position]} AS {kind}), NULL) AS {_value_name(position, kind)}"""
-        for (position, kind), names in _typed_positions(tables).items()
-    ]
-    lengths = by_table(lambda table: f"array({', '.join(str(f.length or 'NULL') for f in table.fields)})", tables)
-    return [*values, f"{lengths} AS lengths"]
 
+    def value(position: int, kind: str, names: list[str]) -> str:
+        text, shape = CELLS[position], _TYPES[kind][1]
+        applies = rf"table_name IN ({', '.join(map(repr, names))}) AND {text} RLIKE r'\A *+{shape} *+\z'"
+        return f"IF({applies}, try_cast({text} AS {kind}), NULL) AS {_value_name(position, kind)}"
 
-def misfits(tables: Iterable[Table]) -> list[str]:
+    def lengths(table: Table) -> str:
+        return f"array({', '.join(str(field.length or 'NULL') for field in table.fields)})"
+
+    values = [value(*typed, names) for typed, names in _typed_positions(tables).items()]
+    return [*values, f"{by_table(lengths, tables)} AS lengths"]
+
+
+def misfits(tables: Collection[Table]) -> list[str]:
     """For each of ``CELLS``, SQL that is true if it has text that does not fit its column."""
     typed = _typed_positions(tables)
 
@@ -86,13 +90,13 @@ def misfits(tables: Iterable[Table]) -> list[str]:
     return [misfit(position) for position in range(len(CELLS))]
 
 
-def by_table(sql_for: Callable[[Table], str], tables: Iterable[Table] = TABLES.values()) -> str:
+def by_table(sql_for: Callable[[Table], str], tables: Collection[Table] = TABLES.values()) -> str:
     """SQL that picks an expression by the record's ``table_name``."""
     branches = " ".join(f"WHEN '{table.name}' THEN {sql_for(table)}" for table in tables)
     return f"CASE table_name {branches} END"
 
 
-def _typed_positions(tables: Iterable[Table]) -> dict[tuple[int, str], list[str]]:
+def _typed_positions(tables: Collection[Table]) -> dict[tuple[int, str], list[str]]:
     """For each position and type other than text, the tables that have such a column there."""
     names = defaultdict(list)
     for table in tables:

@@ -12,7 +12,7 @@ from tallyhouse.model.operational import DATE, TEXT, feed_columns
 from tallyhouse.model.star import FACT_KEY, TXN_MONTH, VERSION_ORDER, Layout, by_month
 from tallyhouse.operators.combine import stack
 from tallyhouse.operators.star import with_month
-from tallyhouse.operators.versions import version
+from tallyhouse.operators.versions import newest, version
 from tallyhouse.sources.scratch import materialize_measured
 from tallyhouse.sources.stored_table import InputPiece, StoredTable
 
@@ -61,6 +61,10 @@ class LiveMonthlyVolume:
         """The groups that the last piece changed: their new figures, and the difference that it made."""
         return self._report.read().where("count_change != 0 OR amount_change != 0")
 
+    def compact(self) -> None:
+        """Drop superseded versions and merge small files. Call it now and then between pieces."""
+        self._versions.compact(lambda versions: newest(versions, FACT_KEY))
+
 
 def _effects(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
     """For each changed fact, its former newest version counted negative and its new one counted positive."""

@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 
 from tallyhouse.model.operational import TABLES
 from tallyhouse.operators.record_checks import PROBLEMS, findings
-from tallyhouse.operators.records import judge, typed_rows
+from tallyhouse.operators.records import assess, typed_rows
 from tallyhouse.sources.csv_files import find_table_files, read_records
 from tallyhouse.sources.operational_store import OperationalStore
 from tallyhouse.sources.scratch import materialize
@@ -67,9 +67,9 @@ def stage_folder(store: OperationalStore, folder: str, control_totals: Mapping[s
     if missing := [table for table in TABLES if table not in files]:
         return Load(missing_tables=missing)
 
-    judged = materialize(judge(read_records(store.spark, files).drop("record_id")), "table_name")
+    assessed = materialize(assess(read_records(store.spark, files).drop("record_id")), "table_name")
     records, problems = dict.fromkeys(TABLES, 0), {}
-    for found in findings(judged).collect():
+    for found in findings(assessed).collect():
         records[found.table_name] = found.records
         if counts := {kind: found[kind] for kind in PROBLEMS if found[kind]}:
             problems[found.table_name] = counts
@@ -79,7 +79,7 @@ def stage_folder(store: OperationalStore, folder: str, control_totals: Mapping[s
     if problems:
         return Load(records=records, problems=problems)
 
-    snapshot = store.stage({name: typed_rows(judged, table) for name, table in TABLES.items()})
+    snapshot = store.stage({name: typed_rows(assessed, table) for name, table in TABLES.items()})
     return Load(records=records, snapshot=snapshot)
 
 

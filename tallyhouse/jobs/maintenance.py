@@ -23,9 +23,10 @@ TXNS_BY_ID = by_month(Layout(feed_columns("txns"), FACT_KEY))
 def compact(table: StoredTable, months: Collection[int] | None = None) -> None:
     """Rewrite a version log, or some months of it, without its hidden versions.
 
-    Readers see the same rows before and after, and the mark stays where it was.
+    Readers see the same rows before and after, and the mark stays where it was. Until a month is
+    written again, it is read without resolving versions, and later compactions skip it.
     """
-    table.rewrite(lambda versions: visible(versions, table.layout), months)
+    table.compact(lambda versions: visible(versions, table.layout), months)
 
 
 def merge_by_id(table: StoredTable, changes: DataFrame) -> None:

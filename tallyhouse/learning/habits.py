@@ -18,10 +18,14 @@ from tallyhouse.sources.scratch import materialize
 
 # The habits of similar accounts count as much as this many of the account's own transactions.
 PEER_WEIGHT = 5.0
+
+# Among peers no trait counts as rarer than this, so that a mere oddity in the data cannot top the queue.
+MIN_PEER_SHARE = 0.01
+
 HOURS_PER_PERIOD = 6
 
 # Log amounts follow a Student's t with these degrees of freedom, and never spread less than this.
-AMOUNT_DEGREES = 6.0
+AMOUNT_DEGREES = 20.0
 MIN_AMOUNT_SPREAD = 0.25
 
 _PEERS = ("account_type", "transaction_type", "currency_code")
@@ -45,7 +49,7 @@ def unusual_txn_scores(txns: DataFrame, accounts: DataFrame, details: Mapping[st
     peers = own.groupBy(*_PEERS, *_TRAITS).agg(*(F.sum(name).alias(name) for name in _SUMS))
     habits = lookup(_totals(own, ("account_id", *_PEERS), "own"), _totals(peers, _PEERS, "peer"), [*_PEERS, *_TRAITS])
 
-    surprises = {"amount": _amount_surprise()} | {trait: F.log(1 / _usual(trait, 1.0)) for trait in _TRAITS}
+    surprises = {"amount": _amount_surprise()} | {trait: _trait_surprise(trait) for trait in _TRAITS}
     parts = {name: f"{name}_surprise" for name in surprises}
     greatest = F.greatest(*(F.expr(f"struct({parts[name]} AS surprise, '{name}' AS name)") for name in parts))
     return (
@@ -95,12 +99,16 @@ def _totals(cells: DataFrame, owner: Sequence[str], prefix: str) -> DataFrame:
     )
 
 
-def _usual(summed: str, this_row: Column | float) -> Column:
+def _usual(summed: str, this_row: Column | float, least_of_peers: float = 0.0) -> Column:
     """The mean of a statistic over the account's other transactions, drawn towards that of its peers."""
-    of_peers = F.col(f"peer_{summed}") / F.col("peer_rows")
+    of_peers = F.greatest(F.col(f"peer_{summed}") / F.col("peer_rows"), F.lit(least_of_peers))
     return (F.col(f"own_{summed}") - this_row + PEER_WEIGHT * of_peers) / (F.col("own_rows") - 1 + PEER_WEIGHT)
 
 
+def _trait_surprise(trait: str) -> Column:
+    return F.log(1 / _usual(trait, 1.0, MIN_PEER_SHARE))
+
+
 def _amount_surprise() -> Column:
     size = F.col("size")
     mean = _usual("sizes", size)

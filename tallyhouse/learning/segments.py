@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.payments import is_settled, is_type
 from tallyhouse.operators.star import with_owner
-from tallyhouse.sources.scratch import materialize_counted
+from tallyhouse.sources.scratch import materialize, materialize_counted
 
 SHARES = {"purchase_share": "PURCHASE", "cashout_share": "CASHOUT", "transfer_share": "TRANSFER"}
 
@@ -36,16 +36,13 @@ def customer_segments(txns: DataFrame, accounts: DataFrame, segments: int = 4, s
     cost the same for any number of customers, and the outcome does not depend on how the input
     happens to be partitioned.
     """
-    mix, customers = materialize_counted(spending_mix(txns, accounts))
-    if not customers:
+    mix = materialize(spending_mix(txns, accounts))
+    grid, combinations = materialize_counted(
+        mix.groupBy(*(F.round(share, SHARE_DIGITS).alias(share) for share in SHARES)).count()
+    )
+    if combinations < 2:
         return mix.withColumn("segment", F.lit(0))
     features = array_to_vector(F.array(*SHARES))
-    grid = (
-        mix.groupBy(*(F.round(share, SHARE_DIGITS).alias(share) for share in SHARES))
-        .count()
-        .repartition(1)
-        .sortWithinPartitions(*SHARES)
-    )
     means = KMeans(k=segments, seed=seed, maxIter=MAX_ITERATIONS, weightCol="count", predictionCol="segment")
-    model = means.fit(grid.withColumn("features", features))
+    model = means.fit(grid.coalesce(1).sortWithinPartitions(*SHARES).withColumn("features", features))
     return model.transform(mix.withColumn("features", features)).drop("features")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from tallyhouse.model.operational import ACCOUNTS, CHANGE_COLUMNS, DATE, MONEY, TEXT, TIME, TXNS
+from tallyhouse.model.operational import ACCOUNTS, CHANGE_COLUMNS, DATE, DETAIL_TYPES, MONEY, TEXT, TIME, TXNS
 
 # Of two versions of a row, the newer has the greater value in the first of these that differs.
 # Null is least, so a snapshot row, which has no change id, loses a tie with a change.
@@ -14,6 +14,9 @@ VERSION_ORDER = ("updated_at", "change_id")
 # one month, and a month can be read or compacted alone. The price: a corrected date leaves two facts.
 FACT_KEY = ("transaction_date", "transaction_id")
 
+# The tables that a fact draws on, each with the transaction's column that holds its key.
+FACT_LINKS = {"accounts": "account_id"} | dict.fromkeys(DETAIL_TYPES, "reference_number")
+
 # Partition column of transaction tables: year * 100 + month of the transaction date.
 TXN_MONTH = "txn_month"
 

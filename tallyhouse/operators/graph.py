@@ -17,8 +17,7 @@ from tallyhouse.sources.scratch import materialize, materialize_counted, materia
 # A node's outgoing links are spread over one shard for every this many.
 LINKS_PER_SHARD = 100_000
 
-# A search merges the tables of its finished levels when there are this many.
-LEVELS_PER_TABLE = 16
+LEVELS_PER_PRUNING = 6
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -32,8 +31,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges, _ = materialize_counted(_undirected(links))
     merges = []
     for step in count():
-        merges.append(materialize(_merge_targets(edges, step)))
-        edges, remaining = materialize_counted(_undirected(_follow(_follow(edges, merges[-1], "source"), merges[-1], "target")))
+        merged = materialize(_merge_targets(edges, step))
+        merges.append(merged)
+        contracted = _follow(_follow(edges, merged, "source"), merged, "target")
+        edges, remaining = materialize_counted(_undirected(contracted))
         if not remaining:
             break
 
@@ -91,24 +92,29 @@ def page_rank(links: DataFrame, iterations: int = 10, damping: float = 0.85) ->
 
 
 def reach(links: DataFrame, origins: DataFrame) -> DataFrame:
-    """Every ``node`` that links lead to from ``origins``, with the fewest ``hops`` and the least ``origin`` at that distance.
+    """Every ``node`` that links lead to from ``origins``, which has that one column, at any distance.
 
-    The search is breadth first and has no limit on length. ``origins`` has the column ``node``.
+    Each has the fewest ``hops`` from any origin, and the least ``origin`` at that distance. The
+    search is breadth first. Every few levels it drops the links into nodes already found, so the
+    long thin tail of a search no longer scans the whole graph.
     """
     edges = materialize(links.selectExpr("source AS node", "target").distinct())
     frontier, found = materialize_counted(origins.selectExpr("node", "0 AS hops", "node AS origin").distinct())
-    levels = [frontier]
+    earlier, recent = [], [frontier]
     while found:
-        if len(levels) == LEVELS_PER_TABLE:
-            levels = [materialize(stack(levels))]
+        seen = stack(recent).selectExpr("node AS target")
         frontier, found = materialize_counted(
             lookup(edges, frontier, "node")
-            .groupBy(F.col("target").alias("node"))
+            .groupBy("target")
             .agg((F.min("hops") + 1).alias("hops"), F.min("origin").alias("origin"))
-            .join(stack(levels).select("node"), "node", "left_anti")
+            .join(seen, "target", "left_anti")
+            .withColumnRenamed("target", "node")
         )
-        levels.append(frontier)
-    return stack(levels)
+        if found and len(recent) == LEVELS_PER_PRUNING:
+            edges = materialize(lookup(edges, seen, "target", "left_anti"))
+            earlier, recent = earlier + recent, []
+        recent.append(frontier)
+    return stack(earlier + recent)
 
 
 def _undirected(links: DataFrame) -> DataFrame:
@@ -122,7 +128,7 @@ def _merge_targets(edges: DataFrame, step: int) -> DataFrame:
     both_ways = edges.selectExpr("stack(2, source, target, target, source) AS (node, neighbour)")
     least = f"""least(min(struct(xxhash64({step}, neighbour) AS hash, neighbour AS label)),
                       struct(xxhash64({step}, node) AS hash, node AS label)).label AS label"""
-    moves = both_ways.groupBy("node").agg(F.expr(least))
+    moves = both_ways.where("node IS NOT NULL").groupBy("node").agg(F.expr(least))
     return _follow(moves, moves, "label")
 
 

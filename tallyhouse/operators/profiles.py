@@ -48,7 +48,11 @@ def value_profile(tables: Mapping[str, DataFrame], columns: Mapping[str, Sequenc
         value_counts(tables, columns)
         .join(F.broadcast(sizes), "table_name")
         .selectExpr(
-            *_COLUMN, "coalesce(value, '') AS value", "value IS NULL AS is_null", "row_count", "row_count / size AS share"
+            *_COLUMN,
+            "coalesce(value, '') AS value",
+            "value IS NULL AS is_null",
+            "row_count",
+            "row_count / size AS share",
         )
     )
 
@@ -131,7 +135,10 @@ def feed_quality(history: DataFrame, key: str) -> DataFrame:
 
 
 def prior_maxima(history: DataFrame) -> DataFrame:
-    """One row per ``batch_no`` with ``prior_max``: the greatest ``updated_at`` of all earlier batches."""
+    """One row per ``batch_no`` with ``prior_max``: the greatest ``updated_at`` of all earlier batches.
+
+    Its size is the number of batches, whatever they hold, so it fits one window and can be broadcast.
+    """
     earlier = Window.orderBy("batch_no").rowsBetween(Window.unboundedPreceding, -1)
     return history.groupBy("batch_no").agg(F.max(F.max("updated_at")).over(earlier).alias("prior_max"))
 

@@ -132,14 +132,14 @@ def constraint_report(records: DataFrame, deliveries: DataFrame) -> DataFrame:
     return constraints.constraint_report(record_entries(records, RULES), deliveries.select(*_DELIVERY).distinct())
 
 
-def findings(judged: DataFrame) -> DataFrame:
-    """Per delivery and table of judged records: the number of ``records`` and of each of ``PROBLEMS``."""
+def findings(assessed: DataFrame) -> DataFrame:
+    """Per delivery and table of assessed records: the number of ``records`` and of each of ``PROBLEMS``."""
     table = ("delivery_no", "table_name")
-    alone = judged.groupBy(*table).agg(
+    alone = assessed.groupBy(*table).agg(
         F.count("*").alias("records"), *(F.count_if(F.col("fault") == fault).alias(fault) for fault in FAULTS)
     )
     is_reference = of_rule(lambda rule: rule.kind) == FOREIGN_KEY
-    together = constraints.violation_counts(constraints.unpack_entries(judged, "keys", *_DELIVERY), _DELIVERY).select(
+    together = constraints.violation_counts(constraints.unpack_entries(assessed, "keys", *_DELIVERY), _DELIVERY).select(
         *_DELIVERY,
         of_rule(lambda rule: rule.table.name).alias("table_name"),
         F.when(~is_reference, F.col("violations")).alias("bad_keys"),
@@ -155,6 +155,7 @@ def delivery_diff(records: DataFrame, files: DataFrame) -> DataFrame:
     ``files`` says which ``table_name`` came with which ``delivery_no``. A table is compared only
     if both deliveries have it. Repeats, quoting and order make no difference.
     """
+    # The comparisons have at most one row per delivery and table, so they fit one window and a broadcast.
     by_delivery = Window.orderBy("delivery_no")
     comparisons = (
         files.groupBy("delivery_no")
@@ -172,7 +173,7 @@ def delivery_diff(records: DataFrame, files: DataFrame) -> DataFrame:
         .groupBy("table_name", "key_value", "fingerprint")
         .agg(F.collect_set("delivery_no").alias("seen_in"))
         .join(F.broadcast(comparisons), "table_name")
-        .withColumns({"old": F.expr("array_contains(seen_in, previous_no)"), "new": F.expr("array_contains(seen_in, delivery_no)")})
+        .selectExpr("*", "array_contains(seen_in, previous_no) AS old", "array_contains(seen_in, delivery_no) AS new")
         .where("old OR new")
         .groupBy("delivery_no", "table_name", "key_value")
         .agg(

@@ -15,7 +15,14 @@ from tallyhouse.functions import csv_cells
 from tallyhouse.functions.csv_cells import CELLS, by_table
 from tallyhouse.model.operational import TABLES, Table
 from tallyhouse.model.rules import KEY_KINDS, LOCAL_KINDS, RANGE, ROW_RULE, Rule, rules_of, tables_of
-from tallyhouse.operators.constraints import CSV_CELLS, all_entries, broken_rules, is_broken, key_entries, unpack_entries
+from tallyhouse.operators.constraints import (
+    CSV_CELLS,
+    all_entries,
+    broken_rules,
+    is_broken,
+    key_entries,
+    unpack_entries,
+)
 
 IDENTITY = ("record_id", "delivery_no", "table_name")
 HEADER_RECORD_NO = 1
@@ -72,7 +79,7 @@ def record_entries(records: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return unpack_entries(rows, keys, *IDENTITY)
 
 
-def judge(records: DataFrame) -> DataFrame:
+def assess(records: DataFrame) -> DataFrame:
     """Add what can be said of each record alone, so that later steps need not parse it again.
 
     ``fault`` is the first of ``FAULTS`` that applies, or null. ``keys`` lists the record's entries

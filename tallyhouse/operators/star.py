@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.people import age_band, full_name
 from tallyhouse.functions.times import month_key
 from tallyhouse.model.operational import TABLES
-from tallyhouse.model.star import TXN_MONTH
+from tallyhouse.model.star import FACT_LINKS, TXN_MONTH
 from tallyhouse.operators.combine import lookup
 
 # What a fact takes from each detail table.
@@ -37,6 +37,9 @@ BLANK_IF_ABSENT = (
     "destination_account_id",
 )
 
+# Up to this many transactions, 8-byte hashes of their keys may be broadcast.
+SMALL_BATCH_ROWS = 1_000_000
+
 
 def dim_customer(customers: DataFrame, as_of: date) -> DataFrame:
     """Customers with one name, '' for a missing email, and their age band on ``as_of``."""
@@ -49,9 +52,27 @@ def dim_customer(customers: DataFrame, as_of: date) -> DataFrame:
     ).drop("first_name", "last_name")
 
 
-def facts(txns: DataFrame, accounts: DataFrame, details: Mapping[str, DataFrame]) -> DataFrame:
-    """One wide row for each version of a transaction whose account is known, with its month."""
-    return with_month(with_defaults(with_details(with_owner(txns, accounts), details)))
+def facts(txns: DataFrame, related: Mapping[str, DataFrame], size: int | None = None) -> DataFrame:
+    """``flattened`` transactions as they are stored: with defaults for what is absent, and with their month.
+
+    Args:
+        size: The number of transactions, if it is known. For a small batch, the related tables
+            are thinned to the keys that it holds. Spark cannot broadcast the left side of a left
+            join, so otherwise even one transaction would shuffle all three detail tables.
+    """
+
+    def thinned(name: str) -> DataFrame:
+        wanted = F.broadcast(txns.selectExpr(f"xxhash64({FACT_LINKS[name]}) AS wanted"))
+        return related[name].join(wanted, F.expr(f"xxhash64({TABLES[name].key}) = wanted"), "left_semi")
+
+    if size is not None and size <= SMALL_BATCH_ROWS:
+        related = {name: thinned(name) for name in FACT_LINKS}
+    return with_month(with_defaults(flattened(txns, related)))
+
+
+def flattened(txns: DataFrame, related: Mapping[str, DataFrame]) -> DataFrame:
+    """One wide row for each transaction whose account is known. ``related`` holds the accounts and all details."""
+    return with_details(with_owner(txns, related["accounts"]), {name: related[name] for name in DETAIL_COLUMNS})
 
 
 def with_owner(txns: DataFrame, accounts: DataFrame, *account_columns: str) -> DataFrame:

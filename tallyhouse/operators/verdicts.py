@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.model.operational import TABLES
 from tallyhouse.model.rules import FOREIGN_KEY, PRIMARY_KEY, UNIQUE, Rule, rules_of
 from tallyhouse.operators.constraints import orphan_entries, repeated_entries, unpack_entries
-from tallyhouse.operators.records import IDENTITY, judge
+from tallyhouse.operators.records import IDENTITY, assess
 from tallyhouse.sources.scratch import materialize
 
 ACCEPTED = "accepted"
@@ -25,8 +25,8 @@ def with_verdict(records: DataFrame) -> DataFrame:
     refers to a parent that is not accepted, so rejection cascades from customers down to the
     details. The cascade moves only ids and keys; the records' text is joined once, at the end.
     """
-    judged = materialize(judge(records), "table_name")
-    entries = unpack_entries(judged, "keys", *IDENTITY, "fault")
+    assessed = materialize(assess(records), "table_name")
+    entries = unpack_entries(assessed, "keys", *IDENTITY, "fault")
     faultless = entries.where("fault IS NULL")
 
     repeated = repeated_entries(entries, rules_of(PRIMARY_KEY, UNIQUE), _DELIVERY)
@@ -37,7 +37,7 @@ def with_verdict(records: DataFrame) -> DataFrame:
         rejected = rejected.unionByName(_rejected(orphans.join(rejected, "record_id", "left_anti"), "orphaned"))
 
     verdict = F.coalesce("fault", "verdict", F.lit(ACCEPTED))
-    return judged.join(rejected, "record_id", "left").select(*records.columns, verdict.alias("verdict"))
+    return assessed.join(rejected, "record_id", "left").select(*records.columns, verdict.alias("verdict"))
 
 
 def _rejected(entries: DataFrame, verdict: str) -> DataFrame:

@@ -74,10 +74,11 @@ def snapshot_constraint_report(spark: SparkSession, folder: str) -> DataFrame:
 def _violations_sql(rule: Rule) -> str:
     table, field, column = rule.table.name, rule.field, f"t.{rule.field.name}"
     repeated = f"{column} IN (SELECT {field.name} FROM {table} GROUP BY 1 HAVING count(*) > 1)"
+    parents = f"SELECT {rule.key.column} FROM {rule.key.table.name}"
     broken = {
         "primary_key": f"{column} IS NULL OR {repeated}",
         "unique": repeated,
-        "foreign_key": f"{column} IS NOT NULL AND {column} NOT IN (SELECT {rule.key.column} FROM {rule.key.table.name})",
+        "foreign_key": f"{column} IS NOT NULL AND {column} NOT IN ({parents})",
         "not_null": f"{column} IS NULL",
         "domain": f"{column} NOT IN {field.allowed}",
         "range": f"NOT {column} {field.bound}",

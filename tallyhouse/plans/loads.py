@@ -14,7 +14,7 @@ from tallyhouse.jobs.quarantine import SortedRecords, load_with_quarantine
 from tallyhouse.model.operational import MONEY, TABLES, TEXT
 from tallyhouse.operators.combine import stack
 from tallyhouse.operators.record_checks import PROBLEMS, findings
-from tallyhouse.operators.records import HEADER_RECORD_NO, judge, without_headers
+from tallyhouse.operators.records import HEADER_RECORD_NO, assess, without_headers
 from tallyhouse.plans.checks import WITH_CELLS_SQL
 from tallyhouse.plans.common import REPORTING_DATE, age_band_sql
 from tallyhouse.session import concurrently, small_frame
@@ -167,6 +167,6 @@ def _delivered(archive: DataFrame) -> dict[int, dict[str, int]]:
 
 def _latest_sound_delivery(archive: DataFrame) -> int | None:
     complete = {number for number, tables in _delivered(archive).items() if len(tables) == len(TABLES)}
-    found = findings(judge(without_headers(archive.where(F.col("delivery_no").isin(complete)))))
+    found = findings(assess(without_headers(archive.where(F.col("delivery_no").isin(complete)))))
     faulty = {row.delivery_no for row in found.collect() if any(row[problem] for problem in PROBLEMS)}
     return max(complete - faulty, default=None)

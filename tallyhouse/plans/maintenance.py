@@ -11,7 +11,7 @@ from tallyhouse.functions.money import total
 from tallyhouse.functions.payments import is_settled
 from tallyhouse.jobs.live_volume import LiveMonthlyVolume
 from tallyhouse.jobs.maintenance import TXNS_BY_ID, compact, merge_by_id, repair_owners
-from tallyhouse.model.operational import DETAIL_TYPES, TEXT, TXNS
+from tallyhouse.model.operational import TEXT, TXNS
 from tallyhouse.model.star import FACT_KEY, FACTS, TXN_LOG, TXN_MONTH, Layout, by_month
 from tallyhouse.operators import reconcile, star
 from tallyhouse.operators.combine import stack
@@ -60,7 +60,7 @@ def fact_compaction(spark: SparkSession, folder: str) -> DataFrame:
     """Store every version of every fact, compact the log, and compare each month before and after."""
     extract = Extract(spark, folder)
     log = scratch_table(extract, FACTS)
-    log.append(star.facts(extract.versions("txns"), extract.current("accounts"), extract.tables(*DETAIL_TYPES)))
+    log.append(star.facts(extract.versions("txns"), extract.related()))
     before = log.read().groupBy(TXN_MONTH).agg(F.count("*").alias("rows_before"))
     compact(log)
     totals = (

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from tallyhouse.jobs.live_volume import LiveMonthlyVolume
 from tallyhouse.jobs.quarantine import SortedRecords
 from tallyhouse.jobs.refresh import fact_quality
-from tallyhouse.model.operational import DETAIL_TYPES
 from tallyhouse.model.star import (
     DIM_ACCOUNT,
     DIM_ACCOUNT_COLUMNS,
@@ -45,9 +44,9 @@ def fact_refresh_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The current facts after streaming every transaction change, late ones too, on top of the snapshot."""
     extract = Extract(spark, folder)
     table = scratch_table(extract, FACTS)
-    accounts, details = extract.current("accounts"), extract.tables(*DETAIL_TYPES)
-    table.append(star.facts(as_versions(extract.table("txns")), accounts, details), fact_quality(), SNAPSHOT)
-    replay(extract.feed("txns"), "change_id", lambda inbox: stream_facts(inbox, table, accounts, details))
+    related = extract.related()
+    table.append(star.facts(as_versions(extract.table("txns")), related), fact_quality(), SNAPSHOT)
+    replay(extract.feed("txns"), "change_id", lambda inbox: stream_facts(inbox, table, related))
     return current_rows(table).select(*FACT_COLUMNS)
 
 
@@ -134,7 +133,7 @@ def csv_validation_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 CSV_VALIDATION_STREAM_SQL = f"""{WITH_CELLS_SQL},
-judged AS (
+assessed AS (
     SELECT delivery_no, table_name, CASE WHEN malformed THEN 1
         WHEN record_id IN (SELECT record_id FROM cells WHERE ill_typed) THEN 2
         WHEN record_id IN (
@@ -144,7 +143,7 @@ judged AS (
 SELECT delivery_no, table_name, count(*) FILTER (verdict = 1) AS malformed,
     count(*) FILTER (verdict = 2) AS ill_typed, count(*) FILTER (verdict = 3) AS rule_broken,
     count(*) FILTER (verdict = 4) AS passed
-FROM judged GROUP BY ALL
+FROM assessed GROUP BY ALL
 """
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 from itertools import pairwise
@@ -12,8 +12,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.model.operational import FEEDS, TABLES, TEXT, TIME, ddl
-from tallyhouse.model.star import WRITE_NO, Layout
+from tallyhouse.model.operational import FEEDS, TABLES, TEXT, TIME, Table, ddl
+from tallyhouse.model.star import FACT_LINKS, WRITE_NO, Layout
 from tallyhouse.operators.combine import conform
 from tallyhouse.operators.versions import as_versions, newest
 from tallyhouse.session import concurrently, small_frame
@@ -54,19 +54,33 @@ class Database:
         )
 
     def read(
-        self, table: str, columns: Mapping[str, str], since: datetime | None = None, via: Link | None = None
+        self, table: str, columns: Mapping[str, str], ranges: Sequence[str], via: Link | None = None
     ) -> DataFrame:
-        """Typed columns of the rows updated after ``since``, fetched in parallel by ranges of ``updated_at``.
+        """Typed columns of the rows in some ``change_ranges``, with one task for each range.
 
-        With ``via``, it is the linking table's rows that are selected, and each gives the row that it links to.
+        With ``via``, the ranges are those of the linking table, and each of its rows gives the row that it links to.
         """
-        changing, source, alias = table, f"{table} changing", "changing"
+        source, alias = f"{table} changing", "changing"
         if via:
-            changing, alias = via.table, "linked"
-            source = f'{changing} changing JOIN {table} linked ON linked."{via.key}" = changing."{via.column}"'
-        selected = [f"""{self.fetched_as(f'{alias}."{name}"', kind)} AS "{name}" """ for name, kind in columns.items()]
+            source = f'{via.table} changing JOIN {table} linked ON linked."{via.key}" = changing."{via.column}"'
+            alias = "linked"
+        selected = [self.fetched_as(f'{alias}."{name}"', kind) + f' AS "{name}"' for name, kind in columns.items()]
         sql = f'SELECT {", ".join(selected)}, changing."updated_at" AS "changed_at" FROM {source}'
-        return conform(self.query(sql, self._change_ranges(changing, since)), columns)
+        return conform(self.query(sql, ranges), columns)
+
+    def change_ranges(self, table: str, since: datetime | None = None) -> list[str]:
+        """Ranges of ``updated_at`` that share the rows changed after ``since`` among the connections.
+
+        They end at the newest change present now. Rows that are committed while the tasks read
+        are thus left for the next run, and cannot push its mark past rows that no task saw.
+        """
+        changed = "1 = 1" if since is None else f'"updated_at" > {_time(since)}'
+        first, last = self.aggregate(table, TIME, 'MIN("updated_at")', 'MAX("updated_at")', condition=changed)
+        if first is None:
+            return ["1 = 0"]
+        ends = sorted({first + (last - first) * part // self.connections for part in range(1, self.connections + 1)})
+        later = [f'"changed_at" > {_time(start)} AND "changed_at" <= {_time(end)}' for start, end in pairwise(ends)]
+        return [f'"changed_at" BETWEEN {_time(first)} AND {_time(ends[0])}', *later]
 
     def aggregate(self, table: str, type_name: str, *aggregates: str, condition: str = "1 = 1") -> Row:
         """SQL aggregates of one type, computed by the database."""
@@ -110,20 +124,6 @@ class Database:
         """The SQL expression that fetches a column. Override it where a type needs help to arrive intact."""
         return column
 
-    def _change_ranges(self, table: str, since: datetime | None) -> list[str]:
-        """Conditions on ``changed_at`` that share the rows updated after ``since`` among the connections.
-
-        They end at the newest change present now. Rows that are committed while the tasks read
-        are thus left for the next run, and cannot push its mark past rows that no task saw.
-        """
-        changed = "1 = 1" if since is None else f'"updated_at" > {_time(since)}'
-        first, last = self.aggregate(table, TIME, 'MIN("updated_at")', 'MAX("updated_at")', condition=changed)
-        if first is None:
-            return ["1 = 0"]
-        ends = sorted({first + (last - first) * part // self.connections for part in range(1, self.connections + 1)})
-        later = [f'"changed_at" > {_time(start)} AND "changed_at" <= {_time(end)}' for start, end in pairwise(ends)]
-        return [f'"changed_at" BETWEEN {_time(first)} AND {_time(ends[0])}', *later]
-
 
 @dataclass(frozen=True)
 class DatabaseSource:
@@ -140,13 +140,18 @@ class DatabaseSource:
     table_names: Mapping[str, str] = field(default_factory=dict)
 
     def changes(self, table: str, since: datetime) -> DataFrame:
-        return as_versions(self.database.read(self._name(table), TABLES[table].columns, since))
+        name = self._name(table)
+        return as_versions(self.database.read(name, TABLES[table].columns, self.database.change_ranges(name, since)))
+
+    def related(self, since: datetime) -> dict[str, DataFrame]:
+        txns = self._name("txns")
+        ranges = self.database.change_ranges(txns, since)
+
+        def linked(table: Table, column: str) -> DataFrame:
+            rows = self.database.read(self._name(table.name), table.columns, ranges, Link(txns, column, table.key))
+            return newest(rows, [table.key], ["updated_at" if table.name in FEEDS else table.key])
 
-    def related(self, table: str, since: datetime) -> DataFrame:
-        key = TABLES[table].key
-        link = Link(self._name("txns"), "account_id" if table == "accounts" else "reference_number", key)
-        rows = self.database.read(self._name(table), TABLES[table].columns, since, link)
-        return newest(rows, [key], ["updated_at" if table in FEEDS else key])
+        return {name: linked(TABLES[name], column) for name, column in FACT_LINKS.items()}
 
     def _name(self, table: str) -> str:
         return self.table_names.get(table, table)
@@ -165,10 +170,13 @@ class DatabaseTable:
         self.database.declare(self.name, self.layout.columns)
         return self
 
-    def read(self) -> DataFrame:
-        return self.database.read(self.name, self.layout.columns)
+    def read(self, resolve: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """All stored rows, or those that ``resolve`` keeps when it picks one row per key."""
+        rows = self.database.read(self.name, self.layout.columns, self.database.change_ranges(self.name))
+        return resolve(rows) if resolve else rows
 
     def last_updated(self) -> datetime | None:
+        """The greatest stored ``updated_at``."""
         return self.database.aggregate(self.name, TIME, 'MAX("updated_at")')[0]
 
     def append(self, rows: DataFrame, count_if: Mapping[str, Column] | None = None) -> dict[str, int]:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.model.operational import ARCHIVE_COLUMNS, FEEDS, TABLES, ddl, feed_columns
+from tallyhouse.model.star import FACT_LINKS
 from tallyhouse.operators.combine import stack
 from tallyhouse.operators.versions import SNAPSHOT_BATCH, as_versions, changed_since, newest
 
@@ -44,6 +45,10 @@ class Extract:
         """The newest version of each row of a table."""
         return newest(self.history(name), [TABLES[name].key])
 
+    def related(self) -> dict[str, DataFrame]:
+        """What facts draw on besides transactions: the current accounts and the detail tables."""
+        return {name: self.current(name) if name in FEEDS else self.table(name) for name in FACT_LINKS}
+
     def csv_archive(self) -> DataFrame:
         """Raw records of CSV deliveries, headers included. Records of unknown tables are ignored."""
         return self._read("csv_records", ARCHIVE_COLUMNS).where(F.col("table_name").isin(*TABLES))
@@ -85,8 +90,8 @@ class Poll:
     def changes(self, table: str, since: datetime) -> DataFrame:
         return changed_since(self.offered(table), since)
 
-    def related(self, table: str, since: datetime) -> DataFrame:
-        return self.known(table)
+    def related(self, since: datetime) -> dict[str, DataFrame]:
+        return {table: self.known(table) for table in FACT_LINKS}
 
 
 @dataclass(frozen=True)
@@ -98,5 +103,5 @@ class PresentState:
     def changes(self, table: str, since: datetime) -> DataFrame:
         return changed_since(self.extract.current(table), since)
 
-    def related(self, table: str, since: datetime) -> DataFrame:
-        return self.extract.current(table) if table in FEEDS else self.extract.table(table)
+    def related(self, since: datetime) -> dict[str, DataFrame]:
+        return self.extract.related()

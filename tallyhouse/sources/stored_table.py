@@ -26,10 +26,13 @@ from tallyhouse.model.star import WRITE_NO, Layout
 from tallyhouse.operators.combine import conform
 from tallyhouse.session import small_frame
 from tallyhouse.sources.commits import Commits
-from tallyhouse.sources.files import NewFolder
+from tallyhouse.sources.files import Folder, NewFolder
 
 log = logging.getLogger(__name__)
 
+# A table without a partition column counts as one partition with this value.
+_WHOLE_TABLE = 0
+
 
 class InputPiece(NamedTuple):
     """A numbered piece of some input, such as a micro-batch. A table takes each piece at most once."""
@@ -40,15 +43,11 @@ class InputPiece(NamedTuple):
 
 @dataclass(frozen=True)
 class Segment:
-    """One write: the partition values that it holds, and those that later writes have replaced."""
+    """The folder of one write, and those of its partitions that are in use."""
 
     name: str
     partitions: list[int]
-    replaced: list[int] = field(default_factory=list)
-
-    @property
-    def live(self) -> list[int]:
-        return [value for value in self.partitions if value not in self.replaced]
+    is_whole: bool = True
 
 
 @dataclass(frozen=True)
@@ -56,16 +55,31 @@ class State:
     """The content of a commit.
 
     Attributes:
+        compacted: Partitions that were reduced to one row per key, and have not been written since.
         last_updated: Greatest ``updated_at`` written since the table was declared, in ISO format.
         pieces: Number of the last piece taken from each input.
         counts: Rows of the write that made this commit, and any further counts taken on them.
     """
 
     segments: list[Segment] = field(default_factory=list)
+    compacted: list[int] = field(default_factory=list)
     last_updated: str | None = None
     pieces: dict[str, int] = field(default_factory=dict)
     counts: dict[str, int] = field(default_factory=dict)
 
+    @property
+    def partitions(self) -> set[int]:
+        return {value for segment in self.segments for value in segment.partitions}
+
+    def only(self, partitions: Collection[int]) -> State:
+        """The same state without the rows of other partitions."""
+        segments = [
+            Segment(segment.name, kept, segment.is_whole and kept == segment.partitions)
+            for segment in self.segments
+            if (kept := [value for value in segment.partitions if value in partitions])
+        ]
+        return replace(self, segments=segments)
+
     def has_taken(self, piece: InputPiece | None) -> bool:
         return piece is not None and piece.source in self.pieces and piece.number <= self.pieces[piece.source]
 
@@ -86,9 +100,17 @@ class StoredTable:
         self._commits.publish(number + 1, asdict(State()))
         return self
 
-    def read(self) -> DataFrame:
-        """All stored rows. A filter on the partition column skips the other partitions' files."""
-        return self._read(self._state()[1])
+    def read(self, resolve: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """All stored rows, or those that ``resolve`` keeps when it picks one row per key.
+
+        Compacted partitions bypass ``resolve``, and so are read without a shuffle. A filter on
+        the partition column skips the other partitions' files.
+        """
+        _, state = self._state()
+        if resolve is None:
+            return self._read(state)
+        resolved = resolve(self._read(state.only(state.partitions.difference(state.compacted))))
+        return resolved.unionByName(self._read(state.only(state.compacted))) if state.compacted else resolved
 
     def last_updated(self) -> datetime | None:
         """The greatest stored ``updated_at``. It is committed with the rows, so no scan is needed."""
@@ -99,11 +121,13 @@ class StoredTable:
         """The counts of every committed write, oldest first."""
         return [commit["counts"] for commit in self._commits.all() if commit["counts"]]
 
+    def unused_folders(self) -> list[str]:
+        """Segments that were replaced or never committed. They can go once no earlier job is still running."""
+        in_use = {segment.name for segment in self._state()[1].segments}
+        return [f"{self._data}/{name}" for name in Folder(self.spark, self._data).names() if name not in in_use]
+
     def append(
-        self,
-        rows: DataFrame,
-        count_if: Mapping[str, Column] | None = None,
-        piece: InputPiece | None = None,
+        self, rows: DataFrame, count_if: Mapping[str, Column] | None = None, piece: InputPiece | None = None
     ) -> dict[str, int]:
         """Add rows. Without rows, or for a piece already taken, the table stays as it is.
 
@@ -128,15 +152,37 @@ class StoredTable:
     ) -> None:
         """Replace the rows of some partitions, or of the whole table, by ``change`` of those rows."""
         number, state = self._state()
-        if state.has_taken(piece) or (partitions is not None and not partitions):
-            return
-        stored, kept = self._read(state), []
+        if (partitions is None or partitions) and not state.has_taken(piece):
+            rewritten = self._rewrite(state, change, partitions or state.partitions, piece)
+            self._commits.publish(number + 1, asdict(rewritten))
+
+    def compact(self, resolve: Callable[[DataFrame], DataFrame], partitions: Collection[int] | None = None) -> None:
+        """Keep only what ``resolve`` keeps, in all or some of the partitions written since their last compaction."""
+        number, state = self._state()
+        due = state.partitions.difference(state.compacted)
         if partitions is not None:
-            stored = stored.where(F.col(self.layout.partition).isin(*partitions))
-            cut = [replace(old, replaced=sorted({*old.replaced, *partitions})) for old in state.segments]
-            kept = [segment for segment in cut if segment.live]
-        written = self._write(change(stored), replace(state, segments=kept), {}, piece)
-        self._commits.publish(number + 1, asdict(written))
+            due &= set(partitions)
+        if due:
+            compacted = replace(self._rewrite(state, resolve, due), compacted=sorted(due.union(state.compacted)))
+            self._commits.publish(number + 1, asdict(compacted))
+
+    def write_files(self, rows: DataFrame, folder: str, measures: Mapping[str, Column]) -> dict[str, Any]:
+        """Write rows in the table's layout, and return the aggregates in ``measures``. This commits nothing.
+
+        A partitioned table with a key is rebalanced before it is sorted. That joins small
+        partitions and splits large ones, so that files are of even size and a month with most of
+        the rows is written by many tasks.
+        """
+        partition = [self.layout.partition] if self.layout.partition else []
+        rows = conform(rows, self.layout.columns)
+        if partition and self.layout.key:
+            rows = rows.hint("rebalance", *partition)
+        observation = Observation()
+        rows = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
+        if self.layout.key:
+            rows = rows.sortWithinPartitions(*partition, *self.layout.key)
+        rows.write.partitionBy(*partition).parquet(folder)
+        return observation.get
 
     def _state(self) -> tuple[int, State]:
         number, content = self._commits.last()
@@ -150,50 +196,37 @@ class StoredTable:
         paths = []
         for segment in state.segments:
             folder = f"{self._data}/{segment.name}"
-            if segment.replaced:
-                paths += [f"{folder}/{self.layout.partition}={value}" for value in segment.live]
-            else:
-                paths.append(folder)
+            parts = [f"{folder}/{self.layout.partition}={value}" for value in segment.partitions]
+            paths += [folder] if segment.is_whole else parts
         reader = self.spark.read.schema(f"{schema}, segment string").option("basePath", self._data)
         return reader.parquet(*paths).drop("segment")
 
-    def _write(
-        self, rows: DataFrame, base: State, count_if: Mapping[str, Column], piece: InputPiece | None
+    def _rewrite(
+        self,
+        state: State,
+        change: Callable[[DataFrame], DataFrame],
+        partitions: Collection[int],
+        piece: InputPiece | None = None,
     ) -> State:
+        others = state.only(state.partitions.difference(partitions))
+        return self._write(change(self._read(state.only(partitions))), others, {}, piece)
+
+    def _write(self, rows: DataFrame, base: State, count_if: Mapping[str, Column], piece: InputPiece | None) -> State:
         """Write a segment, and return ``base`` with that segment added. Nothing is visible yet."""
         counts = {"rows": F.count("*")} | {name: F.count_if(test) for name, test in count_if.items()}
-        measures = dict(counts)
+        measures = counts | {"partitions": F.collect_set(self.layout.partition or F.lit(_WHOLE_TABLE))}
         if "updated_at" in self.layout.columns:
             measures["last_updated"] = F.max("updated_at").cast("string")
-        if self.layout.partition:
-            measures["partitions"] = F.collect_set(self.layout.partition)
 
         folder = NewFolder(self.spark, self._data, "segment=")
         seen = self.write_files(rows, folder.path, measures)
-        added = [Segment(folder.name, sorted(seen.get("partitions", [])))] if seen["rows"] else []
+        added = [Segment(folder.name, sorted(seen["partitions"]))] if seen["rows"] else []
         if not added:
             folder.remove()
         return State(
             segments=base.segments + added,
+            compacted=[value for value in base.compacted if value not in seen["partitions"]],
             last_updated=max(filter(None, [base.last_updated, seen.get("last_updated")]), default=None),
             pieces=base.pieces | dict([piece] if piece else []),
-            counts={count: seen[count] for count in counts},
+            counts={name: seen[name] for name in counts},
         )
-
-    def write_files(self, rows: DataFrame, folder: str, measures: Mapping[str, Column]) -> dict[str, Any]:
-        """Write rows in the table's layout, and return the aggregates in ``measures``.
-
-        A partitioned table with a key is rebalanced before it is sorted. That joins small
-        partitions and splits large ones, so that files are of even size and a month with most of
-        the rows is written by many tasks.
-        """
-        partition = [self.layout.partition] if self.layout.partition else []
-        rows = conform(rows, self.layout.columns)
-        if partition and self.layout.key:
-            rows = rows.hint("rebalance", *partition)
-        observation = Observation()
-        rows = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
-        if self.layout.key:
-            rows = rows.sortWithinPartitions(*partition, *self.layout.key)
-        rows.write.partitionBy(*partition).parquet(folder)
-        return observation.get

@@ -60,7 +60,7 @@ def visible(versions: DataFrame, layout: Layout) -> DataFrame:
 
 def current_rows(table: VersionLog) -> DataFrame:
     """One row per key: its newest stored version."""
-    return visible(table.read(), table.layout)
+    return table.read(lambda versions: visible(versions, table.layout))
 
 
 def read_facts(

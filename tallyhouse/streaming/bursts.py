@@ -56,7 +56,11 @@ class AccountBursts:
 
     def bursts(self, min_txns: int = 3) -> DataFrame:
         """The bursts of at least ``min_txns`` transactions, including those that may still go on."""
-        return _standing(self._log.read()).where(F.col("txn_count") >= min_txns)
+        return self._log.read(_standing).where(F.col("txn_count") >= min_txns).drop(WRITE_NO)
+
+    def compact(self) -> None:
+        """Drop superseded versions and merge small files. Call it now and then while the stream is stopped."""
+        self._log.compact(_standing)
 
     def _slots(self, txns: DataFrame) -> DataFrame:
         micros = micros_between(time_literal(EPOCH), F.col("transaction_date"))
@@ -99,4 +103,4 @@ class AccountBursts:
 
 
 def _standing(versions: DataFrame) -> DataFrame:
-    return newest(versions, _KEY, [WRITE_NO]).where("txn_count IS NOT NULL").drop(WRITE_NO)
+    return newest(versions, _KEY, [WRITE_NO]).where("txn_count IS NOT NULL")

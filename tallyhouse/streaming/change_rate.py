@@ -52,3 +52,7 @@ class ChangeRate:
     def hours(self) -> DataFrame:
         """The windows so far, including the hours that are still going on."""
         return self._hours.read()
+
+    def compact(self) -> None:
+        """Merge the small files of counted ids. Call it now and then while the stream is stopped."""
+        self._counted.compact(lambda ids: ids.repartitionByRange("change_id"))

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.jobs.quarantine import SortedRecords
 from tallyhouse.model.operational import ARCHIVE_COLUMNS
-from tallyhouse.operators.records import IDENTITY, judge, without_headers
+from tallyhouse.operators.records import IDENTITY, assess, without_headers
 from tallyhouse.operators.verdicts import ACCEPTED
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.stored_table import InputPiece
@@ -18,13 +18,13 @@ from tallyhouse.streaming.inbox import Inbox
 def stream_records(inbox: Inbox, target: SortedRecords) -> StreamingQuery:
     """Pass on sound records as typed rows, and quarantine the others with their text and fault.
 
-    Each record is judged alone. Keys and references need the whole delivery, and are left to
+    Each record is assessed alone. Keys and references need the whole delivery, and are left to
     ``load_with_quarantine``.
     """
 
     def sort(archive: DataFrame, piece: InputPiece) -> None:
         verdict = F.coalesce("fault", F.lit(ACCEPTED)).alias("verdict")
-        decided = judge(without_headers(archive)).select(*IDENTITY, "content", verdict)
+        decided = assess(without_headers(archive)).select(*IDENTITY, "content", verdict)
         target.append(materialize(decided, "table_name"), piece)
 
     return inbox.consume(ARCHIVE_COLUMNS, sort)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.jobs.live_volume import LiveMonthlyVolume
-from tallyhouse.jobs.refresh import details_for, fact_quality
+from tallyhouse.jobs.refresh import fact_quality
 from tallyhouse.model.operational import feed_columns
 from tallyhouse.operators import star
 from tallyhouse.sources.scratch import materialize_counted
@@ -39,17 +39,15 @@ def stream_accounts(inbox: Inbox, table: StoredTable) -> StreamingQuery:
     return inbox.consume(feed_columns("accounts"), store)
 
 
-def stream_facts(
-    inbox: Inbox, table: StoredTable, accounts: DataFrame, details: Mapping[str, DataFrame]
-) -> StreamingQuery:
-    """Append transaction changes to the fact table, with owners and details from static tables.
+def stream_facts(inbox: Inbox, table: StoredTable, related: Mapping[str, DataFrame]) -> StreamingQuery:
+    """Append transaction changes to the fact table, with owners and details from the static ``related`` tables.
 
     Rows and fee anomalies of each micro-batch are logged, and kept in ``table.write_counts()``.
     """
 
     def store(changes: DataFrame, piece: InputPiece) -> None:
         txns, size = materialize_counted(changes.distinct())
-        table.append(star.facts(txns, accounts, details_for(txns, size, details)), fact_quality(), piece)
+        table.append(star.facts(txns, related, size), fact_quality(), piece)
 
     return inbox.consume(feed_columns("txns"), store)
 

@@ -21,7 +21,7 @@ TXN_IDS = ["T" + suffix for suffix in (*SUFFIXES, *map(str, range(10, 240)))]
 AMOUNTS = [Decimal(text) for text in ("0.01", "0.12", "0.13", "5", "5", "5", "700", "9999999999999999.99")]
 NAMES = ["", " ", "Ada", "\tAda\n", "\u00a0Bo\u3000", "\x1fCy\x85", "\u200bDi", "Mary Ann"]
 TEXTS = [None, "", "NULL", "a\r\nb", 'say "hi"', "0000 0000-0001", "x000000000002 and 0000000000021", "0000  00000003"]
-BIRTHDAYS = [date(2000, 2, 29), date(2001, 7, 1), date(2001, 7, 2), date(1961, 7, 1), date(1900, 1, 2), date(2030, 1, 1)]
+BIRTHDAYS = ["2000-02-29", "2001-07-01", "2001-07-02", "1961-07-01", "1900-01-02", "2030-01-01"]
 
 # Month ends, the bounds that queries use, and times that New York's clocks skip or repeat.
 INSTANTS = [
@@ -62,7 +62,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             last_name=pick(NAMES),
             email=pick([None, "", "a@example.test", "A@example.test", "É@example.test", "é@example.test", key]),
             phone_number=pick(["", "123456", "+1 234 567", "1234567", "7654321", key]),
-            date_of_birth=pick(BIRTHDAYS),
+            date_of_birth=date.fromisoformat(pick(BIRTHDAYS)),
             created_at=time(),
             updated_at=updated(batch_no),
         )
@@ -101,9 +101,13 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     def references() -> list[str]:
         return [f"R-{key}" for key in (*TXN_IDS, "none") if pick([True, True, True, False])]
 
+    repeated_charges = [
+        building.txn(f"again {n}", transaction_type="PURCHASE", transaction_date=time()) for n in range(40)
+    ]
     return {
         "customers": [customer(key, 0) for key in CUSTOMER_IDS[:-3]],
-        "accounts": [account(key, 0) for key in ACCOUNT_IDS[:-3]],
+        "accounts": [account(key, 0) | {"status": "SUSPENDED"} for key in ACCOUNT_IDS[:2]]
+        + [account(key, 0) for key in ACCOUNT_IDS[2:-3]],
         "cards": [
             building.card(
                 key,
@@ -116,8 +120,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             )
             for number, key in enumerate(CARD_IDS[:-2])
         ],
-        "txns": [txn(key, 0) for key in TXN_IDS[:-20]],
-        "purchase": [
+        "txns": [txn(key, 0) for key in TXN_IDS[:-20]] + repeated_charges,
+        "purchase": [building.purchase(charge["reference_number"]) for charge in repeated_charges]
+        + [
             building.purchase(
                 key,
                 card_id=pick(["Kx", "Kx", "KX"]),
@@ -172,6 +177,10 @@ def _deliveries(pick: Callable) -> dict[int, dict[str, list]]:
         2: sound,
         4: sound | {"cashout": [], "txns": [*sound["txns"], building.txn("T4")], "unknown": ["x"]},
         5: {name: [corrupted(row, copy) for copy in (*range(60), 0) for row in rows] for name, rows in sound.items()},
-        6: {"txns": [*sound["txns"], ""], "cards": []},
+        6: {
+            "txns": [*sound["txns"], "", building.txn("early", updated_at=" 2025-01-10T11:59:59.999999")],
+            "transfers": ['R-T3,A1,"A1",ACH,2025-01-10 12:00:00,'],
+            "cards": [],
+        },
         9: sound | {"transfers": [*sound["transfers"], 'R-T1,A1,A2,ACH,2025-01-10 12:00:00,5" nail']},
     }

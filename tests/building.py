@@ -45,7 +45,8 @@ def later(**duration: float) -> datetime:
 
 
 def customer(key: str = "C1", **changes) -> dict:
-    return _row("customers", [key, "Ada", "Example", f"{key}@example.test", "000", date(1990, 5, 5), START, START], changes)
+    values = [key, "Ada", "Example", f"{key}@example.test", "000", date(1990, 5, 5), START, START]
+    return _row("customers", values, changes)
 
 
 def account(key: str = "A1", **changes) -> dict:
@@ -57,7 +58,8 @@ def card(key: str = "K1", **changes) -> dict:
 
 
 def txn(key: str = "T1", **changes) -> dict:
-    return _row("txns", [key, "A1", None, f"R-{key}", "TOPUP", Decimal(5), "QRM", START, START, "SETTLED", None], changes)
+    values = [key, "A1", None, f"R-{key}", "TOPUP", Decimal(5), "QRM", START, START, "SETTLED", None]
+    return _row("txns", values, changes)
 
 
 def purchase(key: str = "R-T1", **changes) -> dict:

@@ -40,7 +40,8 @@ def test_a_faulty_delivery_fails_and_its_fault_is_listed_by_line(tmp_path, capsy
 
     main(["check", folder, "--out", str(tmp_path / "faults")])
     (fault,) = pq.read_table(tmp_path / "faults" / "check_domains").to_pylist()
-    assert (Path(fault["record_id"]["file"]).name, fault["record_id"]["line_no"], fault["cell"]) == ("txns.csv", 5, "settled")
+    place = fault["record_id"]
+    assert (Path(place["file"]).name, place["line_no"], fault["cell"]) == ("txns.csv", 5, "settled")
 
 
 def test_a_query_runs_by_name(data_dir, capsys):

@@ -8,7 +8,7 @@ import pytest
 
 from tallyhouse.functions.csv_cells import CELLS
 from tallyhouse.model.operational import TABLES, TRANSFERS
-from tallyhouse.operators.records import judge, typed_scan, with_cells, without_headers
+from tallyhouse.operators.records import assess, typed_scan, with_cells, without_headers
 from tests.building import archive, csv_record, frame, sound_tables, transfer, txn
 
 
@@ -57,7 +57,7 @@ CONVERSIONS = {
         "-0.005": Decimal("-0.01"),
         "0" * 50 + "1.004" + "9" * 50: Decimal("1.00"),
         "9999999999999999.994": Decimal("9999999999999999.99"),
-        **dict.fromkeys(["9999999999999999.995", "", " ", ".5", "5.", "1e3", "1,000", "\t5", "5\n", "５", "NaN"]),
+        **dict.fromkeys(["9999999999999999.995", "", " ", ".5", "5.", "1e3", "1,000", "\t5", "5\n", "\uff15", "NaN"]),
     },
     ("cards", "expiry_month"): {
         "+012": 12,
@@ -98,5 +98,5 @@ def test_a_record_gets_its_gravest_fault(spark):
         (txn(status="settled", amount="five"), "ill_typed"),
         (csv_record([*txn(amount="five").values(), "extra"]), "malformed"),
     ]
-    judged = judge(records(spark, "txns", [row for row, _ in faults])).orderBy("record_id")
-    assert [row.fault for row in judged.collect()] == [fault for _, fault in faults]
+    assessed = assess(records(spark, "txns", [row for row, _ in faults])).orderBy("record_id")
+    assert [row.fault for row in assessed.collect()] == [fault for _, fault in faults]

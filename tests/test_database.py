@@ -31,16 +31,16 @@ def accounts(spark):
     return lambda *rows: as_versions(frame(spark, "accounts", rows))
 
 
-def test_only_changed_rows_and_their_details_are_fetched_in_parallel(spark, database):
+def test_only_changed_rows_and_their_details_are_fetched_in_parallel(database, make_extract):
     txns = [txn(f"T{n}", updated_at=later(microseconds=n)) for n in range(10)]
     details = [purchase(row["reference_number"]) for row in txns]
-    copy_tables({"txns": frame(spark, "txns", txns), "purchase": frame(spark, "purchase", details)}, database)
+    copy_tables(make_extract(txns=txns, purchase=details).tables(), database)
     source = DatabaseSource(database)
 
     changed = source.changes("txns", later(microseconds=2))
     assert rows_of(changed, *TXNS.columns) == [tuple(row.values()) for row in txns[3:]]
     assert changed.rdd.getNumPartitions() == database.connections
-    assert source.related("purchase", later(microseconds=2)).count() == 7
+    assert source.related(later(microseconds=2))["purchase"].count() == 7
 
     nothing = source.changes("txns", datetime(2030, 1, 1))
     assert (nothing.count(), nothing.dtypes) == (0, changed.dtypes)

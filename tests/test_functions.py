@@ -22,8 +22,8 @@ def evaluate(spark, column, schema, rows):
 
 def test_full_name_strips_every_kind_of_outer_space_and_nothing_else(spark):
     names = {
-        ("\tAda\n", " King　"): "Ada King",
-        ("\x1c\x85Mary  Ann", "​Lee"): "Mary  Ann ​Lee",
+        ("\tAda\n", "\u00a0King\u3000"): "Ada King",
+        ("\x1c\x85Mary  Ann", "\u200bLee"): "Mary  Ann \u200bLee",
         (" ", "Solo"): " Solo",
         ("", ""): " ",
     }

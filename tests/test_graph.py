@@ -12,7 +12,7 @@ from tests.comparing import rows_of
 
 CHAIN = list(pairwise(f"chain {n}" for n in random.Random(0).sample(range(300), 300)))
 HUB = [("hub", f"spoke {n}") for n in range(40)] + [(f"spoke {n}", "hub") for n in range(5)]
-CYCLE = [("🙂", "￮"), ("￮", "￮ "), ("￮ ", "🙂"), ("🙂", "￮"), ("🙂", "￮ ")]
+CYCLE = [("🙂", "\uffee"), ("\uffee", "\uffee "), ("\uffee ", "🙂"), ("🙂", "\uffee"), ("🙂", "\uffee ")]
 LINKS = CHAIN + HUB + CYCLE
 
 
@@ -44,7 +44,7 @@ def test_page_rank_with_a_sharded_hub(spark, monkeypatch):
 
 
 def test_reach_takes_the_fewest_hops_then_the_least_origin(spark, monkeypatch):
-    monkeypatch.setattr(graph, "LEVELS_PER_TABLE", 3)
+    monkeypatch.setattr(graph, "LEVELS_PER_PRUNING", 2)
     links = [*pairwise("acdefgh"), ("b", "c"), ("z", "e"), ("h", "a"), ("h", "d"), ("upstream", "a"), ("a", "b")]
     origins = small_frame(spark, [["b"], ["a"], ["z"], ["alone"]], "node string")
     assert rows_of(graph.reach(links_frame(spark, links), origins)) == [

@@ -73,8 +73,9 @@ def test_a_history_without_failures_scores_unseen_values(make_extract, tmp_path)
     unseen = txn("new", status="PENDING", currency_code="???", card_id="lost", amount=Decimal("9999999999999999.99"))
     extract = make_extract(txns=[*(txn(f"T{n}") for n in range(30)), unseen])
     inputs = failures.failure_inputs(**extract.tables("txns", "purchase", "cashout", "cards"))
-    failures.train_failure_model(inputs, str(tmp_path / "model"))
-    scores = {row.transaction_id: row.score for row in failures.failure_scores(inputs, str(tmp_path / "model")).collect()}
+    model = str(tmp_path / "model")
+    failures.train_failure_model(inputs, model)
+    scores = {row.transaction_id: row.score for row in failures.failure_scores(inputs, model).collect()}
     assert scores["T0"] < 0.1 and 0 <= scores["new"] <= 1
 
 
@@ -120,8 +121,8 @@ def test_departures_from_an_accounts_own_habits_score_highest(make_extract):
     txns, details = [], []
 
     def send(key, sender="A1", amount=50, hour=0, method="ACH", to="A9"):
-        paid = Decimal(round(amount * draw.uniform(0.8, 1.2)))
-        txns.append(txn(key, account_id=sender, transaction_type="TRANSFER", amount=paid, transaction_date=later(hours=hour)))
+        paid, time = Decimal(round(amount * draw.uniform(0.8, 1.2))), later(hours=hour)
+        txns.append(txn(key, account_id=sender, transaction_type="TRANSFER", amount=paid, transaction_date=time))
         details.append(transfer(f"R-{key}", transfer_method=method, destination_account_id=to))
 
     for n in range(60):

@@ -1,6 +1,7 @@
 """Compaction, merges and repairs change what they should, and nothing if they are stopped."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.jobs.maintenance import TXNS_BY_ID, compact, merge_by_id, repair_owners
 from tallyhouse.model.star import FACTS
@@ -8,7 +9,7 @@ from tallyhouse.operators import star
 from tallyhouse.sources.stored_table import StoredTable
 from tallyhouse.sources.warehouse import current_rows
 from tests.building import account, change, frame, later, txn
-from tests.comparing import rows_of
+from tests.comparing import plan_of, rows_of
 from tests.failing import Stopped, stopping_before_commit
 
 FEBRUARY, MARCH = later(days=30), later(days=60)
@@ -22,7 +23,7 @@ def fact_log(spark, tmp_path):
     details = {name: frame(spark, name, []) for name in star.DETAIL_COLUMNS}
     accounts = frame(spark, "accounts", [account("A1"), account("A2")])
     table = StoredTable(spark, tmp_path, FACTS)
-    table.append(star.facts(frame(spark, "txn_updates", versions), accounts, details))
+    table.append(star.facts(frame(spark, "txn_updates", versions), details | {"accounts": accounts}))
     return table
 
 
@@ -34,6 +35,17 @@ def test_compaction_keeps_what_readers_see_and_the_mark(fact_log):
         assert (rows_of(current_rows(fact_log)), fact_log.last_updated()) == (visible, mark)
 
 
+def test_a_compacted_month_is_left_alone_and_read_without_a_shuffle_until_it_is_written(fact_log):
+    compact(fact_log)
+    assert "Exchange" not in plan_of(current_rows(fact_log))
+
+    january = {file for file in fact_log.read().inputFiles() if "=202501" in file}
+    fact_log.append(fact_log.read().where("transaction_id = 'T2'").withColumn("status", F.lit("REVERSED")))
+    assert rows_of(current_rows(fact_log), "transaction_id", "status") == [("T1", "SETTLED"), ("T2", "REVERSED")]
+    compact(fact_log)
+    assert january and january < set(fact_log.read().inputFiles())
+
+
 def test_a_stopped_compaction_changes_nothing(fact_log):
     before = rows_of(fact_log.read())
     with pytest.raises(Stopped), stopping_before_commit():

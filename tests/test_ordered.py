@@ -3,7 +3,6 @@
 import random
 
 import pytest
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.ordered import with_previous, with_row_number, with_running_sum
@@ -14,7 +13,8 @@ from tests.comparing import assert_matches_sql, rows_of
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
-IN_GROUP = Window.partitionBy("key").orderBy("step")
+IN_GROUP = "PARTITION BY key ORDER BY step"
+EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
 @pytest.fixture
@@ -28,13 +28,12 @@ def rows(spark):
 
 
 def test_running_sum_and_group_total(rows):
-    expected = rows.withColumn("running", F.zeroifnull(F.sum("value").over(IN_GROUP)))
-    expected = expected.withColumn("whole", F.sum("value").over(Window.partitionBy("key")))
+    expected = rows.selectExpr("*", f"zeroifnull(sum(value) OVER ({IN_GROUP}))", "sum(value) OVER (PARTITION BY key)")
     assert rows_of(with_running_sum(rows, ["key"], ["step"], "running", F.col("value"), "whole")) == rows_of(expected)
 
 
 def test_previous_value_is_carried_across_slices_without_one(rows):
-    expected = rows.withColumn("previous", F.last("value", True).over(IN_GROUP.rowsBetween(Window.unboundedPreceding, -1)))
+    expected = rows.selectExpr("*", f"last(value) IGNORE NULLS OVER ({IN_GROUP} {EARLIER})")
     assert rows_of(with_previous(rows, ["key"], ["step"], "previous", F.col("value"))) == rows_of(expected)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.model.rules import RULES
 from tallyhouse.operators.combine import lookup
-from tallyhouse.operators.records import judge, record_entries, without_headers
+from tallyhouse.operators.records import assess, record_entries, without_headers
 from tallyhouse.plans import maintenance, reports
 from tallyhouse.sources.extract import Extract, Poll
 from tests.comparing import plan_of
@@ -54,14 +54,15 @@ def test_a_lookup_splits_a_busy_key_where_a_plain_join_does_not(spark, configure
         }
     )
     rows = spark.range(60_000, numPartitions=6).selectExpr("string(IF(id % 3 = 0, 0, id)) AS key", "xxhash64(id) AS v")
-    table = spark.range(50_000).selectExpr("string(id % 40000) AS key").distinct()
-    plain, balanced = (joined.groupBy("key").agg(F.max("v")) for joined in (rows.join(table, "key", how), lookup(rows, table, "key", how)))
+    table = spark.range(50_000).selectExpr("string(id % 40000) AS key").groupBy("key").count()
+    joins = (rows.join(table, "key", how), lookup(rows, table, "key", how))
+    plain, balanced = (joined.groupBy("key").agg(F.max(F.struct("*"))) for joined in joins)
     assert sorted(plain.collect()) == sorted(balanced.collect())
     assert "skew=true" in plan_of(balanced)
     assert "skew=true" not in plan_of(plain)
 
 
-@pytest.mark.parametrize("parse", [judge, lambda records: record_entries(records, RULES)])
+@pytest.mark.parametrize("parse", [assess, lambda records: record_entries(records, RULES)])
 def test_records_are_split_once_in_methods_that_the_jvm_compiles(extract, configure, parse):
     configure({"spark.sql.adaptive.enabled": "false"})
     parsed = parse(without_headers(extract.csv_archive()))

@@ -9,15 +9,16 @@ from hypothesis import strategies as st
 
 from tallyhouse.functions.times import EPOCH
 from tallyhouse.jobs import refresh as jobs
-from tallyhouse.model.operational import DETAIL_TYPES, TRANSACTION_STATUSES
+from tallyhouse.model.operational import TRANSACTION_STATUSES
 from tallyhouse.model.star import FACT_COLUMNS
+from tallyhouse.operators import star
 from tallyhouse.operators.reports import monthly_volume
 from tallyhouse.operators.versions import high_water_mark
 from tallyhouse.sources.extract import Poll, PresentState
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.warehouse import Warehouse, current_rows, read_facts
 from tests.building import AS_OF, START, account, cashout, change, later, sound_tables, txn
-from tests.comparing import rows_of
+from tests.comparing import plan_of, rows_of
 from tests.failing import Stopped, stopping_before_commit
 
 
@@ -105,12 +106,14 @@ def test_polling_ends_with_one_more_run(monkeypatch):
     assert len(runs) == 3
 
 
-def test_details_are_thinned_only_for_a_batch_that_is_known_to_be_small(make_extract):
+def test_only_a_batch_known_to_be_small_is_broadcast_and_the_facts_are_the_same(make_extract, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     extract = make_extract(**sound_tables())
-    details, batch = extract.tables(*DETAIL_TYPES), extract.table("txns").where("transaction_id = 'T2'")
-    assert [rows.count() for rows in jobs.details_for(batch, 1, details).values()] == [0, 1, 0]
-    assert jobs.details_for(batch, jobs.SMALL_BATCH_ROWS + 1, details) is details
-    assert jobs.details_for(batch, None, details) is details
+    batch = extract.table("txns").where("transaction_id != 'T2'")
+    sizes = (2, star.SMALL_BATCH_ROWS + 1, None)
+    small, large, unknown = (star.facts(batch, extract.related(), size) for size in sizes)
+    assert ["Broadcast" in plan_of(facts) for facts in (small, large, unknown)] == [True, False, False]
+    assert rows_of(small) == rows_of(large) != []
 
 
 def test_every_filter_of_a_fact_read_is_optional(make_extract, facts):

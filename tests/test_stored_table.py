@@ -39,7 +39,8 @@ def test_a_table_that_was_never_written_is_empty_and_typed(table):
 
 
 def test_append_reports_counts_and_keeps_the_greatest_time(table, rows):
-    first = table.append(rows(txn("T1", updated_at=later(seconds=1.5)), txn("T2")), {"t2": F.expr("transaction_id = 'T2'")})
+    count_if = {"t2": F.expr("transaction_id = 'T2'")}
+    first = table.append(rows(txn("T1", updated_at=later(seconds=1.5)), txn("T2")), count_if)
     second = table.append(rows(txn("T3", updated_at=later(seconds=1.25))))
     assert table.write_counts() == [first, second] == [{"rows": 2, "t2": 1}, {"rows": 1}]
     assert table.last_updated() == table.read().agg(F.max("updated_at")).first()[0] == later(seconds=1.5)
@@ -74,7 +75,8 @@ def test_a_write_that_stops_is_invisible_and_does_not_move_the_mark(table, rows)
     table.append(rows(txn("T1")))
     with pytest.raises(Stopped), stopping_before_commit():
         table.append(rows(txn("T2", updated_at=later(days=1))))
-    assert len(list(Path(table.root).rglob("*.parquet"))) == 2
+    (unfinished,) = table.unused_folders()
+    assert rows_of(table.spark.read.parquet(unfinished), "transaction_id") == [("T2",)]
     assert (rows_of(table.read(), "transaction_id"), table.last_updated()) == ([("T1",)], later())
 
 

@@ -11,7 +11,6 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse.jobs.live_volume import LiveMonthlyVolume
-from tallyhouse.model.operational import DETAIL_TYPES
 from tallyhouse.model.star import DIM_ACCOUNT, FACTS
 from tallyhouse.sources.stored_table import InputPiece, StoredTable
 from tallyhouse.sources.warehouse import current_rows
@@ -43,7 +42,7 @@ def test_facts_report_each_piece_and_keep_late_versions_hidden(spark, inbox, del
     newer = change(1, 1, txn(transaction_type="CASHOUT", status="REVERSED", updated_at=later(days=1)))
     for piece in ([newer, newer], [change(2, 1, txn()), change(3, 1, txn("T2"))]):
         deliver(*piece)
-        stream_facts(inbox, table, extract.table("accounts"), extract.tables(*DETAIL_TYPES)).awaitTermination()
+        stream_facts(inbox, table, extract.related()).awaitTermination()
     assert table.write_counts() == [{"rows": 1, "fee_gt_amount": 1}, {"rows": 2, "fee_gt_amount": 0}]
     assert rows_of(current_rows(table), "transaction_id", "status") == [("T1", "REVERSED"), ("T2", "SETTLED")]
 
@@ -70,12 +69,10 @@ def test_a_running_stream_takes_a_backlog_in_pieces(spark, inbox, deliver, tmp_p
 
 
 def test_micro_batches_can_split_busy_keys(inbox, deliver):
-    adaptive = []
+    sessions = []
     deliver(change(1, 1, txn()))
-    inbox.consume(
-        {"change_id": "bigint"}, lambda rows, _: adaptive.append(rows.sparkSession.conf.get("spark.sql.adaptive.enabled"))
-    ).awaitTermination()
-    assert adaptive == ["true"]
+    inbox.consume({"change_id": "bigint"}, lambda rows, _: sessions.append(rows.sparkSession)).awaitTermination()
+    assert [session.conf.get("spark.sql.adaptive.enabled") for session in sessions] == ["true"]
 
 
 @pytest.mark.parametrize("commits", [0, 1])
@@ -101,6 +98,17 @@ def test_change_rate_counts_once_across_a_stop_and_a_distant_repeat(spark, inbox
     assert rows_of(rate.hours()) == [(later(days=-400), "SETTLED", 1, 5), (START, "SETTLED", 2, 10)]
 
 
+def test_compacted_state_still_recognises_what_it_has_seen(spark, tmp_path):
+    volume, rate = LiveMonthlyVolume(spark, str(tmp_path)), ChangeRate(spark, str(tmp_path))
+    settled, reversed_ = change(1, 1, txn("T1")), change(2, 1, txn("T1", status="REVERSED"))
+    for job in (volume, rate):
+        job.apply(frame(spark, "txn_updates", [settled, reversed_]), InputPiece("test", 0))
+        job.compact()
+        job.apply(frame(spark, "txn_updates", [settled]), InputPiece("test", 1))
+    assert rows_of(volume.report()) == []
+    assert rows_of(rate.hours(), "status", "changes") == [("REVERSED", 1), ("SETTLED", 1)]
+
+
 def test_an_alert_is_raised_once_and_never_withdrawn(spark, inbox, deliver, tmp_path):
     alerts = StoredTable(spark, tmp_path / "alerts", FEE_ALERTS)
     fees = frame(spark, "cashout", [cashout(fee_amount=Decimal(6))])
@@ -128,6 +136,8 @@ def test_late_transactions_extend_and_join_bursts(spark, tmp_path):
         times += arrived
         txns = frame(spark, "txns", [txn(transaction_date=time) for time in arrived])
         bursts.apply(txns, InputPiece("test", piece))
+        if piece == 1:
+            bursts.compact()
         assert rows_of(bursts.bursts(min_txns=1), "burst_start", "burst_end", "txn_count") == bursts_by_hand(times)
     bursts.apply(txns, InputPiece("test", piece))
     assert sum(row.txn_count for row in bursts.bursts(min_txns=1).collect()) == len(times)

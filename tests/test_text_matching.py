@@ -56,7 +56,8 @@ def test_only_whole_card_numbers_are_found_and_masked(spark):
     }
     txns = frame(spark, "txns", [txn(key, description=text) for key, text in descriptions.items()])
     issued = frame(spark, "cards", cards)
-    assert rows_of(card_number_leaks(txns, issued)) == [("both", "K1", True), ("both", "K2", False), ("spaced", "K1", True)]
+    leaks = card_number_leaks(txns, issued)
+    assert rows_of(leaks) == [("both", "K1", True), ("both", "K2", False), ("spaced", "K1", True)]
     assert rows_of(masked_descriptions(txns, issued)) == [
         ("both", "x" * 5000 + "************3333/************6666/************3333"),
         ("spaced", "pay **** ****-**** 3333, invoice 123456789"),
