@@ -11,18 +11,18 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.jobs import maintenance, publish
+from tallyhouse.jobs import maintenance, reporting
 from tallyhouse.jobs import refresh as refreshing
 from tallyhouse.jobs.load import load_folder
 from tallyhouse.operators.audits import load_audit
 from tallyhouse.operators.record_checks import all_checks
 from tallyhouse.plans.catalog import QUERIES
-from tallyhouse.session import build_session
+from tallyhouse.runtime.scratch import materialize
+from tallyhouse.runtime.session import build_session
 from tallyhouse.sources.csv_files import find_table_files, read_records
 from tallyhouse.sources.database import Database, DatabaseSource
 from tallyhouse.sources.extract import Poll
 from tallyhouse.sources.operational_store import OperationalStore
-from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Warehouse
 
 SHOWN_ROWS = 100
@@ -80,7 +80,7 @@ def compact(spark: SparkSession, args: Arguments) -> int:
 
 def report(spark: SparkSession, args: Arguments) -> int:
     """Produce the five standard reports from the warehouse."""
-    return _deliver(publish.warehouse_reports(_warehouse(spark, args)), args)
+    return _deliver(reporting.warehouse_reports(_warehouse(spark, args)), args)
 
 
 def query(spark: SparkSession, args: Arguments) -> int:
@@ -144,7 +144,7 @@ def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
 
 def _deliver(results: dict[str, DataFrame], args: Arguments) -> int:
     if args.out:
-        publish.export_all(results, args.out)
+        reporting.export_all(results, args.out)
         return 0
     for name, rows in results.items():
         print(name)

@@ -35,11 +35,13 @@ _TYPES = {
 
 
 def raw_cells(record: Column) -> Column:
-    """The cells of a record as they were written, or null if its quoting is broken."""
+    """The cells of a record as they were written, or null if its quoting is broken or it is not UTF-8."""
     plain = ~(record.contains('"') | record.contains("\r") | record.contains("\n"))
-    return F.when(plain, F.split(record, ",")).when(
-        record.rlike(rf"\A(?:{_CELL})(?:,(?:{_CELL}))*+\z"),
-        F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CELL}),")),
+    well_quoted = record.rlike(rf"\A(?:{_CELL})(?:,(?:{_CELL}))*+\z")
+    return (
+        F.when(~F.is_valid_utf8(record), None)
+        .when(plain, F.split(record, ","))
+        .when(well_quoted, F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CELL}),")))
     )
 
 

@@ -13,7 +13,7 @@ from tallyhouse.model.star import FACT_KEY, TXN_MONTH, VERSION_ORDER, Layout, by
 from tallyhouse.operators.combine import stack
 from tallyhouse.operators.star import with_month
 from tallyhouse.operators.versions import newest, version
-from tallyhouse.sources.scratch import materialize_measured
+from tallyhouse.runtime.scratch import materialize_measured, temporary_tables
 from tallyhouse.sources.stored_table import InputPiece, StoredTable
 
 _REPORTED = ("transaction_type", "status", "amount")
@@ -39,6 +39,7 @@ class LiveMonthlyVolume:
         self._versions = StoredTable(spark, f"{root}/versions", VERSIONS)
         self._report = StoredTable(spark, f"{root}/report", REPORT)
 
+    @temporary_tables()
     def apply(self, changes: DataFrame, piece: InputPiece) -> None:
         """Add the changes that are newest, and take back the versions that they replace.
 

@@ -9,9 +9,9 @@ from dataclasses import dataclass, field
 from tallyhouse.model.operational import TABLES
 from tallyhouse.operators.record_checks import PROBLEMS, findings
 from tallyhouse.operators.records import assess, typed_rows
+from tallyhouse.runtime.scratch import materialize, temporary_tables
 from tallyhouse.sources.csv_files import find_table_files, read_records
 from tallyhouse.sources.operational_store import OperationalStore
-from tallyhouse.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -61,6 +61,7 @@ def load_folder(store: OperationalStore, folder: str, control_totals: Mapping[st
     return publish(store, stage_folder(store, folder, control_totals))
 
 
+@temporary_tables()
 def stage_folder(store: OperationalStore, folder: str, control_totals: Mapping[str, int] | None = None) -> Load:
     """The first half of ``load_folder``: check the files, and write typed tables that no reader sees yet."""
     files = find_table_files(store.spark, folder)

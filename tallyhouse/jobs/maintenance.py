@@ -12,7 +12,7 @@ from tallyhouse.model.star import FACT_KEY, TXN_MONTH, Layout, by_month
 from tallyhouse.operators.combine import lookup
 from tallyhouse.operators.star import with_month
 from tallyhouse.operators.versions import newest, version
-from tallyhouse.sources.scratch import materialize_measured
+from tallyhouse.runtime.scratch import materialize_measured, temporary_tables
 from tallyhouse.sources.stored_table import StoredTable
 from tallyhouse.sources.warehouse import visible
 
@@ -29,6 +29,7 @@ def compact(table: StoredTable, months: Collection[int] | None = None) -> None:
     table.compact(lambda versions: visible(versions, table.layout), months)
 
 
+@temporary_tables()
 def merge_by_id(table: StoredTable, changes: DataFrame) -> None:
     """Insert new transactions into a ``TXNS_BY_ID`` table, and replace those that have a newer version.
 

@@ -12,7 +12,8 @@ from tallyhouse.model.star import Layout
 from tallyhouse.operators.combine import stack
 from tallyhouse.operators.records import IDENTITY, typed_rows
 from tallyhouse.operators.verdicts import ACCEPTED, with_verdict
-from tallyhouse.session import concurrently
+from tallyhouse.runtime.scratch import temporary_tables
+from tallyhouse.runtime.session import concurrently
 from tallyhouse.sources.stored_table import InputPiece, StoredTable
 
 QUARANTINE = "quarantine"
@@ -60,6 +61,7 @@ class SortedRecords:
         return stack(rows.select(*IDENTITY, "verdict") for rows in (*accepted, self.tables[QUARANTINE].read()))
 
 
+@temporary_tables()
 def load_with_quarantine(records: DataFrame, deliveries: Collection[int], target: SortedRecords) -> None:
     """Load the records of ``deliveries`` so that each delivery's tables meet every declared rule.
 

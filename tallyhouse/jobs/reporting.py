@@ -12,8 +12,8 @@ from tallyhouse.jobs.load import Load, load_folder
 from tallyhouse.jobs.refresh import TableRun, rebuild
 from tallyhouse.operators.audits import load_audit
 from tallyhouse.operators.reports import standard_reports
-from tallyhouse.session import concurrently
-from tallyhouse.sources.extract import Poll
+from tallyhouse.runtime.session import concurrently
+from tallyhouse.sources.extract import WholePoll
 from tallyhouse.sources.operational_store import OperationalStore
 from tallyhouse.sources.warehouse import Warehouse, current_rows
 
@@ -52,6 +52,6 @@ def files_to_reports(
     if not load.succeeded:
         return FullRun(load)
     snapshot = store.current()
-    refreshed = rebuild(Poll(snapshot), warehouse, as_of)
+    refreshed = rebuild(WholePoll(snapshot), warehouse, as_of)
     reports = {"load_audit": load_audit(snapshot.tables(), as_of)} | warehouse_reports(warehouse)
     return FullRun(load, refreshed, export_all(reports, reports_folder))

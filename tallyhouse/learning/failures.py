@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.payments import is_expired
 from tallyhouse.operators.combine import lookup, stack
 from tallyhouse.operators.star import with_details
-from tallyhouse.session import small_frame
-from tallyhouse.sources.scratch import materialize_measured
+from tallyhouse.runtime.scratch import materialize_measured, temporary_tables
+from tallyhouse.runtime.session import small_frame
 
 CATEGORIES = (
     "transaction_type",
@@ -35,6 +35,10 @@ LOG_AMOUNT_STEP = 0.25
 MAX_LOG_AMOUNT = 12.0
 
 HASHED_FEATURES = 1 << 14
+MAX_ITERATIONS = 30
+
+# The counted examples are dealt out and sorted by their values, so that the fit does not depend on file layout.
+COMBINATIONS_PER_TASK = 200_000
 
 # Strength of the penalty on the weights, in rows. It matters for rare values and fades with more data.
 PENALTY_ROWS = 5.0
@@ -60,6 +64,7 @@ def failure_inputs(txns: DataFrame, purchase: DataFrame, cashout: DataFrame, car
     )
 
 
+@temporary_tables()
 def train_failure_model(inputs: DataFrame, folder: str) -> None:
     """Fit a logistic regression to all labelled ``failure_inputs`` and store it in a new folder.
 
@@ -67,18 +72,23 @@ def train_failure_model(inputs: DataFrame, folder: str) -> None:
     rows. One blank example of each outcome is added, so that there is a model even if the history
     lacks an outcome. Values are hashed, so scoring needs no list of those seen.
     """
-    counted, rows = materialize_measured(
+    counted, (combinations, rows) = materialize_measured(
         inputs.where("failed IS NOT NULL").groupBy(*INPUTS, F.col("failed").cast("int").alias("label")).count(),
-        F.sum("count"),
+        F.struct(F.count("*"), F.sum("count")),
     )
     blanks = small_frame(inputs.sparkSession, [(0, 1), (1, 1)], "label int, count bigint")
+    examples = (
+        stack([counted, blanks])
+        .repartition(1 + combinations // COMBINATIONS_PER_TASK, *INPUTS)
+        .sortWithinPartitions(*INPUTS, "label")
+    )
     hasher = FeatureHasher(
         inputCols=list(INPUTS), categoricalCols=list(CATEGORIES), numFeatures=HASHED_FEATURES, outputCol="features"
     )
     regression = LogisticRegression(
-        weightCol="count", regParam=PENALTY_ROWS / (rows or 1), standardization=False, tol=1e-5
+        weightCol="count", regParam=PENALTY_ROWS / (rows or 1), standardization=False, maxIter=MAX_ITERATIONS
     )
-    Pipeline(stages=[hasher, regression]).fit(stack([counted, blanks])).save(folder)
+    Pipeline(stages=[hasher, regression]).fit(examples).save(folder)
 
 
 def failure_scores(inputs: DataFrame, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.scratch import materialize_measured
+from tallyhouse.runtime.scratch import materialize_measured
 
 # The trend follows this many last days of the history: whole weeks, so that weekdays cancel out.
 TREND_DAYS = 52 * 7

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.combine import lookup
 from tallyhouse.operators.star import with_defaults, with_details
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.runtime.scratch import materialize
 
 # The habits of similar accounts count as much as this many of the account's own transactions.
 PEER_WEIGHT = 5.0

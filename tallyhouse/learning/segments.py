@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.payments import is_settled, is_type
 from tallyhouse.operators.star import with_owner
-from tallyhouse.sources.scratch import materialize, materialize_counted
+from tallyhouse.runtime.scratch import materialize, materialize_counted
 
 SHARES = {"purchase_share": "PURCHASE", "cashout_share": "CASHOUT", "transfer_share": "TRANSFER"}
 

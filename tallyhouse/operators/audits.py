@@ -16,7 +16,7 @@ from tallyhouse.model.rules import FOREIGN_KEY, keys_of, rules_of
 from tallyhouse.operators.combine import stack
 from tallyhouse.operators.constraints import table_entries, value_uses
 from tallyhouse.operators.star import by_reference
-from tallyhouse.session import small_frame
+from tallyhouse.runtime.session import small_frame
 
 Tables = Mapping[str, DataFrame]
 
@@ -50,7 +50,7 @@ def load_audit(tables: Tables, as_of: date) -> DataFrame:
     A check that finds nothing shows 0.
     """
     audits = [
-        *(_counts(rows, {(1, name): F.lit(True)}) for name, rows in tables.items()),
+        table_row_counts(tables),
         type_profile(tables["txns"]).selectExpr(
             "stack(2, 2, transaction_type, txns, 7, transaction_type, without_card) AS (audit, check_name, n)"
         ),
@@ -61,6 +61,11 @@ def load_audit(tables: Tables, as_of: date) -> DataFrame:
     return stack(audits).orderBy("audit", "check_name")
 
 
+def table_row_counts(tables: Tables) -> DataFrame:
+    """Audit 1 of ``load_audit``."""
+    return stack(_counts(rows, {(1, name): F.lit(True)}) for name, rows in tables.items())
+
+
 def type_profile(txns: DataFrame) -> DataFrame:
     """For each type that occurs, its transactions and those of them without a card."""
     return txns.groupBy("transaction_type").agg(

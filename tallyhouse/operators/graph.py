@@ -6,16 +6,17 @@ iteration ends in a scratch table, which keeps plans short and limits what a los
 
 from __future__ import annotations
 
+import math
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.combine import lookup, stack
-from tallyhouse.sources.scratch import materialize, materialize_counted, materialize_measured
+from tallyhouse.runtime.scratch import materialize, materialize_counted, materialize_measured
 
 # A node's outgoing links are spread over one shard for every this many.
-LINKS_PER_SHARD = 100_000
+LINKS_PER_SHARD = 20_000
 
 LEVELS_PER_PRUNING = 6
 
@@ -52,7 +53,7 @@ def page_rank(links: DataFrame, iterations: int = 10, damping: float = 0.85) ->
     A node without outgoing links shares its score among all nodes. The links are shuffled once, by
     source and shard, and stay where they are: only scores move in each iteration.
     """
-    weighted = materialize(links.groupBy("source", "target").agg(F.count("*").alias("weight")))
+    weighted, link_count = materialize_counted(links.groupBy("source", "target").agg(F.count("*").alias("weight")))
     ends = stack([weighted.selectExpr("source AS node", "weight"), weighted.selectExpr("target AS node")])
     nodes, (node_count, dead_ends) = materialize_measured(
         ends.groupBy("node").agg(
@@ -64,10 +65,11 @@ def page_rank(links: DataFrame, iterations: int = 10, damping: float = 0.85) ->
     if not node_count:
         return scores.select("node", "score")
 
+    most_partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     placed = (
         lookup(weighted.withColumnRenamed("source", "node"), nodes, "node")
         .selectExpr("node", "pmod(xxhash64(target), shards) + 1 AS shard", "target", "weight / outgoing AS share")
-        .repartition("node", "shard")
+        .repartition(min(most_partitions, math.ceil(link_count / LINKS_PER_SHARD)), "node", "shard")
         .sortWithinPartitions("node", "shard")
         .persist()
     )

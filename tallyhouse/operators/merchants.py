@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.combine import lookup, stack
 from tallyhouse.operators.graph import connected_components
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.runtime.scratch import materialize
 
 # Words that name a company's legal form rather than the company.
 LEGAL_FORMS = ("co", "company", "corp", "gmbh", "inc", "limited", "llc", "ltd", "plc")

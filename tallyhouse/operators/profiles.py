@@ -11,7 +11,7 @@ from tallyhouse.functions.times import MICROS_PER_HOUR, micros_between, second_s
 from tallyhouse.model.rules import DOMAIN, rules_of, tables_of
 from tallyhouse.operators.combine import stack
 from tallyhouse.operators.versions import SNAPSHOT_BATCH
-from tallyhouse.session import small_frame
+from tallyhouse.runtime.session import small_frame
 
 LOOK_BACK_HOURS = (0, 1, 6, 24, 48, 7 * 24, 30 * 24)
 

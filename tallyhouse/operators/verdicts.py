@@ -11,7 +11,7 @@ from tallyhouse.model.operational import TABLES
 from tallyhouse.model.rules import FOREIGN_KEY, PRIMARY_KEY, UNIQUE, Rule, rules_of
 from tallyhouse.operators.constraints import orphan_entries, repeated_entries, unpack_entries
 from tallyhouse.operators.records import IDENTITY, assess
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.runtime.scratch import materialize
 
 ACCEPTED = "accepted"
 

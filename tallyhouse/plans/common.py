@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from tallyhouse.model.star import FACT_KEY, Layout
 from tallyhouse.operators import star
 from tallyhouse.operators.versions import newest
+from tallyhouse.runtime.scratch import scratch_folder
 from tallyhouse.sources.extract import Extract
-from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.stored_table import StoredTable
 
 # The day on which ages and card expiry are assessed, unless a query is given another.

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import time_literal
-from tallyhouse.jobs.publish import export
+from tallyhouse.jobs.reporting import export
 from tallyhouse.learning import failures, forecast, habits, segments, tariffs
 from tallyhouse.model.operational import DETAIL_TYPES
 from tallyhouse.operators import merchants, sketches
 from tallyhouse.plans.common import owned_facts
+from tallyhouse.runtime.scratch import scratch_folder
 from tallyhouse.sources.extract import Extract
-from tallyhouse.sources.scratch import scratch_folder
 
 # The keys on which traffic tends to pile up.
 TRAFFIC_KEYS = ("txns.account_id", "txns.card_id", "transfers.destination_account_id", "purchase.merchant_name")

@@ -9,19 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.jobs.load import publish, stage_folder
-from tallyhouse.jobs.publish import files_to_reports
 from tallyhouse.jobs.quarantine import SortedRecords, load_with_quarantine
+from tallyhouse.jobs.reporting import files_to_reports
 from tallyhouse.model.operational import MONEY, TABLES, TEXT
 from tallyhouse.operators.combine import stack
 from tallyhouse.operators.record_checks import PROBLEMS, findings
 from tallyhouse.operators.records import HEADER_RECORD_NO, assess, without_headers
 from tallyhouse.plans.checks import WITH_CELLS_SQL
 from tallyhouse.plans.common import REPORTING_DATE, age_band_sql
-from tallyhouse.session import concurrently, small_frame
+from tallyhouse.runtime.scratch import scratch_folder
+from tallyhouse.runtime.session import concurrently, small_frame
 from tallyhouse.sources.csv_files import delivery_folder, write_deliveries
 from tallyhouse.sources.extract import Extract
 from tallyhouse.sources.operational_store import OperationalStore
-from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.warehouse import Warehouse
 
 # Each standard report's group, count and total, in the order in which the summary numbers them.

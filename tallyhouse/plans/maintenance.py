@@ -27,8 +27,8 @@ from tallyhouse.plans.common import (
     current_facts,
     scratch_table,
 )
+from tallyhouse.runtime.scratch import scratch_folder
 from tallyhouse.sources.extract import Extract
-from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.stored_table import InputPiece
 from tallyhouse.sources.warehouse import read_facts
 

@@ -29,8 +29,8 @@ from tallyhouse.operators.versions import as_versions
 from tallyhouse.plans.checks import WITH_CELLS_SQL
 from tallyhouse.plans.common import REPORTING_DATE, WITH_VERSIONS_SQL, dim_customer_sql, scratch_table
 from tallyhouse.plans.reports import MONTHLY_VOLUME_SQL
+from tallyhouse.runtime.scratch import scratch_folder
 from tallyhouse.sources.extract import Extract
-from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.warehouse import current_rows
 from tallyhouse.streaming.alerts import FEE_ALERTS, stream_fee_alerts
 from tallyhouse.streaming.bursts import AccountBursts

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.jobs.publish import export
+from tallyhouse.jobs.reporting import export
 from tallyhouse.operators import transfers
 from tallyhouse.plans.common import MONTH_SQL, WITH_VERSIONS_SQL, current_facts
+from tallyhouse.runtime.scratch import scratch_folder
 from tallyhouse.sources.extract import Extract
-from tallyhouse.sources.scratch import scratch_folder
 
 
 def _snapshot_links(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,7 +22,12 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._root))
 
+    def has(self, name: str) -> bool:
+        """Whether a file or folder of that name is inside."""
+        return self._fs.exists(self._child(name))
+
     def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
         stream = self._fs.open(self._child(name))
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -37,7 +42,7 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
+        if self.has(name) or not self._fs.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name} was created by another writer")
 
     def _child(self, name: str):
@@ -52,6 +57,7 @@ class NewFolder(Folder):
         super().__init__(spark, f"{parent}/{self.name}")
 
     def remove(self) -> None:
+        """Remove the folder with everything in it."""
         self._fs.delete(self._root, True)
 
     def remove_on_exit(self) -> None:

@@ -3,38 +3,38 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.files import NewFolder
+from tallyhouse.runtime.files import NewFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _root_by_application: dict[str, str] = {}
+_to_remove: ContextVar[list[NewFolder]] = ContextVar("to_remove")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path for data that is needed until the Spark application ends."""
-    application = spark.sparkContext.applicationId
-    if application not in _root_by_application:
-        root = NewFolder(spark, _shared_folder(spark), "tallyhouse-")
-        root.remove_on_exit()
-        _root_by_application[application] = root.path
-    return f"{_root_by_application[application]}/{purpose}-{uuid.uuid4().hex}"
+    return NewFolder(spark, _root(spark), f"{purpose}-").path
 
 
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Write the rows once and read them back.
 
     This cuts the lineage, fixes the rows for all later readers, and tells Spark their true size.
+    The table lasts until the application ends, or the ``temporary_tables`` block around the call.
     """
     spark = rows.sparkSession
-    path = scratch_folder(spark, "rows")
-    rows.write.partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = NewFolder(spark, _root(spark), "rows-")
+    _to_remove.get([]).append(folder)
+    rows.write.partitionBy(*partition_by).parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path)
 
 
 def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
@@ -49,6 +49,28 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return materialize_measured(rows, F.count("*"))
 
 
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Remove what ``materialize`` wrote in a block or decorated function, so that long-lived jobs do not pile it up."""
+    made: list[NewFolder] = []
+    outer = _to_remove.set(made)
+    try:
+        yield
+    finally:
+        _to_remove.reset(outer)
+        for folder in made:
+            folder.remove()
+
+
+def _root(spark: SparkSession) -> str:
+    application = spark.sparkContext.applicationId
+    if application not in _root_by_application:
+        root = NewFolder(spark, _shared_folder(spark), "tallyhouse-")
+        root.remove_on_exit()
+        _root_by_application[application] = root.path
+    return _root_by_application[application]
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()

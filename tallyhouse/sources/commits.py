@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from typing import Any
 
 from pyspark.sql import SparkSession
 
-from tallyhouse.sources.files import Folder
+from tallyhouse.runtime.files import Folder
 
 
 class Commits:
@@ -21,20 +22,27 @@ class Commits:
 
     def last(self) -> tuple[int, dict[str, Any]]:
         """Number and content of the last commit: 0 and nothing before the first."""
-        names = self._names()
-        if not names:
-            return 0, {}
-        return int(names[-1].removesuffix(".json")), self._read(names[-1])
+        number = self._count()
+        return number, self._read(number) if number else {}
 
     def all(self) -> list[dict[str, Any]]:
         """Contents of all commits, oldest first."""
-        return [self._read(name) for name in self._names()]
+        return [self._read(number) for number in range(1, self._count() + 1)]
 
     def publish(self, number: int, content: dict[str, Any]) -> None:
-        self._folder.publish_text(f"{number:010d}.json", json.dumps(content))
+        """Make ``content`` the state. ``number`` follows that of the commit on which it builds."""
+        self._folder.publish_text(_name(number), json.dumps(content))
 
-    def _names(self) -> list[str]:
-        return [name for name in self._folder.names() if name.endswith(".json")]
+    def _count(self) -> int:
+        """Commits are numbered from 1 without gaps, so a search finds the last without listing them all."""
+        beyond = 1
+        while self._folder.has(_name(beyond)):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, beyond // 2, key=lambda number: not self._folder.has(_name(number)))
 
-    def _read(self, name: str) -> dict[str, Any]:
-        return json.loads(self._folder.read_text(name))
+    def _read(self, number: int) -> dict[str, Any]:
+        return json.loads(self._folder.read_text(_name(number)))
+
+
+def _name(number: int) -> str:
+    return f"{number:010d}.json"

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.csv_cells import by_table
-from tallyhouse.model.operational import TABLES
+from tallyhouse.model.operational import TABLES, Table
 from tallyhouse.operators.combine import stack
-from tallyhouse.operators.records import HEADER_RECORD_NO
-from tallyhouse.sources.files import Folder
-from tallyhouse.sources.scratch import materialize_measured
+from tallyhouse.operators.records import HEADER_RECORD_NO, typed_scan
+from tallyhouse.runtime.files import Folder
+from tallyhouse.runtime.scratch import materialize_measured
 
 BOM = "\N{BYTE ORDER MARK}"
 LINE_END = "\r\n"
@@ -25,7 +25,7 @@ ALIASES = {"txns": ("transactions",)}
 # records of their own, so a quote that is never closed cannot gather a whole file into one value.
 MAX_RECORD_LINES = 10_000
 
-RECORDS_PER_FILE = 500_000
+RECORDS_PER_FILE = 250_000
 
 
 def find_table_files(spark: SparkSession, folder: str) -> dict[str, list[str]]:
@@ -38,7 +38,7 @@ def find_table_files(spark: SparkSession, folder: str) -> dict[str, list[str]]:
     found = {}
     for table in TABLES:
         stems = "|".join([table, *ALIASES.get(table, ())])
-        pattern = re.compile(rf"(table_name=)?({stems})((-.*)?\.csv(\.\w+)?)?")
+        pattern = re.compile(rf"(table_name=)?({stems})((-.*)?\.csv(\.gz|\.bz2|\.zst)?)?")
         if paths := [f"{folder}/{name}" for name in names if pattern.fullmatch(name)]:
             found[table] = paths
     return found
@@ -54,18 +54,23 @@ def read_records(spark: SparkSession, files: Mapping[str, Sequence[str]], delive
     lines, has_open_quotes = materialize_measured(
         stack(_lines(spark, table, paths) for table, paths in files.items()), F.bool_or("odd_quotes")
     )
-    numbered = lines.join(_block_starts(lines), ["file", "block"]).withColumn(
-        "line_no", F.expr("position + line_offset")
-    )
+    placed = lines.join(_block_starts(lines), ["file", "block"])
+    numbered = placed.withColumn("line_no", F.expr("position + line_offset"))
     records = _join_quoted_lines(numbered) if has_open_quotes else numbered
-    return records.where(F.col("line_no") > 1).selectExpr(
-        "struct(file, line_no) AS record_id",
-        f"{delivery_no:d} AS delivery_no",
-        "table_name",
-        r"IF(endswith(text, '\r'), left(text, length(text) - 1), text) AS content",
+    # A header with a line break in it has swallowed records. It stays, so that it is reported as faulty.
+    is_header = (F.col("line_no") == 1) & ~F.col("content").rlike("[\r\n]")
+    return (
+        records.withColumn("content", F.expr(r"IF(endswith(text, '\r'), left(text, length(text) - 1), text)"))
+        .where(~is_header)
+        .selectExpr("struct(file, line_no) AS record_id", f"{delivery_no:d} AS delivery_no", "table_name", "content")
     )
 
 
+def read_table(spark: SparkSession, table: Table, *paths: str) -> DataFrame:
+    """One table's files as typed rows, each with its place and a ``state`` that says whether it could be read."""
+    return typed_scan(read_records(spark, {table.name: paths}), table).drop("delivery_no")
+
+
 def write_deliveries(archive: DataFrame, root: str, records_per_file: int = RECORDS_PER_FILE) -> None:
     """Write archived records as CSV files with a BOM, a header and CRLF: one ``delivery_folder`` each.
 

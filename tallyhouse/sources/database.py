@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
-from itertools import pairwise
-from typing import NamedTuple
+from itertools import accumulate, pairwise
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +18,8 @@ from tallyhouse.model.operational import FEEDS, TABLES, TEXT, TIME, Table, ddl
 from tallyhouse.model.star import FACT_LINKS, WRITE_NO, Layout
 from tallyhouse.operators.combine import conform
 from tallyhouse.operators.versions import as_versions, newest
-from tallyhouse.session import concurrently, small_frame
-from tallyhouse.sources.scratch import materialize_measured
+from tallyhouse.runtime.scratch import materialize_measured, temporary_tables
+from tallyhouse.runtime.session import concurrently, small_frame
 
 DEFAULT_OPTIONS = {"fetchsize": "10000", "batchsize": "10000", "preferTimestampNTZ": "true"}
 STAGING_ATTEMPTS = 3
@@ -69,25 +71,32 @@ class Database:
         return conform(self.query(sql, ranges), columns)
 
     def change_ranges(self, table: str, since: datetime | None = None) -> list[str]:
-        """Ranges of ``updated_at`` that share the rows changed after ``since`` among the connections.
+        """Ranges of ``updated_at`` that share the rows changed after ``since`` evenly among the connections.
 
         They end at the newest change present now. Rows that are committed while the tasks read
         are thus left for the next run, and cannot push its mark past rows that no task saw.
         """
         changed = "1 = 1" if since is None else f'"updated_at" > {_time(since)}'
-        first, last = self.aggregate(table, TIME, 'MIN("updated_at")', 'MAX("updated_at")', condition=changed)
-        if first is None:
+        days = self.aggregates(
+            {'MIN("updated_at")': TIME, 'MAX("updated_at")': TIME, "COUNT(*)": "bigint"},
+            f'{table} WHERE {changed} GROUP BY CAST("updated_at" AS DATE)',
+        )
+        if not days:
             return ["1 = 0"]
-        ends = sorted({first + (last - first) * part // self.connections for part in range(1, self.connections + 1)})
+        ends = _even_ends(sorted(days), self.connections)
         later = [f'"changed_at" > {_time(start)} AND "changed_at" <= {_time(end)}' for start, end in pairwise(ends)]
-        return [f'"changed_at" BETWEEN {_time(first)} AND {_time(ends[0])}', *later]
+        return [f'"changed_at" BETWEEN {_time(min(days)[0])} AND {_time(ends[0])}', *later]
+
+    def aggregates(self, types: Mapping[str, str], source: str) -> list[Row]:
+        """The few rows of ``SELECT <aggregates> FROM <source>``. ``types`` maps each SQL aggregate to its type."""
+        names = {f"value_{number}": aggregate for number, aggregate in enumerate(types)}
+        selected = ", ".join(f'{self.fetched_as(sql, types[sql])} AS "{name}"' for name, sql in names.items())
+        result = self.query(f"SELECT {selected} FROM {source}")
+        return conform(result, {name: types[sql] for name, sql in names.items()}).collect()
 
-    def aggregate(self, table: str, type_name: str, *aggregates: str, condition: str = "1 = 1") -> Row:
-        """SQL aggregates of one type, computed by the database."""
-        columns = {f"value_{number}": aggregate for number, aggregate in enumerate(aggregates)}
-        selected = ", ".join(f'{self.fetched_as(sql, type_name)} AS "{name}"' for name, sql in columns.items())
-        result = self.query(f"SELECT {selected} FROM {table} WHERE {condition}")
-        return conform(result, dict.fromkeys(columns, type_name)).first()
+    def value(self, aggregate: str, type_name: str, table: str) -> Any:
+        """One aggregate over a whole table."""
+        return self.aggregates({aggregate: type_name}, table)[0][0]
 
     def declare(self, table: str, columns: Mapping[str, str], nullable: Collection[str] = ()) -> None:
         """Create an empty table, dropping one of that name first."""
@@ -177,15 +186,16 @@ class DatabaseTable:
 
     def last_updated(self) -> datetime | None:
         """The greatest stored ``updated_at``."""
-        return self.database.aggregate(self.name, TIME, 'MAX("updated_at")')[0]
+        return self.database.value('MAX("updated_at")', TIME, self.name)
 
+    @temporary_tables()
     def append(self, rows: DataFrame, count_if: Mapping[str, Column] | None = None) -> dict[str, int]:
         """Add all the rows or none, and return counts as ``StoredTable.append`` does.
 
         The tasks fill a staging table, and one transaction moves its rows across. Otherwise a
         write that stopped halfway could raise the mark above rows that never arrived.
         """
-        write_no = (self.database.aggregate(self.name, "int", f'MAX("{WRITE_NO}")')[0] or 0) + 1
+        write_no = (self.database.value(f'MAX("{WRITE_NO}")', "int", self.name) or 0) + 1
         counts = [F.count_if(test).alias(name) for name, test in (count_if or {}).items()]
         batch, counted = materialize_measured(
             conform(rows.withColumn(WRITE_NO, F.lit(write_no)), self.layout.columns),
@@ -205,7 +215,7 @@ class DatabaseTable:
         for _ in range(STAGING_ATTEMPTS):
             self.database.declare(staging, self.layout.columns)
             self.database.insert(staging, batch)
-            if self.database.aggregate(staging, "bigint", "COUNT(*)")[0] == rows:
+            if self.database.value("COUNT(*)", "bigint", staging) == rows:
                 return staging
         raise RuntimeError(f"{staging} does not hold the {rows} rows that were sent to it")
 
@@ -224,5 +234,17 @@ def copy_tables(tables: Mapping[str, DataFrame], database: Database) -> None:
     database.execute(*(f'CREATE INDEX {name}_by_{column} ON {name} ("{column}")' for name, column in indexed))
 
 
+def _even_ends(days: Sequence[tuple[datetime, datetime, int]], parts: int) -> list[datetime]:
+    """Times that end equal shares of the rows, from each day's first time, last time and row count."""
+    so_far = list(accumulate(rows for _, _, rows in days))
+
+    def time_of(row: int) -> datetime:
+        day = bisect_left(so_far, row)
+        first, last, rows = days[day]
+        return last - (last - first) * ((so_far[day] - row) / max(rows - 1, 1))
+
+    return sorted({time_of(math.ceil(so_far[-1] * part / parts)) for part in range(1, parts + 1)})
+
+
 def _time(moment: datetime) -> str:
     return f"CAST('{moment.isoformat(' ', 'microseconds')}' AS TIMESTAMP)"

@@ -94,6 +94,13 @@ class Poll:
         return {table: self.known(table) for table in FACT_LINKS}
 
 
+class WholePoll(Poll):
+    """A poll that offers all its rows, even those whose ``updated_at`` is a placeholder before any mark."""
+
+    def changes(self, table: str, since: datetime) -> DataFrame:
+        return self.offered(table)
+
+
 @dataclass(frozen=True)
 class PresentState:
     """A source for one refresh that offers the newest version of every row, however late it came."""

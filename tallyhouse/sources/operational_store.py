@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.model.operational import TABLES
-from tallyhouse.session import concurrently
+from tallyhouse.runtime.session import concurrently
 from tallyhouse.sources.commits import Commits
 from tallyhouse.sources.extract import Extract
 

@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 from tallyhouse.model.operational import ddl
 from tallyhouse.model.star import WRITE_NO, Layout
 from tallyhouse.operators.combine import conform
-from tallyhouse.session import small_frame
+from tallyhouse.runtime.files import Folder, NewFolder
+from tallyhouse.runtime.session import small_frame
 from tallyhouse.sources.commits import Commits
-from tallyhouse.sources.files import Folder, NewFolder
 
 log = logging.getLogger(__name__)
 

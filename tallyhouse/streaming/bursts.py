@@ -14,7 +14,7 @@ from tallyhouse.model.operational import TEXT, TIME, feed_columns
 from tallyhouse.model.star import WRITE_NO, Layout
 from tallyhouse.operators.combine import lookup, stack
 from tallyhouse.operators.versions import newest
-from tallyhouse.sources.scratch import materialize_measured
+from tallyhouse.runtime.scratch import materialize_measured, temporary_tables
 from tallyhouse.sources.stored_table import InputPiece, StoredTable
 from tallyhouse.streaming.inbox import Inbox
 
@@ -43,6 +43,7 @@ class AccountBursts:
         """Start following the transactions that arrive in the inbox."""
         return inbox.consume(feed_columns("txns", "account_id", "transaction_date", "status", "amount"), self.apply)
 
+    @temporary_tables()
     def apply(self, txns: DataFrame, piece: InputPiece) -> None:
         """Merge transactions into the stored bursts. Only the bursts that change are written."""
         arrived, earliest = materialize_measured(self._slots(txns), F.min("burst_start"))

@@ -10,7 +10,7 @@ from tallyhouse.functions.money import TOTAL, total
 from tallyhouse.functions.times import hour_start
 from tallyhouse.model.operational import TEXT, TIME, feed_columns
 from tallyhouse.model.star import Layout
-from tallyhouse.sources.scratch import materialize_measured
+from tallyhouse.runtime.scratch import materialize_measured, temporary_tables
 from tallyhouse.sources.stored_table import InputPiece, StoredTable
 from tallyhouse.streaming.inbox import Inbox
 
@@ -29,6 +29,7 @@ class ChangeRate:
         """Start counting the changes that arrive in the inbox."""
         return inbox.consume(feed_columns("txns", "change_id", "updated_at", "status", "amount"), self.apply)
 
+    @temporary_tables()
     def apply(self, changes: DataFrame, piece: InputPiece) -> None:
         """Add the changes that were not counted before.
 

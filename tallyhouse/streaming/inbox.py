@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.times import time_literal
 from tallyhouse.model.operational import ddl
-from tallyhouse.sources.scratch import scratch_folder
+from tallyhouse.runtime.scratch import scratch_folder
 from tallyhouse.sources.stored_table import InputPiece
 
 # The piece under which a table takes the snapshot that its stream starts from.

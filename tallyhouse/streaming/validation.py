@@ -10,7 +10,7 @@ from tallyhouse.jobs.quarantine import SortedRecords
 from tallyhouse.model.operational import ARCHIVE_COLUMNS
 from tallyhouse.operators.records import IDENTITY, assess, without_headers
 from tallyhouse.operators.verdicts import ACCEPTED
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.runtime.scratch import materialize, temporary_tables
 from tallyhouse.sources.stored_table import InputPiece
 from tallyhouse.streaming.inbox import Inbox
 
@@ -22,6 +22,7 @@ def stream_records(inbox: Inbox, target: SortedRecords) -> StreamingQuery:
     ``load_with_quarantine``.
     """
 
+    @temporary_tables()
     def sort(archive: DataFrame, piece: InputPiece) -> None:
         verdict = F.coalesce("fault", F.lit(ACCEPTED)).alias("verdict")
         decided = assess(without_headers(archive)).select(*IDENTITY, "content", verdict)

@@ -16,7 +16,7 @@ from tallyhouse.jobs.live_volume import LiveMonthlyVolume
 from tallyhouse.jobs.refresh import fact_quality
 from tallyhouse.model.operational import feed_columns
 from tallyhouse.operators import star
-from tallyhouse.sources.scratch import materialize_counted
+from tallyhouse.runtime.scratch import materialize_counted, temporary_tables
 from tallyhouse.sources.stored_table import InputPiece, StoredTable
 from tallyhouse.streaming.inbox import Inbox
 
@@ -45,6 +45,7 @@ def stream_facts(inbox: Inbox, table: StoredTable, related: Mapping[str, DataFra
     Rows and fee anomalies of each micro-batch are logged, and kept in ``table.write_counts()``.
     """
 
+    @temporary_tables()
     def store(changes: DataFrame, piece: InputPiece) -> None:
         txns, size = materialize_counted(changes.distinct())
         table.append(star.facts(txns, related, size), fact_quality(), piece)

@@ -164,6 +164,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
 
 def _deliveries(pick: Callable) -> dict[int, dict[str, list]]:
     sound = building.sound_tables()
+    ancient = building.txn("T4", transaction_date=ANCIENT[0], updated_at=ANCIENT[1])
 
     def corrupted(row: dict, copy: int) -> str:
         renamed = {name: f"{value}-{copy}" for name, value in row.items() if name.endswith(("_id", "_number", "email"))}
@@ -175,7 +176,7 @@ def _deliveries(pick: Callable) -> dict[int, dict[str, list]]:
     return {
         1: sound | {"cards": []},
         2: sound,
-        4: sound | {"cashout": [], "txns": [*sound["txns"], building.txn("T4")], "unknown": ["x"]},
+        4: sound | {"cashout": [], "txns": [*sound["txns"], ancient], "unknown": ["x"]},
         5: {name: [corrupted(row, copy) for copy in (*range(60), 0) for row in rows] for name, rows in sound.items()},
         6: {
             "txns": [*sound["txns"], "", building.txn("early", updated_at=" 2025-01-10T11:59:59.999999")],

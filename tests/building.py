@@ -15,7 +15,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.model.operational import ARCHIVE_COLUMNS, FEEDS, TABLES, ddl, feed_columns
-from tallyhouse.session import small_frame
+from tallyhouse.runtime.session import small_frame
 
 Rows = Sequence[Mapping]
 

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
-from tallyhouse.session import build_session
+from tallyhouse.runtime.session import build_session
 from tallyhouse.sources.extract import Extract
 from tests.building import write_extract
 

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from tallyhouse.model.operational import TRANSFERS
 from tallyhouse.sources import csv_files
 from tallyhouse.sources.csv_files import delivery_folder, find_table_files, read_records, write_deliveries
 from tests.building import archive, csv_record, frame, transfer, write_csv_folder
@@ -22,7 +23,7 @@ def rows_with_line_breaks(count):
 
 
 def test_files_are_found_by_their_table_name(spark, tmp_path):
-    for name in ("transactions.csv", "cards-0001.csv", "cards-0002.csv.gz", "cardsets.csv", "cashout.csv.md.txt"):
+    for name in ("transactions.csv", "cards-0001.csv", "cards-0002.csv.gz", "cardsets.csv", "cashout.csv.bak"):
         (tmp_path / name).touch()
     (tmp_path / "accounts").mkdir()
     found = find_table_files(spark, str(tmp_path))
@@ -45,6 +46,15 @@ def test_quoted_line_breaks_survive_any_cut_into_blocks(spark, tmp_path, configu
     assert [record.record_id.line_no for record in records] == first_lines
 
 
+def test_one_table_is_read_as_typed_rows(spark, tmp_path):
+    folder = write_csv_folder(tmp_path / "csv", {"transfers": [transfer(), transfer(settled_at="soon")]})
+    rows = csv_files.read_table(spark, TRANSFERS, f"{folder}/transfers.csv").orderBy("record_id")
+    assert [row[1:] for row in rows.collect()] == [
+        ("ok", *transfer().values()),
+        ("ill_typed", *transfer(settled_at=None).values()),
+    ]
+
+
 def test_compressed_files_blank_lines_and_a_missing_last_line_end(spark, tmp_path):
     (tmp_path / "cards.csv.gz").write_bytes(gzip.compress(b"header\r\na\r\n\r\nb"))
     assert [record.content for record in read_folder(spark, tmp_path)] == ["a", "", "b"]

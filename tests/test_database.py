@@ -5,6 +5,7 @@ from datetime import datetime
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import EPOCH
 from tallyhouse.jobs.refresh import rebuild, refresh
@@ -46,6 +47,13 @@ def test_only_changed_rows_and_their_details_are_fetched_in_parallel(database, m
     assert (nothing.count(), nothing.dtypes) == (0, changed.dtypes)
 
 
+def test_an_outlier_does_not_leave_all_rows_to_one_connection(spark, database):
+    times = [datetime(1999, 1, 1), *(later(hours=n) for n in range(59))]
+    copy_tables({"txns": frame(spark, "txns", [txn(str(time), updated_at=time) for time in times])}, database)
+    fetched = DatabaseSource(database).changes("txns", EPOCH)
+    assert rows_of(fetched.groupBy(F.spark_partition_id()).count()) == [(0, 20), (1, 20), (2, 20)]
+
+
 def test_a_warehouse_between_databases_equals_one_between_folders(spark, database, make_extract, tmp_path):
     extract = make_extract(**sound_tables())
     copy_tables(extract.tables(), database)

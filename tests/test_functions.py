@@ -11,7 +11,7 @@ from tallyhouse.functions.money import from_cents, mean_amount, to_cents, total
 from tallyhouse.functions.payments import is_expired
 from tallyhouse.functions.people import age_band, age_years, full_name
 from tallyhouse.functions.times import hour_start, micros_between, month_key, month_start, second_start
-from tallyhouse.session import small_frame
+from tallyhouse.runtime.session import small_frame
 
 LARGEST = Decimal("9999999999999999.99")
 

@@ -7,7 +7,7 @@ from itertools import pairwise
 import pytest
 
 from tallyhouse.operators import graph
-from tallyhouse.session import small_frame
+from tallyhouse.runtime.session import small_frame
 from tests.comparing import rows_of
 
 CHAIN = list(pairwise(f"chain {n}" for n in random.Random(0).sample(range(300), 300)))

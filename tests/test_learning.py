@@ -61,12 +61,21 @@ def test_failure_scores_rank_later_transactions(spark, data_dir):
     assert labelled.score.mean() == pytest.approx(failed.mean(), rel=0.15)
 
 
-def test_failure_inputs_ignore_what_the_outcome_sets(spark, data_dir):
-    tables = Extract(spark, str(data_dir / "sf0.001")).tables("txns", "purchase", "cashout", "cards")
-    outcome = {"status": F.lit("FAILED"), "updated_at": F.lit(None), "auth_code": F.lit(None)}
-    altered = {name: rows.withColumns(outcome) for name, rows in tables.items()}
-    first, second = (rows_of(failures.failure_inputs(**given).drop("failed")) for given in (tables, altered))
-    assert first == second
+def test_failure_scores_ignore_file_layout_and_what_the_outcome_sets(spark, data_dir, tmp_path):
+    folder = str(data_dir / "sf0.001")
+    altered = {
+        "txns": {
+            "status": F.expr("IF(year(transaction_date) < 2026, status, 'FAILED')"),
+            "updated_at": F.col("transaction_date"),
+        },
+        "purchase": {"auth_code": F.lit("")},
+        "cashout": {},
+        "cards": {"status": F.lit("BLOCKED")},
+    }
+    for name, rows in Extract(spark, folder).tables(*altered).items():
+        rows.withColumns(altered[name]).repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    first, second = (estimates.txn_failure_scores(spark, given).drop("failed") for given in (folder, str(tmp_path)))
+    assert rows_of(first) == rows_of(second)
 
 
 def test_a_history_without_failures_scores_unseen_values(make_extract, tmp_path):

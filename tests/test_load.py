@@ -58,6 +58,15 @@ def test_a_rejected_load_counts_each_kind_of_problem(store, tmp_path):
     }
 
 
+def test_files_in_another_encoding_or_with_other_line_ends_are_rejected(store, tmp_path):
+    folder = write_csv_folder(tmp_path / "csv", sound_tables())
+    # The damage to the files is made up for the test.
+    for name, sound, damaged in [("purchase", b"Corner", "Café".encode("latin-1")), ("cashout", b"\r\n", b"\r")]:
+        file = tmp_path / "csv" / f"{name}.csv"
+        file.write_bytes(file.read_bytes().replace(sound, damaged))
+    assert load_folder(store, folder).problems == {"purchase": {"malformed": 1}, "cashout": {"malformed": 1}}
+
+
 def test_a_file_that_lacks_announced_records_is_rejected(store, tmp_path):
     load = load_folder(store, write_csv_folder(tmp_path / "csv", sound_tables()), {"txns": 3, "transfers": 2})
     assert load.problems == {"transfers": {"control_total_gap": -1}}

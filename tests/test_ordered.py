@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.ordered import with_previous, with_row_number, with_running_sum
 from tallyhouse.plans.catalog import QUERIES
-from tallyhouse.session import small_frame
+from tallyhouse.runtime.session import small_frame
 from tests.awkward import awkward_tables
 from tests.comparing import assert_matches_sql, rows_of
 

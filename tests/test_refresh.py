@@ -14,8 +14,8 @@ from tallyhouse.model.star import FACT_COLUMNS
 from tallyhouse.operators import star
 from tallyhouse.operators.reports import monthly_volume
 from tallyhouse.operators.versions import high_water_mark
+from tallyhouse.runtime.scratch import scratch_folder
 from tallyhouse.sources.extract import Poll, PresentState
-from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.warehouse import Warehouse, current_rows, read_facts
 from tests.building import AS_OF, START, account, cashout, change, later, sound_tables, txn
 from tests.comparing import plan_of, rows_of

@@ -2,7 +2,6 @@
 
 from datetime import datetime
 from pathlib import Path
-from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.model.star import TXN_LOG
 from tallyhouse.operators.star import with_month
 from tallyhouse.operators.versions import as_versions
-from tallyhouse.sources.scratch import materialize_counted, scratch_folder
+from tallyhouse.sources.commits import Commits
 from tallyhouse.sources.stored_table import InputPiece, StoredTable
 from tallyhouse.sources.warehouse import current_rows
 from tests.building import frame, later, txn
@@ -113,13 +112,9 @@ def test_the_later_write_wins_a_complete_tie(table, rows):
     assert rows_of(current_rows(table), "status") == [("FAILED",)]
 
 
-def test_scratch_tables_lie_in_the_shared_folder(spark):
-    written, count = materialize_counted(spark.range(5))
-    assert count == 5
-    assert all(spark.conf.get("spark.checkpoint.dir") in file for file in written.inputFiles())
-
-
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(applicationId="on-a-cluster", master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "rows")
+def test_the_last_commit_is_found_however_many_there_are(spark, tmp_path):
+    commits = Commits(spark, str(tmp_path))
+    assert commits.last() == (0, {})
+    for number in range(1, 19):
+        commits.publish(number, {"number": number})
+        assert commits.last() == (number, {"number": number})
