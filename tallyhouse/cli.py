@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import json
 import logging
+import sys
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 from pathlib import Path
@@ -42,8 +43,7 @@ def check(spark: SparkSession, args: Arguments) -> int:
     """List every fault in a folder of CSV files, by file and line."""
     files = find_table_files(spark, args.csv_folder)
     if not files:
-        print(f"No table files in {args.csv_folder}")
-        return FAILURE
+        raise FileNotFoundError(f"There are no table files in {args.csv_folder}")
     return _deliver(all_checks(materialize(read_records(spark, files))), args)
 
 
@@ -55,14 +55,14 @@ def audit(spark: SparkSession, args: Arguments) -> int:
 
 def rebuild(spark: SparkSession, args: Arguments) -> int:
     """Create or empty the warehouse tables, and load everything from the source."""
-    print(*refreshing.rebuild(_source(spark, args), _warehouse(spark, args), args.as_of), sep="\n")
+    print(*refreshing.rebuild(_source(spark, args), _warehouse(spark, args, may_be_new=True), args.as_of), sep="\n")
     return 0
 
 
 def refresh(spark: SparkSession, args: Arguments) -> int:
     """Append the source's new and changed rows to the warehouse."""
-    look_back = timedelta(hours=args.look_back_hours)
-    print(*refreshing.refresh(_source(spark, args), _warehouse(spark, args), args.as_of, look_back), sep="\n")
+    warehouse, look_back = _warehouse(spark, args, may_be_new=True), timedelta(hours=args.look_back_hours)
+    print(*refreshing.refresh(_source(spark, args), warehouse, args.as_of, look_back), sep="\n")
     return 0
 
 
@@ -73,7 +73,7 @@ def status(spark: SparkSession, args: Arguments) -> int:
 
 def compact(spark: SparkSession, args: Arguments) -> int:
     """Rewrite the tables in a warehouse folder without their superseded versions."""
-    for table in Warehouse.in_folder(spark, args.warehouse_folder).tables().values():
+    for table in _existing(spark, args.warehouse_folder).tables().values():
         maintenance.compact(table)
     return 0
 
@@ -93,7 +93,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO if args.verbose else logging.ERROR)
-    return args.command(SparkSession.getActiveSession() or build_session(), args)
+    try:
+        return args.command(SparkSession.getActiveSession() or build_session(), args)
+    except FileNotFoundError as error:
+        print(error, file=sys.stderr)
+        return FAILURE
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -136,10 +140,18 @@ def _source(spark: SparkSession, args: Arguments) -> refreshing.Source:
     return Poll(OperationalStore(spark, args.source).current())
 
 
-def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
+def _warehouse(spark: SparkSession, args: Arguments, may_be_new: bool = False) -> Warehouse:
     if args.warehouse.startswith("jdbc:"):
         return Warehouse.in_database(Database(spark, args.warehouse, args.warehouse_options))
-    return Warehouse.in_folder(spark, args.warehouse)
+    return Warehouse.in_folder(spark, args.warehouse) if may_be_new else _existing(spark, args.warehouse)
+
+
+def _existing(spark: SparkSession, folder: str) -> Warehouse:
+    """The warehouse in a folder. A mistyped path must not pass for a warehouse without rows."""
+    warehouse = Warehouse.in_folder(spark, folder)
+    if not any(table.exists() for table in warehouse.tables().values()):
+        raise FileNotFoundError(f"There is no warehouse in {folder}")
+    return warehouse
 
 
 def _deliver(results: dict[str, DataFrame], args: Arguments) -> int:

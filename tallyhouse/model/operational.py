@@ -55,6 +55,11 @@ class Table:
         """Spark type by column name, in declared order."""
         return {field.name: field.type for field in self.fields}
 
+    @property
+    def filled(self) -> list[str]:
+        """The columns that may not be null."""
+        return [field.name for field in self.fields if not field.nullable]
+
     def position(self, column: str) -> int:
         return list(self.columns).index(column)
 

@@ -66,8 +66,8 @@ class Database:
         if via:
             source = f'{via.table} changing JOIN {table} linked ON linked."{via.key}" = changing."{via.column}"'
             alias = "linked"
-        selected = [self.fetched_as(f'{alias}."{name}"', kind) + f' AS "{name}"' for name, kind in columns.items()]
-        sql = f'SELECT {", ".join(selected)}, changing."updated_at" AS "changed_at" FROM {source}'
+        selected = ", ".join(f'{alias}."{name}"' for name in columns)
+        sql = f'SELECT {selected}, changing."updated_at" AS "changed_at" FROM {source}'
         return conform(self.query(sql, ranges), columns)
 
     def change_ranges(self, table: str, since: datetime | None = None) -> list[str]:
@@ -76,21 +76,19 @@ class Database:
         They end at the newest change present now. Rows that are committed while the tasks read
         are thus left for the next run, and cannot push its mark past rows that no task saw.
         """
-        changed = "1 = 1" if since is None else f'"updated_at" > {_time(since)}'
         days = self.aggregates(
             {'MIN("updated_at")': TIME, 'MAX("updated_at")': TIME, "COUNT(*)": "bigint"},
-            f'{table} WHERE {changed} GROUP BY CAST("updated_at" AS DATE)',
+            f'{table} WHERE {_after("updated_at", since)} GROUP BY CAST("updated_at" AS DATE)',
         )
         if not days:
             return ["1 = 0"]
-        ends = _even_ends(sorted(days), self.connections)
-        later = [f'"changed_at" > {_time(start)} AND "changed_at" <= {_time(end)}' for start, end in pairwise(ends)]
-        return [f'"changed_at" BETWEEN {_time(min(days)[0])} AND {_time(ends[0])}', *later]
+        bounds = pairwise([since, *_even_ends(sorted(days), self.connections)])
+        return [f'{_after("changed_at", start)} AND "changed_at" <= {_time(end)}' for start, end in bounds]
 
     def aggregates(self, types: Mapping[str, str], source: str) -> list[Row]:
         """The few rows of ``SELECT <aggregates> FROM <source>``. ``types`` maps each SQL aggregate to its type."""
         names = {f"value_{number}": aggregate for number, aggregate in enumerate(types)}
-        selected = ", ".join(f'{self.fetched_as(sql, types[sql])} AS "{name}"' for name, sql in names.items())
+        selected = ", ".join(f'{sql} AS "{name}"' for name, sql in names.items())
         result = self.query(f"SELECT {selected} FROM {source}")
         return conform(result, {name: types[sql] for name, sql in names.items()}).collect()
 
@@ -98,12 +96,12 @@ class Database:
         """One aggregate over a whole table."""
         return self.aggregates({aggregate: type_name}, table)[0][0]
 
-    def declare(self, table: str, columns: Mapping[str, str], nullable: Collection[str] = ()) -> None:
-        """Create an empty table, dropping one of that name first."""
+    def declare(self, table: str, columns: Mapping[str, str], filled: Collection[str] = ()) -> None:
+        """Create an empty table, dropping one of that name first. The ``filled`` columns will never be null."""
         writer = small_frame(self.spark, [], ddl(columns)).write
-        filled = [name for name, type_name in columns.items() if type_name == TEXT and name not in nullable]
-        if self.text_type and filled:
-            writer = writer.option("createTableColumnTypes", ddl(dict.fromkeys(filled, self.text_type)))
+        chosen = {name: self.text_type for name in filled if columns[name] == TEXT}
+        if self.text_type and chosen:
+            writer = writer.option("createTableColumnTypes", ddl(chosen))
         writer.jdbc(self.url, table, "overwrite", DEFAULT_OPTIONS | dict(self.options))
 
     def insert(self, table: str, rows: DataFrame) -> None:
@@ -129,10 +127,6 @@ class Database:
         finally:
             connection.close()
 
-    def fetched_as(self, column: str, type_name: str) -> str:
-        """The SQL expression that fetches a column. Override it where a type needs help to arrive intact."""
-        return column
-
 
 @dataclass(frozen=True)
 class DatabaseSource:
@@ -176,7 +170,7 @@ class DatabaseTable:
 
     def declare(self) -> DatabaseTable:
         """Create the table, or empty it if it exists."""
-        self.database.declare(self.name, self.layout.columns)
+        self._declare_as(self.name)
         return self
 
     def read(self, resolve: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
@@ -209,11 +203,14 @@ class DatabaseTable:
             )
         return counted.asDict()
 
+    def _declare_as(self, name: str) -> None:
+        self.database.declare(name, self.layout.columns, filled=(*self.layout.key, "updated_at"))
+
     def _stage(self, batch: DataFrame, rows: int) -> str:
         """Fill a new table. A task that is lost just after its commit runs twice, which the count reveals."""
         staging = f"{self.name}_{uuid.uuid4().hex[:12]}"
         for _ in range(STAGING_ATTEMPTS):
-            self.database.declare(staging, self.layout.columns)
+            self._declare_as(staging)
             self.database.insert(staging, batch)
             if self.database.value("COUNT(*)", "bigint", staging) == rows:
                 return staging
@@ -227,8 +224,7 @@ def copy_tables(tables: Mapping[str, DataFrame], database: Database) -> None:
         database.insert(name, tables[name])
 
     for name in tables:
-        table = TABLES[name]
-        database.declare(name, table.columns, [column for column in table.columns if table.field(column).nullable])
+        database.declare(name, TABLES[name].columns, TABLES[name].filled)
     concurrently(database.spark, fill, tables)
     indexed = [(name, TABLES[name].key) for name in tables] + [(name, "updated_at") for name in tables if name in FEEDS]
     database.execute(*(f'CREATE INDEX {name}_by_{column} ON {name} ("{column}")' for name, column in indexed))
@@ -246,5 +242,9 @@ def _even_ends(days: Sequence[tuple[datetime, datetime, int]], parts: int) -> li
     return sorted({time_of(math.ceil(so_far[-1] * part / parts)) for part in range(1, parts + 1)})
 
 
+def _after(column: str, moment: datetime | None) -> str:
+    return "1 = 1" if moment is None else f'"{column}" > {_time(moment)}'
+
+
 def _time(moment: datetime) -> str:
-    return f"CAST('{moment.isoformat(' ', 'microseconds')}' AS TIMESTAMP)"
+    return f"'{moment.isoformat(' ', 'microseconds')}'"

@@ -100,6 +100,10 @@ class StoredTable:
         self._commits.publish(number + 1, asdict(State()))
         return self
 
+    def exists(self) -> bool:
+        """Whether the table was ever declared or written."""
+        return self._state()[0] > 0
+
     def read(self, resolve: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """All stored rows, or those that ``resolve`` keeps when it picks one row per key.
 

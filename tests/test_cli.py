@@ -44,6 +44,12 @@ def test_a_faulty_delivery_fails_and_its_fault_is_listed_by_line(tmp_path, capsy
     assert (Path(place["file"]).name, place["line_no"], fault["cell"]) == ("txns.csv", 5, "settled")
 
 
+@pytest.mark.parametrize("command", ["check", "audit", "compact", "report"])
+def test_a_mistyped_folder_is_an_error(tmp_path, capsys, command):
+    assert main([command, str(tmp_path / "mistyped")]) == 1
+    assert "mistyped" in capsys.readouterr().err
+
+
 def test_a_query_runs_by_name(data_dir, capsys):
     assert main(["query", "expired_card_share", str(data_dir / "sf0.001")]) == 0
     assert "expired_share" in capsys.readouterr().out

@@ -13,7 +13,7 @@ from tallyhouse.model.operational import TXNS
 from tallyhouse.model.star import DIM_ACCOUNT, WRITE_NO
 from tallyhouse.operators.versions import as_versions
 from tallyhouse.sources.database import Database, DatabaseSource, DatabaseTable, copy_tables
-from tallyhouse.sources.embedded import embedded_database
+from tallyhouse.sources.embedded import TimesAsText, embedded_database
 from tallyhouse.sources.extract import Poll
 from tallyhouse.sources.warehouse import Warehouse, current_rows
 from tests.building import AS_OF, account, frame, later, purchase, sound_tables, txn
@@ -47,6 +47,15 @@ def test_only_changed_rows_and_their_details_are_fetched_in_parallel(database, m
     assert (nothing.count(), nothing.dtypes) == (0, changed.dtypes)
 
 
+def test_times_held_as_text_survive_and_compare_as_times(spark, database):
+    as_text = TimesAsText(spark, database.url, text_type=database.text_type)
+    skipped_in_new_york = datetime(2026, 3, 8, 2, 10)
+    times = [skipped_in_new_york.replace(microsecond=fraction) for fraction in (0, 1, 500_000)]
+    copy_tables({"txns": frame(spark, "txns", [txn(str(time), updated_at=time) for time in times])}, as_text)
+    fetched = DatabaseSource(as_text).changes("txns", skipped_in_new_york)
+    assert rows_of(fetched, "updated_at") == [(time,) for time in times[1:]]
+
+
 def test_an_outlier_does_not_leave_all_rows_to_one_connection(spark, database):
     times = [datetime(1999, 1, 1), *(later(hours=n) for n in range(59))]
     copy_tables({"txns": frame(spark, "txns", [txn(str(time), updated_at=time) for time in times])}, database)
@@ -62,7 +71,7 @@ def test_a_warehouse_between_databases_equals_one_between_folders(spark, databas
     for name, table in external.tables().items():
         assert rows_of(table.read().drop(WRITE_NO)) == rows_of(local.tables()[name].read().drop(WRITE_NO))
 
-    reverse = """UPDATE txns SET "status" = 'REVERSED', "updated_at" = '2025-02-01 00:00:00' """
+    reverse = """UPDATE txns SET "status" = 'REVERSED', "updated_at" = '2025-02-01 00:00:00.000000' """
     database.execute(reverse + """WHERE "transaction_id" = 'T2'""")
     assert [run.rows_stored for run in refresh(DatabaseSource(database), external, AS_OF)] == [0, 0, 1]
     assert rows_of(current_rows(external.fact_transactions), "status") == [("REVERSED",), ("SETTLED",), ("SETTLED",)]
