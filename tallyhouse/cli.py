@@ -24,6 +24,7 @@ from tallyhouse.sources.csv_files import find_table_files, read_records
 from tallyhouse.sources.database import Database, DatabaseSource
 from tallyhouse.sources.extract import Poll
 from tallyhouse.sources.operational_store import OperationalStore
+from tallyhouse.sources.source import Source
 from tallyhouse.sources.warehouse import Warehouse
 
 SHOWN_ROWS = 100
@@ -134,7 +135,7 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _source(spark: SparkSession, args: Arguments) -> refreshing.Source:
+def _source(spark: SparkSession, args: Arguments) -> Source:
     if args.source.startswith("jdbc:"):
         return DatabaseSource(Database(spark, args.source, args.source_options), {"txns": args.txns_table})
     return Poll(OperationalStore(spark, args.source).current())

@@ -39,10 +39,12 @@ class Load:
 
     @property
     def succeeded(self) -> bool:
+        """Whether the folder is sound."""
         return self.snapshot is not None
 
     @property
     def outcome(self) -> str:
+        """``LOADED``, ``MISSING_FILES`` or ``REJECTED``."""
         if self.succeeded:
             return LOADED
         return MISSING_FILES if self.missing_tables else REJECTED

@@ -48,6 +48,7 @@ class Table:
 
     @property
     def key(self) -> str:
+        """Name of the primary key."""
         return self.fields[0].name
 
     @property
@@ -61,9 +62,11 @@ class Table:
         return [field.name for field in self.fields if not field.nullable]
 
     def position(self, column: str) -> int:
+        """The column's place, counting from 0."""
         return list(self.columns).index(column)
 
     def field(self, column: str) -> Field:
+        """The declaration of a column."""
         return self.fields[self.position(column)]
 
 

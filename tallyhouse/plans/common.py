@@ -54,8 +54,8 @@ def age_sql(on: str) -> str:
 def age_band_sql(on: str = f"DATE '{REPORTING_DATE}'") -> str:
     """SQL for a customer's age band on a day."""
     age = age_sql(on)
-    return f"""CASE WHEN {age} >= 65 THEN '65+' WHEN {age} >= 55 THEN '55-64' WHEN {age} >= 45 THEN '45-54'
-        WHEN {age} >= 35 THEN '35-44' WHEN {age} >= 25 THEN '25-34' ELSE '18-24' END"""
+    return f"""CASE WHEN {age} < 25 THEN '18-24' WHEN {age} < 35 THEN '25-34' WHEN {age} < 45 THEN '35-44'
+        WHEN {age} < 55 THEN '45-54' WHEN {age} < 65 THEN '55-64' ELSE '65+' END"""
 
 
 def dim_customer_sql(customers: str) -> str:

@@ -6,6 +6,7 @@ import math
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Collection, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime
 from itertools import accumulate, pairwise
@@ -20,6 +21,7 @@ from tallyhouse.operators.combine import conform
 from tallyhouse.operators.versions import as_versions, newest
 from tallyhouse.runtime.scratch import materialize_measured, temporary_tables
 from tallyhouse.runtime.session import concurrently, small_frame
+from tallyhouse.sources.source import Source
 
 DEFAULT_OPTIONS = {"fetchsize": "10000", "batchsize": "10000", "preferTimestampNTZ": "true"}
 STAGING_ATTEMPTS = 3
@@ -129,7 +131,7 @@ class Database:
 
 
 @dataclass(frozen=True)
-class DatabaseSource:
+class DatabaseSource(Source):
     """The operational tables in a database, as the source of a refresh.
 
     The database only narrows down what is fetched. Spark does the joins that make the facts, so
@@ -196,25 +198,29 @@ class DatabaseTable:
             F.struct(F.count("*").alias("rows"), *counts),
         )
         if counted.rows:
-            staging = self._stage(batch, counted.rows)
             columns = ", ".join(f'"{name}"' for name in self.layout.columns)
-            self.database.execute(
-                f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staging}", f"DROP TABLE {staging}"
-            )
+            with self._staged(batch, counted.rows) as staging:
+                self.database.execute(f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staging}")
         return counted.asDict()
 
     def _declare_as(self, name: str) -> None:
-        self.database.declare(name, self.layout.columns, filled=(*self.layout.key, "updated_at"))
+        texts = [column for column, type_name in self.layout.columns.items() if type_name == TEXT]
+        self.database.declare(name, self.layout.columns, filled=[*texts, "updated_at"])
 
-    def _stage(self, batch: DataFrame, rows: int) -> str:
-        """Fill a new table. A task that is lost just after its commit runs twice, which the count reveals."""
+    @contextmanager
+    def _staged(self, batch: DataFrame, rows: int) -> Iterator[str]:
+        """A new table with the batch. A task that is lost just after its commit runs twice, which the count reveals."""
         staging = f"{self.name}_{uuid.uuid4().hex[:12]}"
         for _ in range(STAGING_ATTEMPTS):
             self._declare_as(staging)
-            self.database.insert(staging, batch)
-            if self.database.value("COUNT(*)", "bigint", staging) == rows:
-                return staging
-        raise RuntimeError(f"{staging} does not hold the {rows} rows that were sent to it")
+            try:
+                self.database.insert(staging, batch)
+                if self.database.value("COUNT(*)", "bigint", staging) == rows:
+                    yield staging
+                    return
+            finally:
+                self.database.execute(f"DROP TABLE {staging}")
+        raise RuntimeError(f"{staging} never held exactly the {rows} rows that were sent to it")
 
 
 def copy_tables(tables: Mapping[str, DataFrame], database: Database) -> None:

@@ -12,6 +12,7 @@ from tallyhouse.model.operational import ARCHIVE_COLUMNS, FEEDS, TABLES, ddl, fe
 from tallyhouse.model.star import FACT_LINKS
 from tallyhouse.operators.combine import stack
 from tallyhouse.operators.versions import SNAPSHOT_BATCH, as_versions, changed_since, newest
+from tallyhouse.sources.source import Source
 
 
 @dataclass(frozen=True)
@@ -64,7 +65,7 @@ class Extract:
 
 
 @dataclass(frozen=True)
-class Poll:
+class Poll(Source):
     """A source for one refresh that offers one batch of the feeds, or the snapshot."""
 
     extract: Extract
@@ -102,7 +103,7 @@ class WholePoll(Poll):
 
 
 @dataclass(frozen=True)
-class PresentState:
+class PresentState(Source):
     """A source for one refresh that offers the newest version of every row, however late it came."""
 
     extract: Extract

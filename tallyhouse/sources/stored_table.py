@@ -69,6 +69,7 @@ class State:
 
     @property
     def partitions(self) -> set[int]:
+        """The partitions that have rows."""
         return {value for segment in self.segments for value in segment.partitions}
 
     def only(self, partitions: Collection[int]) -> State:
@@ -81,6 +82,7 @@ class State:
         return replace(self, segments=segments)
 
     def has_taken(self, piece: InputPiece | None) -> bool:
+        """Whether the piece, or a later one of its source, is already in the table."""
         return piece is not None and piece.source in self.pieces and piece.number <= self.pieces[piece.source]
 
 

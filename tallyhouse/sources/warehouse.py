@@ -39,6 +39,7 @@ class Warehouse:
         return cls(**{name: DatabaseTable(database, name, layout) for name, layout in LAYOUTS.items()})
 
     def tables(self) -> dict[str, VersionLog]:
+        """The three tables by name."""
         return {name: getattr(self, name) for name in LAYOUTS}
 
     def declare(self) -> Warehouse:

@@ -6,11 +6,15 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.model.operational import DETAIL_TYPES
 from tallyhouse.model.rules import RULES
+from tallyhouse.model.star import TXN_MONTH, Layout, by_month
 from tallyhouse.operators.combine import lookup
 from tallyhouse.operators.records import assess, record_entries, without_headers
+from tallyhouse.operators.star import with_details
 from tallyhouse.plans import maintenance, reports
 from tallyhouse.sources.extract import Extract, Poll
+from tallyhouse.sources.stored_table import StoredTable
 from tests.comparing import plan_of
 
 
@@ -42,17 +46,37 @@ def test_a_top_list_needs_no_full_sort(spark, extract):
     assert re.search(r"row_number\(\), 6, Partial", plan_of(reports.top_merchants_by_category(spark, extract.folder)))
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_lookup_splits_a_busy_key_where_a_plain_join_does_not(spark, configure, how):
+@pytest.fixture
+def nothing_is_small(configure):
+    """Makes Spark treat a few thousand rows as it treats billions."""
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
             "spark.sql.shuffle.partitions": "32",
         }
     )
+
+
+def test_a_transaction_with_a_third_of_all_versions_is_split_in_the_detail_joins(spark, extract, nothing_is_small):
+    versions = spark.range(60_000, numPartitions=6).selectExpr(
+        "string(IF(id % 3 = 0, 0, id)) AS reference_number", "xxhash64(id) AS change_id"
+    )
+    detailed = with_details(versions, extract.tables(*DETAIL_TYPES))
+    assert len(detailed.collect()) == 60_000
+    assert plan_of(detailed).count("skew=true") == len(DETAIL_TYPES)
+
+
+def test_a_month_with_all_the_rows_is_written_by_several_tasks(spark, tmp_path, nothing_is_small):
+    table = StoredTable(spark, tmp_path, by_month(Layout({"id": "bigint"}, ("id",))))
+    table.append(spark.range(60_000, numPartitions=6).withColumn(TXN_MONTH, F.lit(202501)))
+    assert len(table.read().inputFiles()) == 6
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_lookup_splits_a_busy_key_where_a_plain_join_does_not(spark, configure, nothing_is_small, how):
+    configure({"spark.sql.adaptive.forceOptimizeSkewedJoin": "false"})
     rows = spark.range(60_000, numPartitions=6).selectExpr("string(IF(id % 3 = 0, 0, id)) AS key", "xxhash64(id) AS v")
     table = spark.range(50_000).selectExpr("string(id % 40000) AS key").groupBy("key").count()
     joins = (rows.join(table, "key", how), lookup(rows, table, "key", how))
