@@ -36,7 +36,8 @@ def export(report: DataFrame, folder: str) -> DataFrame:
 def export_all(reports: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """``export`` each report to a subfolder with its name."""
     spark = next(iter(reports.values())).sparkSession
-    return dict(zip(reports, concurrently(spark, lambda name: export(reports[name], f"{folder}/{name}"), reports)))
+    exported = concurrently(spark, lambda name: export(reports[name], f"{folder}/{name}"), reports)
+    return dict(zip(reports, exported, strict=True))
 
 
 def warehouse_reports(warehouse: Warehouse) -> dict[str, DataFrame]:
@@ -45,10 +46,15 @@ def warehouse_reports(warehouse: Warehouse) -> dict[str, DataFrame]:
 
 
 def files_to_reports(
-    csv_folder: str, store: OperationalStore, warehouse: Warehouse, reports_folder: str, as_of: date
+    csv_folder: str,
+    store: OperationalStore,
+    warehouse: Warehouse,
+    reports_folder: str,
+    as_of: date,
+    control_totals: Mapping[str, int] | None = None,
 ) -> FullRun:
     """Load a delivery, rebuild the warehouse from it, and write the load audit and the five reports."""
-    load = load_folder(store, csv_folder)
+    load = load_folder(store, csv_folder, control_totals)
     if not load.succeeded:
         return FullRun(load)
     snapshot = store.current()

@@ -15,7 +15,7 @@ DOMAIN = "domain"
 RANGE = "range"
 ROW_RULE = "row_rule"
 
-# Key rules compare rows with each other. The other kinds assess each row alone.
+# Key rules compare rows with each other. The other kinds look at each row alone.
 KEY_KINDS = (PRIMARY_KEY, UNIQUE, FOREIGN_KEY)
 LOCAL_KINDS = (NOT_NULL, DOMAIN, RANGE, ROW_RULE)
 

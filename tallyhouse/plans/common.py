@@ -13,7 +13,7 @@ from tallyhouse.runtime.scratch import scratch_folder
 from tallyhouse.sources.extract import Extract
 from tallyhouse.sources.stored_table import StoredTable
 
-# The day on which ages and card expiry are assessed, unless a query is given another.
+# The day on which ages and card expiry are taken, unless a query is given another.
 REPORTING_DATE = date(2026, 7, 1)
 
 

@@ -8,12 +8,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.money import TOTAL
 from tallyhouse.jobs.load import publish, stage_folder
 from tallyhouse.jobs.quarantine import SortedRecords, load_with_quarantine
 from tallyhouse.jobs.reporting import files_to_reports
-from tallyhouse.model.operational import MONEY, TABLES, TEXT
+from tallyhouse.model.operational import MONEY, TABLES, TEXT, ddl
 from tallyhouse.operators.combine import stack
-from tallyhouse.operators.record_checks import PROBLEMS, findings
 from tallyhouse.operators.records import HEADER_RECORD_NO, assess, without_headers
 from tallyhouse.plans.checks import WITH_CELLS_SQL
 from tallyhouse.plans.common import REPORTING_DATE, age_band_sql
@@ -24,6 +24,8 @@ from tallyhouse.sources.extract import Extract
 from tallyhouse.sources.operational_store import OperationalStore
 from tallyhouse.sources.warehouse import Warehouse
 
+SUMMARY_COLUMNS = {"report": "int", "group_key": TEXT, "n": "bigint", "total": TOTAL}
+
 # Each standard report's group, count and total, in the order in which the summary numbers them.
 REPORT_SUMMARIES = {
     "monthly_volume": ("left(string(month), 7) || ' ' || transaction_type", "txn_count", "total_amount"),
@@ -110,17 +112,21 @@ FROM records LEFT JOIN faults USING (record_id)
 def csv_to_reports(spark: SparkSession, folder: str, as_of: date = REPORTING_DATE) -> DataFrame:
     """Take the latest sound delivery from CSV files to the five reports, and return their groups and totals."""
     archive = Extract(spark, folder).csv_archive()
-    number = _latest_sound_delivery(archive)
-    if number is None:
-        return small_frame(spark, [], "report int, group_key string, n bigint, total decimal(28,2)")
     root = scratch_folder(spark, "run")
-    write_deliveries(archive.where(F.col("delivery_no") == number), f"{root}/csv")
     store, warehouse = OperationalStore(spark, f"{root}/store"), Warehouse.in_folder(spark, f"{root}/warehouse")
-    run = files_to_reports(delivery_folder(f"{root}/csv", number), store, warehouse, f"{root}/reports", as_of)
-    return stack(
-        run.reports[name].selectExpr(str(report), *summary).toDF("report", "group_key", "n", "total")
-        for report, (name, summary) in enumerate(REPORT_SUMMARIES.items(), start=1)
-    )
+    for number, totals in reversed(_delivered(archive).items()):
+        delivery = archive.where(F.col("delivery_no") == number)
+        if len(totals) < len(TABLES) or _has_faulty_record(delivery):
+            continue
+        files = scratch_folder(spark, "csv")
+        write_deliveries(delivery, files)
+        run = files_to_reports(delivery_folder(files, number), store, warehouse, f"{root}/reports", as_of, totals)
+        if run.load.succeeded:
+            return stack(
+                run.reports[name].selectExpr(str(report), *summary).toDF(*SUMMARY_COLUMNS)
+                for report, (name, summary) in enumerate(REPORT_SUMMARIES.items(), start=1)
+            )
+    return small_frame(spark, [], ddl(SUMMARY_COLUMNS))
 
 
 def _loaded_sql(table: str, *columns: str) -> str:
@@ -165,8 +171,6 @@ def _delivered(archive: DataFrame) -> dict[int, dict[str, int]]:
     return dict(delivered)
 
 
-def _latest_sound_delivery(archive: DataFrame) -> int | None:
-    complete = {number for number, tables in _delivered(archive).items() if len(tables) == len(TABLES)}
-    found = findings(assess(without_headers(archive.where(F.col("delivery_no").isin(complete)))))
-    faulty = {row.delivery_no for row in found.collect() if any(row[problem] for problem in PROBLEMS)}
-    return max(complete - faulty, default=None)
+def _has_faulty_record(archive: DataFrame) -> bool:
+    """A check that stops at the first fault, which saves writing out a delivery that cannot load."""
+    return not assess(without_headers(archive)).where("fault IS NOT NULL").isEmpty()

@@ -55,12 +55,14 @@ class State:
     """The content of a commit.
 
     Attributes:
+        schema: The columns and types with which the table was declared.
         compacted: Partitions that were reduced to one row per key, and have not been written since.
         last_updated: Greatest ``updated_at`` written since the table was declared, in ISO format.
         pieces: Number of the last piece taken from each input.
         counts: Rows of the write that made this commit, and any further counts taken on them.
     """
 
+    schema: str
     segments: list[Segment] = field(default_factory=list)
     compacted: list[int] = field(default_factory=list)
     last_updated: str | None = None
@@ -93,13 +95,14 @@ class StoredTable:
         self.spark = spark
         self.root = str(root)
         self.layout = layout
+        self._schema = ddl(layout.columns)
         self._data = f"{self.root}/data"
         self._commits = Commits(spark, self.root)
 
     def declare(self) -> StoredTable:
-        """Create the table, or empty it if it exists."""
-        number, _ = self._state()
-        self._commits.publish(number + 1, asdict(State()))
+        """Create the table with the layout's columns, dropping any earlier contents."""
+        number, _ = self._commits.last()
+        self._commits.publish(number + 1, asdict(State(self._schema)))
         return self
 
     def exists(self) -> bool:
@@ -192,19 +195,21 @@ class StoredTable:
 
     def _state(self) -> tuple[int, State]:
         number, content = self._commits.last()
-        segments = [Segment(**segment) for segment in content.pop("segments", [])]
-        return number, State(segments, **content)
+        if not content:
+            return number, State(self._schema)
+        if content["schema"] != self._schema:
+            raise ValueError(f"{self.root} was declared with other columns: {content['schema']}")
+        return number, State(**content | {"segments": [Segment(**segment) for segment in content["segments"]]})
 
     def _read(self, state: State) -> DataFrame:
-        schema = ddl(self.layout.columns)
         if not state.segments:
-            return small_frame(self.spark, [], schema)
+            return small_frame(self.spark, [], state.schema)
         paths = []
         for segment in state.segments:
             folder = f"{self._data}/{segment.name}"
             parts = [f"{folder}/{self.layout.partition}={value}" for value in segment.partitions]
             paths += [folder] if segment.is_whole else parts
-        reader = self.spark.read.schema(f"{schema}, segment string").option("basePath", self._data)
+        reader = self.spark.read.schema(f"{state.schema}, segment string").option("basePath", self._data)
         return reader.parquet(*paths).drop("segment")
 
     def _rewrite(
@@ -230,6 +235,7 @@ class StoredTable:
         if not added:
             folder.remove()
         return State(
+            schema=base.schema,
             segments=base.segments + added,
             compacted=[value for value in base.compacted if value not in seen["partitions"]],
             last_updated=max(filter(None, [base.last_updated, seen.get("last_updated")]), default=None),

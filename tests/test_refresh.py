@@ -11,12 +11,14 @@ from tallyhouse.functions.times import EPOCH
 from tallyhouse.jobs import refresh as jobs
 from tallyhouse.model.operational import TRANSACTION_STATUSES
 from tallyhouse.model.star import FACT_COLUMNS
-from tallyhouse.operators import star
+from tallyhouse.operators import reconcile, star
 from tallyhouse.operators.reports import monthly_volume
 from tallyhouse.operators.versions import high_water_mark
+from tallyhouse.plans.refresh import warehouse_drift
 from tallyhouse.runtime.scratch import scratch_folder
 from tallyhouse.sources.extract import Poll, PresentState
 from tallyhouse.sources.warehouse import Warehouse, current_rows, read_facts
+from tests.awkward import awkward_tables
 from tests.building import AS_OF, START, account, cashout, change, later, sound_tables, txn
 from tests.comparing import plan_of, rows_of
 from tests.failing import Stopped, stopping_before_commit
@@ -99,6 +101,15 @@ def test_rebuild_repairs_deletes_and_late_rows_which_the_status_shows(spark, mak
     assert fact_status() == (3, 0, 0, 0)
 
 
+def test_the_predicted_drift_is_that_of_a_table_that_was_really_refreshed(spark, make_extract, facts):
+    extract = make_extract(**awkward_tables(seed=4))
+    for poll in extract.polls("txns"):
+        jobs.refresh_facts(poll, facts)
+    found = rows_of(reconcile.warehouse_drift(reconcile.as_stored(facts.read(), extract.history("txns"))))
+    assert found == rows_of(warehouse_drift(spark, extract.folder))
+    assert {row[1] for row in found} == {"missing", "doubled", "stale"}
+
+
 def test_polling_ends_with_one_more_run(monkeypatch):
     runs = []
     monkeypatch.setattr(jobs, "refresh", lambda *arguments: runs.append(arguments))

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.model.star import TXN_LOG
+from tallyhouse.model.star import DIM_ACCOUNT, TXN_LOG
 from tallyhouse.operators.star import with_month
 from tallyhouse.operators.versions import as_versions
 from tallyhouse.sources.commits import Commits
@@ -70,6 +70,14 @@ def test_declaring_empties_the_table_but_not_an_earlier_reader(table, rows):
     assert (table.read().count(), table.last_updated(), earlier.count()) == (0, None, 1)
 
 
+def test_a_table_is_not_read_with_other_columns_until_it_is_declared_anew(spark, table):
+    table.declare()
+    other = StoredTable(spark, table.root, DIM_ACCOUNT)
+    with pytest.raises(ValueError, match="other columns"):
+        other.read()
+    assert other.declare().read().dtypes == list(DIM_ACCOUNT.columns.items())
+
+
 def test_a_write_that_stops_is_invisible_and_does_not_move_the_mark(table, rows):
     table.append(rows(txn("T1")))
     with pytest.raises(Stopped), stopping_before_commit():
