@@ -1,4 +1,8 @@
-"""Estimates from summaries of bounded size. Each task sends one summary per group instead of its values."""
+"""Estimates from summaries of bounded size. Each task sends one summary per group instead of its values.
+
+A large table has so many tasks that even their summaries are too much for one. They are
+therefore merged in two steps: first within a lane of tasks, then across the lanes.
+"""
 
 from __future__ import annotations
 
@@ -13,10 +17,12 @@ from tallyhouse.functions.payments import is_settled
 from tallyhouse.functions.times import month_start
 from tallyhouse.operators.combine import stack
 
+LANES = 256
+
 # 2^15 HyperLogLog registers: a standard error of 0.6%.
 DISTINCT_PRECISION = 15
 
-# Size of a KLL sketch: ranks are off by about 0.02% of the rows at most.
+# Size of a KLL sketch: with 99% confidence, ranks are off by less than 0.02% of the rows.
 QUANTILE_PRECISION = 16_384
 
 # Counters of a frequent-items sketch: counts are off by less than 0.03% of the rows.
@@ -25,8 +31,12 @@ FREQUENT_COUNTERS = 10_000
 
 def monthly_customer_sketches(facts: DataFrame) -> DataFrame:
     """Per month, the number of facts and a sketch of their ``customers`` that can be merged with others."""
-    return facts.groupBy(month_start("transaction_date").alias("month")).agg(
-        F.count("*").alias("txn_count"), F.hll_sketch_agg("customer_id", DISTINCT_PRECISION).alias("customers")
+    return (
+        _in_lanes(facts)
+        .groupBy(month_start("transaction_date").alias("month"), "lane")
+        .agg(F.count("*").alias("txns"), F.hll_sketch_agg("customer_id", DISTINCT_PRECISION).alias("sketch"))
+        .groupBy("month")
+        .agg(F.sum("txns").alias("txn_count"), F.hll_union_agg("sketch").alias("customers"))
     )
 
 
@@ -51,18 +61,18 @@ def amount_quantiles(txns: DataFrame, percentiles: Sequence[int] = (50, 90, 99))
     The sketch holds whole cents. ``percentile_approx`` would pass amounts through doubles, and so
     change those of more than 15 digits.
     """
-    sketched = (
-        txns.where(is_settled())
-        .groupBy("transaction_type", "currency_code")
-        .agg(
-            F.count("*").alias("txn_count"),
-            F.kll_sketch_agg_bigint(to_cents(F.col("amount")), QUANTILE_PRECISION).alias("sketch"),
-        )
-    )
+    group = ("transaction_type", "currency_code")
+    sketch = F.kll_sketch_agg_bigint(to_cents(F.col("amount")), QUANTILE_PRECISION)
     cents = F.kll_sketch_get_quantile_bigint("sketch", F.lit([percent / 100 for percent in percentiles]))
-    return sketched.select(
-        "*", F.explode(F.map_from_arrays(F.lit(list(percentiles)), cents)).alias("percentile", "cents")
-    ).select("transaction_type", "currency_code", "percentile", "txn_count", from_cents(F.col("cents")).alias("amount"))
+    return (
+        _in_lanes(txns.where(is_settled()))
+        .groupBy(*group, "lane")
+        .agg(F.count("*").alias("txns"), sketch.alias("sketch"))
+        .groupBy(*group)
+        .agg(F.sum("txns").alias("txn_count"), F.kll_merge_agg_bigint("sketch", QUANTILE_PRECISION).alias("sketch"))
+        .select("*", F.explode(F.map_from_arrays(F.lit(list(percentiles)), cents)).alias("percentile", "cents"))
+        .select(*group, "percentile", "txn_count", from_cents(F.col("cents")).alias("amount"))
+    )
 
 
 def busiest_values(tables: Mapping[str, DataFrame], columns: Sequence[str], share: float = 0.005) -> DataFrame:
@@ -74,21 +84,25 @@ def busiest_values(tables: Mapping[str, DataFrame], columns: Sequence[str], shar
     candidates = math.ceil(1 / cut)
     counters = max(FREQUENT_COUNTERS, 40 * candidates)
 
-    def sketch(name: str) -> DataFrame:
+    def sketches(name: str) -> DataFrame:
         table, column = name.split(".")
         return (
-            tables[table]
-            .where(F.col(column).isNotNull())
-            .selectExpr(
-                f"'{name}' AS column_name",
-                "count(*) AS total_rows",
-                f"approx_top_k({column}, {2 * candidates}, {counters}) AS busiest",
-            )
+            _in_lanes(tables[table].select(column).dropna())
+            .groupBy("lane")
+            .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate({column}, {counters}) AS sketch"))
+            .withColumn("column_name", F.lit(name))
         )
 
+    busiest = f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {2 * candidates}) AS busiest"
     return (
-        stack(map(sketch, columns))
+        stack(map(sketches, columns))
+        .groupBy("column_name")
+        .agg(F.sum("rows").alias("total_rows"), F.expr(busiest))
         .selectExpr("column_name", "total_rows", "inline(busiest) AS (value, estimated_rows)")
         .where(F.col("estimated_rows") > F.col("total_rows") * cut)
         .select("column_name", "value", "total_rows", "estimated_rows")
     )
+
+
+def _in_lanes(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("lane", F.pmod(F.spark_partition_id(), F.lit(LANES)))
