@@ -4,16 +4,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import in_fold, read_table
 from tallyhouse.llm.digest_index import DigestIndex
 from tallyhouse.llm.language import fit_languages, with_language
+from tallyhouse.llm.license_texts import BASE_PHRASES
+from tallyhouse.llm.licenses import with_licenses
 from tallyhouse.llm.mixing import mix, with_size_and_quality
 from tallyhouse.llm.packing import pack
+from tallyhouse.llm.quality import judge_quality
+from tallyhouse.llm.quotes import chat_markup, link_quotes
 from tallyhouse.llm.repeats import remove_repeats
 from tallyhouse.llm.simhash import near_duplicates
+from tallyhouse.llm.toxicity import learn_lexicon, score_toxicity
 from tallyhouse.operators.ordered import with_row_number
 from tallyhouse.runtime.scratch import scratch_folder
 
@@ -33,6 +38,11 @@ def source_weights(docs: DataFrame) -> DataFrame:
     return numbered.select("source", F.get(F.lit(list(SOURCE_WEIGHTS)), turn.cast("int")).alias("weight"))
 
 
+def chat_threads(spark: SparkSession, folder: str) -> DataFrame:
+    """Every message of ``conversations`` with its place in reply order, without quotes, also as chat markup."""
+    return link_quotes(read_table(spark, folder, "conversations")).withColumn("markup", chat_markup())
+
+
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint in hex, and the least id among its near duplicates."""
     groups = near_duplicates(read_table(spark, folder, "documents"), shingle_words=3, max_distance=3)
@@ -57,12 +67,50 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, by a lexicon and a threshold that are learned without the ``held_out`` fifth."""
+    docs, held_out = read_table(spark, folder, "documents"), in_fold(0, 5)
+    labels = read_table(spark, folder, "labels").where(~held_out)
+    return score_toxicity(docs, learn_lexicon(docs, labels), labels).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's rule statistics, and whether the rules and the isolation forest let it stay."""
+    verdicts = judge_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return verdicts.select("doc_id", *counts, "base_failed", "kept", "anomaly")
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the standard mix takes of each document, for as many words as the corpus has."""
     docs = read_table(spark, folder, "documents")
     return mix(with_size_and_quality(docs), source_weights(docs), max_epochs=3).drop("doc_key")
 
 
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the base phrases stand in each document, and all its licences.
+
+    The ``score`` is 1 if a phrase names a licence, and otherwise the best coverage of a template, or 0.
+    """
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    base = F.filter("mentions", lambda mention: mention.phrase.isin(*BASE_PHRASES))
+    return with_licenses(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base.start).alias("first_word"),
+        F.array_max(base.start).alias("last_word"),
+        listed(base.label).alias("base_labels"),
+        listed(F.concat("mentions.label", "spans.label")).alias("labels"),
+        F.greatest((F.size("mentions") > 0).cast("double"), F.array_max("spans.coverage")).alias("score"),
+    )
+
+
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Load the documents into a new digest index, and say which one stays for each text."""
     index = DigestIndex(spark, scratch_folder(spark, "digests"))
