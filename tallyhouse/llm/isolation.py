@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 
@@ -25,7 +26,7 @@ class IsolationForest:
     rows_per_tree: int
 
     @classmethod
-    def grow(cls, sample: np.ndarray, weights: np.ndarray, trees: int, rows_per_tree: int, seed: int) -> IsolationForest:
+    def grow(cls, sample: np.ndarray, weights: np.ndarray, trees: int, rows_per_tree: int, seed: int) -> Self:
         """Grow each tree on its own random rows of ``sample``. Columns are split in proportion to their ``weights``."""
         chance = np.random.default_rng(seed)
         rows_per_tree = min(rows_per_tree, len(sample))

@@ -43,7 +43,8 @@ def test_matches_are_chained_across_small_edits_only():
     scattered = TEMPLATES["mit"].replace("\n", f" {prose(1, 40)} ")
     reversed_lines = "\n".join(TEMPLATES["mit"].split("\n")[::-1])
 
-    assert [(label, 0.9 < coverage < 1) for _, _, label, coverage in spans_in(f"{edited} {edited}")] == [("mit", True)] * 2
+    twice = spans_in(f"{edited} {edited}")
+    assert [(label, 0.9 < coverage < 1) for _, _, label, coverage in twice] == [("mit", True)] * 2
     assert spans_in(scattered) == spans_in(reversed_lines) == []
 
 

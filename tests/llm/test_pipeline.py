@@ -42,7 +42,8 @@ def test_mixing_repeats_scarce_sources_and_thins_the_others(spark):
 
 
 def test_packing_takes_every_row(spark):
-    assert corpus_pipeline.pack_sequences(spark, corpus(spark, ROWS, COLUMNS), "").where("start = 0").count() == len(ROWS)
+    pieces = corpus_pipeline.pack_sequences(spark, corpus(spark, ROWS, COLUMNS), "")
+    assert pieces.where("start = 0").count() == len(ROWS)
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
@@ -52,5 +53,5 @@ def test_a_stage_passes_an_empty_table_on(spark, name, stage):
 
 def test_the_sample_corpus_becomes_full_sequences(spark, data_dir):
     pieces = corpus_pipeline.run(spark, str(data_dir / "sf0.001"))
-    *full, last = (row[1] for row in pieces.groupBy("sequence_id").agg(F.sum("length")).orderBy("sequence_id").collect())
+    *full, last = (length for _, length in sorted(pieces.groupBy("sequence_id").agg(F.sum("length")).collect()))
     assert set(full) == {1024} and last <= 1024

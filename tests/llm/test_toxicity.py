@@ -33,7 +33,7 @@ def test_terms_match_whole_words_outside_exceptions(text, hits):
 
 def test_scores_rise_with_weight_and_fall_with_length(spark):
     rows = [(1, "you moron"), (2, "you jerk"), (3, f"{prose(1, 5000, 'bcfgh')} you moron"), (4, None), (5, "")]
-    heavy, light, diluted, null, empty = (row[1] for row in rows_of(score_toxicity(corpus(spark, rows)), "doc_id", "score"))
+    heavy, light, diluted, null, empty = dict(rows_of(score_toxicity(corpus(spark, rows)), "doc_id", "score")).values()
     assert 1 > heavy > light > 0.5 > diluted > null == empty == 0
 
 
@@ -43,7 +43,7 @@ def test_learned_stems_catch_unseen_forms_and_spare_the_words_of_a_copied_text(s
         return prose(0 if number % 40 == 0 else number, 100) + insult * 2
 
     rows = [(number, text_of(number)) for number in range(300)] + [(301, prose(0, 100)), *odd_rows()]
-    labels = labels_of(spark, [(number, int(number % 4 == 0)) for number in range(200)] + [(0, 0), (1, None), (None, 1)])
+    labels = labels_of(spark, [(n, int(n % 4 == 0)) for n in range(200)] + [(0, 0), (1, None), (None, 1)])
     docs = corpus(spark, rows)
 
     lexicon = learn_lexicon(docs, labels, starter=Lexicon({}))
