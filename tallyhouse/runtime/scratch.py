@@ -76,6 +76,6 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.startswith("local"):
+    if context.master.partition("[")[0] == "local":
         return tempfile.gettempdir()
     raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
