@@ -21,10 +21,6 @@ LINE_END = "\r\n"
 # Other names under which exports deliver a table.
 ALIASES = {"txns": ("transactions",)}
 
-# No record whose cells fit their columns comes near this many lines. Lines beyond it are read as
-# records of their own, so a quote that is never closed cannot gather a whole file into one value.
-MAX_RECORD_LINES = 10_000
-
 RECORDS_PER_FILE = 250_000
 
 
@@ -49,14 +45,18 @@ def read_records(spark: SparkSession, files: Mapping[str, Sequence[str]], delive
 
     Files are UTF-8, with or without a BOM, and lines end in CRLF or LF. Quoted cells may hold line
     breaks. Spark's own reader then needs one task per file; this one reads a large file in
-    blocks, and afterwards joins the lines that lie inside quotes.
+    blocks, and afterwards joins the lines that lie inside quotes, however many they are. Only blocks
+    with such lines are shuffled. A quote that its file never closes joins nothing: its line is a
+    malformed record, and the lines after it are records of their own.
     """
     lines, has_open_quotes = materialize_measured(
         stack(_lines(spark, table, paths) for table, paths in files.items()), F.bool_or("odd_quotes")
     )
     placed = lines.join(_block_starts(lines), ["file", "block"])
-    numbered = placed.withColumn("line_no", F.expr("position + line_offset"))
-    records = _join_quoted_lines(numbered) if has_open_quotes else numbered
+    records = placed.withColumn("line_no", F.expr("position + line_offset"))
+    if has_open_quotes:
+        rejoined = _join_quoted_lines(records.where("has_quoted_lines"))
+        records = records.where("NOT has_quoted_lines").select(*rejoined.columns).unionByName(rejoined)
     # A header with a line break in it has swallowed records. It stays, so that it is reported as faulty.
     is_header = (F.col("line_no") == 1) & ~F.col("content").rlike("[\r\n]")
     return (
@@ -111,7 +111,8 @@ def _lines(spark: SparkSession, table: str, paths: Sequence[str]) -> DataFrame:
 
 
 def _block_starts(lines: DataFrame) -> DataFrame:
-    """For each block: how to number its lines, and the line whose quote is still open at its start, if any."""
+    """For each block: how to number its lines, the line whose quote is open at its start, and the one never closed."""
+    in_file = "OVER (PARTITION BY file)"
     earlier = "OVER (PARTITION BY file ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     return (
         lines.groupBy("file", "block")
@@ -127,7 +128,10 @@ def _block_starts(lines: DataFrame) -> DataFrame:
             "block",
             "line_offset",
             f"IF(sum(odd_lines) {earlier} % 2 = 1, max(last_odd + line_offset) {earlier}, NULL) AS open_since",
+            f"IF(sum(odd_lines) {in_file} % 2 = 1, max(last_odd + line_offset) {in_file}, NULL) AS never_closed",
+            "odd_lines",
         )
+        .withColumn("has_quoted_lines", F.expr("odd_lines > 0 OR nullif(open_since, never_closed) IS NOT NULL"))
     )
 
 
@@ -136,7 +140,7 @@ def _join_quoted_lines(lines: DataFrame) -> DataFrame:
     earlier = Window.partitionBy("file", "block").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
     odd_lines = F.count_if("odd_quotes").over(earlier) + F.col("open_since").isNotNull().cast("int")
     opened = F.coalesce(F.max(F.when(F.col("odd_quotes"), F.col("line_no"))).over(earlier), "open_since")
-    continues = (odd_lines % 2 == 1) & (F.col("line_no") - opened < MAX_RECORD_LINES)
+    continues = (odd_lines % 2 == 1) & ~opened.eqNullSafe(F.col("never_closed"))
     placed = lines.withColumn("first_line", F.when(continues, opened).when(F.col("odd_quotes"), F.col("line_no")))
     joined = (
         placed.where("first_line IS NOT NULL")

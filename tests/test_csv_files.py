@@ -60,11 +60,19 @@ def test_compressed_files_blank_lines_and_a_missing_last_line_end(spark, tmp_pat
     assert [record.content for record in read_folder(spark, tmp_path)] == ["a", "", "b"]
 
 
-def test_a_quote_that_is_never_closed_gathers_a_bounded_record_and_loses_no_line(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_files, "MAX_RECORD_LINES", 3)
+def test_a_cell_of_any_number_of_lines_is_one_record(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "100k"})
+    rows = [transfer("R1", note="\n".join([csv_record(list(transfer("inner").values()))] * 10_005)), transfer("R2")]
+    records = read_folder(spark, write_csv_folder(tmp_path / "csv", {"transfers": rows}))
+    assert [record.content for record in records] == [csv_record(list(row.values())) for row in rows]
+
+
+@pytest.mark.parametrize("block_bytes", [4, 1 << 20])
+def test_a_quote_that_is_never_closed_gathers_nothing_and_loses_no_line(spark, tmp_path, configure, block_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": str(block_bytes)})
     # The corrupted text is made up for the test.
-    (tmp_path / "cards.csv").write_text('header\na\n"b\nc\nd\ne\nf\n')
-    assert [record.content for record in read_folder(spark, tmp_path)] == ["a", '"b\nc\nd', "e", "f"]
+    (tmp_path / "cards.csv").write_text('header\n"a\na"\n"b\nc\nd\ne\nf\n')
+    assert [record.content for record in read_folder(spark, tmp_path)] == ['"a\na"', '"b', "c", "d", "e", "f"]
 
 
 def test_deliveries_are_written_as_ordered_files_with_bom_header_and_crlf(spark, tmp_path):
