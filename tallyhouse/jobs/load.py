@@ -8,10 +8,10 @@ from dataclasses import dataclass, field
 
 from tallyhouse.model.operational import TABLES
 from tallyhouse.operators.record_checks import PROBLEMS, findings
-from tallyhouse.operators.records import assess, typed_rows
+from tallyhouse.operators.records import assess, assessed_rows
 from tallyhouse.runtime.scratch import materialize, temporary_tables
 from tallyhouse.sources.csv_files import find_table_files, read_records
-from tallyhouse.sources.operational_store import OperationalStore
+from tallyhouse.sources.operational_store import OperationalStore, Snapshot
 
 log = logging.getLogger(__name__)
 
@@ -29,13 +29,13 @@ class Load:
         records: Records found for each table.
         problems: For each table that has any, the number of problems of each kind. The functions
             in ``record_checks`` list them one by one.
-        snapshot: Name of the staged tables, if the folder is sound.
+        snapshot: The staged tables, if the folder is sound.
     """
 
     missing_tables: list[str] = field(default_factory=list)
     records: dict[str, int] = field(default_factory=dict)
     problems: dict[str, dict[str, int]] = field(default_factory=dict)
-    snapshot: str | None = None
+    snapshot: Snapshot | None = None
 
     @property
     def succeeded(self) -> bool:
@@ -70,7 +70,7 @@ def stage_folder(store: OperationalStore, folder: str, control_totals: Mapping[s
     if missing := [table for table in TABLES if table not in files]:
         return Load(missing_tables=missing)
 
-    assessed = materialize(assess(read_records(store.spark, files).drop("record_id")), "table_name")
+    assessed = materialize(assess(read_records(store.spark, files).drop("record_id"), keep_values=True), "table_name")
     records, problems = dict.fromkeys(TABLES, 0), {}
     for found in findings(assessed).collect():
         records[found.table_name] = found.records
@@ -82,13 +82,15 @@ def stage_folder(store: OperationalStore, folder: str, control_totals: Mapping[s
     if problems:
         return Load(records=records, problems=problems)
 
-    snapshot = store.stage({name: typed_rows(assessed, table) for name, table in TABLES.items()})
+    snapshot = store.stage({name: assessed_rows(assessed, table) for name, table in TABLES.items()})
+    if snapshot.row_counts != records:
+        raise RuntimeError(f"Read the records {records}, but wrote the rows {snapshot.row_counts}")
     return Load(records=records, snapshot=snapshot)
 
 
 def publish(store: OperationalStore, staged: Load) -> Load:
     """The second half of ``load_folder``. Folders can be staged side by side, then published in order."""
     if staged.succeeded:
-        store.publish(staged.snapshot, staged.records)
+        store.publish(staged.snapshot)
     log.log(logging.INFO if staged.succeeded else logging.WARNING, "%s", staged)
     return staged

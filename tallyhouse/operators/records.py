@@ -79,11 +79,11 @@ def record_entries(records: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return unpack_entries(rows, keys, *IDENTITY)
 
 
-def assess(records: DataFrame) -> DataFrame:
+def assess(records: DataFrame, keep_values: bool = False) -> DataFrame:
     """Add what can be said of each record alone, so that later steps need not parse it again.
 
     ``fault`` is the first of ``FAULTS`` that applies, or null. ``keys`` lists the record's entries
-    for the key rules.
+    for the key rules. With ``keep_values``, the parsed cells replace ``content``, for ``assessed_rows``.
     """
 
     def breaks_a_rule(table: Table) -> str:
@@ -93,7 +93,15 @@ def assess(records: DataFrame) -> DataFrame:
         WHEN {CELLS[0]} IS NULL OR {by_table(breaks_a_rule)} THEN 'rule_broken' END"""
     keys = by_table(lambda table: key_entries(table, rules_of(*KEY_KINDS), CSV_CELLS))
     faulted = computed_once(with_values(records), "*", f"{fault} AS fault")
-    return computed_once(faulted, "*", f"IF(malformed, NULL, {keys}) AS keys").select(*records.columns, "fault", "keys")
+    keyed = computed_once(faulted, "*", f"IF(malformed, NULL, {keys}) AS keys")
+    if keep_values:
+        return keyed.drop("content", "malformed", "lengths", "misfits")
+    return keyed.select(*records.columns, "fault", "keys")
+
+
+def assessed_rows(assessed: DataFrame, table: Table) -> DataFrame:
+    """``typed_rows`` from the values that ``assess`` has kept."""
+    return _of_tables(assessed, [table]).selectExpr(*_values(table))
 
 
 def typed_rows(records: DataFrame, table: Table, *keep: str) -> DataFrame:
@@ -101,8 +109,7 @@ def typed_rows(records: DataFrame, table: Table, *keep: str) -> DataFrame:
 
     Cells bind to columns by position. A cell that does not fit is null, as is all of a malformed record.
     """
-    values = (f"{csv_cells.cell_value(table, column)} AS {column}" for column in table.columns)
-    return with_values(records, [table]).selectExpr(*keep, *values)
+    return with_values(records, [table]).selectExpr(*keep, *_values(table))
 
 
 def typed_scan(records: DataFrame, table: Table) -> DataFrame:
@@ -120,5 +127,9 @@ def computed_once(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.selectExpr(f"inline(array(struct({', '.join(columns)})))")
 
 
+def _values(table: Table) -> list[str]:
+    return [f"{csv_cells.cell_value(table, column)} AS {column}" for column in table.columns]
+
+
 def _of_tables(records: DataFrame, tables: Sequence[Table]) -> DataFrame:
     return records.where(F.col("table_name").isin(*(table.name for table in tables)))

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.model.operational import TABLES
 from tallyhouse.runtime.session import concurrently
@@ -13,6 +15,13 @@ from tallyhouse.sources.commits import Commits
 from tallyhouse.sources.extract import Extract
 
 
+class Snapshot(NamedTuple):
+    """Staged tables, with the rows that were counted while each was written."""
+
+    name: str
+    row_counts: dict[str, int]
+
+
 class OperationalStore:
     """Snapshots of the tables under ``root``. Readers see the one that the last commit names."""
 
@@ -21,18 +30,22 @@ class OperationalStore:
         self.root = str(root)
         self._commits = Commits(spark, self.root)
 
-    def stage(self, tables: Mapping[str, DataFrame]) -> str:
-        """Write a snapshot that no reader sees yet, and return its name."""
+    def stage(self, tables: Mapping[str, DataFrame]) -> Snapshot:
+        """Write a snapshot that no reader sees yet."""
         name = f"snapshot-{uuid.uuid4().hex}"
-        concurrently(
-            self.spark, lambda table: tables[table].write.parquet(f"{self.root}/{name}/{table}.parquet"), TABLES
-        )
-        return name
 
-    def publish(self, snapshot: str, row_counts: Mapping[str, int]) -> None:
+        def write(table: str) -> int:
+            written = Observation()
+            rows = tables[table].observe(written, F.count("*").alias("rows"))
+            rows.write.parquet(f"{self.root}/{name}/{table}.parquet")
+            return written.get["rows"]
+
+        return Snapshot(name, dict(zip(TABLES, concurrently(self.spark, write, TABLES), strict=True)))
+
+    def publish(self, snapshot: Snapshot) -> None:
         """Make a staged snapshot the current one."""
         number, _ = self._commits.last()
-        self._commits.publish(number + 1, {"snapshot": snapshot, "row_counts": dict(row_counts)})
+        self._commits.publish(number + 1, {"snapshot": snapshot.name, "row_counts": snapshot.row_counts})
 
     def current(self) -> Extract:
         """The published tables. They stay readable, and stay the same, when later loads publish others."""
