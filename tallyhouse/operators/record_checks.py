@@ -155,7 +155,7 @@ def delivery_diff(records: DataFrame, files: DataFrame) -> DataFrame:
     ``files`` says which ``table_name`` came with which ``delivery_no``. A table is compared only
     if both deliveries have it. Repeats, quoting and order make no difference.
     """
-    # The comparisons have at most one row per delivery and table, so they fit one window and a broadcast.
+    # The comparisons have at most two rows per delivery and table, so they fit one window and a broadcast.
     by_delivery = Window.orderBy("delivery_no")
     comparisons = (
         files.groupBy("delivery_no")
@@ -166,15 +166,15 @@ def delivery_diff(records: DataFrame, files: DataFrame) -> DataFrame:
             F.array_intersect("tables", F.lag("tables").over(by_delivery)).alias("tables"),
         )
         .selectExpr("delivery_no", "previous_no", "explode(tables) AS table_name")
+        .selectExpr("delivery_no", "table_name", "explode(array(previous_no, delivery_no)) AS seen_in")
     )
     return (
         _fingerprinted(records)
         .where("key_value IS NOT NULL")
-        .groupBy("table_name", "key_value", "fingerprint")
-        .agg(F.collect_set("delivery_no").alias("seen_in"))
-        .join(F.broadcast(comparisons), "table_name")
-        .selectExpr("*", "array_contains(seen_in, previous_no) AS old", "array_contains(seen_in, delivery_no) AS new")
-        .where("old OR new")
+        .withColumnRenamed("delivery_no", "seen_in")
+        .join(F.broadcast(comparisons), ["table_name", "seen_in"])
+        .groupBy("delivery_no", "table_name", "key_value", "fingerprint")
+        .agg(F.expr("any(seen_in != delivery_no) AS old"), F.expr("any(seen_in = delivery_no) AS new"))
         .groupBy("delivery_no", "table_name", "key_value")
         .agg(
             F.expr(
