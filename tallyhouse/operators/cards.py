@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -58,7 +59,8 @@ def card_number_leaks(txns: DataFrame, cards: DataFrame) -> DataFrame:
     text and not with text times cards. The result names the card, and never shows its number.
     """
     issued = cards.selectExpr("card_number", "card_id", "account_id AS card_account_id")
-    return lookup(_mentions(txns, "transaction_id", "account_id"), issued, "card_number").selectExpr(
+    mentions = _mentions(txns, F.transform(_written_numbers(), _digits), "transaction_id", "account_id")
+    return lookup(mentions, issued, "card_number").selectExpr(
         "transaction_id", "card_id", "card_account_id = account_id AS own_card"
     )
 
@@ -66,29 +68,58 @@ def card_number_leaks(txns: DataFrame, cards: DataFrame) -> DataFrame:
 def masked_descriptions(txns: DataFrame, cards: DataFrame) -> DataFrame:
     """The descriptions that leak a card, with all but the last digits of each such number starred out.
 
-    Other numbers, such as those of invoices, stay as they are.
+    A number is also found inside a longer run of digits, as when its expiry follows it. Other numbers,
+    such as those of invoices, stay as they are.
     """
-    leaks = lookup(_mentions(txns, "transaction_id", "description"), cards, "card_number", "left_semi")
-    hidden_digit = rf"[0-9](?=(?:[ -]?[0-9]){{{VISIBLE_DIGITS}}})"
+    lengths = F.lit(cards.agg(F.collect_set(F.length("card_number"))).first()[0]).cast("array<int>")
+    stretches = _flat_map(_written_numbers(), lambda written: _stretches(written, lengths))
+    mentions = _mentions(txns, stretches.number, "transaction_id", "description")
 
     def masked(piece: Column) -> Column:
-        is_leak = F.array_contains("leaked", _digits(piece))
-        return F.when(is_leak, F.regexp_replace(piece, hidden_digit, "*")).otherwise(piece)
+        leaks = F.filter(_stretches(piece, lengths), lambda stretch: F.array_contains("leaked", stretch.number))
+        starred = F.aggregate(leaks, F.regexp_extract_all(piece, F.lit("[0-9][ -]?"), 0), _star_out)
+        return F.when(piece.rlike("^[0-9]"), F.array_join(starred, "")).otherwise(piece)
 
     pieces = F.regexp_extract_all("description", F.lit(f"{_WRITTEN_NUMBER}|[^0-9]++"), 0)
     return (
-        leaks.groupBy("transaction_id", "description")
+        lookup(mentions, cards, "card_number", "left_semi")
+        .groupBy("transaction_id", "description")
         .agg(F.collect_set("card_number").alias("leaked"))
         .select("transaction_id", F.array_join(F.transform(pieces, masked), "").alias("description"))
     )
 
 
-def _mentions(txns: DataFrame, *keep: str) -> DataFrame:
-    """Each different number in a description, as the ``card_number`` that it might be."""
-    numbers = F.transform(F.regexp_extract_all("description", F.lit(_WRITTEN_NUMBER), 0), _digits)
+def _stretches(written: Column, lengths: Column) -> Column:
+    """Every ``number`` of one of the lengths in a run of digits, with the place of its ``first`` digit."""
+
+    def of_length(digits: Column, length: Column) -> Column:
+        slots = F.array_repeat(F.lit(0), F.length(digits) - length + 1)
+        return F.transform(slots, lambda _, n: F.struct(n.alias("first"), digits.substr(n + 1, length).alias("number")))
+
+    return _flat_map(F.array(_digits(written)), lambda digits: _flat_map(lengths, lambda n: of_length(digits, n)))
+
+
+def _star_out(digits: Column, leak: Column) -> Column:
+    """Hide one of the ``_stretches`` in a list of digits, each with the space or hyphen after it."""
+    last = leak.first + F.length(leak.number) - VISIBLE_DIGITS - 1
+    return F.transform(
+        digits, lambda digit, n: F.when(n.between(leak.first, last), F.overlay(digit, F.lit("*"), 1)).otherwise(digit)
+    )
+
+
+def _written_numbers() -> Column:
+    return F.regexp_extract_all("description", F.lit(_WRITTEN_NUMBER), 0)
+
+
+def _mentions(txns: DataFrame, numbers: Column, *keep: str) -> DataFrame:
+    """Each different one of a description's ``numbers``, as the ``card_number`` that it might be."""
     with_digits = txns.where(F.col("description").rlike("[0-9]"))
     return with_digits.select(*keep, F.explode(F.array_distinct(numbers)).alias("card_number"))
 
 
+def _flat_map(items: Column, expand: Callable[[Column], Column]) -> Column:
+    return F.flatten(F.transform(items, expand))
+
+
 def _digits(written: Column) -> Column:
     return F.translate(written, " -", "")

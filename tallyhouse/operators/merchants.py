@@ -14,12 +14,9 @@ from tallyhouse.runtime.scratch import materialize
 # Words that name a company's legal form rather than the company.
 LEGAL_FORMS = ("co", "company", "corp", "gmbh", "inc", "limited", "llc", "ltd", "plc")
 
-# A name counts as cut short if it lacks up to MAX_CUT letters and keeps at least MIN_KEPT characters.
-MAX_CUT = 3
-MIN_KEPT = 6
-
-# At one terminal, names this few edits apart are the same.
+# At one terminal, names are the same if they are this few edits apart, with enough characters for each edit.
 MAX_TYPOS = 2
+CHARACTERS_PER_TYPO = 3
 
 # Accented Latin letters, each with the letter that it is built on.
 _PLAIN_LETTERS = {
@@ -33,7 +30,7 @@ def plain_name(name: Column | str) -> Column:
     """A name without case, accents, punctuation, branch number or legal form."""
     folded = F.translate(F.lower(name), "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
     words = F.trim(F.regexp_replace(folded, r"(?:# *[0-9]+|[^\p{L}\p{M}\p{N}])++", " "))
-    return F.regexp_replace(words, rf"(?: (?:{'|'.join(LEGAL_FORMS)})){{1,2}}\z", "")
+    return F.regexp_replace(words, rf"(?: (?:[0-9]+|{'|'.join(LEGAL_FORMS)})\b)++\z", "")
 
 
 def resolve_merchant_names(purchase: DataFrame) -> DataFrame:
@@ -63,15 +60,18 @@ def resolve_merchant_names(purchase: DataFrame) -> DataFrame:
 
 
 def _cut_names(uses: DataFrame) -> DataFrame:
-    """Links from a name to the only name in its category that continues its last word by a few letters."""
+    """Links from a name to its only continuation in its category, by however many letters.
+
+    Continuations that continue each other count as one. That is so if the last in sorted order begins with the first.
+    """
     names = uses.selectExpr("name AS source", "lower(trim(merchant_category)) AS category").distinct()
     continued = (
-        names.selectExpr("source AS target", "category", f"explode(sequence(1, {MAX_CUT})) AS cut")
-        .where(rf"length(target) - cut >= {MIN_KEPT} AND right(target, cut + 1) RLIKE r'\A\p{{L}}+\z'")
-        .groupBy(F.expr("left(target, length(target) - cut) AS source"), "category")
-        .agg(F.min("target").alias("target"), F.count("*").alias("continuations"))
+        names.where("length(source) > 1")
+        .selectExpr("source AS target", "category", "explode(sequence(1, length(source) - 1)) AS kept")
+        .groupBy(F.expr("left(target, kept) AS source"), "category")
+        .agg(F.min("target").alias("target"), F.max("target").alias("last"))
     )
-    return names.join(continued.where("continuations = 1"), ["source", "category"]).select("source", "target")
+    return names.join(continued.where("startswith(last, target)"), ["source", "category"]).select("source", "target")
 
 
 def _alike_at_terminal(uses: DataFrame) -> DataFrame:
@@ -79,10 +79,12 @@ def _alike_at_terminal(uses: DataFrame) -> DataFrame:
     at_terminal = uses.where("terminal_id != ''")
     usual = at_terminal.groupBy("terminal_id").agg(_most_used("name").alias("target"))
     source, target = F.col("source"), F.col("target")
+    room = F.greatest(F.length(source), F.length(target)) / CHARACTERS_PER_TYPO
+    has_typos = F.levenshtein(source, target, MAX_TYPOS).between(1, room)
     return (
         lookup(at_terminal.withColumnRenamed("name", "source"), usual, "terminal_id")
-        .where((source != target) & (F.least(F.length(source), F.length(target)) >= MIN_KEPT))
-        .where(source.startswith(target) | target.startswith(source) | (F.levenshtein(source, target, MAX_TYPOS) >= 0))
+        .where((source != target) & (F.least(source, target) != ""))
+        .where(source.startswith(target) | target.startswith(source) | has_typos)
         .select(source, target)
     )
 

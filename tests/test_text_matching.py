@@ -15,6 +15,9 @@ MERCHANTS = [
     [("Harbour Market", "t4")],
     [("Harbour Marks", "t5")],
     [("Harbour Mark", None)],
+    [("Quay Supermarket", "t6"), ("Quay Superma", "t7"), ("Quay S", ""), ("Qua", ""), ("Quay Supermarket 0042", "t8")],
+    [("Ozo", "t10"), ("Ozzo", "t10")],
+    [("Ax", "t10")],
     [("***", None)],
     [("", None)],
 ]
@@ -43,13 +46,14 @@ def test_sample_merchants_agree_with_the_numbering_of_their_terminals(spark, dat
     assert right >= 0.9 * (len(number) - len(set(number.values())))
 
 
-def test_only_whole_card_numbers_are_found_and_masked(spark):
+def test_whole_runs_of_digits_are_leaks_and_every_card_number_is_masked(spark):
     # The card numbers are made up for the test.
     cards = [card("K1", card_number="0000111122223333"), card("K2", card_number="0000444455556666", account_id="A2")]
     descriptions = {
         "spaced": "pay 0000 1111-2222 3333, invoice 123456789",
         "both": "x" * 5000 + "0000111122223333/0000444455556666/0000111122223333",
         "longer": "9 0000111122223333",
+        "expiry": "0000111122223333 12/27 and 00004444555566660000111122223333",
         "no zeros": "111122223333",
         "two spaces": "00001111  22223333",
         "none": None,
@@ -60,5 +64,7 @@ def test_only_whole_card_numbers_are_found_and_masked(spark):
     assert rows_of(leaks) == [("both", "K1", True), ("both", "K2", False), ("spaced", "K1", True)]
     assert rows_of(masked_descriptions(txns, issued)) == [
         ("both", "x" * 5000 + "************3333/************6666/************3333"),
+        ("expiry", "************3333 12/27 and ************6666************3333"),
+        ("longer", "9 ************3333"),
         ("spaced", "pay **** ****-**** 3333, invoice 123456789"),
     ]
