@@ -29,11 +29,6 @@ INPUTS = (*CATEGORIES, "log_amount")
 
 HOURS_PER_PERIOD = 3
 
-# The logarithm of the amount is taken in steps of this size, up to a limit that keeps a few
-# enormous amounts from bending the fit.
-LOG_AMOUNT_STEP = 0.25
-MAX_LOG_AMOUNT = 12.0
-
 HASHED_FEATURES = 1 << 14
 MAX_ITERATIONS = 30
 
@@ -50,12 +45,11 @@ def failure_inputs(txns: DataFrame, purchase: DataFrame, cashout: DataFrame, car
     Card status, ``updated_at`` and the authorisation code are left out: they are set by the outcome.
     """
     detailed = with_details(txns, {"purchase": purchase, "cashout": cashout})
-    log_amount = F.least(F.log1p(F.abs("amount")), F.lit(MAX_LOG_AMOUNT))
     derived = {
         "failed": F.when(F.col("status") != "PENDING", F.col("status") == "FAILED"),
         "time_of_day": F.floor(F.hour("transaction_date") / HOURS_PER_PERIOD),
         "card_expired": is_expired("transaction_date"),
-        "log_amount": F.rint(log_amount / LOG_AMOUNT_STEP) * LOG_AMOUNT_STEP,
+        "log_amount": F.log1p(F.abs("amount")),
     }
     return (
         lookup(detailed, cards.select("card_id", "card_type", "expiry_year", "expiry_month"), "card_id", "left")

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.runtime.scratch import materialize_measured
 
-# The trend follows this many last days of the history: whole weeks, so that weekdays cancel out.
-TREND_DAYS = 52 * 7
+# The trend is fitted to every day of the history. A day weighs half as much as one that is this much later.
+HALF_LIFE_DAYS = 180
 
 # A factor starts from this many transactions that went as expected, which keeps thin data from swinging it.
 FACTOR_PRIOR = 50.0
@@ -36,7 +36,7 @@ def daily_volume_forecast(txns: DataFrame, first_day: date, days: int = 28) -> D
         .withColumn("actual", F.zeroifnull("count"))
         .withColumn("known", F.when(F.col("day") < start, F.col("actual")))
     )
-    fitted = calendar.withColumn("forecast", _trend(F.datediff("day", start)))
+    fitted = calendar.withColumn("forecast", _trend(F.datediff("day", start).cast("double")))
     for season in (F.dayofweek("day"), F.dayofmonth("day")):
         fitted = fitted.withColumn("forecast", F.col("forecast") * _factor(season))
     return (
@@ -47,10 +47,17 @@ def daily_volume_forecast(txns: DataFrame, first_day: date, days: int = 28) -> D
 
 
 def _trend(day_no: Column) -> Column:
-    of_type = Window.partitionBy("transaction_type")
-    recent = F.when(day_no >= -TREND_DAYS, F.col("known"))
-    line = F.regr_intercept(recent, day_no).over(of_type) + F.regr_slope(recent, day_no).over(of_type) * day_no
-    return F.greatest(F.coalesce(line, F.avg(recent).over(of_type)), F.lit(0.0))
+    """The weighted least-squares line through the known days."""
+    of_type, known = Window.partitionBy("transaction_type"), F.col("known")
+    weight = F.when(known.isNotNull(), F.pow(2.0, day_no / HALF_LIFE_DAYS))
+
+    def mean(value: Column) -> Column:
+        return F.sum(weight * value).over(of_type) / F.sum(weight).over(of_type)
+
+    covariance = mean(day_no * known) - mean(day_no) * mean(known)
+    variance = mean(day_no * day_no) - mean(day_no) * mean(day_no)
+    slope = F.when(F.count(known).over(of_type) > 1, covariance / variance).otherwise(0.0)
+    return F.greatest(mean(known) + slope * (day_no - mean(day_no)), F.lit(0.0))
 
 
 def _factor(season: Column) -> Column:

@@ -67,7 +67,11 @@ def unusual_txn_scores(txns: DataFrame, accounts: DataFrame, details: Mapping[st
 
 
 def _described(txns: DataFrame, accounts: DataFrame, details: Mapping[str, DataFrame]) -> DataFrame:
-    """Transactions with their log amount and traits. The payee trait says if the account paid it only this once."""
+    """Transactions with their log amount and traits.
+
+    The payee trait is how familiar the payee is: it rises by 1 whenever the account's payments to it
+    double. A transaction without a payee counts as the most familiar.
+    """
     detailed = with_defaults(with_details(txns, details)).selectExpr(
         "transaction_id",
         "account_id",
@@ -80,7 +84,8 @@ def _described(txns: DataFrame, accounts: DataFrame, details: Mapping[str, DataF
         "merchant_name || destination_account_id || cashout_location AS paid_to",
     )
     detailed = materialize(detailed)
-    payees = detailed.groupBy("account_id", "paid_to").agg(F.expr("count(*) = 1 AND paid_to != '' AS payee"))
+    familiarity = "IF(paid_to = '', 64, floor(log2(count(*))))"
+    payees = detailed.groupBy("account_id", "paid_to").agg(F.expr(f"{familiarity} AS payee"))
     typed_payees = lookup(payees, accounts.select("account_id", "account_type"), "account_id", "left")
     return lookup(detailed, typed_payees.fillna("", "account_type"), ["account_id", "paid_to"]).drop("paid_to")
 
@@ -88,14 +93,18 @@ def _described(txns: DataFrame, accounts: DataFrame, details: Mapping[str, DataF
 def _totals(cells: DataFrame, owner: Sequence[str], prefix: str) -> DataFrame:
     """For each combination of traits, its owner's sums: over all rows, and over those that share each trait.
 
+    For the payee, that is the rows whose payee is no more familiar. So a rare payee is a surprise for
+    an account that keeps to a few, and none for an account that mostly pays strangers.
+
     An owner has one row per combination, not per transaction, so these windows stay small.
     """
     whole = Window.partitionBy(*owner)
+    alike = {trait: Window.partitionBy(*owner, trait) for trait in _TRAITS} | {"payee": whole.orderBy("payee")}
     return cells.select(
         *owner,
         *_TRAITS,
         *(F.sum(name).over(whole).alias(f"{prefix}_{name}") for name in _SUMS),
-        *(F.sum("rows").over(Window.partitionBy(*owner, trait)).alias(f"{prefix}_{trait}") for trait in _TRAITS),
+        *(F.sum("rows").over(alike[trait]).alias(f"{prefix}_{trait}") for trait in _TRAITS),
     )
 
 

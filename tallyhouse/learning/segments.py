@@ -13,8 +13,8 @@ from tallyhouse.runtime.scratch import materialize, materialize_counted
 
 SHARES = {"purchase_share": "PURCHASE", "cashout_share": "CASHOUT", "transfer_share": "TRANSFER"}
 
-# The model learns from shares in whole percent, of which there are fewer than 200,000 combinations.
-SHARE_DIGITS = 2
+# The counted shares are dealt out and sorted by their values, so that the fit does not depend on file layout.
+COMBINATIONS_PER_TASK = 50_000
 MAX_ITERATIONS = 100
 
 
@@ -32,17 +32,15 @@ def spending_mix(txns: DataFrame, accounts: DataFrame) -> DataFrame:
 def customer_segments(txns: DataFrame, accounts: DataFrame, segments: int = 4, seed: int = 0) -> DataFrame:
     """``spending_mix`` with each customer's k-means ``segment``. Every customer weighs the same.
 
-    K-means runs on the number of customers per combination of shares. Its iterations therefore
-    cost the same for any number of customers, and the outcome does not depend on how the input
-    happens to be partitioned.
+    K-means runs on the number of customers per combination of exact shares, which gives the same fit
+    from fewer rows.
     """
     mix = materialize(spending_mix(txns, accounts))
-    grid, combinations = materialize_counted(
-        mix.groupBy(*(F.round(share, SHARE_DIGITS).alias(share) for share in SHARES)).count()
-    )
+    counted, combinations = materialize_counted(mix.groupBy(*SHARES).count())
     if combinations < 2:
         return mix.withColumn("segment", F.lit(0))
+    points = counted.repartition(1 + combinations // COMBINATIONS_PER_TASK, *SHARES).sortWithinPartitions(*SHARES)
     features = array_to_vector(F.array(*SHARES))
     means = KMeans(k=segments, seed=seed, maxIter=MAX_ITERATIONS, weightCol="count", predictionCol="segment")
-    model = means.fit(grid.coalesce(1).sortWithinPartitions(*SHARES).withColumn("features", features))
+    model = means.fit(points.withColumn("features", features))
     return model.transform(mix.withColumn("features", features)).drop("features")

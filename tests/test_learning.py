@@ -141,6 +141,8 @@ def test_departures_from_an_accounts_own_habits_score_highest(make_extract):
     send("hour", hour=14)
     send("channel", method="IBFT")
     send("payee", to="stranger")
+    for key in ("twice", "twice again"):
+        send(key, to="acquaintance")
     extract = make_extract(accounts=[account("A1"), account("A2")], txns=txns, transfers=details)
 
     scores = habits.unusual_txn_scores(extract.table("txns"), extract.table("accounts"), extract.tables(*DETAIL_TYPES))
@@ -149,3 +151,5 @@ def test_departures_from_an_accounts_own_habits_score_highest(make_extract):
     assert {row.transaction_id: row.main_reason for row in ranked[:4]} == {
         reason: reason for reason in ("amount", "hour", "channel", "payee")
     }
+    assert {row.transaction_id: row.main_reason for row in ranked[4:6]} == {"twice": "payee", "twice again": "payee"}
+    assert ranked[5].payee_surprise > 2 > 0.5 > max(row.payee_surprise for row in ranked[6:])
