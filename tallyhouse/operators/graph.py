@@ -6,7 +6,8 @@ iteration ends in a scratch table, which keeps plans short and limits what a los
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -18,8 +19,6 @@ from tallyhouse.runtime.scratch import materialize, materialize_counted, materia
 # A node's outgoing links are spread over one shard for every this many.
 LINKS_PER_SHARD = 20_000
 
-LEVELS_PER_PRUNING = 6
-
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Each linked ``node`` with its ``component``, named by its least node, and the component's ``size``.
@@ -65,19 +64,11 @@ def page_rank(links: DataFrame, iterations: int = 10, damping: float = 0.85) ->
     if not node_count:
         return scores.select("node", "score")
 
-    most_partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    placed = (
-        lookup(weighted.withColumnRenamed("source", "node"), nodes, "node")
-        .selectExpr("node", "pmod(xxhash64(target), shards) + 1 AS shard", "target", "weight / outgoing AS share")
-        .repartition(min(most_partitions, math.ceil(link_count / LINKS_PER_SHARD)), "node", "shard")
-        .sortWithinPartitions("node", "shard")
-        .persist()
-    )
-    try:
+    shares = lookup(weighted.withColumnRenamed("source", "node"), nodes, "node")
+    with _held_in_place(shares, link_count, "weight / outgoing AS share") as placed:
         unplaced = dead_ends / node_count
         for _ in range(iterations):
-            senders = scores.where("shards > 0").selectExpr("node", "score", "explode(sequence(1, shards)) AS shard")
-            sent = placed.join(senders, ["node", "shard"]).selectExpr("target AS node", "score * share AS received")
+            sent = _along(placed, scores).selectExpr("target AS node", "score * share AS received")
             floor = (1 - damping + damping * unplaced) / node_count
             scores, unplaced = materialize_measured(
                 stack([nodes, sent])
@@ -88,35 +79,94 @@ def page_rank(links: DataFrame, iterations: int = 10, damping: float = 0.85) ->
                 ),
                 F.expr("sum(IF(shards = 0, score, 0))"),
             )
-    finally:
-        placed.unpersist()
     return scores.select("node", "score")
 
 
 def reach(links: DataFrame, origins: DataFrame) -> DataFrame:
     """Every ``node`` that links lead to from ``origins``, which has that one column, at any distance.
 
-    Each has the fewest ``hops`` from any origin, and the least ``origin`` at that distance. The
-    search is breadth first. Every few levels it drops the links into nodes already found, so the
-    long thin tail of a search no longer scans the whole graph.
+    Each has the fewest ``hops`` from any origin, and the least ``origin`` at that distance.
+
+    A node with one incoming link lies just behind its predecessor. So chains and trees of such nodes
+    are first shortened, by doubling, to their distance from the junction where they begin. The search
+    then only passes between junctions, along links that are shuffled once, until no distance improves.
     """
     edges = materialize(links.selectExpr("source AS node", "target").distinct())
-    frontier, found = materialize_counted(origins.selectExpr("node", "0 AS hops", "node AS origin").distinct())
-    earlier, recent = [], [frontier]
-    while found:
-        seen = stack(recent).selectExpr("node AS target")
-        frontier, found = materialize_counted(
-            lookup(edges, frontier, "node")
-            .groupBy("target")
-            .agg((F.min("hops") + 1).alias("hops"), F.min("origin").alias("origin"))
-            .join(seen, "target", "left_anti")
-            .withColumnRenamed("target", "node")
+    arrivals = stack([edges.selectExpr("target AS node", "node AS before"), origins.selectExpr("node", "1 AS starts")])
+    nodes = materialize(
+        arrivals.groupBy("node").agg(
+            F.expr("count(starts) > 0 AS is_origin"),
+            F.expr("count(starts) > 0 OR count(before) > 1 AS is_junction"),
+            F.min("before").alias("before"),
         )
-        if found and len(recent) == LEVELS_PER_PRUNING:
-            edges = materialize(lookup(edges, seen, "target", "left_anti"))
-            earlier, recent = earlier + recent, []
-        recent.append(frontier)
-    return stack(earlier + recent)
+    )
+    behind = _junctions_before(nodes)
+    into_junctions = lookup(edges, nodes.where("is_junction").selectExpr("node AS target"), "target", "left_semi")
+    shortcuts = lookup(into_junctions, behind, "node").groupBy(F.col("junction").alias("node"), "target")
+    found = _shortest_paths(shortcuts.agg((F.min("steps") + 1).alias("steps")), nodes.where("is_origin"))
+    return lookup(behind, found.withColumnRenamed("node", "junction"), "junction").selectExpr(
+        "node", "int(hops + steps) AS hops", "origin"
+    )
+
+
+def _junctions_before(nodes: DataFrame) -> DataFrame:
+    """Each ``node`` with the ``junction`` that lies so many ``steps`` before it.
+
+    Every doubling finishes some node of each chain. If one finishes none, the rest lie on or behind
+    circles that no link enters, and drop out.
+    """
+    first_step = ("IF(is_junction, node, before) AS junction", "IF(is_junction, 0L, 1L) AS steps")
+    pointers, earlier = nodes.selectExpr("node", *first_step, "is_junction AS done"), None
+    while True:
+        pointers, unfinished = materialize_measured(pointers, F.expr("count_if(NOT done)"))
+        if unfinished in (0, earlier):
+            return pointers.where("done").drop("done")
+        further = pointers.selectExpr("node AS junction", "junction AS next", "steps AS more", "done")
+        doubled = lookup(pointers.where("NOT done").drop("done"), further, "junction").selectExpr(
+            "node", "next AS junction", "steps + more AS steps", "done"
+        )
+        pointers, earlier = stack([pointers.where("done"), doubled]), unfinished
+
+
+def _shortest_paths(links: DataFrame, origins: DataFrame) -> DataFrame:
+    """Each reached ``node`` with its least ``hops`` and ``origin``, where a link counts as its ``steps``."""
+    links, link_count = materialize_counted(links)
+    known = materialize(links.groupBy("node").agg(F.ceil(F.count("*") / LINKS_PER_SHARD).alias("shards")))
+    offers = origins.selectExpr("node", "struct(0L AS hops, node AS origin, TRUE AS is_new) AS best")
+    with _held_in_place(lookup(links, known, "node"), link_count, "steps") as placed:
+        while True:
+            by_node = stack([known, offers]).groupBy("node")
+            known, improved = materialize_measured(
+                by_node.agg(F.max("shards").alias("shards"), F.min("best").alias("best")), F.count_if("best.is_new")
+            )
+            if not improved:
+                return known.where("best IS NOT NULL").select("node", "best.hops", "best.origin")
+            offers = _along(placed, known.where("best.is_new")).selectExpr(
+                "target AS node", "struct(best.hops + steps AS hops, best.origin AS origin, TRUE AS is_new) AS best"
+            )
+            known = known.withColumn("best", F.col("best").withField("is_new", F.lit(False)))
+
+
+@contextmanager
+def _held_in_place(links: DataFrame, link_count: int, value: str) -> Iterator[DataFrame]:
+    """Keep links, which know their node's number of ``shards``, partitioned and sorted for ``_along``."""
+    most_partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = (
+        links.selectExpr("node", "pmod(xxhash64(target), shards) + 1 AS shard", "target", value)
+        .repartition(min(most_partitions, 1 + link_count // LINKS_PER_SHARD), "node", "shard")
+        .sortWithinPartitions("node", "shard")
+        .persist()
+    )
+    try:
+        yield placed
+    finally:
+        placed.unpersist()
+
+
+def _along(placed: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The links that leave some nodes, each with its node's columns. Only the nodes are shuffled."""
+    senders = nodes.where("shards > 0").withColumn("shard", F.expr("explode(sequence(1, shards))"))
+    return placed.join(senders, ["node", "shard"])
 
 
 def _undirected(links: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from itertools import pairwise
+from unittest import mock
 
 import pytest
 
@@ -43,8 +44,7 @@ def test_page_rank_with_a_sharded_hub(spark, monkeypatch):
     assert sum(computed.values()) == pytest.approx(1)
 
 
-def test_reach_takes_the_fewest_hops_then_the_least_origin(spark, monkeypatch):
-    monkeypatch.setattr(graph, "LEVELS_PER_PRUNING", 2)
+def test_reach_takes_the_fewest_hops_then_the_least_origin(spark):
     links = [*pairwise("acdefgh"), ("b", "c"), ("z", "e"), ("h", "a"), ("h", "d"), ("upstream", "a"), ("a", "b")]
     origins = small_frame(spark, [["b"], ["a"], ["z"], ["alone"]], "node string")
     assert rows_of(graph.reach(links_frame(spark, links), origins)) == [
@@ -59,3 +59,27 @@ def test_reach_takes_the_fewest_hops_then_the_least_origin(spark, monkeypatch):
         ("h", 4, "z"),
         ("z", 0, "z"),
     ]
+
+
+def test_reach_equals_a_breadth_first_search_with_sharded_nodes(spark, monkeypatch):
+    monkeypatch.setattr(graph, "LINKS_PER_SHARD", 3)
+    draw = random.Random(1).randrange
+    links = [(str(draw(150)), str(draw(150))) for _ in range(260)] + CYCLE + [("0", "hub"), *HUB]
+    links += [*pairwise("pqrp"), ("r", "s"), ("s", "3")]
+    found = frontier = {origin: (0, origin) for origin in "012"}
+    while frontier:
+        offers = sorted((frontier[source], target) for source, target in links if source in frontier)[::-1]
+        frontier = {target: (hops + 1, origin) for (hops, origin), target in offers if target not in found}
+        found = found | frontier
+
+    reached = graph.reach(links_frame(spark, links), small_frame(spark, "012", "node string"))
+
+    assert rows_of(reached) == sorted((node, *best) for node, best in found.items())
+
+
+def test_reach_follows_a_long_chain_in_few_steps(spark, monkeypatch):
+    write = mock.Mock(wraps=graph.materialize_measured)
+    monkeypatch.setattr(graph, "materialize_measured", write)
+    reached = graph.reach(links_frame(spark, pairwise(map(str, range(1001)))), small_frame(spark, "0", "node string"))
+    assert rows_of(reached) == sorted((str(n), n, "0") for n in range(1001))
+    assert write.call_count < 15
