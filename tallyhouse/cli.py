@@ -24,7 +24,6 @@ from tallyhouse.sources.csv_files import find_table_files, read_records
 from tallyhouse.sources.database import Database, DatabaseSource
 from tallyhouse.sources.extract import Poll
 from tallyhouse.sources.operational_store import OperationalStore
-from tallyhouse.sources.source import Source
 from tallyhouse.sources.warehouse import Warehouse
 
 SHOWN_ROWS = 100
@@ -41,21 +40,24 @@ def load(spark: SparkSession, args: Arguments) -> int:
 
 
 def check(spark: SparkSession, args: Arguments) -> int:
-    """List every fault in a folder of CSV files, by file and line."""
+    """List every fault in a folder of CSV files, by file and line. Fails if there is any."""
     files = find_table_files(spark, args.csv_folder)
     if not files:
         raise FileNotFoundError(f"There are no table files in {args.csv_folder}")
-    return _deliver(all_checks(materialize(read_records(spark, files))), args)
+    faults = {name: materialize(found) for name, found in all_checks(materialize(read_records(spark, files))).items()}
+    _deliver(faults, args)
+    return 0 if all(found.isEmpty() for found in faults.values()) else FAILURE
 
 
 def audit(spark: SparkSession, args: Arguments) -> int:
-    """Run the post-load audits on the operational store."""
-    tables = OperationalStore(spark, args.store).current().tables()
+    """Run the post-load audits on the operational store or database."""
+    source = _source(spark, args)
+    tables = source.tables() if isinstance(source, DatabaseSource) else source.extract.tables()
     return _deliver({"load_audit": load_audit(tables, args.as_of)}, args)
 
 
 def rebuild(spark: SparkSession, args: Arguments) -> int:
-    """Create or empty the warehouse tables, and load everything from the source."""
+    """Create the warehouse tables, or replace their contents, with everything from the source."""
     print(*refreshing.rebuild(_source(spark, args), _warehouse(spark, args, may_be_new=True), args.as_of), sep="\n")
     return 0
 
@@ -125,7 +127,7 @@ def _parser() -> argparse.ArgumentParser:
     listing = "queries:\n" + "\n".join(f"  {name}: {entry.summary}" for name, entry in QUERIES.items())
     add(load, "csv_folder", "store")
     add(check, "csv_folder", "--out")
-    add(audit, "store", "--as-of", "--out")
+    add(audit, "source", "--source-options", "--txns-table", "--as-of", "--out")
     add(rebuild, *both_ends, "--as-of")
     add(refresh, *both_ends, "--as-of", "--look-back-hours")
     add(status, *both_ends, "--out")
@@ -135,7 +137,7 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _source(spark: SparkSession, args: Arguments) -> Source:
+def _source(spark: SparkSession, args: Arguments) -> DatabaseSource | Poll:
     if args.source.startswith("jdbc:"):
         return DatabaseSource(Database(spark, args.source, args.source_options), {"txns": args.txns_table})
     return Poll(OperationalStore(spark, args.source).current())

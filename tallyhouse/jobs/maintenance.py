@@ -1,4 +1,4 @@
-"""Jobs that rewrite stored months. Each ends in one commit, so stopping it leaves the old state readable."""
+"""Jobs that rewrite stored rows. Each ends in one commit, so stopping it leaves the old state readable."""
 
 from __future__ import annotations
 
@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.model.operational import feed_columns
 from tallyhouse.model.star import FACT_KEY, TXN_MONTH, Layout, by_month
-from tallyhouse.operators.combine import lookup
+from tallyhouse.operators.combine import lookup, narrowed
 from tallyhouse.operators.star import with_month
 from tallyhouse.operators.versions import newest, version
 from tallyhouse.runtime.scratch import materialize_measured, temporary_tables
-from tallyhouse.sources.stored_table import StoredTable
+from tallyhouse.sources.stored_table import FILE, StoredTable
 from tallyhouse.sources.warehouse import visible
 
 # A transaction table that physically holds one row per id.
@@ -33,23 +33,23 @@ def compact(table: StoredTable, months: Collection[int] | None = None) -> None:
 def merge_by_id(table: StoredTable, changes: DataFrame) -> None:
     """Insert new transactions into a ``TXNS_BY_ID`` table, and replace those that have a newer version.
 
-    A corrected date moves the row to its new month. Only months that gain or lose a row are
+    A corrected date moves the row to its new month. Only the files that hold a replaced row are
     rewritten. Merging the same changes again, or batches in another order, gives the same table.
     """
-    key = ["transaction_id"]
-    stored = table.read().select(*key, version().alias("stored_version"), F.col(TXN_MONTH).alias("old_month"))
-    winners, months = materialize_measured(
-        with_month(newest(changes, key))
+    key = "transaction_id"
+    stored = narrowed(table.read_located(), key, changes, key).select(key, version().alias("stored_version"), FILE)
+    winners, files = materialize_measured(
+        with_month(newest(changes, [key]))
         .join(stored, key, "left")
         .where(F.col("stored_version").isNull() | (version() > F.col("stored_version"))),
-        F.array_union(F.collect_set(TXN_MONTH), F.collect_set("old_month")),
+        F.collect_set(FILE),
     )
 
     def merged(rows: DataFrame) -> DataFrame:
-        untouched = rows.join(winners.select(*key), key, "left_anti")
+        untouched = rows.join(winners.select(key), key, "left_anti")
         return untouched.unionByName(winners.select(*rows.columns))
 
-    table.rewrite(merged, months)
+    table.rewrite_files(merged, files)
 
 
 def repair_owners(table: StoredTable, accounts: DataFrame) -> DataFrame:

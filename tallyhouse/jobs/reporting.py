@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs.load import Load, load_folder
-from tallyhouse.jobs.refresh import TableRun, rebuild
+from tallyhouse.jobs.refresh import TableRun, rebuild, refresh
 from tallyhouse.operators.audits import load_audit
 from tallyhouse.operators.reports import standard_reports
+from tallyhouse.runtime.files import NewFolder
 from tallyhouse.runtime.session import concurrently
+from tallyhouse.sources.commits import Commits
 from tallyhouse.sources.extract import WholePoll
 from tallyhouse.sources.operational_store import OperationalStore
+from tallyhouse.sources.source import Source
 from tallyhouse.sources.warehouse import Warehouse, current_rows
 
 
@@ -40,11 +43,41 @@ def export_all(reports: Mapping[str, DataFrame], folder: str) -> dict[str, DataF
     return dict(zip(reports, exported, strict=True))
 
 
+def publish_reports(reports: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Replace the reports that ``published_reports`` finds in a folder, all together or not at all.
+
+    Each edition has a subfolder of its own, and a commit makes it the current one.
+    """
+    spark = next(iter(reports.values())).sparkSession
+    edition, commits = NewFolder(spark, folder, "edition-"), Commits(spark, folder)
+    exported = export_all(reports, edition.path)
+    commits.publish(commits.last()[0] + 1, {"edition": edition.name, "reports": list(reports)})
+    return exported
+
+
+def published_reports(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The current edition of the reports in a folder; none before the first."""
+    _, commit = Commits(spark, folder).last()
+    return {name: spark.read.parquet(f"{folder}/{commit['edition']}/{name}") for name in commit.get("reports", [])}
+
+
 def warehouse_reports(warehouse: Warehouse) -> dict[str, DataFrame]:
     """The five standard reports on the warehouse as it is now."""
     return standard_reports(current_rows(warehouse.fact_transactions), current_rows(warehouse.dim_customer))
 
 
+def refresh_to_reports(
+    runs: Iterable[tuple[Source, date]], warehouse: Warehouse, reports_folder: str
+) -> dict[str, DataFrame]:
+    """Refresh the warehouse from each source on its load day, and publish the five reports. Safe to repeat.
+
+    The reports show owners and age bands as they were when each row was loaded.
+    """
+    for source, load_day in runs:
+        refresh(source, warehouse, load_day)
+    return publish_reports(warehouse_reports(warehouse), reports_folder)
+
+
 def files_to_reports(
     csv_folder: str,
     store: OperationalStore,
@@ -53,11 +86,11 @@ def files_to_reports(
     as_of: date,
     control_totals: Mapping[str, int] | None = None,
 ) -> FullRun:
-    """Load a delivery, rebuild the warehouse from it, and write the load audit and the five reports."""
+    """Load a delivery, rebuild the warehouse from it, and publish the audit and the reports. Safe to repeat."""
     load = load_folder(store, csv_folder, control_totals)
     if not load.succeeded:
         return FullRun(load)
     snapshot = store.current()
     refreshed = rebuild(WholePoll(snapshot), warehouse, as_of)
     reports = {"load_audit": load_audit(snapshot.tables(), as_of)} | warehouse_reports(warehouse)
-    return FullRun(load, refreshed, export_all(reports, reports_folder))
+    return FullRun(load, refreshed, publish_reports(reports, reports_folder))

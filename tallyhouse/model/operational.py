@@ -219,6 +219,9 @@ ARCHIVE_COLUMNS = {
     "content": TEXT,
 }
 
+# Full exports of the source's keys hold one row per listed id.
+KEY_EXPORT_COLUMNS = {"entry_id": "bigint", "export_no": "int", "exported_at": TIME, "table_name": TEXT, "id": TEXT}
+
 
 def feed_columns(table: str, *names: str) -> dict[str, str]:
     """The named columns of a table's change feed, or all of them."""

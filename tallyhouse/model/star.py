@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from tallyhouse.model.operational import ACCOUNTS, CHANGE_COLUMNS, DATE, DETAIL_TYPES, MONEY, TEXT, TIME, TXNS
 
@@ -70,11 +70,13 @@ class Layout:
         columns: Spark type by column name.
         key: Columns that identify a row. Files are sorted by them.
         partition: Integer column that splits the table into folders, if any.
+        changed_at: Time column whose greatest value is the table's mark, if the table has that column.
     """
 
     columns: dict[str, str]
     key: tuple[str, ...] = ()
     partition: str | None = None
+    changed_at: str = "updated_at"
 
 
 def version_log(columns: dict[str, str], key: tuple[str, ...]) -> Layout:
@@ -84,7 +86,7 @@ def version_log(columns: dict[str, str], key: tuple[str, ...]) -> Layout:
 
 def by_month(layout: Layout) -> Layout:
     """The same layout, partitioned by the month of the transaction."""
-    return Layout(layout.columns | {TXN_MONTH: "int"}, layout.key, TXN_MONTH)
+    return replace(layout, columns=layout.columns | {TXN_MONTH: "int"}, partition=TXN_MONTH)
 
 
 DIM_CUSTOMER = version_log(DIM_CUSTOMER_COLUMNS, ("customer_id",))

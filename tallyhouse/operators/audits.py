@@ -15,7 +15,7 @@ from tallyhouse.model.operational import DETAIL_TYPES
 from tallyhouse.model.rules import FOREIGN_KEY, keys_of, rules_of
 from tallyhouse.operators.combine import stack
 from tallyhouse.operators.constraints import table_entries, value_uses
-from tallyhouse.operators.star import by_reference
+from tallyhouse.operators.star import by_reference, with_referenced
 from tallyhouse.runtime.session import small_frame
 
 Tables = Mapping[str, DataFrame]
@@ -180,11 +180,11 @@ def orphan_summary(tables: Tables, later_rows: Tables) -> DataFrame:
 
 def _with_details(tables: Tables) -> DataFrame:
     """Transactions with, for each detail table, whether it has a row and the value that it repeats."""
-    txns = tables["txns"]
-    for table, (column, _) in REPEATED_COLUMNS.items():
-        detail = by_reference(table, tables[table], f"TRUE AS in_{table}", f"{column} AS {table}_value")
-        txns = txns.join(detail, "reference_number", "left")
-    return txns
+    details = [
+        by_reference(table, tables[table], f"TRUE AS in_{table}", f"{column} AS {table}_value")
+        for table, (column, _) in REPEATED_COLUMNS.items()
+    ]
+    return with_referenced(tables["txns"], details)
 
 
 def _has(table: str) -> Column:

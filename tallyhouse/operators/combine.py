@@ -9,6 +9,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A Bloom filter has at most this many 64-bit words. With 30 million keys it passes about 2% of other rows.
+BLOOM_WORDS = 1 << 22
+BLOOM_BITS_PER_KEY = 4
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames. Columns match by name, and are null where a frame lacks them."""
@@ -41,3 +45,22 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
 
     condition = reduce(operator.and_, map(matches, keys))
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+
+def narrowed(table: DataFrame, key: str, wanted: DataFrame, wanted_key: str) -> DataFrame:
+    """All rows of ``table`` whose ``key`` is among the ``wanted``, and few others, without shuffling the table.
+
+    Put this before a join in which a batch meets a much larger table. The wanted keys become a Bloom
+    filter, of which only the words in use are broadcast. However many keys there are, those are at
+    most ``BLOOM_WORDS`` pairs of numbers; a filter that is too full just lets more rows pass.
+    """
+
+    def word(column: str) -> str:
+        return f"pmod(xxhash64({column}), {BLOOM_WORDS})"
+
+    def bits(column: str) -> str:
+        places = (f"int(shiftright(xxhash64({column}), {58 - 6 * n}) & 63)" for n in range(BLOOM_BITS_PER_KEY))
+        return " | ".join(f"shiftleft(1L, {place})" for place in places)
+
+    bloom = wanted.groupBy(F.expr(f"{word(wanted_key)} AS _word")).agg(F.expr(f"bit_or({bits(wanted_key)}) AS _bits"))
+    return table.join(F.broadcast(bloom), F.expr(f"{word(key)} = _word AND ({bits(key)}) & ~_bits = 0"), "left_semi")

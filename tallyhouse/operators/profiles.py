@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import MICROS_PER_HOUR, micros_between, second_start
+from tallyhouse.functions.times import MICROS_PER_HOUR, micros_between
 from tallyhouse.model.rules import DOMAIN, rules_of, tables_of
 from tallyhouse.operators.combine import stack
 from tallyhouse.operators.versions import SNAPSHOT_BATCH
@@ -143,21 +143,22 @@ def prior_maxima(history: DataFrame) -> DataFrame:
     return history.groupBy("batch_no").agg(F.max(F.max("updated_at")).over(earlier).alias("prior_max"))
 
 
-def look_back_coverage(versions: DataFrame, hours: Sequence[int] = LOOK_BACK_HOURS) -> DataFrame:
+def look_back_coverage(refreshed: DataFrame, hours: Sequence[int] = LOOK_BACK_HOURS) -> DataFrame:
     """For each candidate look-back: the changes in a table's history, and how many a refresh would miss.
 
-    A change is missed if it lies at least the look-back before its run's mark. ``versions`` holds each change once.
+    ``refreshed`` comes from ``reconcile.as_refreshed`` and holds each change once. A change is missed if
+    it lies at least the look-back before its run's mark, or if it is ``ineligible`` for any run.
     """
-    marks = prior_maxima(versions).select("batch_no", second_start(F.col("prior_max")).alias("mark"))
-    lateness = micros_between(F.col("updated_at"), F.col("mark"))
-    candidates = [
-        F.struct(F.lit(hour).alias("look_back_hours"), F.count_if(lateness >= hour * MICROS_PER_HOUR).alias("missed"))
-        for hour in hours
-    ]
+    lateness, ineligible = micros_between(F.col("updated_at"), F.col("mark")), F.col("is_stored").isNull()
+
+    def candidate(hour: int) -> Column:
+        missed = F.count_if(ineligible | (lateness >= hour * MICROS_PER_HOUR))
+        return F.struct(F.lit(hour).alias("look_back_hours"), missed.alias("missed"))
+
+    counts = (F.count("*").alias("changes"), F.count_if(ineligible).alias("ineligible"))
     return (
-        versions.where(F.col("batch_no") != SNAPSHOT_BATCH)
-        .join(F.broadcast(marks), "batch_no")
-        .agg(F.count("*").alias("changes"), F.array(*candidates).alias("candidates"))
-        .select("changes", F.inline("candidates"))
-        .select("look_back_hours", "changes", "missed")
+        refreshed.where(F.col("batch_no") != SNAPSHOT_BATCH)
+        .agg(*counts, F.array(*map(candidate, hours)).alias("candidates"))
+        .select("*", F.inline("candidates"))
+        .select("look_back_hours", "changes", "missed", "ineligible")
     )

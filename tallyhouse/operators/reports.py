@@ -6,12 +6,24 @@ regardless of currency; ``profiles.value_profile`` shows whether that is safe.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import mean_amount, total
 from tallyhouse.functions.payments import is_fee_anomaly, is_settled, is_type
 from tallyhouse.functions.times import month_start
+from tallyhouse.operators.combine import stack
+
+# Each standard report's group, count, total and further columns, in the order in which ``summary`` numbers them.
+_SUMMARIES = {
+    "monthly_volume": ("left(string(month), 7) || ' ' || transaction_type", "txn_count", "total_amount"),
+    "merchant_category_spend": ("merchant_category", "purchases", "total_spend", "avg_ticket"),
+    "cashout_fee_revenue": ("cashout_channel", "cashouts", "fee_revenue", "anomalies_fee_gt_amount AS anomalies"),
+    "top_transfer_recipients": ("destination_account_id", "transfers_received", "total_received"),
+    "age_band_activity": ("age_band", "transactions", "total_amount", "active_customers"),
+}
 
 
 def monthly_volume(facts: DataFrame) -> DataFrame:
@@ -88,3 +100,11 @@ def standard_reports(facts: DataFrame, customers: DataFrame) -> dict[str, DataFr
         "top_transfer_recipients": top_transfer_recipients(facts),
         "age_band_activity": age_band_activity(facts, customers),
     }
+
+
+def summary(reports: Mapping[str, DataFrame]) -> DataFrame:
+    """The five standard reports, numbered from 1, as one table. Columns that a report lacks are null."""
+    return stack(
+        reports[name].selectExpr(f"{number} AS report", f"{group} AS group_key", f"{n} AS n", f"{sum_} AS total", *more)
+        for number, (name, (group, n, sum_, *more)) in enumerate(_SUMMARIES.items(), start=1)
+    )

@@ -5,7 +5,7 @@ Columns that these functions do not use, such as the version columns of a feed,
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -15,7 +15,7 @@ from tallyhouse.functions.people import age_band, full_name
 from tallyhouse.functions.times import month_key
 from tallyhouse.model.operational import TABLES
 from tallyhouse.model.star import FACT_LINKS, TXN_MONTH
-from tallyhouse.operators.combine import lookup
+from tallyhouse.operators.combine import lookup, narrowed, stack
 
 # What a fact takes from each detail table.
 DETAIL_COLUMNS = {
@@ -37,9 +37,6 @@ BLANK_IF_ABSENT = (
     "destination_account_id",
 )
 
-# Up to this many transactions, 8-byte hashes of their keys may be broadcast.
-SMALL_BATCH_ROWS = 1_000_000
-
 
 def dim_customer(customers: DataFrame, as_of: date) -> DataFrame:
     """Customers with one name, '' for a missing email, and their age band on ``as_of``."""
@@ -52,22 +49,15 @@ def dim_customer(customers: DataFrame, as_of: date) -> DataFrame:
     ).drop("first_name", "last_name")
 
 
-def facts(txns: DataFrame, related: Mapping[str, DataFrame], size: int | None = None) -> DataFrame:
-    """``flattened`` transactions as they are stored: with defaults for what is absent, and with their month.
-
-    Args:
-        size: The number of transactions, if it is known. For a small batch, the related tables
-            are thinned to the keys that it holds. Spark cannot broadcast the left side of a left
-            join, so otherwise even one transaction would shuffle all three detail tables.
-    """
+def facts(txns: DataFrame, related: Mapping[str, DataFrame]) -> DataFrame:
+    """``flattened`` transactions as they are stored: with defaults for what is absent, and with their month."""
+    return with_month(with_defaults(flattened(txns, related)))
 
-    def thinned(name: str) -> DataFrame:
-        wanted = F.broadcast(txns.selectExpr(f"xxhash64({FACT_LINKS[name]}) AS wanted"))
-        return related[name].join(wanted, F.expr(f"xxhash64({TABLES[name].key}) = wanted"), "left_semi")
 
-    if size is not None and size <= SMALL_BATCH_ROWS:
-        related = {name: thinned(name) for name in FACT_LINKS}
-    return with_month(with_defaults(flattened(txns, related)))
+def batch_facts(batch: DataFrame, related: Mapping[str, DataFrame]) -> DataFrame:
+    """``facts`` of a batch of any size. Of the related tables, hardly more than the batch needs is shuffled."""
+    needed = {name: narrowed(related[name], TABLES[name].key, batch, link) for name, link in FACT_LINKS.items()}
+    return facts(batch, needed)
 
 
 def flattened(txns: DataFrame, related: Mapping[str, DataFrame]) -> DataFrame:
@@ -91,12 +81,24 @@ def of_known_accounts(txns: DataFrame, account_versions: DataFrame) -> DataFrame
 def with_details(txns: DataFrame, details: Mapping[str, DataFrame]) -> DataFrame:
     """Add the fact columns of the given detail tables, null where a transaction has no such detail.
 
-    Details attach by reference number alone, whatever the transaction's type. All the joins have
-    that key, so the transactions are shuffled once for all of them.
+    Details attach by reference number alone, whatever the transaction's type.
+    """
+    return with_referenced(txns, [by_reference(name, rows, *DETAIL_COLUMNS[name]) for name, rows in details.items()])
+
+
+def with_referenced(txns: DataFrame, details: Sequence[DataFrame]) -> DataFrame:
+    """Add the columns of several results of ``by_reference``, null where a transaction has no such detail.
+
+    The details are first merged into one row per reference. The wide transactions are then shuffled
+    once, in a single join that Spark can split for a busy reference, which it cannot do in a chain.
     """
-    for name, rows in details.items():
-        txns = txns.join(by_reference(name, rows, *DETAIL_COLUMNS[name]), "reference_number", "left")
-    return txns
+    if not details:
+        return txns
+    merged = stack(details)
+    if len(details) > 1:
+        values = (F.first(name, ignorenulls=True).alias(name) for name in merged.columns if name != "reference_number")
+        merged = merged.repartition("reference_number").groupBy("reference_number").agg(*values)
+    return lookup(txns, merged, "reference_number", "left")
 
 
 def with_defaults(rows: DataFrame) -> DataFrame:

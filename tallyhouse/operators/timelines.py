@@ -13,7 +13,7 @@ from tallyhouse.functions.times import MICROS_PER_HOUR, micros_between
 from tallyhouse.model.star import VERSION_ORDER
 from tallyhouse.operators.combine import lookup, stack
 from tallyhouse.operators.ordered import with_previous, with_running_sum
-from tallyhouse.operators.star import by_reference
+from tallyhouse.operators.star import by_reference, with_details
 
 # Types that bring money into their own account. All others take it out.
 INCOMING_TYPES = ("TOPUP", "DEPOSIT")
@@ -34,9 +34,7 @@ def postings(txns: DataFrame, cashout: DataFrame, transfers: DataFrame) -> DataF
         for entry, (account, signed) in entries.items()
     ]
     return (
-        txns.where(is_settled())
-        .join(by_reference("cashout", cashout, "fee_amount"), "reference_number", "left")
-        .join(by_reference("transfers", transfers, "destination_account_id"), "reference_number", "left")
+        with_details(txns.where(is_settled()), {"cashout": cashout, "transfers": transfers})
         .select("transaction_id", "currency_code", "transaction_date", F.inline(F.array(*posted)))
         .where("account_id IS NOT NULL")
         .select("transaction_id", "entry", "account_id", "currency_code", "transaction_date", "signed_amount")

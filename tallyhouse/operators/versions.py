@@ -57,6 +57,6 @@ def high_water_mark(last_updated: datetime | None) -> datetime:
     return last_updated.replace(microsecond=0)
 
 
-def changed_since(rows: DataFrame, mark: datetime) -> DataFrame:
-    """Rows updated strictly after the mark."""
-    return rows.where(F.col("updated_at") > time_literal(mark))
+def changed_since(rows: DataFrame, mark: datetime, changed_at: str = "updated_at") -> DataFrame:
+    """Rows whose time in ``changed_at`` lies strictly after the mark."""
+    return rows.where(F.col(changed_at) > time_literal(mark))

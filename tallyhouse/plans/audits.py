@@ -306,24 +306,3 @@ def _feed_quality_sql(table: str, feed: str, key: str) -> str:
 
 
 CHANGE_FEED_QUALITY_SQL = _union_sql(_feed_quality_sql(table, feed, TABLES[table].key) for table, feed in FEEDS.items())
-
-
-def look_back_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    """How many changes of each feed a refresh would miss with each of several look-backs, to choose one."""
-    extract = Extract(spark, folder)
-    return stack(
-        profiles.look_back_coverage(extract.versions(table)).select(F.lit(feed).alias("feed"), "*")
-        for table, feed in FEEDS.items()
-    )
-
-
-LOOK_BACK_COVERAGE_SQL = _union_sql(
-    f"""SELECT '{feed}' AS feed, {hours} AS look_back_hours, count(DISTINCT change_id) AS changes,
-        count(DISTINCT change_id) FILTER (updated_at + INTERVAL {hours} HOUR <= (
-            SELECT date_trunc('second', max(updated_at))
-            FROM (SELECT *, 0 AS batch_no FROM {table} UNION ALL BY NAME FROM {feed}) known
-            WHERE known.batch_no < f.batch_no)) AS missed
-    FROM {feed} f"""
-    for table, feed in FEEDS.items()
-    for hours in profiles.LOOK_BACK_HOURS
-)

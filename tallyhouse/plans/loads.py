@@ -13,8 +13,8 @@ from tallyhouse.jobs.load import publish, stage_folder
 from tallyhouse.jobs.quarantine import SortedRecords, load_with_quarantine
 from tallyhouse.jobs.reporting import files_to_reports
 from tallyhouse.model.operational import MONEY, TABLES, TEXT, ddl
-from tallyhouse.operators.combine import stack
 from tallyhouse.operators.records import HEADER_RECORD_NO, assess, without_headers
+from tallyhouse.operators.reports import summary
 from tallyhouse.plans.checks import WITH_CELLS_SQL
 from tallyhouse.plans.common import REPORTING_DATE, age_band_sql
 from tallyhouse.runtime.scratch import scratch_folder
@@ -26,15 +26,6 @@ from tallyhouse.sources.warehouse import Warehouse
 
 SUMMARY_COLUMNS = {"report": "int", "group_key": TEXT, "n": "bigint", "total": TOTAL}
 
-# Each standard report's group, count and total, in the order in which the summary numbers them.
-REPORT_SUMMARIES = {
-    "monthly_volume": ("left(string(month), 7) || ' ' || transaction_type", "txn_count", "total_amount"),
-    "merchant_category_spend": ("merchant_category", "purchases", "total_spend"),
-    "cashout_fee_revenue": ("cashout_channel", "cashouts", "fee_revenue"),
-    "top_transfer_recipients": ("destination_account_id", "transfers_received", "total_received"),
-    "age_band_activity": ("age_band", "transactions", "total_amount"),
-}
-
 # Adds each delivery's ``outcome``.
 _WITH_OUTCOMES_SQL = f"""{WITH_CELLS_SQL},
 faulty AS (
@@ -122,10 +113,7 @@ def csv_to_reports(spark: SparkSession, folder: str, as_of: date = REPORTING_DAT
         write_deliveries(delivery, files)
         run = files_to_reports(delivery_folder(files, number), store, warehouse, f"{root}/reports", as_of, totals)
         if run.load.succeeded:
-            return stack(
-                run.reports[name].selectExpr(str(report), *summary).toDF(*SUMMARY_COLUMNS)
-                for report, (name, summary) in enumerate(REPORT_SUMMARIES.items(), start=1)
-            )
+            return summary(run.reports).select(*SUMMARY_COLUMNS)
     return small_frame(spark, [], ddl(SUMMARY_COLUMNS))
 
 

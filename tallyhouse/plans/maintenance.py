@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import total
 from tallyhouse.functions.payments import is_settled
+from tallyhouse.jobs.deletes import propagate_deletes
+from tallyhouse.jobs.history import ACCOUNT_HISTORY, merge_history, periods
 from tallyhouse.jobs.live_volume import LiveMonthlyVolume
 from tallyhouse.jobs.maintenance import TXNS_BY_ID, compact, merge_by_id, repair_owners
-from tallyhouse.model.operational import TEXT, TXNS
+from tallyhouse.model.operational import TABLES, TEXT, TXNS
 from tallyhouse.model.star import FACT_KEY, FACTS, TXN_LOG, TXN_MONTH, Layout, by_month
 from tallyhouse.operators import reconcile, star
 from tallyhouse.operators.combine import stack
@@ -25,12 +27,14 @@ from tallyhouse.plans.common import (
     age_band_sql,
     age_sql,
     current_facts,
+    newest_sql,
     scratch_table,
 )
 from tallyhouse.runtime.scratch import scratch_folder
+from tallyhouse.runtime.session import small_frame
 from tallyhouse.sources.extract import Extract
 from tallyhouse.sources.stored_table import InputPiece
-from tallyhouse.sources.warehouse import read_facts
+from tallyhouse.sources.warehouse import ORIGINS, Warehouse, read_facts
 
 # Transactions with their owner, but without details.
 OWNED_TXNS = by_month(Layout(TXNS.columns | {"customer_id": TEXT}, FACT_KEY))
@@ -120,6 +124,65 @@ SELECT * EXCLUDE (change_id, batch_no), {TXN_MONTH_SQL}, batch_no AS last_batch
 """
 
 
+def delete_propagation(spark: SparkSession, folder: str, as_of: date = REPORTING_DATE) -> DataFrame:
+    """Store every version in a warehouse, apply the key exports in order, and show what became of each id."""
+    extract = Extract(spark, folder)
+    warehouse = Warehouse.in_folder(spark, scratch_folder(spark, "warehouse"))
+    warehouse.dim_customer.append(star.dim_customer(extract.versions("customers"), as_of))
+    warehouse.dim_account.append(extract.versions("accounts"))
+    warehouse.fact_transactions.append(star.facts(extract.versions("txns"), extract.related()))
+
+    def stored_ids(flag: str) -> list[DataFrame]:
+        return [
+            table.read().selectExpr(f"'{name}' AS table_name", f"{TABLES[ORIGINS[name]].key} AS id", f"1 AS {flag}")
+            for name, table in warehouse.tables().items()
+        ]
+
+    before, removed = stored_ids("before"), [small_frame(spark, [], "removed_by int")]
+    for number, export in extract.key_exports().items():
+        for name, ids in propagate_deletes(export, warehouse).removed.items():
+            removed.append(ids.selectExpr(f"'{name}' AS table_name", "id", f"{number:d} AS removed_by"))
+    fates = ("max(removed_by) AS removed_by", "count(before) AS rows_before", "count(after) AS rows_after")
+    return stack([*before, *removed, *stored_ids("after")]).groupBy("table_name", "id").agg(*map(F.expr, fates))
+
+
+DELETE_PROPAGATION_SQL = f"""{WITH_VERSIONS_SQL},
+versions(table_name, origin, id, updated_at) AS (
+    SELECT 'dim_customer', 'customers', customer_id, updated_at FROM customer_history
+    UNION ALL SELECT 'dim_account', 'accounts', account_id, updated_at FROM account_history
+    UNION ALL SELECT 'fact_transactions', 'txns', transaction_id, updated_at FROM fact_log),
+ids AS (SELECT table_name, origin, id, count(*) AS rows_before, max(updated_at) AS changed FROM versions GROUP BY ALL),
+complete AS (
+    SELECT export_no, min(exported_at) AS began FROM export_keys WHERE table_name IN ('customers', 'accounts', 'txns')
+    GROUP BY 1 HAVING count(DISTINCT table_name) = 3),
+removals AS (
+    SELECT origin, id, min(export_no) AS removed_by FROM ids JOIN complete ON changed <= began
+    ANTI JOIN (SELECT export_no, table_name AS origin, id FROM export_keys) USING (export_no, origin, id) GROUP BY ALL)
+SELECT table_name, id, removed_by, rows_before, if(removed_by IS NULL, rows_before, 0) AS rows_after
+FROM ids LEFT JOIN removals USING (origin, id)
+"""
+
+
+def dim_account_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The periods in which each account had one owner, type, currency and status, merged batch by batch."""
+    extract = Extract(spark, folder)
+    table = scratch_table(extract, ACCOUNT_HISTORY)
+    for poll in extract.polls("accounts"):
+        merge_history(table, poll.arrived("accounts"))
+    return periods(table)
+
+
+DIM_ACCOUNT_HISTORY_SQL = f"""{WITH_VERSIONS_SQL},
+opening AS (
+    SELECT *, [customer_id, account_type, currency_code, status] AS state
+    FROM ({newest_sql("account_history", "account_id, updated_at")})
+    QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY account_id ORDER BY updated_at))
+SELECT account_id, (row_number() OVER account)::INT AS period_no, customer_id, account_type, currency_code, status,
+    updated_at AS valid_from, lead(updated_at) OVER account AS valid_to, valid_to IS NULL AS is_current
+FROM opening WINDOW account AS (PARTITION BY account_id ORDER BY updated_at)
+"""
+
+
 def fact_owner_repair(spark: SparkSession, folder: str) -> DataFrame:
     """Store the snapshot's facts, give them their accounts' present owners, and list the corrections."""
     extract = Extract(spark, folder)

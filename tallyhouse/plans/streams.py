@@ -29,7 +29,7 @@ from tallyhouse.operators.versions import as_versions
 from tallyhouse.plans.checks import WITH_CELLS_SQL
 from tallyhouse.plans.common import REPORTING_DATE, WITH_VERSIONS_SQL, dim_customer_sql, scratch_table
 from tallyhouse.plans.reports import MONTHLY_VOLUME_SQL
-from tallyhouse.runtime.scratch import scratch_folder
+from tallyhouse.runtime.scratch import materialize, scratch_folder
 from tallyhouse.sources.extract import Extract
 from tallyhouse.sources.warehouse import current_rows
 from tallyhouse.streaming.alerts import FEE_ALERTS, stream_fee_alerts
@@ -44,7 +44,7 @@ def fact_refresh_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The current facts after streaming every transaction change, late ones too, on top of the snapshot."""
     extract = Extract(spark, folder)
     table = scratch_table(extract, FACTS)
-    related = extract.related()
+    related = extract.related() | {"accounts": materialize(extract.current("accounts"))}
     table.append(star.facts(as_versions(extract.table("txns")), related), fact_quality(), SNAPSHOT)
     replay(extract.feed("txns"), "change_id", lambda inbox: stream_facts(inbox, table, related))
     return current_rows(table).select(*FACT_COLUMNS)

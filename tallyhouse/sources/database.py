@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime
@@ -58,7 +58,12 @@ class Database:
         )
 
     def read(
-        self, table: str, columns: Mapping[str, str], ranges: Sequence[str], via: Link | None = None
+        self,
+        table: str,
+        columns: Mapping[str, str],
+        ranges: Sequence[str],
+        via: Link | None = None,
+        changed_at: str = "updated_at",
     ) -> DataFrame:
         """Typed columns of the rows in some ``change_ranges``, with one task for each range.
 
@@ -69,18 +74,18 @@ class Database:
             source = f'{via.table} changing JOIN {table} linked ON linked."{via.key}" = changing."{via.column}"'
             alias = "linked"
         selected = ", ".join(f'{alias}."{name}"' for name in columns)
-        sql = f'SELECT {selected}, changing."updated_at" AS "changed_at" FROM {source}'
+        sql = f'SELECT {selected}, changing."{changed_at}" AS "changed_at" FROM {source}'
         return conform(self.query(sql, ranges), columns)
 
-    def change_ranges(self, table: str, since: datetime | None = None) -> list[str]:
-        """Ranges of ``updated_at`` that share the rows changed after ``since`` evenly among the connections.
+    def change_ranges(self, table: str, since: datetime | None = None, changed_at: str = "updated_at") -> list[str]:
+        """Ranges of ``changed_at`` that share the rows changed after ``since`` evenly among the connections.
 
         They end at the newest change present now. Rows that are committed while the tasks read
         are thus left for the next run, and cannot push its mark past rows that no task saw.
         """
         days = self.aggregates(
-            {'MIN("updated_at")': TIME, 'MAX("updated_at")': TIME, "COUNT(*)": "bigint"},
-            f'{table} WHERE {_after("updated_at", since)} GROUP BY CAST("updated_at" AS DATE)',
+            {f'MIN("{changed_at}")': TIME, f'MAX("{changed_at}")': TIME, "COUNT(*)": "bigint"},
+            f'{table} WHERE {_after(changed_at, since)} GROUP BY CAST("{changed_at}" AS DATE)',
         )
         if not days:
             return ["1 = 0"]
@@ -98,13 +103,13 @@ class Database:
         """One aggregate over a whole table."""
         return self.aggregates({aggregate: type_name}, table)[0][0]
 
-    def declare(self, table: str, columns: Mapping[str, str], filled: Collection[str] = ()) -> None:
-        """Create an empty table, dropping one of that name first. The ``filled`` columns will never be null."""
+    def declare(self, table: str, columns: Mapping[str, str], filled: Collection[str] = (), anew: bool = True) -> None:
+        """Create an empty table, if ``anew`` in place of one that exists. The ``filled`` columns will never be null."""
         writer = small_frame(self.spark, [], ddl(columns)).write
         chosen = {name: self.text_type for name in filled if columns[name] == TEXT}
         if self.text_type and chosen:
             writer = writer.option("createTableColumnTypes", ddl(chosen))
-        writer.jdbc(self.url, table, "overwrite", DEFAULT_OPTIONS | dict(self.options))
+        writer.jdbc(self.url, table, "overwrite" if anew else "ignore", DEFAULT_OPTIONS | dict(self.options))
 
     def insert(self, table: str, rows: DataFrame) -> None:
         """Insert rows in parallel. Each task commits alone; ``DatabaseTable.append`` is the atomic way."""
@@ -158,6 +163,25 @@ class DatabaseSource(Source):
 
         return {name: linked(TABLES[name], column) for name, column in FACT_LINKS.items()}
 
+    def tables(self) -> dict[str, DataFrame]:
+        """All seven tables whole, as audits need them.
+
+        Detail tables have no change time, so they are shared among the connections by that of their
+        transaction. One more connection fetches the details that have no transaction.
+        """
+        txns = self._name("txns")
+        detail_ranges = [*self.database.change_ranges(txns), '"changed_at" IS NULL']
+
+        def whole(table: Table) -> DataFrame:
+            name = self._name(table.name)
+            if "updated_at" in table.columns:
+                return self.database.read(name, table.columns, self.database.change_ranges(name))
+            joined = f'{name} detail LEFT JOIN {txns} parent ON parent."reference_number" = detail."{table.key}"'
+            sql = f'SELECT detail.*, parent."updated_at" AS "changed_at" FROM {joined}'
+            return conform(self.database.query(sql, detail_ranges), table.columns)
+
+        return {name: whole(table) for name, table in TABLES.items()}
+
     def _name(self, table: str) -> str:
         return self.table_names.get(table, table)
 
@@ -177,12 +201,13 @@ class DatabaseTable:
 
     def read(self, resolve: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """All stored rows, or those that ``resolve`` keeps when it picks one row per key."""
-        rows = self.database.read(self.name, self.layout.columns, self.database.change_ranges(self.name))
+        ranges = self.database.change_ranges(self.name, changed_at=self.layout.changed_at)
+        rows = self.database.read(self.name, self.layout.columns, ranges, changed_at=self.layout.changed_at)
         return resolve(rows) if resolve else rows
 
     def last_updated(self) -> datetime | None:
-        """The greatest stored ``updated_at``."""
-        return self.database.value('MAX("updated_at")', TIME, self.name)
+        """The greatest stored change time."""
+        return self.database.value(f'MAX("{self.layout.changed_at}")', TIME, self.name)
 
     @temporary_tables()
     def append(self, rows: DataFrame, count_if: Mapping[str, Column] | None = None) -> dict[str, int]:
@@ -192,20 +217,42 @@ class DatabaseTable:
         write that stopped halfway could raise the mark above rows that never arrived.
         """
         write_no = (self.database.value(f'MAX("{WRITE_NO}")', "int", self.name) or 0) + 1
+        batch, counts = self._counted(rows, write_no, count_if)
+        if counts["rows"]:
+            self._move_in(batch, counts["rows"])
+        return counts
+
+    def prepare_replacement(
+        self, rows: DataFrame, count_if: Mapping[str, Column] | None = None
+    ) -> Callable[[], dict[str, int]]:
+        """Compute rows that are to be all the table holds. The returned step swaps them in, in one transaction."""
+        batch, counts = self._counted(rows, 1, count_if)
+
+        def commit() -> dict[str, int]:
+            self._declare_as(self.name, anew=False)
+            self._move_in(batch, counts["rows"], f"DELETE FROM {self.name}")
+            return counts
+
+        return commit
+
+    def _counted(
+        self, rows: DataFrame, write_no: int, count_if: Mapping[str, Column] | None
+    ) -> tuple[DataFrame, dict[str, int]]:
         counts = [F.count_if(test).alias(name) for name, test in (count_if or {}).items()]
         batch, counted = materialize_measured(
             conform(rows.withColumn(WRITE_NO, F.lit(write_no)), self.layout.columns),
             F.struct(F.count("*").alias("rows"), *counts),
         )
-        if counted.rows:
-            columns = ", ".join(f'"{name}"' for name in self.layout.columns)
-            with self._staged(batch, counted.rows) as staging:
-                self.database.execute(f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staging}")
-        return counted.asDict()
+        return batch, counted.asDict()
+
+    def _move_in(self, batch: DataFrame, rows: int, *beforehand: str) -> None:
+        columns = ", ".join(f'"{name}"' for name in self.layout.columns)
+        with self._staged(batch, rows) as staging:
+            self.database.execute(*beforehand, f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staging}")
 
-    def _declare_as(self, name: str) -> None:
+    def _declare_as(self, name: str, anew: bool = True) -> None:
         texts = [column for column, type_name in self.layout.columns.items() if type_name == TEXT]
-        self.database.declare(name, self.layout.columns, filled=[*texts, "updated_at"])
+        self.database.declare(name, self.layout.columns, [*texts, self.layout.changed_at], anew)
 
     @contextmanager
     def _staged(self, batch: DataFrame, rows: int) -> Iterator[str]:

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.model.operational import ARCHIVE_COLUMNS, FEEDS, TABLES, ddl, feed_columns
+from tallyhouse.model.operational import ARCHIVE_COLUMNS, FEEDS, KEY_EXPORT_COLUMNS, TABLES, ddl, feed_columns
 from tallyhouse.model.star import FACT_LINKS
 from tallyhouse.operators.combine import stack
 from tallyhouse.operators.versions import SNAPSHOT_BATCH, as_versions, changed_since, newest
@@ -54,6 +54,12 @@ class Extract:
         """Raw records of CSV deliveries, headers included. Records of unknown tables are ignored."""
         return self._read("csv_records", ARCHIVE_COLUMNS).where(F.col("table_name").isin(*TABLES))
 
+    def key_exports(self) -> dict[int, DataFrame]:
+        """The full exports of the source's keys by number, in order."""
+        listed = self._read("export_keys", KEY_EXPORT_COLUMNS)
+        numbers = sorted(row.export_no for row in listed.select("export_no").distinct().collect())
+        return {number: listed.where(F.col("export_no") == number) for number in numbers}
+
     def polls(self, *names: str) -> list[Poll]:
         """The snapshot, then every batch that the named tables' feeds hold, in order."""
         batches = stack(self.feed(name).select("batch_no") for name in names).distinct()

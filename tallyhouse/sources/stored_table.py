@@ -33,6 +33,10 @@ log = logging.getLogger(__name__)
 # A table without a partition column counts as one partition with this value.
 _WHOLE_TABLE = 0
 
+# Column that names a row's file, and the SQL for it. The name stays right if the table is moved.
+FILE = "stored_in"
+_FILE_SQL = "substring_index(_metadata.file_path, '/segment=', -1)"
+
 
 class InputPiece(NamedTuple):
     """A numbered piece of some input, such as a micro-batch. A table takes each piece at most once."""
@@ -57,7 +61,8 @@ class State:
     Attributes:
         schema: The columns and types with which the table was declared.
         compacted: Partitions that were reduced to one row per key, and have not been written since.
-        last_updated: Greatest ``updated_at`` written since the table was declared, in ISO format.
+        replaced_files: Files in the segments whose rows have been rewritten to a later segment.
+        last_updated: Greatest change time written since the table was declared, in ISO format.
         pieces: Number of the last piece taken from each input.
         counts: Rows of the write that made this commit, and any further counts taken on them.
     """
@@ -65,6 +70,7 @@ class State:
     schema: str
     segments: list[Segment] = field(default_factory=list)
     compacted: list[int] = field(default_factory=list)
+    replaced_files: list[str] = field(default_factory=list)
     last_updated: str | None = None
     pieces: dict[str, int] = field(default_factory=dict)
     counts: dict[str, int] = field(default_factory=dict)
@@ -121,8 +127,12 @@ class StoredTable:
         resolved = resolve(self._read(state.only(state.partitions.difference(state.compacted))))
         return resolved.unionByName(self._read(state.only(state.compacted))) if state.compacted else resolved
 
+    def read_located(self) -> DataFrame:
+        """All stored rows, each with the ``FILE`` that holds it."""
+        return self._located(self._state()[1])
+
     def last_updated(self) -> datetime | None:
-        """The greatest stored ``updated_at``. It is committed with the rows, so no scan is needed."""
+        """The greatest stored change time. It is committed with the rows, so no scan is needed."""
         moment = self._state()[1].last_updated
         return datetime.fromisoformat(moment) if moment else None
 
@@ -153,6 +163,28 @@ class StoredTable:
         log.info("Appended to %s: %s", self.root, written.counts)
         return written.counts
 
+    def prepare_replacement(
+        self, rows: DataFrame, count_if: Mapping[str, Column] | None = None
+    ) -> Callable[[], dict[str, int]]:
+        """Write rows that are to be all the table holds. The returned step commits them, and gives the counts."""
+        number, _ = self._commits.last()
+        written = self._write(rows.withColumn(WRITE_NO, F.lit(number + 1)), State(self._schema), count_if or {}, None)
+
+        def commit() -> dict[str, int]:
+            self._commits.publish(number + 1, asdict(written))
+            return written.counts
+
+        return commit
+
+    def rewrite_files(self, change: Callable[[DataFrame], DataFrame], files: Collection[str]) -> None:
+        """Replace the rows of some files, as ``read_located`` names them, by ``change`` of those rows."""
+        number, state = self._state()
+        old_rows = self._located(state).where(_is_among(files)).drop(FILE)
+        others = replace(state, replaced_files=sorted({*state.replaced_files, *files}))
+        rewritten = self._write(change(old_rows), others, {}, None)
+        if files or rewritten.counts["rows"]:
+            self._commits.publish(number + 1, asdict(rewritten))
+
     def rewrite(
         self,
         change: Callable[[DataFrame], DataFrame],
@@ -178,14 +210,13 @@ class StoredTable:
     def write_files(self, rows: DataFrame, folder: str, measures: Mapping[str, Column]) -> dict[str, Any]:
         """Write rows in the table's layout, and return the aggregates in ``measures``. This commits nothing.
 
-        A partitioned table with a key is rebalanced before it is sorted. That joins small
-        partitions and splits large ones, so that files are of even size and a month with most of
-        the rows is written by many tasks.
+        A partitioned table with a key is cut into even ranges of partition and key. A month with most
+        of the rows is thus written by many tasks, and its files do not overlap, so readers can skip them.
         """
         partition = [self.layout.partition] if self.layout.partition else []
         rows = conform(rows, self.layout.columns)
         if partition and self.layout.key:
-            rows = rows.hint("rebalance", *partition)
+            rows = rows.repartitionByRange(*partition, *self.layout.key)
         observation = Observation()
         rows = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
         if self.layout.key:
@@ -202,15 +233,19 @@ class StoredTable:
         return number, State(**content | {"segments": [Segment(**segment) for segment in content["segments"]]})
 
     def _read(self, state: State) -> DataFrame:
+        return self._located(state).drop(FILE)
+
+    def _located(self, state: State) -> DataFrame:
         if not state.segments:
-            return small_frame(self.spark, [], state.schema)
+            return small_frame(self.spark, [], f"{state.schema}, {FILE} string")
         paths = []
         for segment in state.segments:
             folder = f"{self._data}/{segment.name}"
             parts = [f"{folder}/{self.layout.partition}={value}" for value in segment.partitions]
             paths += [folder] if segment.is_whole else parts
         reader = self.spark.read.schema(f"{state.schema}, segment string").option("basePath", self._data)
-        return reader.parquet(*paths).drop("segment")
+        rows = reader.parquet(*paths).selectExpr(*self.layout.columns, f"{_FILE_SQL} AS {FILE}")
+        return rows.where(~_is_among(state.replaced_files)) if state.replaced_files else rows
 
     def _rewrite(
         self,
@@ -226,19 +261,26 @@ class StoredTable:
         """Write a segment, and return ``base`` with that segment added. Nothing is visible yet."""
         counts = {"rows": F.count("*")} | {name: F.count_if(test) for name, test in count_if.items()}
         measures = counts | {"partitions": F.collect_set(self.layout.partition or F.lit(_WHOLE_TABLE))}
-        if "updated_at" in self.layout.columns:
-            measures["last_updated"] = F.max("updated_at").cast("string")
+        if self.layout.changed_at in self.layout.columns:
+            measures["last_updated"] = F.max(self.layout.changed_at).cast("string")
 
         folder = NewFolder(self.spark, self._data, "segment=")
         seen = self.write_files(rows, folder.path, measures)
         added = [Segment(folder.name, sorted(seen["partitions"]))] if seen["rows"] else []
         if not added:
             folder.remove()
+        in_use = {segment.name for segment in base.segments}
         return State(
             schema=base.schema,
             segments=base.segments + added,
             compacted=[value for value in base.compacted if value not in seen["partitions"]],
+            replaced_files=[file for file in base.replaced_files if f"segment={file.partition('/')[0]}" in in_use],
             last_updated=max(filter(None, [base.last_updated, seen.get("last_updated")]), default=None),
             pieces=base.pieces | dict([piece] if piece else []),
             counts={name: seen[name] for name in counts},
         )
+
+
+def _is_among(files: Collection[str]) -> Column:
+    """Spark applies this to its list of files, so the others are never opened."""
+    return F.expr(f"{FILE} IN ({', '.join(map(repr, files))})" if files else "FALSE")

@@ -19,6 +19,9 @@ VersionLog = StoredTable | DatabaseTable
 
 LAYOUTS = {"dim_customer": DIM_CUSTOMER, "dim_account": DIM_ACCOUNT, "fact_transactions": FACTS}
 
+# The operational table that each warehouse table follows.
+ORIGINS = {"dim_customer": "customers", "dim_account": "accounts", "fact_transactions": "txns"}
+
 
 @dataclass(frozen=True)
 class Warehouse:

@@ -16,7 +16,7 @@ from tallyhouse.jobs.live_volume import LiveMonthlyVolume
 from tallyhouse.jobs.refresh import fact_quality
 from tallyhouse.model.operational import feed_columns
 from tallyhouse.operators import star
-from tallyhouse.runtime.scratch import materialize_counted, temporary_tables
+from tallyhouse.runtime.scratch import materialize, temporary_tables
 from tallyhouse.sources.stored_table import InputPiece, StoredTable
 from tallyhouse.streaming.inbox import Inbox
 
@@ -42,13 +42,13 @@ def stream_accounts(inbox: Inbox, table: StoredTable) -> StreamingQuery:
 def stream_facts(inbox: Inbox, table: StoredTable, related: Mapping[str, DataFrame]) -> StreamingQuery:
     """Append transaction changes to the fact table, with owners and details from the static ``related`` tables.
 
+    Every micro-batch reads ``related``, so pass stored tables rather than costly views.
     Rows and fee anomalies of each micro-batch are logged, and kept in ``table.write_counts()``.
     """
 
     @temporary_tables()
     def store(changes: DataFrame, piece: InputPiece) -> None:
-        txns, size = materialize_counted(changes.distinct())
-        table.append(star.facts(txns, related, size), fact_quality(), piece)
+        table.append(star.batch_facts(materialize(changes.distinct()), related), fact_quality(), piece)
 
     return inbox.consume(feed_columns("txns"), store)
 

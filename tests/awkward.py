@@ -159,9 +159,22 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "account_updates": feed(account, ACCOUNT_IDS, [2, 3, 4], 8),
         "txn_updates": feed(txn, TXN_IDS[-70:], [1, 2, 4], 60),
         "csv_records": building.archive(_deliveries(pick)),
+        "export_keys": _key_exports(pick),
     }
 
 
+def _key_exports(pick: Callable) -> list[dict]:
+    def most(ids: list[str]) -> list[str]:
+        return [key for key in ids * 2 if pick([True, True, False])]
+
+    def export(number: int, days: int, txns: str = "txns") -> list[dict]:
+        ids = {"customers": most(CUSTOMER_IDS), "accounts": most(ACCOUNT_IDS), txns: most(TXN_IDS)}
+        return building.key_export(number, INSTANTS[2] + timedelta(days=days), **ids)
+
+    stray = building.key_export(7, ANCIENT[0], cards=CARD_IDS)
+    return [*export(7, 8), *stray, *export(2, 0), *export(3, 30, txns="TXNS")]
+
+
 def _deliveries(pick: Callable) -> dict[int, dict[str, list]]:
     sound = building.sound_tables()
     ancient = building.txn("T4", transaction_date=ANCIENT[0], updated_at=ANCIENT[1])

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.model.operational import ARCHIVE_COLUMNS, FEEDS, TABLES, ddl, feed_columns
+from tallyhouse.model.operational import ARCHIVE_COLUMNS, FEEDS, KEY_EXPORT_COLUMNS, TABLES, ddl, feed_columns
 from tallyhouse.runtime.session import small_frame
 
 Rows = Sequence[Mapping]
@@ -25,7 +25,7 @@ AS_OF = date(2026, 7, 1)
 COLUMNS = (
     {name: table.columns for name, table in TABLES.items()}
     | {feed: feed_columns(name) for name, feed in FEEDS.items()}
-    | {"csv_records": ARCHIVE_COLUMNS}
+    | {"csv_records": ARCHIVE_COLUMNS, "export_keys": KEY_EXPORT_COLUMNS}
 )
 
 _ARROW_TYPES = {
@@ -144,6 +144,12 @@ def archive(deliveries: Mapping[int, Mapping[str, Sequence[Mapping | str]]]) ->
     return records
 
 
+def key_export(number: int, began: datetime, **ids: Sequence[str]) -> list[dict]:
+    """An export that lists some ids of each named table."""
+    listed = [(table, key) for table, keys in ids.items() for key in keys]
+    return [_row("export_keys", [number * 10_000 + n, number, began, *entry], {}) for n, entry in enumerate(listed)]
+
+
 def _row(name: str, values: Sequence, changes: Mapping) -> dict:
     assert changes.keys() <= COLUMNS[name].keys()
     return dict(zip(COLUMNS[name], values, strict=True)) | dict(changes)

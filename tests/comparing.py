@@ -17,7 +17,7 @@ _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_n
 def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """A connection with a view on each table of an extract."""
     connection = duckdb.connect()
-    for name in (*TABLES, *FEEDS.values(), "csv_records"):
+    for name in (*TABLES, *FEEDS.values(), "csv_records", "export_keys"):
         path = Path(folder, f"{name}.parquet")
         if path.exists():
             files = path / "*.parquet" if path.is_dir() else path

@@ -19,6 +19,7 @@ def test_two_deliveries_reach_the_reports(tmp_path, capsys):
     for name, tables, command in [("first", first, "rebuild"), ("second", second, "refresh")]:
         assert main(["load", write_csv_folder(tmp_path / name, tables), store]) == 0
         assert main([command, store, warehouse, "--as-of", "2026-07-01"]) == 0
+    assert main(["check", str(tmp_path / "first")]) == 0
     for command in (["audit", store], ["compact", warehouse], ["status", store, warehouse]):
         assert main(command) == 0
     assert main(["report", warehouse, "--out", out]) == 0
@@ -38,7 +39,7 @@ def test_a_faulty_delivery_fails_and_its_fault_is_listed_by_line(tmp_path, capsy
     assert main(["load", folder, str(tmp_path / "store")]) == 1
     assert "rejected" in capsys.readouterr().out
 
-    main(["check", folder, "--out", str(tmp_path / "faults")])
+    assert main(["check", folder, "--out", str(tmp_path / "faults")]) == 1
     (fault,) = pq.read_table(tmp_path / "faults" / "check_domains").to_pylist()
     place = fault["record_id"]
     assert (Path(place["file"]).name, place["line_no"], fault["cell"]) == ("txns.csv", 5, "settled")

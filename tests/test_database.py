@@ -47,6 +47,13 @@ def test_only_changed_rows_and_their_details_are_fetched_in_parallel(database, m
     assert (nothing.count(), nothing.dtypes) == (0, changed.dtypes)
 
 
+def test_whole_tables_are_read_for_audits_with_details_that_have_no_transaction(database, make_extract):
+    tables = make_extract(**sound_tables() | {"purchase": [purchase("R-T1"), purchase("stray")]}).tables()
+    copy_tables(tables, database)
+    for name, fetched in DatabaseSource(database).tables().items():
+        assert rows_of(fetched) == rows_of(tables[name])
+
+
 def test_times_held_as_text_survive_and_compare_as_times(spark, database):
     as_text = TimesAsText(spark, database.url, text_type=database.text_type)
     skipped_in_new_york = datetime(2026, 3, 8, 2, 10)

@@ -1,14 +1,19 @@
 """Compaction, merges and repairs change what they should, and nothing if they are stopped."""
 
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.jobs.deletes import propagate_deletes
+from tallyhouse.jobs.history import ACCOUNT_HISTORY, merge_history, periods
 from tallyhouse.jobs.maintenance import TXNS_BY_ID, compact, merge_by_id, repair_owners
+from tallyhouse.jobs.refresh import refresh
 from tallyhouse.model.star import FACTS
 from tallyhouse.operators import star
-from tallyhouse.sources.stored_table import StoredTable
-from tallyhouse.sources.warehouse import current_rows
-from tests.building import account, change, frame, later, txn
+from tallyhouse.sources.stored_table import FILE, StoredTable
+from tallyhouse.sources.warehouse import Warehouse, current_rows
+from tests.building import AS_OF, account, change, customer, frame, key_export, later, txn
 from tests.comparing import plan_of, rows_of
 from tests.failing import Stopped, stopping_before_commit
 
@@ -92,3 +97,58 @@ def test_merge_leaves_untouched_months_and_survives_a_stop(spark, tmp_path):
     assert rows_of(table.read()) == before
     merge_by_id(table, frame(spark, "txn_updates", SECOND))
     assert march and march < set(table.read().inputFiles())
+
+
+def test_a_merge_of_one_row_leaves_the_other_files_of_its_month(spark, tmp_path, many_partitions):
+    table = StoredTable(spark, tmp_path, TXNS_BY_ID)
+    merge_by_id(table, frame(spark, "txn_updates", [change(n, 1, txn(f"T{n}")) for n in range(80)]))
+    before = set(rows_of(table.read_located(), FILE))
+
+    merge_by_id(table, frame(spark, "txn_updates", [change(99, 2, txn("T7", status="REVERSED"))]))
+
+    after = set(rows_of(table.read_located(), FILE))
+    assert len(before) > 2 and len(before - after) == 1
+    assert rows_of(table.read().groupBy("status").count()) == [("REVERSED", 1), ("SETTLED", 79)]
+
+
+def test_deletes_remove_every_version_of_unlisted_ids_and_survive_a_stop(spark, make_extract, tmp_path):
+    txns = [txn("kept", account_id="A2"), txn("gone"), txn("newer", updated_at=later(days=2, microseconds=1))]
+    moved = change(1, 1, txn("gone", transaction_date=MARCH, updated_at=later(days=2)))
+    extract = make_extract(customers=[customer()], accounts=[account(), account("A2")], txns=txns, txn_updates=[moved])
+    warehouse = Warehouse.in_folder(spark, str(tmp_path))
+    for poll in extract.polls("txns"):
+        refresh(poll, warehouse, AS_OF, timedelta(days=1))
+    staying = rows_of(warehouse.fact_transactions.read().where("transaction_id != 'gone'"))
+    listed = key_export(1, later(days=2), customers=["C1"], accounts=["A1", "a2"], txns=["kept", "kept", "gone "])
+    export = frame(spark, "export_keys", listed)
+
+    def row_counts():
+        return [table.read().count() for table in warehouse.tables().values()]
+
+    assert propagate_deletes(export.where("table_name = 'accounts'"), warehouse).missing_tables == ["customers", "txns"]
+    with pytest.raises(Stopped), stopping_before_commit():
+        propagate_deletes(export, warehouse)
+    assert row_counts() == [1, 2, 4]
+
+    first, again = (propagate_deletes(export, warehouse).removed for _ in range(2))
+    assert [rows_of(ids) for ids in first.values()] == [[], [("A2",)], [("gone",)]]
+    assert all(ids.isEmpty() for ids in again.values())
+    assert row_counts() == [1, 1, 2] and rows_of(warehouse.fact_transactions.read()) == staying
+
+
+def test_late_rows_split_and_remove_stored_periods(spark, tmp_path):
+    table = StoredTable(spark, tmp_path, ACCOUNT_HISTORY)
+
+    def merged(*versions):
+        rows = [change(n, 1, account(updated_at=later(days=day), status=status)) for n, day, status in versions]
+        merge_history(table, frame(spark, "account_updates", rows))
+        return rows_of(periods(table), "period_no", "status", "valid_from", "valid_to", "is_current")
+
+    unbroken = [(1, "ACTIVE", later(), None, True)]
+    assert merged((1, 0, "ACTIVE"), (2, 4, "ACTIVE")) == unbroken
+    assert merged((3, 2, "DORMANT"), (3, 2, "DORMANT")) == [
+        (1, "ACTIVE", later(), later(days=2), False),
+        (2, "DORMANT", later(days=2), later(days=4), False),
+        (3, "ACTIVE", later(days=4), None, True),
+    ]
+    assert merged((4, 2, "ACTIVE")) == unbroken

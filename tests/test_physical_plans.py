@@ -2,6 +2,7 @@
 
 import re
 from datetime import datetime
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,13 +10,14 @@ from pyspark.sql import functions as F
 from tallyhouse.model.operational import DETAIL_TYPES
 from tallyhouse.model.rules import RULES
 from tallyhouse.model.star import TXN_MONTH, Layout, by_month
-from tallyhouse.operators.combine import lookup
+from tallyhouse.operators import combine
+from tallyhouse.operators.combine import lookup, narrowed
 from tallyhouse.operators.records import assess, record_entries, without_headers
 from tallyhouse.operators.star import with_details
 from tallyhouse.plans import maintenance, reports
 from tallyhouse.sources.extract import Extract, Poll
-from tallyhouse.sources.stored_table import StoredTable
-from tests.comparing import plan_of
+from tallyhouse.sources.stored_table import FILE, StoredTable
+from tests.comparing import plan_of, rows_of
 
 
 @pytest.fixture
@@ -52,8 +54,10 @@ def nothing_is_small(configure):
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
             "spark.sql.shuffle.partitions": "32",
         }
     )
@@ -65,18 +69,37 @@ def test_a_transaction_with_a_third_of_all_versions_is_split_in_the_detail_joins
     )
     detailed = with_details(versions, extract.tables(*DETAIL_TYPES))
     assert len(detailed.collect()) == 60_000
-    assert plan_of(detailed).count("skew=true") == len(DETAIL_TYPES)
+    executed = plan_of(detailed).partition("Initial Plan")[0]
+    assert executed.count("skew=true") == executed.count("Join") > 0
 
 
-def test_a_month_with_all_the_rows_is_written_by_several_tasks(spark, tmp_path, nothing_is_small):
+def test_a_month_with_all_the_rows_is_written_by_several_tasks_in_disjoint_ranges(spark, tmp_path, nothing_is_small):
     table = StoredTable(spark, tmp_path, by_month(Layout({"id": "bigint"}, ("id",))))
-    table.append(spark.range(60_000, numPartitions=6).withColumn(TXN_MONTH, F.lit(202501)))
-    assert len(table.read().inputFiles()) == 6
+    rows = spark.range(60_000, numPartitions=6).selectExpr("xxhash64(id) AS id", f"202501 AS {TXN_MONTH}")
+
+    def assert_disjoint():
+        ranges = rows_of(table.read_located().groupBy(FILE).agg(F.min("id"), F.max("id")).drop(FILE))
+        assert len(ranges) >= 6 and all(before[1] < after[0] for before, after in pairwise(ranges))
+
+    table.append(rows)
+    assert_disjoint()
+    table.append(rows)
+    table.compact(lambda versions: versions.distinct())
+    assert_disjoint()
+
+
+@pytest.mark.parametrize("words, most_passed", [(combine.BLOOM_WORDS, 1000), (128, 3000), (1, 50_000)])
+def test_narrowing_keeps_every_wanted_row_and_shuffles_only_the_filter(spark, monkeypatch, words, most_passed):
+    monkeypatch.setattr(combine, "BLOOM_WORDS", words)
+    table = spark.range(50_000).selectExpr("string(id) AS key")
+    passed = narrowed(table, "key", spark.range(0, 50_000, 50).selectExpr("string(id) AS wanted"), "wanted")
+    assert plan_of(passed).count("hashpartitioning") == 1
+    keys = {int(row.key) for row in passed.collect()}
+    assert keys >= set(range(0, 50_000, 50)) and len(keys) <= most_passed
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_lookup_splits_a_busy_key_where_a_plain_join_does_not(spark, configure, nothing_is_small, how):
-    configure({"spark.sql.adaptive.forceOptimizeSkewedJoin": "false"})
+def test_a_lookup_splits_a_busy_key_where_a_plain_join_does_not(spark, nothing_is_small, how):
     rows = spark.range(60_000, numPartitions=6).selectExpr("string(IF(id % 3 = 0, 0, id)) AS key", "xxhash64(id) AS v")
     table = spark.range(50_000).selectExpr("string(id % 40000) AS key").groupBy("key").count()
     joins = (rows.join(table, "key", how), lookup(rows, table, "key", how))

@@ -1,25 +1,28 @@
 """Incremental runs: what they carry, what they miss, and how they recover."""
 
+import re
 from datetime import datetime, timedelta
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from py4j.protocol import Py4JJavaError
 
 from tallyhouse.functions.times import EPOCH
 from tallyhouse.jobs import refresh as jobs
 from tallyhouse.model.operational import TRANSACTION_STATUSES
-from tallyhouse.model.star import FACT_COLUMNS
+from tallyhouse.model.star import DIM_ACCOUNT_COLUMNS, FACT_COLUMNS
 from tallyhouse.operators import reconcile, star
 from tallyhouse.operators.reports import monthly_volume
 from tallyhouse.operators.versions import high_water_mark
-from tallyhouse.plans.refresh import warehouse_drift
+from tallyhouse.plans.refresh import dimension_drift, look_back_coverage, warehouse_drift
 from tallyhouse.runtime.scratch import scratch_folder
 from tallyhouse.sources.extract import Poll, PresentState
 from tallyhouse.sources.warehouse import Warehouse, current_rows, read_facts
 from tests.awkward import awkward_tables
-from tests.building import AS_OF, START, account, cashout, change, later, sound_tables, txn
+from tests.building import AS_OF, START, account, cashout, change, customer, later, sound_tables, txn
 from tests.comparing import plan_of, rows_of
 from tests.failing import Stopped, stopping_before_commit
 
@@ -117,14 +120,56 @@ def test_polling_ends_with_one_more_run(monkeypatch):
     assert len(runs) == 3
 
 
-def test_only_a_batch_known_to_be_small_is_broadcast_and_the_facts_are_the_same(make_extract, configure):
+def test_a_batch_narrows_every_related_table_and_the_facts_are_the_same(make_extract, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     extract = make_extract(**sound_tables())
     batch = extract.table("txns").where("transaction_id != 'T2'")
-    sizes = (2, star.SMALL_BATCH_ROWS + 1, None)
-    small, large, unknown = (star.facts(batch, extract.related(), size) for size in sizes)
-    assert ["Broadcast" in plan_of(facts) for facts in (small, large, unknown)] == [True, False, False]
-    assert rows_of(small) == rows_of(large) != []
+    narrow = star.batch_facts(batch, extract.related())
+    assert len(re.findall("BroadcastHashJoin.*LeftSemi", plan_of(narrow))) >= len(extract.related())
+    assert rows_of(narrow) == rows_of(star.facts(batch, extract.related())) != []
+
+
+def test_a_rebuild_from_a_failing_source_leaves_the_old_rows(spark, make_extract):
+    warehouse = new_warehouse(spark)
+    jobs.rebuild(Poll(make_extract(**sound_tables())), warehouse, AS_OF)
+    broken = make_extract(accounts=[account()], txns=[txn()])
+    # The damage to the file is made up for the test.
+    Path(broken.folder, "txns.parquet").write_bytes(b"no table" * 9)
+    with pytest.raises(Py4JJavaError):
+        jobs.rebuild(Poll(broken), warehouse, AS_OF)
+    assert [table.read().count() for table in warehouse.tables().values()] == [2, 2, 3]
+
+
+def test_dimension_drift_is_what_differs_from_a_really_refreshed_dimension(spark, make_extract):
+    accounts = [account("replayed"), account("edited"), account("latest", updated_at=later(days=1))]
+    late = [accounts[0], account("edited", status="CLOSED"), account("new")]
+    extract = make_extract(
+        customers=[customer(email=None)],
+        customer_updates=[change(1, 1, customer(email="", first_name=" Ada"))],
+        accounts=accounts,
+        account_updates=[change(n, 1, row) for n, row in enumerate(late)],
+    )
+    table = new_warehouse(spark).dim_account
+    for poll in extract.polls("accounts"):
+        jobs.refresh_accounts(poll, table)
+    source, stored = (rows.select(*DIM_ACCOUNT_COLUMNS) for rows in (extract.current("accounts"), current_rows(table)))
+
+    assert rows_of(source.subtract(stored), "account_id") == [("edited",), ("new",)]
+    assert rows_of(dimension_drift(spark, extract.folder), "id", "problem") == [("edited", "stale"), ("new", "missing")]
+
+
+def test_a_transaction_of_an_unknown_account_moves_no_mark_in_the_coverage(spark, make_extract, facts):
+    feed = [
+        change(1, 1, txn("stray", account_id="unknown", updated_at=later(days=9))),
+        change(2, 2, txn("in time", updated_at=later(days=1))),
+        change(3, 2, txn("late", updated_at=later(hours=-1))),
+    ]
+    extract = make_extract(accounts=[account()], txns=[txn()], txn_updates=feed)
+
+    coverage = look_back_coverage(spark, extract.folder).where("feed = 'txn_updates' AND look_back_hours <= 6")
+
+    assert rows_of(coverage.drop("feed")) == [(0, 3, 2, 1), (1, 3, 2, 1), (6, 3, 1, 1)]
+    assert [jobs.refresh_facts(poll, facts).rows_stored for poll in extract.polls("txns")] == [1, 0, 1]
 
 
 def test_every_filter_of_a_fact_read_is_optional(make_extract, facts):

@@ -1,5 +1,6 @@
 """Writes are visible whole or not at all, and count once."""
 
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.model.star import DIM_ACCOUNT, TXN_LOG
 from tallyhouse.operators.star import with_month
-from tallyhouse.operators.versions import as_versions
+from tallyhouse.operators.versions import as_versions, changed_since
 from tallyhouse.sources.commits import Commits
 from tallyhouse.sources.stored_table import InputPiece, StoredTable
 from tallyhouse.sources.warehouse import current_rows
@@ -46,6 +47,13 @@ def test_append_reports_counts_and_keeps_the_greatest_time(table, rows):
     assert table.read().dtypes == list(TXN_LOG.columns.items())
 
 
+def test_the_mark_may_follow_another_column(spark, tmp_path, rows):
+    table = StoredTable(spark, tmp_path, replace(TXN_LOG, changed_at="transaction_date"))
+    table.append(rows(txn("T1", transaction_date=later(days=-3))))
+    offered = rows(txn("T0", transaction_date=later(days=-3)), txn("T2", transaction_date=later(days=-2)))
+    assert rows_of(changed_since(offered, table.last_updated(), "transaction_date"), "transaction_id") == [("T2",)]
+
+
 def test_files_lie_in_their_month_and_are_sorted_by_key(table, rows):
     table.append(rows(*(txn(f"T{n}", transaction_date=later(days=n * 7 % 40)) for n in range(60, 0, -1))))
     files = list(Path(table.root).rglob("*.parquet"))
