@@ -1,4 +1,4 @@
-"""Folding the disguises of a word into one spelling: case, accents, look-alike letters and digits."""
+"""Folding the disguises of a word into one spelling: case, typeface, look-alike letters and digits."""
 
 from __future__ import annotations
 
@@ -25,7 +25,7 @@ LOOK_ALIKES = {
     "n": "ηΝ",
     "o": "оОοΟø0",
     "p": "рРρΡ",
-    "s": "ѕЅß5",
+    "s": "ѕЅ5",
     "t": "тТτΤ7",
     "u": "υμ",
     "v": "ν",
@@ -45,8 +45,10 @@ _FOLDED_BLOCKS = (range(0x3000), range(0xFB00, 0x10000), range(0x1D400, 0x1D800)
 def fold(texts: list[str]) -> list[str]:
     """Each text as its folded words, with one space before, between and after them.
 
-    Accents and invisible characters are dropped. What is neither letter nor digit separates words.
+    Accented letters stay, because they tell words apart in many languages. Loose marks and invisible
+    characters are dropped. What is neither letter nor digit separates words.
     """
+    texts = [unicodedata.normalize("NFC", text) for text in texts]
     codes = np.frombuffer("".join(f" {text} " for text in texts).encode("utf-32-le"), "<u4")
     folded = _table().take(codes)
 
@@ -78,9 +80,9 @@ def _table() -> np.ndarray:
 def _folded(character: str, latin: dict[str, str]) -> int:
     if unicodedata.category(character) in ("Mn", "Me", "Cf"):
         return _DROPPED
-    bare = "".join(part for part in unicodedata.normalize("NFKD", character) if not unicodedata.combining(part))
-    if len(bare) != 1 or character in latin:
-        bare = character
-    lower = bare.lower()[0]
-    letter = latin.get(bare) or latin.get(lower, lower)
+    plain = unicodedata.normalize("NFKC", character)
+    if len(plain) != 1 or character in latin:
+        plain = character
+    lower = plain.lower()[0]
+    letter = latin.get(plain) or latin.get(lower, lower)
     return ord(letter) if letter.isalnum() or letter in LETTER_SIGNS or unicodedata.category(letter) == "Mc" else _SPACE

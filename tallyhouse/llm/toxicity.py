@@ -43,6 +43,9 @@ STEM_LENGTHS = (4, 5, 6)
 # A candidate must be this many times as common among toxic documents as among clean ones.
 LEAST_LIFT = 10
 
+# The share of a toxic document that is still unexplained after one hit of a chosen term.
+LEFT_BY_HIT = 0.3
+
 
 @dataclass(frozen=True)
 class Lexicon:
@@ -81,13 +84,16 @@ STARTER_LEXICON = Lexicon(
 
 
 def with_toxic_density(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Add ``density``, the weight of the lexicon's hits per word, and the distinct ``terms`` that were hit."""
+    """Add ``density``, the weight of the lexicon's hits per word, and the number of hits of each of the ``terms``."""
+
+    def measure(folded: str) -> tuple:
+        hits, words = lexicon.hits(folded), folded.count(" ") - 1
+        return sum(map(lexicon.weights.get, hits)) / (words + LENGTH_SMOOTHING), sorted(Counter(hits).items())
 
     def compute(texts: pa.Array) -> list[tuple]:
-        found = ((lexicon.hits(folded), folded.count(" ") - 1) for folded in fold(decoded(texts)))
-        return [(sum(map(lexicon.weights.get, hits)) / (n + LENGTH_SMOOTHING), sorted({*hits})) for hits, n in found]
+        return [measure(folded) for folded in fold(decoded(texts))]
 
-    return with_text_fields(docs, compute, "density double, terms array<string>")
+    return with_text_fields(docs, compute, "density double, terms array<struct<term: string, hits: long>>")
 
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon = STARTER_LEXICON, labels: DataFrame | None = None) -> DataFrame:
@@ -131,19 +137,19 @@ def learn_lexicon(
     if not toxic or not clean:
         return starter
 
-    counts = sample.mapInArrow(_count_terms, "term string, toxic boolean, documents long")
+    counts = sample.mapInArrow(_count_terms, "term string, toxic boolean, n long")
     candidates = (
         counts.groupBy("term")
-        .agg(F.expr("sum(IF(toxic, documents, 0)) AS in_toxic"), F.expr("sum(IF(toxic, 0, documents)) AS in_clean"))
+        .agg(F.expr("sum(IF(toxic, n, 0)) AS in_toxic"), F.expr("sum(IF(toxic, 0, n)) AS in_clean"))
         .where(f"in_toxic > 1 AND in_toxic / {toxic} >= {LEAST_LIFT} * in_clean / {clean}")
         .orderBy(F.desc("in_toxic"), "term")
         .limit(max_candidates)
         .selectExpr("term", "in_toxic / (in_toxic + in_clean + 1) AS weight")
     )
     possible = replace(starter, weights=dict(candidates.collect()))
-    hits = with_toxic_density(sample.where("toxic"), possible).select("terms").toArrow()["terms"].to_pylist()
-    needed = {term: possible.weights[term] for term in _explaining_terms(hits, possible.weights)}
-    return replace(starter, weights={**starter.weights, **needed})
+    hits = with_toxic_density(sample.where("toxic"), possible).select("terms").distinct()
+    needed = _explaining_terms([row.terms for row in hits.collect()], possible.weights)
+    return replace(starter, weights={**starter.weights, **{term: possible.weights[term] for term in needed}})
 
 
 def _verdicts(labels: DataFrame) -> DataFrame:
@@ -152,44 +158,48 @@ def _verdicts(labels: DataFrame) -> DataFrame:
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many toxic and how many clean documents of each batch each word and stem occurs."""
+    """How often each word and stem occurs in a batch, by label. A word counts once per document."""
     for batch in batches:
         for toxic in (True, False):
-            documents: Counter[str] = Counter()
+            counts: Counter[str] = Counter()
             for texts in slices(batch["text"].filter(batch["toxic"].to_numpy(zero_copy_only=False) == toxic)):
                 for folded in fold(decoded(texts)):
-                    words = set(folded.split())
-                    documents.update(words)
-                    documents.update({f"{word[:n]}*" for n in STEM_LENGTHS for word in words if len(word) >= n})
+                    counts.update(set(folded.split()))
+            for word, count in list(counts.items()):
+                for length in STEM_LENGTHS:
+                    if len(word) >= length:
+                        counts[f"{word[:length]}*"] += count
             yield pa.record_batch(
                 {
-                    "term": pa.array(list(documents), pa.string()),
-                    "toxic": pa.repeat(toxic, len(documents)),
-                    "documents": pa.array(list(documents.values()), pa.int64()),
+                    "term": pa.array(list(counts), pa.string()),
+                    "toxic": pa.repeat(toxic, len(counts)),
+                    "n": pa.array(list(counts.values()), pa.int64()),
                 }
             )
 
 
-def _explaining_terms(terms_by_document: list[list[str]], weights: Mapping[str, float]) -> Iterator[str]:
-    """Greedily choose terms while one explains more than a single toxic document's worth.
+def _explaining_terms(hits_by_document: list[list[tuple[str, int]]], weights: Mapping[str, float]) -> Iterator[str]:
+    """Greedily choose terms while one explains more of the toxic documents than a single hit could.
 
-    Each chosen term leaves a tenth of a document unexplained. This passes over innocent words that
-    merely accompany toxic ones, such as the rare words of a toxic text that was copied often.
+    This passes over innocent words that merely accompany toxic ones, such as the rare words of a
+    toxic text that was copied often.
     """
-    documents = defaultdict(list)
-    for number, terms in enumerate(sorted(terms_by_document)):
-        for term in terms:
+    documents, explained = defaultdict(list), defaultdict(list)
+    for number, hits in enumerate(sorted(hits_by_document)):
+        for term, count in hits:
             documents[term].append(number)
-    unexplained = np.ones(len(terms_by_document))
+            explained[term].append(1 - LEFT_BY_HIT**count)
+    unexplained = np.ones(len(hits_by_document))
 
     def entry(term: str) -> tuple[float, str]:
-        return -(2 * weights[term] - 1) * unexplained[documents[term]].sum(), term
+        return -(weights[term] ** 2) * (unexplained[documents[term]] * explained[term]).sum(), term
 
     queue = sorted(map(entry, documents))
-    while queue and queue[0][0] < -1:
+    while queue and -queue[0][0] > 1 - LEFT_BY_HIT:
         # Gains only fall, so an entry that is still true is the best.
-        if (current := entry(queue[0][1])) == queue[0]:
-            unexplained[documents[current[1]]] *= 0.1
+        _, term = queue[0]
+        if (current := entry(term)) == queue[0]:
+            unexplained[documents[term]] *= 1 - np.array(explained[term])
             yield heapq.heappop(queue)[1]
         else:
             heapq.heapreplace(queue, current)

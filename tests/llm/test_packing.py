@@ -15,7 +15,7 @@ from tallyhouse.llm.tokens import WordEncoder
 from tests.comparing import plan_of
 from tests.llm.samples import corpus, odd_rows, ordered, prose
 
-FRAGMENTS = [*" \n\t\r.,!'$a1sé日\x00\x1c\x85  　", "  ", "\n\n", "'ll", "Word", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r.,!'$a1sé日\x00\x1c\x85\xa0\u2003\u3000", "  ", "\n\n", "'ll", "Word", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")

@@ -12,11 +12,17 @@ def labels_of(spark, rows):
     return with_clashes(small_frame(spark, rows, "doc_id long, toxic int"))
 
 
-@pytest.mark.parametrize("disguise", ["IDIOT!!", "1d10t", "іdіоt", "ídïøt", "id​iot", "!d!ot", "ｉｄｉｏｔ", "𝐢𝐝𝐢𝐨𝐭$$$"])
+@pytest.mark.parametrize(
+    "disguise", ["IDIOT!!", "1d10t", "іdіоt", "id\u0336iøt", "id\u200biot", "!d!ot", "ｉｄｉｏｔ", "𝐢𝐝𝐢𝐨𝐭$$$"]
+)
 def test_disguises_fold_to_the_plain_word(disguise):
     assert fold([f"you\n {disguise}, you", "", "$"]) == [" you idiot you ", " ", " "]
 
 
+def test_accents_tell_words_apart_however_they_are_encoded():
+    assert fold(["AÑO an\u0303o ano"]) == [" año año ano "]
+
+
 @pytest.mark.parametrize(
     ("text", "hits"),
     [
