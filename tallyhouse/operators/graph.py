@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.combine import lookup, stack
-from tallyhouse.runtime.scratch import materialize, materialize_counted, materialize_measured
+from tallyhouse.runtime.scratch import Succession, materialize, materialize_counted, materialize_measured
 
 # A node's outgoing links are spread over one shard for every this many.
 LINKS_PER_SHARD = 20_000
@@ -66,11 +66,11 @@ def page_rank(links: DataFrame, iterations: int = 10, damping: float = 0.85) ->
 
     shares = lookup(weighted.withColumnRenamed("source", "node"), nodes, "node")
     with _held_in_place(shares, link_count, "weight / outgoing AS share") as placed:
-        unplaced = dead_ends / node_count
+        unplaced, tables = dead_ends / node_count, Succession()
         for _ in range(iterations):
             sent = _along(placed, scores).selectExpr("target AS node", "score * share AS received")
             floor = (1 - damping + damping * unplaced) / node_count
-            scores, unplaced = materialize_measured(
+            scores, unplaced = tables.advance(
                 stack([nodes, sent])
                 .groupBy("node")
                 .agg(
@@ -116,9 +116,9 @@ def _junctions_before(nodes: DataFrame) -> DataFrame:
     circles that no link enters, and drop out.
     """
     first_step = ("IF(is_junction, node, before) AS junction", "IF(is_junction, 0L, 1L) AS steps")
-    pointers, earlier = nodes.selectExpr("node", *first_step, "is_junction AS done"), None
+    pointers, earlier, tables = nodes.selectExpr("node", *first_step, "is_junction AS done"), None, Succession()
     while True:
-        pointers, unfinished = materialize_measured(pointers, F.expr("count_if(NOT done)"))
+        pointers, unfinished = tables.advance(pointers, F.expr("count_if(NOT done)"))
         if unfinished in (0, earlier):
             return pointers.where("done").drop("done")
         further = pointers.selectExpr("node AS junction", "junction AS next", "steps AS more", "done")
@@ -134,9 +134,10 @@ def _shortest_paths(links: DataFrame, origins: DataFrame) -> DataFrame:
     known = materialize(links.groupBy("node").agg(F.ceil(F.count("*") / LINKS_PER_SHARD).alias("shards")))
     offers = origins.selectExpr("node", "struct(0L AS hops, node AS origin, TRUE AS is_new) AS best")
     with _held_in_place(lookup(links, known, "node"), link_count, "steps") as placed:
+        tables = Succession()
         while True:
             by_node = stack([known, offers]).groupBy("node")
-            known, improved = materialize_measured(
+            known, improved = tables.advance(
                 by_node.agg(F.max("shards").alias("shards"), F.min("best").alias("best")), F.count_if("best.is_new")
             )
             if not improved:

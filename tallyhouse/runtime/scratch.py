@@ -49,6 +49,25 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return materialize_measured(rows, F.count("*"))
 
 
+class Succession:
+    """The tables of a loop that only ever reads the latest. Each is removed once the next is written."""
+
+    def __init__(self) -> None:
+        self._made: list[NewFolder] = []
+
+    def advance(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+        """``materialize_measured`` in place of the table before."""
+        outer = _to_remove.set(self._made)
+        try:
+            result = materialize_measured(rows, measure)
+        finally:
+            _to_remove.reset(outer)
+            _to_remove.get([]).extend(self._made[-1:])
+        while len(self._made) > 1:
+            self._made.pop(0).remove()
+        return result
+
+
 @contextmanager
 def temporary_tables() -> Iterator[None]:
     """Remove what ``materialize`` wrote in a block or decorated function, so that long-lived jobs do not pile it up."""

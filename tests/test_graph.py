@@ -8,6 +8,7 @@ from unittest import mock
 import pytest
 
 from tallyhouse.operators import graph
+from tallyhouse.runtime import scratch
 from tallyhouse.runtime.session import small_frame
 from tests.comparing import rows_of
 
@@ -78,8 +79,8 @@ def test_reach_equals_a_breadth_first_search_with_sharded_nodes(spark, monkeypat
 
 
 def test_reach_follows_a_long_chain_in_few_steps(spark, monkeypatch):
-    write = mock.Mock(wraps=graph.materialize_measured)
-    monkeypatch.setattr(graph, "materialize_measured", write)
+    write = mock.Mock(wraps=scratch.materialize_measured)
+    monkeypatch.setattr(scratch, "materialize_measured", write)
     reached = graph.reach(links_frame(spark, pairwise(map(str, range(1001)))), small_frame(spark, "0", "node string"))
     assert rows_of(reached) == sorted((str(n), n, "0") for n in range(1001))
-    assert write.call_count < 15
+    assert 0 < write.call_count < 15

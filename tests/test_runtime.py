@@ -5,9 +5,10 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.ordered import with_row_number
-from tallyhouse.runtime.scratch import materialize, materialize_counted, scratch_folder, temporary_tables
+from tallyhouse.runtime.scratch import Succession, materialize, materialize_counted, scratch_folder, temporary_tables
 from tallyhouse.runtime.session import concurrently
 
 
@@ -38,6 +39,15 @@ def test_a_block_removes_only_the_tables_that_were_made_in_it(spark):
     assert (is_stored(before), is_stored(outer)) == (True, False)
 
 
+def test_a_loop_keeps_only_its_latest_table(spark):
+    with temporary_tables():
+        tables = Succession()
+        first, _ = tables.advance(spark.range(3), F.count("*"))
+        second, count = tables.advance(first.union(first), F.count("*"))
+        assert (is_stored(first), is_stored(second), count) == (False, True, 6)
+    assert not is_stored(second)
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_row_numbers_stay_the_same_when_all_shuffle_files_are_lost(spark):
     numbered = with_row_number(spark.range(5000).repartition(5), [], ["id"], "position")
