@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.scripts import SCRIPT_NUMBERS, Words
-from tallyhouse.llm.workers import decoded, expand, run_starts, ship_package, slices, text_bytes, with_text_fields
+from tallyhouse.llm.workers import decoded, run_starts, ship_package, slices, text_bytes, with_text_fields
 
 UNDETERMINED = "und"
 
@@ -34,6 +34,8 @@ SMOOTHING = 0.01
 # One word can speak against a candidate by at most this much, in the unit of the switching penalty.
 MAX_WORD_EVIDENCE = 5.0
 
+WORDS_PER_CURSOR = 250
+
 _RESULT = "lang_pred string, score double, spans array<struct<start: long, end: long, lang: string>>"
 
 
@@ -93,32 +95,36 @@ def with_language(docs: DataFrame, model: LanguageModel, switch_penalty: float =
 def best_paths(scores: np.ndarray, lengths: np.ndarray, switch_penalty: float) -> np.ndarray:
     """The Viterbi label of each word, for consecutive texts of the given numbers of words.
 
-    All texts advance together, one word per step. They are ordered longest first, so that those
-    still running are always the leading ones.
+    The texts form one sequence, in which switching is free where a text begins. Many cursors advance
+    through it together, each from a guess. A cursor runs on into the stretch of the next, and corrects
+    it until both agree, so the result is exact and a long text takes no more steps than a short one.
+    See Maleki and others, "Parallelizing dynamic programming through rank convergence" (2014).
     """
-    longest_first = np.argsort(-lengths, kind="stable")
-    running = np.searchsorted(-lengths[longest_first], -np.arange(lengths.max()))
-    step, lane = expand(running)
-    word = (np.cumsum(lengths) - lengths)[longest_first][lane] + step
-    starts = (np.cumsum(running) - running).tolist()
-    moves = [
-        (slice(before, before + count), slice(after, after + count))
-        for before, after, count in zip(starts, starts[1:], running[1:].tolist())
-    ]
-
-    totals = scores.take(word, axis=1)
-    for before, after in moves:
-        so_far = totals[:, before]
-        totals[:, after] += np.maximum(so_far - so_far.max(axis=0), -switch_penalty)
-
-    path = totals.argmax(axis=0)
-    worth_staying = totals >= totals.max(axis=0) - switch_penalty
-    columns = np.arange(len(word))
-    for before, after in reversed(moves):
-        np.copyto(path[before], path[after], where=worth_staying[path[after], columns[before]])
-    labels = np.empty_like(path)
-    labels[word] = path
-    return labels
+    size = scores.shape[1]
+    switch = np.full(size + 1, -switch_penalty, scores.dtype)
+    switch[np.cumsum([0, *lengths])] = 0
+
+    # Column n + 1 has the best totals up to word n, relative to their maximum.
+    totals = np.full((len(scores), size + 1), np.nan, scores.dtype)
+    at = np.arange(0, size, WORDS_PER_CURSOR)
+    while len(at):
+        reached = np.fmax(totals.take(at, axis=1), switch[at]) + scores.take(at, axis=1)
+        reached -= reached.max(axis=0)
+        at += 1
+        changed = (reached != totals.take(at, axis=1)).any(axis=0)
+        totals[:, at] = reached
+        at = at[changed & (at < size)]
+
+    leader, labels = totals[:, 1:].argmax(axis=0), np.full(size + 1, -1)
+    at = np.arange(size - 1, -1, -WORDS_PER_CURSOR)
+    while len(at):
+        following = labels[at + 1]
+        stays = (following >= 0) & (totals[following, at + 1] > switch[at + 1])
+        chosen = np.where(stays, following, leader[at])
+        changed = chosen != labels[at]
+        labels[at] = chosen
+        at = at[changed & (at > 0)] - 1
+    return labels[:size]
 
 
 def _trigram_slots(letters: np.ndarray) -> np.ndarray:

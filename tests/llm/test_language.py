@@ -5,6 +5,7 @@ from itertools import product
 import numpy as np
 import pytest
 
+from tallyhouse.llm import language
 from tallyhouse.llm.language import best_paths, fit_languages, with_language
 from tests.llm.samples import corpus, odd_rows, prose, rows_of
 
@@ -23,7 +24,8 @@ def identify(spark, model, text):
 
 
 @pytest.mark.parametrize("seed", range(20))
-def test_paths_are_as_good_as_the_best_of_all_labellings(seed):
+def test_paths_are_as_good_as_the_best_of_all_labellings(monkeypatch, seed):
+    monkeypatch.setattr(language, "WORDS_PER_CURSOR", 1 + seed % 5)
     chance = np.random.default_rng(seed)
     lengths = np.append(chance.integers(0, 7, 5), 1)
     scores = -4 * chance.random((3, lengths.sum()))
