@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from tallyhouse.llm.corpus import doc_key
 from tallyhouse.llm.workers import text_bytes
 from tallyhouse.operators.combine import lookup
 from tallyhouse.runtime.files import Folder
-from tallyhouse.runtime.scratch import materialize
+from tallyhouse.runtime.scratch import materialize, scratch_folder
 
 _BUCKETS_FILE = "_buckets"
 
@@ -40,6 +41,10 @@ class DigestIndex:
         )
         spark.catalog.refreshTable(self.table)
 
+    def close(self) -> None:
+        """Take the table's name out of the catalog. Its files and all earlier results stay as they are."""
+        self._spark.sql(f"DROP TABLE IF EXISTS {self.table}")
+
     def entries(self) -> DataFrame:
         """One row of ``digest`` and ``keep_id`` per distinct text."""
         return self._spark.table(self.table)
@@ -74,6 +79,13 @@ class DigestIndex:
         )
 
 
+def deduplicate(docs: DataFrame, installments: int = 2) -> DataFrame:
+    """``DigestIndex.add`` for a corpus by itself, with a new index that lasts as long as the application."""
+    spark = docs.sparkSession
+    with closing(DigestIndex(spark, scratch_folder(spark, "digests"))) as index:
+        return index.add(docs, installments)
+
+
 def _largest_ids_first(rows: DataFrame, parts: int) -> list[DataFrame]:
     """All rows in ranges of ``doc_id`` of about equal size, falling. Null ids come last."""
     if parts < 1:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import in_fold, read_table
-from tallyhouse.llm.digest_index import DigestIndex
+from tallyhouse.llm.digest_index import deduplicate
 from tallyhouse.llm.language import fit_languages, with_language
 from tallyhouse.llm.license_texts import BASE_PHRASES
 from tallyhouse.llm.licenses import with_licenses
@@ -20,7 +20,6 @@ from tallyhouse.llm.repeats import remove_repeats
 from tallyhouse.llm.simhash import near_duplicates
 from tallyhouse.llm.toxicity import learn_lexicon, score_toxicity
 from tallyhouse.operators.ordered import with_row_number
-from tallyhouse.runtime.scratch import scratch_folder
 
 TOKENIZER_NAME = "byte_bpe_50k.json"
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -113,8 +112,7 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Load the documents into a new digest index, and say which one stays for each text."""
-    index = DigestIndex(spark, scratch_folder(spark, "digests"))
-    return index.add(read_table(spark, folder, "documents"), installments=2).drop("doc_key")
+    return deduplicate(read_table(spark, folder, "documents")).drop("doc_key")
 
 
 EXACT_DUPLICATES_SQL = """

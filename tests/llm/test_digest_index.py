@@ -27,7 +27,7 @@ def test_the_largest_id_of_equal_texts_stays(spark, tmp_path, installments):
 def test_a_reopened_index_knows_earlier_texts_and_a_load_can_be_repeated(spark, tmp_path):
     first = DigestIndex(spark, str(tmp_path), buckets=3)
     first.add(corpus(spark, [(1, "old"), (2, "older")]))
-    spark.sql(f"DROP TABLE {first.table}")
+    first.close()
 
     index = DigestIndex(spark, str(tmp_path))
     for _ in range(2):
