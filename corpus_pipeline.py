@@ -10,29 +10,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.jobs.reporting import export
 from tallyhouse.llm.corpus import read_table, select_documents
-from tallyhouse.llm.digest_index import DigestIndex
+from tallyhouse.llm.digest_index import deduplicate
 from tallyhouse.llm.language import fit_languages, with_language
 from tallyhouse.llm.mixing import mix, with_size_and_quality
 from tallyhouse.llm.packing import pack
 from tallyhouse.llm.queries import source_weights, tokenizer_file
 from tallyhouse.llm.simhash import near_duplicates
-from tallyhouse.runtime.scratch import materialize, scratch_folder
+from tallyhouse.runtime.scratch import scratch_folder, temporary_tables
 
 # Low enough for prose that quotes passages in two other languages.
 LEAST_LANGUAGE_SCORE = 0.4
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters, or in which none of the languages learned from ``lang`` prevails."""
-    identified = with_language(docs.select("text", F.struct("*").alias("row")), fit_languages(docs))
+    """Drop documents without letters, or in which none of the languages learned from ``lang`` prevails.
+
+    If no language can be learned, only those without letters go.
+    """
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    identified = with_language(docs.select("text", F.struct("*").alias("row")), model)
     return identified.where(F.col("score") >= LEAST_LANGUAGE_SCORE).select("row.*")
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of equal texts, keep the one with the largest id."""
-    verdicts = DigestIndex(spark, scratch_folder(spark, "digests")).add(docs)
-    return select_documents(docs, verdicts.where("kept"))
+    return select_documents(docs, deduplicate(docs).where("kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,9 +68,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` in ``sf_dir``, with Parquet in the shared folder between them."""
+    """Apply all stages to the ``documents`` in ``sf_dir``. Each result is written to the shared folder."""
     docs = read_table(spark, sf_dir, "documents")
-    *earlier, last = (stage for _, stage in STAGES)
-    for stage in earlier:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return last(spark, docs, sf_dir)
+    for name, stage in STAGES:
+        with temporary_tables():
+            docs = export(stage(spark, docs, sf_dir), scratch_folder(spark, name))
+    return docs
