@@ -31,6 +31,11 @@ def test_a_filter_drops_only_what_it_should(spark, name, dropped):
     assert sorted(row.doc_id for row in (Counter(docs.collect()) - Counter(kept.collect())).elements()) == dropped
 
 
+def test_without_language_labels_only_documents_without_letters_go(spark):
+    docs = corpus(spark, [(1, "words", None, "a"), (2, "12", None, "a"), (3, None, None, "a")], COLUMNS)
+    assert [row.doc_id for row in corpus_pipeline.keep_known_languages(spark, docs, "").collect()] == [1]
+
+
 def test_mixing_repeats_scarce_sources_and_thins_the_others(spark):
     rows = [(number, "two words", None, None) for number in range(58)] + [(None, "two words", None, "scarce")] * 2
     docs = corpus(spark, [*rows, (99, None, None, "wordless")], COLUMNS)
