@@ -55,7 +55,10 @@ def facts(txns: DataFrame, related: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def batch_facts(batch: DataFrame, related: Mapping[str, DataFrame]) -> DataFrame:
-    """``facts`` of a batch of any size. Of the related tables, hardly more than the batch needs is shuffled."""
+    """``facts`` of a batch of any size. Of the related tables, hardly more than the batch needs is shuffled.
+
+    The batch is read more than once, and must give the same rows each time.
+    """
     needed = {name: narrowed(related[name], TABLES[name].key, batch, link) for name, link in FACT_LINKS.items()}
     return facts(batch, needed)
 
