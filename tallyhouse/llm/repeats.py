@@ -39,6 +39,9 @@ INDEX_BYTES = 256 << 10
 
 FIRST_ANCHOR_LENGTH = 32
 
+# When homes are split into parts, a shorter passage counts as this many bytes.
+SHORT_PASSAGE_COST = 600
+
 _PLACE = ["rank", "variant", "start"]
 _PASSAGE = "rank long, variant long, start long, length long, text binary"
 _CLAIM = np.dtype([("anchor", "<u8"), ("home", "<i4")])
@@ -113,7 +116,10 @@ class _Sweep:
 
     def compare(self, passages: DataFrame) -> DataFrame:
         """The repeated ranges, with null ``text``, and the passages that crowded homes leave undecided."""
-        sizes = passages.groupBy("home").agg(F.ceil(F.sum("length") / self.part_bytes).alias("parts"))
+        # Whole-window anchors need parts that hold every window of their home, however short the passages are.
+        least_cost = SHORT_PASSAGE_COST if self.anchor_length < self.window else 0
+        cost = F.sum(F.greatest("length", F.lit(least_cost)))
+        sizes = passages.groupBy("home").agg(F.ceil(cost / self.part_bytes).alias("parts"))
         placed = lookup(passages, materialize(sizes.where("parts > 1")), "home", "left").select(
             *_PLACE,
             "text",
