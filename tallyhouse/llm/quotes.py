@@ -14,7 +14,7 @@ from tallyhouse.operators.ordered import with_row_number
 from tallyhouse.runtime.scratch import materialize
 
 _QUOTE_MARKS = r"^[ \t>]*> ?"
-_ATTRIBUTION = r"(?dm)^[^\n]*\b(?:wrote|writes|said):[ \t\r]*\n(?=\s*>)"
+_ATTRIBUTION = r"(?dm)^[^\n]*+(?<=(?:wrote|writes|said): ?\r?)\n(?=\s*>)"
 _SENTENCE_BREAK = r"[.!?]+\s|[。！？]|\n\s*\n"
 _NOT_WORD = r"[^\p{L}\p{N}]+"
 _BLANK_EDGES = r"\A\s*\n|(?<!\s)\s++\z"
@@ -39,20 +39,25 @@ def link_quotes(messages: DataFrame) -> DataFrame:
     descends from it, and ``reply_to`` is its parent's position. There are also its ``depth``, the
     evidence that it is ``linked_by``, and its deepest level of quotation, ``quote_levels``.
 
-    Repeated rows are one message. Equal turns are ordered by role and text, and null turns come last.
+    Repeated rows are one message. Equal turns are ordered by role and a hash, and null turns come last.
     The null ``conv_id`` is a conversation like any other. A null text becomes empty, as does a message
     that only quotes. Other columns play no role, and an empty table gives an empty result.
     """
-    distinct = messages.select("conv_id", "turn", "role", F.coalesce("text", F.lit("")).alias("text")).distinct()
-    numbered = with_row_number(distinct, ["conv_id"], [F.asc_nulls_last("turn"), "role", "text"], "message")
-    parsed = materialize(_parse(numbered.withColumn("thread", F.to_json(F.array("conv_id")))))
-    replies = materialize(_parents(parsed))
+    parsed = materialize(_parse(messages))
+    # Only keys are sorted. What is left of the text is shuffled once, at the end.
+    keys = parsed.select("thread", "turn", "role", "key").distinct()
+    numbers = with_row_number(keys, ["thread"], [F.asc_nulls_last("turn"), "role", "key"], "message")
+    numbers = materialize(numbers.select("key", *_MESSAGE))
+    passages = parsed.select("key", "passages").dropDuplicates(["key"]).join(numbers, "key")
+    replies = materialize(_parents(numbers, _citations(passages)))
     places = materialize(depth_first(replies))
 
     parent_places = places.selectExpr("thread", "message AS parent", "position AS reply_to")
     linked = lookup(replies.join(places, _MESSAGE), parent_places, ["thread", "parent"], "left")
-    return parsed.join(linked, _MESSAGE).select(
-        "conv_id", "position", "turn", "role", "text", "reply_to", "depth", "linked_by", "quote_levels"
+    return (
+        parsed.dropDuplicates(["key"])
+        .join(linked, "key")
+        .select("conv_id", "position", "turn", "role", "text", "reply_to", "depth", "linked_by", "quote_levels")
     )
 
 
@@ -63,7 +68,10 @@ def chat_markup(role: Column | str = "role", text: Column | str = "text") -> Col
 
 
 def _parse(messages: DataFrame) -> DataFrame:
-    """Replace ``text`` by its unquoted lines, and add the hashed ``passages`` of every level."""
+    """Replace ``text`` by its unquoted lines, and add the hashed ``passages`` of every level.
+
+    ``thread`` stands for the conversation and ``key`` for the message. Neither is ever null.
+    """
 
     def parse_line(line: Column) -> Column:
         level = F.regexp_count(F.regexp_extract(line, _QUOTE_MARKS, 0), F.lit(">"))
@@ -73,11 +81,14 @@ def _parse(messages: DataFrame) -> DataFrame:
     own_text = F.array_join(F.filter("lines", lambda line: line.level == 0).body, "\n")
     quote_levels = F.array_max("lines.level")
     parsed = {
+        "thread": F.to_json(F.array("conv_id")),
+        "key": F.struct("conv_id", "turn", F.xxhash64("role", "text")).cast("string"),
         "text": F.when(quote_levels > 0, F.regexp_replace(own_text, _BLANK_EDGES, "")).otherwise(F.col("text")),
         "quote_levels": quote_levels,
         "passages": F.flatten(F.transform(F.array_distinct("lines.level"), _passages)),
     }
-    return messages.withColumn("lines", lines).withColumns(parsed).drop("lines")
+    rows = messages.select("conv_id", "turn", "role", F.coalesce("text", F.lit("")).alias("text"))
+    return rows.withColumn("lines", lines).withColumns(parsed).drop("lines")
 
 
 def _passages(level: Column) -> Column:
@@ -85,14 +96,17 @@ def _passages(level: Column) -> Column:
     lines = F.transform("lines", lambda line: F.when(line.level == level, line.body).otherwise(""))
     sentences = F.split(F.array_join(lines, "\n"), _SENTENCE_BREAK)
     open_lines = F.filter(lines, lambda line: ~F.substring(line, -1, 1).isin("", ".", "!", "?"))
-    parts = F.concat(sentences, open_lines)
-    normalised = F.transform(parts, lambda part: F.lower(F.regexp_replace(part, _NOT_WORD, "")))
     return F.transform(
-        F.array_remove(normalised, ""),
+        F.array_remove(F.transform(F.concat(sentences, open_lines), _normalised), ""),
         lambda part: F.struct(level.alias("level"), F.xxhash64(part).alias("hash"), F.length(part).alias("letters")),
     )
 
 
+def _normalised(passage: Column) -> Column:
+    """Only the letters and digits, in lower case. Spaces go first, which spares the pattern most of its matches."""
+    return F.lower(F.regexp_replace(F.replace(passage, F.lit(" ")), _NOT_WORD, ""))
+
+
 def _citations(parsed: DataFrame) -> DataFrame:
     """The message that each level of quotation in each message has ``cited``."""
     passages = parsed.select(*_MESSAGE, F.inline("passages"))
@@ -107,16 +121,17 @@ def _citations(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _parents(parsed: DataFrame) -> DataFrame:
+def _parents(numbers: DataFrame, citations: DataFrame) -> DataFrame:
     """Each message's ``parent`` and what it is ``linked_by``. Both are null for the first message."""
     inwards = Window.partitionBy(*_MESSAGE).orderBy("level")
-    by_quote = _citations(parsed).withColumn("quoter", F.lag("cited").over(inwards))
+    by_quote = citations.withColumn("quoter", F.lag("cited").over(inwards))
     claims = [
-        parsed.selectExpr(*_MESSAGE, "0 AS strength", "nullif(message - 1, 0) AS parent"),
+        numbers.selectExpr(*_MESSAGE, "key", "0 AS strength", "nullif(message - 1, 0) AS parent"),
         by_quote.selectExpr(
             "thread", "coalesce(quoter, message) AS message", "IF(quoter IS NULL, 2, 1) AS strength", "cited AS parent"
         ).where("parent < message"),
     ]
-    best = stack(claims).groupBy(*_MESSAGE).agg(F.max(F.struct("strength", "parent")).alias("best"))
+    strongest = F.max(F.struct("strength", "parent")).alias("best")
+    best = stack(claims).groupBy(*_MESSAGE).agg(strongest, F.max("key").alias("key"))
     evidence = F.when(F.col("best.parent").isNotNull(), F.get(F.lit(list(_EVIDENCE)), "best.strength"))
-    return best.select(*_MESSAGE, "best.parent", evidence.alias("linked_by"))
+    return best.select(*_MESSAGE, "key", "best.parent", evidence.alias("linked_by"))
