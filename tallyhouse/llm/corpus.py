@@ -31,6 +31,7 @@ def select_documents(docs: DataFrame, chosen: DataFrame, copies: Column | None =
     """
     key, times = unused_name(), unused_name()
     copies = F.max(F.lit(1)) if copies is None else copies
-    wanted = chosen.groupBy(F.col("doc_key").alias(key)).agg(copies.cast("int").alias(times))
-    distinct = docs.withColumn(key, doc_key()).dropDuplicates([key])
+    # As text, the key has exactly one type on both sides, so that one shuffle serves the grouping and the join.
+    wanted = chosen.groupBy(F.col("doc_key").cast("string").alias(key)).agg(copies.cast("int").alias(times))
+    distinct = docs.withColumn(key, doc_key().cast("string")).dropDuplicates([key])
     return distinct.join(wanted, key).withColumn(times, F.explode(F.array_repeat(F.lit(0), times))).drop(key, times)
