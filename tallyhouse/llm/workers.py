@@ -19,7 +19,7 @@ from tallyhouse.runtime.files import Folder
 from tallyhouse.runtime.scratch import scratch_folder
 
 # Working arrays are many times as large as their text, so Spark's batches are handled in slices.
-SLICE_BYTES = 3 << 20
+SLICE_BYTES = 1 << 20
 
 _PACKAGE = Path(__file__).resolve().parents[1]
 _supplied_applications: set[str] = set()
