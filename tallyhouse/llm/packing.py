@@ -22,7 +22,7 @@ from tallyhouse.runtime.scratch import materialize
 
 ID_TYPE = np.dtype("<u4")
 
-_ENCODED_AT_ONCE = 8 << 20
+_ENCODED_AT_ONCE = 4 << 20
 _TOKENIZED = "doc_id long, part int, place long, doc_tokens long, ids binary"
 _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
@@ -79,6 +79,7 @@ def _tokenize(batches: Iterator[pa.RecordBatch], definition: str, end_id: int) -
         done = 0
         for texts in slices(batch["text"], _ENCODED_AT_ONCE):
             ids, offsets = encoder_for(definition).encode(texts)
+            pa.default_memory_pool().release_unused()
             ids = np.insert(ids.astype(ID_TYPE, copy=False), offsets[1:], end_id)
             offsets = offsets + np.arange(len(offsets))
             yield pa.record_batch(
