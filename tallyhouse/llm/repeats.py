@@ -34,14 +34,12 @@ from tallyhouse.runtime.scratch import materialize, materialize_measured
 # Units of work. Consecutive chunks and passages overlap, so every window lies in exactly one of each.
 CHUNK_WINDOWS = 16_384
 PASSAGE_WINDOWS = 900
+PART_PASSAGES = 250
 BLOCK_BYTES = 4 << 20
 INDEX_BYTES = 256 << 10
 
 FIRST_ANCHOR_LENGTH = 32
 
-# When homes are split into parts, a shorter passage counts as this many bytes.
-SHORT_PASSAGE_COST = 600
-
 _PLACE = ["rank", "variant", "start"]
 _PASSAGE = "rank long, variant long, start long, length long, text binary"
 _CLAIM = np.dtype([("anchor", "<u8"), ("home", "<i4")])
@@ -94,9 +92,12 @@ class _Sweep:
         return min(self.window, FIRST_ANCHOR_LENGTH << self.number)
 
     @property
-    def part_bytes(self) -> int:
-        """Four times what a part can leave unmarked once anchors are whole windows, so that sweeps come to an end."""
-        return 4 * PASSAGE_WINDOWS * self.window
+    def parts(self) -> Column:
+        """Into how many parts the passages of a home are split."""
+        if self.anchor_length < self.window:
+            return F.ceil(F.count("*") / PART_PASSAGES)
+        # Anchors can grow no further. A part now holds four times what it can leave unmarked, so the sweeps end.
+        return F.ceil(F.sum("length") / (4 * PASSAGE_WINDOWS * self.window))
 
     def route(self, passages: DataFrame, size: int) -> DataFrame:
         """The parts of the passages whose anchors occur more than once, each with its ``home``.
@@ -116,10 +117,7 @@ class _Sweep:
 
     def compare(self, passages: DataFrame) -> DataFrame:
         """The repeated ranges, with null ``text``, and the passages that crowded homes leave undecided."""
-        # Whole-window anchors need parts that hold every window of their home, however short the passages are.
-        least_cost = SHORT_PASSAGE_COST if self.anchor_length < self.window else 0
-        cost = F.sum(F.greatest("length", F.lit(least_cost)))
-        sizes = passages.groupBy("home").agg(F.ceil(cost / self.part_bytes).alias("parts"))
+        sizes = passages.groupBy("home").agg(self.parts.alias("parts"))
         placed = lookup(passages, materialize(sizes.where("parts > 1")), "home", "left").select(
             *_PLACE,
             "text",

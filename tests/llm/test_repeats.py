@@ -3,6 +3,7 @@
 import os
 import random
 import re
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -77,8 +78,8 @@ def test_removal_matches_a_plain_search(spark, many_partitions, length):
 
 
 def test_a_crowded_home_is_compared_in_parts_with_the_same_result(spark, many_partitions, monkeypatch):
-    sweeps = []
-    monkeypatch.setattr(repeats._Sweep, "part_bytes", property(lambda sweep: sweeps.append(sweep) or 40_000))
+    end_of_sweep = mock.Mock(wraps=repeats.materialize_measured)
+    monkeypatch.setattr(repeats, "materialize_measured", end_of_sweep)
     chance, words = random.Random(3), prose(3, 60).split()
     rows = [
         (doc_id, " ".join(word if chance.random() > 0.03 else chance.choice("xyz") for word in words))
@@ -87,7 +88,7 @@ def test_a_crowded_home_is_compared_in_parts_with_the_same_result(spark, many_pa
     rows += [(2000 + seed, f"{prose(seed, 4)}{prose(4, 30)[:97]}{prose(seed + 5000, 4)}") for seed in range(1000)]
 
     assert removal(spark, rows, 100) == plain_removal(rows, 100)
-    assert len(sweeps) > 2
+    assert end_of_sweep.call_count > 2
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "short"), (2, None)], [(1, prose(1, 100))]])
