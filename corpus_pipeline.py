@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.jobs.reporting import export
-from tallyhouse.llm.corpus import read_table, select_documents
+from tallyhouse.llm.corpus import read_table, repeat_documents, select_documents
 from tallyhouse.llm.digest_index import deduplicate
 from tallyhouse.llm.language import fit_languages, with_language
 from tallyhouse.llm.mixing import mix, with_size_and_quality
@@ -50,7 +50,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document as many rows as the standard mix takes copies of it, from none to three."""
     plan = mix(with_size_and_quality(docs), source_weights(docs), max_epochs=3)
-    return select_documents(docs, plan, copies=F.sum("copies"))
+    return repeat_documents(docs, plan)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

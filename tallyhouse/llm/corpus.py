@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.workers import text_bytes, unused_name
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One Parquet table of the corpus in ``folder``."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def text_bytes() -> Column:
+    """The ``text`` column in UTF-8, empty where it is null."""
+    return F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
+
+
 def in_fold(fold: int, folds: int) -> Column:
     """Whether ``doc_id`` falls into one of several folds that never change. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
@@ -23,15 +26,29 @@ def doc_key() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text_bytes()).alias("text_hash"))
 
 
-def select_documents(docs: DataFrame, chosen: DataFrame, copies: Column | None = None) -> DataFrame:
+def select_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_key`` is in ``chosen``, with their columns unchanged.
 
-    Rows with equal id and text are one document. It appears once, or as often as ``copies``, an
-    aggregate over its rows in ``chosen``, says.
+    Rows with equal id and text are one document, which appears once. If their other columns differ,
+    those that come first when written as text stay.
     """
-    key, times = unused_name(), unused_name()
-    copies = F.max(F.lit(1)) if copies is None else copies
+    return _decided(docs, chosen.select("doc_key", F.lit(1).alias("copies"))).select("row.*")
+
+
+def repeat_documents(docs: DataFrame, plan: DataFrame) -> DataFrame:
+    """``select_documents``, with each document as often as its ``copies`` in ``plan`` add up to.
+
+    Each partition is put in an order that looks random. Copies that stayed side by side would be
+    packed into the same training sequence.
+    """
+    copies = _decided(docs, plan).selectExpr("key", "row", "posexplode(array_repeat(0, int(copies)))")
+    return copies.sortWithinPartitions(F.xxhash64("key", "pos")).select("row.*")
+
+
+def _decided(docs: DataFrame, plan: DataFrame) -> DataFrame:
+    """The ``key``, ``row`` and total ``copies`` of each document in the plan."""
     # As text, the key has exactly one type on both sides, so that one shuffle serves the grouping and the join.
-    wanted = chosen.groupBy(F.col("doc_key").cast("string").alias(key)).agg(copies.cast("int").alias(times))
-    distinct = docs.withColumn(key, doc_key().cast("string")).dropDuplicates([key])
-    return distinct.join(wanted, key).withColumn(times, F.explode(F.array_repeat(F.lit(0), times))).drop(key, times)
+    wanted = plan.groupBy(F.col("doc_key").cast("string").alias("key")).agg(F.sum("copies").alias("copies"))
+    rows = docs.select(doc_key().cast("string").alias("key"), F.struct("*").alias("row"))
+    first = F.min_by("row", F.col("row").dropFields("text").cast("string"))
+    return rows.groupBy("key").agg(first.alias("row")).join(wanted, "key")

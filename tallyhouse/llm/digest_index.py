@@ -8,8 +8,7 @@ from contextlib import closing
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import doc_key
-from tallyhouse.llm.workers import text_bytes
+from tallyhouse.llm.corpus import doc_key, text_bytes
 from tallyhouse.operators.combine import lookup
 from tallyhouse.runtime.files import Folder
 from tallyhouse.runtime.scratch import materialize, scratch_folder

@@ -17,8 +17,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.corpus import text_bytes
 from tallyhouse.llm.scripts import SCRIPT_NUMBERS, Words
-from tallyhouse.llm.workers import decoded, run_starts, ship_package, slices, text_bytes, with_text_fields
+from tallyhouse.llm.workers import decoded, run_starts, ship_package, slices, with_text_fields
 
 UNDETERMINED = "und"
 

@@ -16,8 +16,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.corpus import text_bytes
 from tallyhouse.llm.tokens import check_definition, encoder_for
-from tallyhouse.llm.workers import expand, flatten, ship_package, slices, text_bytes, unflatten
+from tallyhouse.llm.workers import expand, flatten, ship_package, slices, unflatten
 from tallyhouse.runtime.scratch import materialize
 
 ID_TYPE = np.dtype("<u4")

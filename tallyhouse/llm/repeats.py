@@ -25,9 +25,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.corpus import text_bytes
 from tallyhouse.llm.passages import Passages, split_ranges, true_ranges
 from tallyhouse.llm.run_index import repeated_starts, to_symbols
-from tallyhouse.llm.workers import flatten, run_starts, ship_package, text_bytes, unflatten
+from tallyhouse.llm.workers import flatten, run_starts, ship_package, unflatten
 from tallyhouse.operators.combine import lookup, stack
 from tallyhouse.runtime.scratch import materialize, materialize_measured
 

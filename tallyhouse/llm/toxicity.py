@@ -14,9 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.corpus import text_bytes
 from tallyhouse.llm.folding import fold
 from tallyhouse.llm.thresholds import best_threshold
-from tallyhouse.llm.workers import decoded, ship_package, slices, text_bytes, with_text_fields
+from tallyhouse.llm.workers import decoded, ship_package, slices, with_text_fields
 from tallyhouse.operators.combine import stack
 from tallyhouse.runtime.scratch import materialize, materialize_measured, temporary_tables
 

@@ -10,11 +10,12 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from tallyhouse.llm.corpus import text_bytes
 from tallyhouse.runtime.files import Folder
 from tallyhouse.runtime.scratch import scratch_folder
 
@@ -40,16 +41,6 @@ def ship_package(spark: SparkSession) -> None:
     _supplied_applications.add(context.applicationId)
 
 
-def text_bytes() -> Column:
-    """The ``text`` column in UTF-8, empty where it is null."""
-    return F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
-
-
-def unused_name() -> str:
-    """A name for a working column that no input has."""
-    return f"_{uuid.uuid4().hex}"
-
-
 def with_text_fields(docs: DataFrame, compute: Callable[[pa.Array], list[tuple]], schema: str) -> DataFrame:
     """Add the columns of ``schema``. ``compute`` gives one tuple of them for each of some UTF-8 texts."""
     ship_package(docs.sparkSession)
@@ -61,7 +52,7 @@ def with_text_fields(docs: DataFrame, compute: Callable[[pa.Array], list[tuple]]
 
     # Spark would evaluate a deterministic function a second time for a filter on its result.
     once = F.arrow_udf(text_fields, fields).asNondeterministic()
-    packed = unused_name()
+    packed = f"_{uuid.uuid4().hex}"
     unpacked = {name: F.col(packed)[name] for name in fields.names}
     return docs.withColumn(packed, once(text_bytes())).withColumns(unpacked).drop(packed)
 

@@ -1,6 +1,7 @@
 """Each stage of the pipeline on odd rows, and all of them on the sample corpus."""
 
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -46,6 +47,25 @@ def test_mixing_repeats_scarce_sources_and_thins_the_others(spark):
     assert Counter(row.source for row in mixed.collect()) == {"scarce": 6, None: 54}
 
 
+def test_copies_of_a_document_are_not_left_side_by_side(spark):
+    rows = [(number, "two words", None, "a" if number < 200 else "b") for number in range(1000)]
+
+    ids = [row.doc_id for row in corpus_pipeline.mix_sources(spark, corpus(spark, rows, COLUMNS), "").collect()]
+
+    assert ids.count(0) == 3
+    assert sum(left == right for left, right in pairwise(ids)) < 20
+
+
+@pytest.mark.parametrize("sources", ["abc", "cab"])
+def test_of_rows_with_equal_id_and_text_always_the_same_one_stays(spark, sources):
+    docs = corpus(spark, [(1, "same", "en", source) for source in sources], COLUMNS)
+    docs = docs.withColumns({"row": F.create_map("lang", "source"), "key": F.lit(0), "pos": F.lit(0)})
+
+    kept = corpus_pipeline.drop_exact_duplicates(spark, docs, "")
+
+    assert kept.collect() == docs.where("source = 'a'").collect()
+
+
 def test_packing_takes_every_row(spark):
     pieces = corpus_pipeline.pack_sequences(spark, corpus(spark, ROWS, COLUMNS), "")
     assert pieces.where("start = 0").count() == len(ROWS)
