@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import text_bytes
 from tallyhouse.llm.scripts import SCRIPT_NUMBERS, Words
-from tallyhouse.llm.workers import decoded, run_starts, ship_package, slices, with_text_fields
+from tallyhouse.llm.workers import SLICE_BYTES, decoded, run_starts, ship_package, slices, with_text_fields
 
 UNDETERMINED = "und"
 
@@ -37,6 +37,9 @@ MAX_WORD_EVIDENCE = 5.0
 
 WORDS_PER_CURSOR = 250
 
+# Every word gets a score per language, so a model with more languages than this takes smaller slices of text.
+LANGUAGES_PER_SLICE = 8
+
 _RESULT = "lang_pred string, score double, spans array<struct<start: long, end: long, lang: string>>"
 
 
@@ -61,10 +64,15 @@ class LanguageModel:
         return np.maximum(scores - (scores + barred).max(axis=0), -MAX_WORD_EVIDENCE) + barred
 
 
-def fit_languages(docs: DataFrame) -> LanguageModel:
-    """Count trigrams and scripts over all documents whose ``lang`` is not null. Repeated rows count again."""
+def fit_languages(docs: DataFrame, max_languages: int = 256) -> LanguageModel:
+    """Count trigrams and scripts over all documents whose ``lang`` is not null. Repeated rows count again.
+
+    The model goes to every executor, so more than ``max_languages`` distinct labels are refused.
+    """
     ship_package(docs.sparkSession)
     labelled = docs.select(F.col("lang").cast("string"), text_bytes().alias("text")).where("lang IS NOT NULL")
+    if (found := labelled.select("lang").distinct().count()) > max_languages:
+        raise ValueError(f"There are {found} language labels, at a megabyte each. Merge some, or raise max_languages")
     counted = labelled.mapInArrow(_count, "lang string, slot long, n long")
     totals = counted.groupBy("lang", "slot").agg(F.sum("n").alias("n")).toArrow()
 
@@ -90,7 +98,8 @@ def with_language(docs: DataFrame, model: LanguageModel, switch_penalty: float =
     A text that is null or has no letter is ``und``, with score 0 and no spans. So is every text if
     the model knows no language.
     """
-    return with_text_fields(docs, partial(_identify, model=model, switch_penalty=switch_penalty), _RESULT)
+    slice_bytes = SLICE_BYTES * LANGUAGES_PER_SLICE // max(len(model.languages), LANGUAGES_PER_SLICE)
+    return with_text_fields(docs, partial(_identify, model=model, switch_penalty=switch_penalty), _RESULT, slice_bytes)
 
 
 def best_paths(scores: np.ndarray, lengths: np.ndarray, switch_penalty: float) -> np.ndarray:

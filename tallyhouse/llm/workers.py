@@ -41,14 +41,16 @@ def ship_package(spark: SparkSession) -> None:
     _supplied_applications.add(context.applicationId)
 
 
-def with_text_fields(docs: DataFrame, compute: Callable[[pa.Array], list[tuple]], schema: str) -> DataFrame:
+def with_text_fields(
+    docs: DataFrame, compute: Callable[[pa.Array], list[tuple]], schema: str, slice_bytes: int = SLICE_BYTES
+) -> DataFrame:
     """Add the columns of ``schema``. ``compute`` gives one tuple of them for each of some UTF-8 texts."""
     ship_package(docs.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_type = to_arrow_type(fields)
 
     def text_fields(texts: pa.Array) -> pa.Array:
-        return pa.array([row for part in slices(texts) for row in compute(part)], arrow_type)
+        return pa.array([row for part in slices(texts, slice_bytes) for row in compute(part)], arrow_type)
 
     # Spark would evaluate a deterministic function a second time for a filter on its result.
     once = F.arrow_udf(text_fields, fields).asNondeterministic()

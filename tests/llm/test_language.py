@@ -75,3 +75,13 @@ def test_nothing_is_learned_from_an_empty_table(spark):
     untrained = fit_languages(empty)
     assert with_language(empty, untrained).count() == 0
     assert identify(spark, untrained, "some words").lang_pred == "und"
+
+
+def test_many_languages_are_told_apart_up_to_the_allowed_number(spark):
+    alphabets = ["".join(chr(0x4E00 + 5 * number + letter) for letter in range(5)) for number in range(20)]
+    rows = [(number, prose(number, 3000, alphabets[number % 20]), f"l{number % 20}") for number in range(40)]
+    docs = corpus(spark, rows, "lang string").coalesce(1)
+
+    assert with_language(docs, fit_languages(docs, max_languages=20)).where("lang_pred = lang").count() == 40
+    with pytest.raises(ValueError, match="20 language labels"):
+        fit_languages(docs, max_languages=19)
