@@ -51,8 +51,7 @@ class DigestIndex:
     def unseen(self, digests: DataFrame) -> DataFrame:
         """The entries that rows of ``digest`` and ``doc_id`` would add, partitioned like the index."""
         # Written out, or Spark might join before grouping and send all copies of a text to one task.
-        groups = materialize(digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id")))
-        return groups.repartition(self.buckets, "digest").join(self.entries().hint("merge"), "digest", "left_anti")
+        return self._absent(materialize(digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id"))))
 
     def add(self, docs: DataFrame, installments: int = 1) -> DataFrame:
         """Enter the texts that are new, and say of every row whether it stays.
@@ -77,6 +76,19 @@ class DigestIndex:
             "doc_id", "keep_id", "group_size", "doc_id <=> keep_id AS kept", "text_sha256", "doc_key"
         )
 
+    def compact_into(self, folder: str, buckets: int | None = None) -> DigestIndex:
+        """Copy the entries to the index in another folder, which is made with as many or the given ``buckets``.
+
+        Every load adds a file to each bucket, and buckets grow with the corpus. A new index gets one
+        sorted file per bucket. Entries that it already holds stay, so an interrupted copy is run again.
+        """
+        target = DigestIndex(self._spark, folder, buckets or self.buckets)
+        target._absent(self.entries()).write.insertInto(target.table)
+        return target
+
+    def _absent(self, entries: DataFrame) -> DataFrame:
+        return entries.repartition(self.buckets, "digest").join(self.entries().hint("merge"), "digest", "left_anti")
+
 
 def deduplicate(docs: DataFrame, installments: int = 2) -> DataFrame:
     """``DigestIndex.add`` for a corpus by itself, with a new index that lasts as long as the application."""

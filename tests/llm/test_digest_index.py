@@ -2,6 +2,7 @@
 
 import hashlib
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.llm.digest_index import DigestIndex
@@ -46,5 +47,18 @@ def test_the_index_is_merged_without_being_shuffled(spark, tmp_path):
     assert plan.count("Exchange") == 1, "only the new digests move"
 
 
+def test_compaction_leaves_one_sorted_file_per_bucket_and_can_be_repeated(spark, tmp_path):
+    grown = DigestIndex(spark, str(tmp_path / "grown"), buckets=2)
+    grown.add(corpus(spark, [(number, f"text {number}") for number in range(90)]), installments=3)
+
+    for _ in range(2):
+        compacted = grown.compact_into(str(tmp_path / "compacted"), buckets=5)
+
+    files = [pq.read_table(file)["digest"].to_pylist() for file in (tmp_path / "compacted").glob("*.parquet")]
+    assert len(files) == 5 and all(digests == sorted(digests) for digests in files)
+    assert rows_of(compacted.entries(), "digest", "keep_id") == rows_of(grown.entries(), "digest", "keep_id")
+    assert rows_of(compacted.add(corpus(spark, [(100, "text 7"), (101, "new")])), "keep_id") == [(101,), (7,)]
+
+
 def test_an_empty_table_adds_nothing(spark, tmp_path):
     assert DigestIndex(spark, str(tmp_path)).add(corpus(spark, []), installments=2).count() == 0
