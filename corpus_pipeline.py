@@ -7,10 +7,12 @@ document, null texts count as empty, and no stage minds an empty table.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.jobs.reporting import export
 from tallyhouse.llm.corpus import read_table, repeat_documents, select_documents
 from tallyhouse.llm.digest_index import deduplicate
 from tallyhouse.llm.language import fit_languages, with_language
@@ -18,11 +20,15 @@ from tallyhouse.llm.mixing import mix, with_size_and_quality
 from tallyhouse.llm.packing import pack
 from tallyhouse.llm.queries import source_weights, tokenizer_file
 from tallyhouse.llm.simhash import near_duplicates
+from tallyhouse.runtime.files import Folder, NewFolder
 from tallyhouse.runtime.scratch import scratch_folder, temporary_tables
+from tallyhouse.runtime.session import build_session
 
 # Low enough for prose that quotes passages in two other languages.
 LEAST_LANGUAGE_SCORE = 0.4
 
+_CORPUS_FILE = "corpus"
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters, or in which none of the languages learned from ``lang`` prevails.
@@ -67,10 +73,46 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` in ``sf_dir``. Each result is written to the shared folder."""
+def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` in ``sf_dir``. Each result is written as Parquet and read again.
+
+    Results in the folder ``out`` stay, and another run with it goes on after the last stage that
+    finished; ``<stage>.done`` names a stage's result. Take a new folder when the documents have changed.
+    Without ``out``, the results lie in the shared folder until the application ends.
+    """
     docs = read_table(spark, sf_dir, "documents")
+    results = _results_of(spark, sf_dir, out or scratch_folder(spark, "pipeline"))
     for name, stage in STAGES:
-        with temporary_tables():
-            docs = export(stage(spark, docs, sf_dir), scratch_folder(spark, name))
+        marker = f"{name}.done"
+        if not results.has(marker):
+            attempt = NewFolder(spark, results.path, f"{name}-")
+            with temporary_tables():
+                stage(spark, docs, sf_dir).write.parquet(attempt.path)
+            results.publish_text(marker, attempt.name)
+        docs = spark.read.parquet(f"{results.path}/{results.read_text(marker)}")
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("corpus", help="folder that holds documents.parquet")
+    parser.add_argument("out", help="folder for the result of every stage; name it again to resume a run")
+    args = parser.parse_args(argv)
+    pieces = run(SparkSession.getActiveSession() or build_session(), args.corpus, args.out)
+    tokens, sequences = pieces.selectExpr("zeroifnull(sum(length))", "zeroifnull(max(sequence_id) + 1)").first()
+    print(f"Packed {tokens} tokens into {sequences} sequences")
+
+
+def _results_of(spark: SparkSession, sf_dir: str, out: str) -> Folder:
+    """The folder for the results, unless it holds those of another corpus."""
+    results, corpus = Folder(spark, out), Folder(spark, sf_dir).uri
+    if not results.has(_CORPUS_FILE):
+        results.publish_text(_CORPUS_FILE, corpus)
+    if (earlier := results.read_text(_CORPUS_FILE)) != corpus:
+        raise ValueError(f"{out} holds the results for {earlier}")
+    return results
+
+
+if __name__ == "__main__":
+    main()

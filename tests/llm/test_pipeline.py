@@ -80,3 +80,23 @@ def test_the_sample_corpus_becomes_full_sequences(spark, data_dir):
     pieces = corpus_pipeline.run(spark, str(data_dir / "sf0.001"))
     *full, last = (length for _, length in sorted(pieces.groupBy("sequence_id").agg(F.sum("length")).collect()))
     assert set(full) == {1024} and last <= 1024
+
+
+def test_a_run_that_stopped_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch, capsys):
+    def failing(spark, docs, sf_dir):
+        return docs.withColumn("text", F.raise_error("stopped").cast("string"))
+
+    folder, out = str(tmp_path / "first"), str(tmp_path / "out")
+    for name in ("first", "second"):
+        corpus(spark, [(1, "a"), (2, "a"), (3, "b")]).write.parquet(str(tmp_path / name / "documents.parquet"))
+    dedup, packing = corpus_pipeline.drop_exact_duplicates, corpus_pipeline.pack_sequences
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("exact_dedup", dedup), ("packing", failing)])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.main([folder, out])
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("exact_dedup", failing), ("packing", packing)])
+    corpus_pipeline.main([folder, out])
+
+    assert "Packed 4 tokens into 1 sequences" in capsys.readouterr().out
+    with pytest.raises(ValueError, match="holds the results for"):
+        corpus_pipeline.run(spark, str(tmp_path / "second"), out)
