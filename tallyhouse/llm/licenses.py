@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.llm.license_texts import PHRASES, TEMPLATES
 from tallyhouse.llm.suffix_automaton import Match, SuffixAutomaton
-from tallyhouse.llm.workers import with_text_fields
+from tallyhouse.llm.workers import stretches, with_text_fields
 
 # Words consist of ASCII letters and digits, and of everything beyond ASCII.
 _WORDS_ONLY = bytes(byte if byte > 0x7F or chr(byte).isalnum() else ord(" ") for byte in range(256)).lower()
@@ -59,15 +59,22 @@ class LicenseScanner:
 
     def scan(self, text: bytes) -> tuple[int, list[tuple], list[tuple]]:
         """The number of words, the mentions of phrases, and the spans of templates in a UTF-8 text."""
-        words, mentions, by_template = _words(text), [], defaultdict(list)
-        for match in self._automaton.maximal_matches(words, min([self._min_match, *self._lengths])):
+        n_words, mentions, by_template = 0, [], defaultdict(list)
+
+        def stream() -> Iterator[bytes]:
+            nonlocal n_words
+            for words in map(_words, stretches(text)):
+                n_words += len(words)
+                yield from words
+
+        for match in self._automaton.maximal_matches(stream(), min([self._min_match, *self._lengths])):
             if match.sequence < len(self._phrases):
                 if match.length == self._lengths[match.sequence]:
                     mentions.append((match.start, *self._phrases[match.sequence]))
             elif match.length >= self._min_match:
                 by_template[match.sequence].append(match)
         chains = [chain for matches in by_template.values() for chain in self._chains(matches)]
-        return len(words), mentions, sorted(self._best_spans(chains, len(words)))
+        return n_words, mentions, sorted(self._best_spans(chains, n_words))
 
     def _chains(self, matches: list[Match]) -> Iterator[_Chain]:
         """For each match with one template, the chain that ends with it and covers the most."""

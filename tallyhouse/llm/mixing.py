@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import doc_key
-from tallyhouse.llm.workers import with_text_fields
+from tallyhouse.llm.workers import stretches, with_text_fields
 from tallyhouse.operators.combine import lookup
 from tallyhouse.operators.ordered import with_running_sum
 from tallyhouse.runtime.scratch import materialize, materialize_measured
@@ -76,12 +76,14 @@ def mix(
 
 
 def _size_and_quality(text: bytes) -> tuple[int, float]:
-    words = text.split()
-    if not words:
-        return 0, 0.0
+    size, stutters, last_word = 0, 0, []
+    for stretch in stretches(text):
+        words = last_word + stretch.split()
+        size += len(words) - len(last_word)
+        stutters += sum(map(operator.eq, words, words[1:]))
+        last_word = words[-1:]
     markup = len(text) - len(text.translate(None, _MARKUP))
-    stutters = sum(map(operator.eq, words, words[1:]))
-    return len(words), (len(words) - stutters) / (len(words) + 4 * markup)
+    return size, (size - stutters) / max(size + 4 * markup, 1)
 
 
 def _source_key() -> Column:

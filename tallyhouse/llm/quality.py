@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import string
-from collections import Counter
-from collections.abc import Iterator
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.isolation import IsolationForest
 from tallyhouse.llm.thresholds import best_threshold
-from tallyhouse.llm.workers import with_text_fields
+from tallyhouse.llm.workers import stretches, with_text_fields
 from tallyhouse.runtime.scratch import materialize
 from tallyhouse.runtime.session import small_frame
 
@@ -107,30 +106,36 @@ def _statistics(text: bytes) -> tuple[int, ...]:
     def count_of(characters: bytes) -> int:
         return len(text) - len(text.translate(None, characters))
 
-    words = text.split()
+    # Each word is numbered by the place where it first stands.
+    words = chain.from_iterable(map(bytes.split, stretches(text)))
+    numbers = np.fromiter(map({}.setdefault, words, count()), np.int64)
     lines = [line for line in text.split(b"\n") if line.strip()]
+    unmarked = text.translate(_NON_ASCII_AS_LETTER, _SENTENCE_MARKS)
     return (
-        len(words),
+        len(numbers),
         len(text) - count_of(_NOT_IN_WORDS),
         count_of(_SYMBOLS),
         len(lines) - len(set(lines)),
-        _repeat_words(words),
+        _repeat_words(numbers),
         len(lines),
-        sum(map(bytes.isalpha, text.translate(_NON_ASCII_AS_LETTER, _SENTENCE_MARKS).split())),
+        sum(sum(map(bytes.isalpha, stretch.split())) for stretch in stretches(unmarked)),
         count_of(string.ascii_uppercase.encode()),
         count_of(string.punctuation.encode()),
     )
 
 
-def _repeat_words(words: list[bytes]) -> int:
-    def windows() -> Iterator[tuple[bytes, ...]]:
-        return zip(*(words[first:] for first in range(REPEAT_WINDOW)))
-
-    occurrences = Counter(windows())
-    if len(occurrences) >= len(words) - REPEAT_WINDOW + 1:
-        return 0
-    repeated = np.fromiter(map(occurrences.get, windows()), np.int64) > 1
-    return int(np.count_nonzero(np.convolve(repeated, np.ones(REPEAT_WINDOW, bool))))
+def _repeat_words(numbers: np.ndarray) -> int:
+    """Windows grow word by word, and only those that still occur more than once are followed further."""
+    starts = np.arange(len(numbers) - REPEAT_WINDOW + 1)
+    windows = numbers[starts]
+    for ahead in range(1, REPEAT_WINDOW):
+        grown = windows * len(numbers) + numbers[starts + ahead]
+        _, windows, occurrences = np.unique(grown, return_inverse=True, return_counts=True)
+        repeated = occurrences[windows] > 1
+        starts, windows = starts[repeated], windows[repeated]
+        if not len(starts):
+            return 0
+    return int(np.minimum(np.diff(starts), REPEAT_WINDOW).sum()) + REPEAT_WINDOW
 
 
 def _as_matrix(features: pa.ListArray) -> np.ndarray:

@@ -5,7 +5,7 @@ See Manku, Jain and Das Sarma, "Detecting near-duplicates for web crawling" (200
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import combinations, repeat
 
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tallyhouse.llm.corpus import doc_key
-from tallyhouse.llm.workers import ship_package, with_text_fields
+from tallyhouse.llm.workers import ship_package, stretches, with_text_fields
 from tallyhouse.operators.combine import lookup, stack
 from tallyhouse.operators.graph import connected_components
 from tallyhouse.runtime.scratch import materialize, materialize_measured
@@ -95,12 +95,20 @@ def close_links(prints: DataFrame, max_distance: int = 3, bucket_size: int = BUC
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
-    words = text.lower().split()
-    shingles = map(b" ".join, zip(*(words[first:] for first in range(min(shingle_words, len(words))))))
-    hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8")
-    byte_counts = np.bincount((hashes.view(np.uint8).reshape(-1, 8) + _BYTE_PLACES).ravel(), minlength=8 * 256)
-    votes = byte_counts.reshape(8, 256) @ _BITS_OF_BYTE
-    return int.from_bytes(np.packbits(votes > len(hashes) / 2).tobytes(), "little", signed=True)
+    words, byte_counts = [], np.zeros((8, 256))
+    for stretch in stretches(text):
+        words = words[max(len(words) - shingle_words + 1, 0) :] + stretch.lower().split()
+        byte_counts += _hash_bytes(zip(*(words[first:] for first in range(shingle_words))))
+    if words and not byte_counts.any():
+        byte_counts += _hash_bytes([words])
+    majority = byte_counts @ _BITS_OF_BYTE > byte_counts[0].sum() / 2
+    return int.from_bytes(np.packbits(majority).tobytes(), "little", signed=True)
+
+
+def _hash_bytes(shingles: Iterable[Sequence[bytes]]) -> np.ndarray:
+    """How often each of the eight bytes of the shingles' hashes takes each value."""
+    hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, shingles), repeat(HASH_SEED)), "<u8")
+    return np.bincount((hashes.view(np.uint8).reshape(-1, 8) + _BYTE_PLACES).ravel(), minlength=8 * 256).reshape(8, 256)
 
 
 def _block_masks(max_distance: int) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import re
 import uuid
 import zipfile
 from collections.abc import Callable, Iterator
@@ -22,6 +23,7 @@ from tallyhouse.runtime.scratch import scratch_folder
 # Working arrays are many times as large as their text, so Spark's batches are handled in slices.
 SLICE_BYTES = 1 << 20
 
+_WHITE_SPACE = re.compile(rb"\s")
 _PACKAGE = Path(__file__).resolve().parents[1]
 _supplied_applications: set[str] = set()
 
@@ -69,6 +71,15 @@ def slices(texts: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]
         first = end
 
 
+def stretches(text: bytes) -> Iterator[bytes]:
+    """One whole text in consecutive parts of about ``SLICE_BYTES``, cut only before ASCII white space."""
+    first = 0
+    while gap := _WHITE_SPACE.search(text, first + SLICE_BYTES):
+        yield text[first : gap.start()]
+        first = gap.start()
+    yield text[first:]
+
+
 def flatten(values: pa.Array | pa.ChunkedArray, dtype: np.typing.DTypeLike = np.uint8) -> tuple[np.ndarray, np.ndarray]:
     """Binary values as one array of ``dtype``, and the offsets that bound each value in it."""
     values = values.cast(pa.large_binary())
