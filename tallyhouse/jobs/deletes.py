@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.times import time_literal
 from tallyhouse.model.operational import TABLES
 from tallyhouse.operators.combine import lookup
-from tallyhouse.runtime.scratch import materialize_measured
+from tallyhouse.runtime.scratch import materialize
 from tallyhouse.runtime.session import concurrently
 from tallyhouse.sources.stored_table import FILE, StoredTable
 from tallyhouse.sources.warehouse import ORIGINS, Warehouse
@@ -57,14 +57,11 @@ def propagate_deletes(export: DataFrame, warehouse: Warehouse) -> Removal:
 def _remove_unlisted(table: StoredTable, listed: DataFrame, key: str, began: datetime) -> DataFrame:
     """Rewrite only the files that hold such an id, and return the ids."""
     unlisted = lookup(table.read_located(), listed.distinct(), key, "left_anti")
-    places, files = materialize_measured(
+    places = materialize(
         unlisted.groupBy(key)
         .agg(F.max(table.layout.changed_at).alias("last_change"), F.collect_set(FILE).alias("files"))
         .where(F.col("last_change") <= time_literal(began))
-        .select(key, F.explode("files").alias(FILE)),
-        F.collect_set(FILE),
+        .select(key, F.explode("files").alias(FILE))
     )
-    gone = places.select(key).distinct()
-    if files:
-        table.rewrite_files(lambda rows: lookup(rows, gone, key, "left_anti"), files)
-    return gone.toDF("id")
+    table.remove(places, key)
+    return places.select(key).distinct().toDF("id")

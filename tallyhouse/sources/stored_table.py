@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.model.operational import ddl
 from tallyhouse.model.star import WRITE_NO, Layout
-from tallyhouse.operators.combine import conform
+from tallyhouse.operators.combine import conform, lookup
 from tallyhouse.runtime.files import Folder, NewFolder
-from tallyhouse.runtime.session import small_frame
+from tallyhouse.runtime.session import concurrently, small_frame
 from tallyhouse.sources.commits import Commits
 
 log = logging.getLogger(__name__)
@@ -37,6 +37,9 @@ _WHOLE_TABLE = 0
 FILE = "stored_in"
 _FILE_SQL = "substring_index(_metadata.file_path, '/segment=', -1)"
 
+# Most ids that one job of a removal broadcasts.
+MAX_BROADCAST_IDS = 250_000
+
 
 class InputPiece(NamedTuple):
     """A numbered piece of some input, such as a micro-batch. A table takes each piece at most once."""
@@ -185,6 +188,35 @@ class StoredTable:
         if files or rewritten.counts["rows"]:
             self._commits.publish(number + 1, asdict(rewritten))
 
+    def remove(self, places: DataFrame, key: str) -> None:
+        """Remove the rows that ``places`` names by ``key`` and ``FILE``. It is read more than once.
+
+        The other rows of those files are in order already, so they are copied without a shuffle. Each job
+        takes about one file per core, which keeps its tasks small, and broadcasts only those files' ids.
+        A file that alone loses too many ids for a broadcast meets them in an ordinary join.
+        """
+        number, state = self._state()
+        losses = dict(places.groupBy(FILE).count().collect())
+        if not losses:
+            return
+        stored = self._located(state)
+
+        def copy_the_rest(files: list[str]) -> State:
+            ids = places.where(_is_among(files)).select(key)
+            are_few = sum(losses[file] for file in files) <= MAX_BROADCAST_IDS
+            rest = lookup(stored.where(_is_among(files)), F.broadcast(ids) if are_few else ids, key, "left_anti")
+            return self._write(rest, State(self._schema), {}, None, in_ranges=are_few)
+
+        groups = _file_groups(losses, self.spark.sparkContext.defaultParallelism)
+        copies = concurrently(self.spark, copy_the_rest, groups)
+        remaining = replace(
+            state,
+            segments=state.segments + [segment for copy in copies for segment in copy.segments],
+            replaced_files=sorted({*state.replaced_files, *losses}),
+            counts={"rows": sum(copy.counts["rows"] for copy in copies)},
+        )
+        self._commits.publish(number + 1, asdict(remaining))
+
     def rewrite(
         self,
         change: Callable[[DataFrame], DataFrame],
@@ -213,15 +245,21 @@ class StoredTable:
         A partitioned table with a key is cut into even ranges of partition and key. A month with most
         of the rows is thus written by many tasks, and its files do not overlap, so readers can skip them.
         """
+        return self._write_ranges(self._in_ranges(rows), folder, measures)
+
+    def _in_ranges(self, rows: DataFrame) -> DataFrame:
+        if self.layout.partition and self.layout.key:
+            return conform(rows, self.layout.columns).repartitionByRange(self.layout.partition, *self.layout.key)
+        return rows
+
+    def _write_ranges(self, rows: DataFrame, folder: str, measures: Mapping[str, Column]) -> dict[str, Any]:
         partition = [self.layout.partition] if self.layout.partition else []
         rows = conform(rows, self.layout.columns)
-        if partition and self.layout.key:
-            rows = rows.repartitionByRange(*partition, *self.layout.key)
         observation = Observation()
         rows = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
         if self.layout.key:
             rows = rows.sortWithinPartitions(*partition, *self.layout.key)
-        rows.write.partitionBy(*partition).parquet(folder)
+        rows.write.partitionBy(*partition).parquet(folder, compression="zstd")
         return observation.get
 
     def _state(self) -> tuple[int, State]:
@@ -257,15 +295,26 @@ class StoredTable:
         others = state.only(state.partitions.difference(partitions))
         return self._write(change(self._read(state.only(partitions))), others, {}, piece)
 
-    def _write(self, rows: DataFrame, base: State, count_if: Mapping[str, Column], piece: InputPiece | None) -> State:
-        """Write a segment, and return ``base`` with that segment added. Nothing is visible yet."""
+    def _write(
+        self,
+        rows: DataFrame,
+        base: State,
+        count_if: Mapping[str, Column],
+        piece: InputPiece | None,
+        in_ranges: bool = False,
+    ) -> State:
+        """Write a segment, and return ``base`` with that segment added. Nothing is visible yet.
+
+        Rows that are already ``in_ranges`` of partition and key stay in their tasks.
+        """
         counts = {"rows": F.count("*")} | {name: F.count_if(test) for name, test in count_if.items()}
         measures = counts | {"partitions": F.collect_set(self.layout.partition or F.lit(_WHOLE_TABLE))}
         if self.layout.changed_at in self.layout.columns:
             measures["last_updated"] = F.max(self.layout.changed_at).cast("string")
 
         folder = NewFolder(self.spark, self._data, "segment=")
-        seen = self.write_files(rows, folder.path, measures)
+        write = self._write_ranges if in_ranges else self.write_files
+        seen = write(rows, folder.path, measures)
         added = [Segment(folder.name, sorted(seen["partitions"]))] if seen["rows"] else []
         if not added:
             folder.remove()
@@ -281,6 +330,18 @@ class StoredTable:
         )
 
 
+def _file_groups(losses: Mapping[str, int], most_files: int) -> list[list[str]]:
+    """Neighbouring files in groups that lose at most ``MAX_BROADCAST_IDS`` ids, unless one file alone loses more."""
+    groups, lost = [], 0
+    for file in sorted(losses):
+        if not groups or len(groups[-1]) >= most_files or lost + losses[file] > MAX_BROADCAST_IDS:
+            groups.append([])
+            lost = 0
+        groups[-1].append(file)
+        lost += losses[file]
+    return groups
+
+
 def _is_among(files: Collection[str]) -> Column:
     """Spark applies this to its list of files, so the others are never opened."""
     return F.expr(f"{FILE} IN ({', '.join(map(repr, files))})" if files else "FALSE")

@@ -5,8 +5,11 @@ from datetime import datetime
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from tallyhouse.jobs.deletes import propagate_deletes
+from tallyhouse.jobs.refresh import refresh
 from tallyhouse.model.operational import DETAIL_TYPES
 from tallyhouse.model.rules import RULES
 from tallyhouse.model.star import TXN_MONTH, Layout, by_month
@@ -15,8 +18,11 @@ from tallyhouse.operators.combine import lookup, narrowed
 from tallyhouse.operators.records import assess, record_entries, without_headers
 from tallyhouse.operators.star import with_details
 from tallyhouse.plans import maintenance, reports
+from tallyhouse.sources import stored_table
 from tallyhouse.sources.extract import Extract, Poll
 from tallyhouse.sources.stored_table import FILE, StoredTable
+from tallyhouse.sources.warehouse import Warehouse
+from tests.building import AS_OF, account, customer, frame, key_export, later, txn
 from tests.comparing import plan_of, rows_of
 
 
@@ -109,6 +115,47 @@ def test_a_lookup_splits_a_busy_key_where_a_plain_join_does_not(spark, nothing_i
     assert "skew=true" not in plan_of(plain)
 
 
+@pytest.fixture
+def segment_plans(monkeypatch):
+    """Collects the plans of the rows that are written to stored tables."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, path, **options):
+        if "/segment=" in path:
+            plans.append(plan_of(writer._df))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return plans
+
+
+def test_deletes_do_not_shuffle_the_rows_that_stay(spark, make_extract, tmp_path, nothing_is_small, segment_plans):
+    txns = [txn(f"T{n}", transaction_date=later(days=-10 * n)) for n in range(40)]
+    warehouse = Warehouse.in_folder(spark, str(tmp_path))
+    refresh(Poll(make_extract(customers=[customer()], accounts=[account()], txns=txns)), warehouse, AS_OF)
+    listed = [f"T{n}" for n in range(40) if n % 3]
+    staying = rows_of(warehouse.fact_transactions.read().where(F.col("transaction_id").isin(listed)))
+    export = key_export(1, later(days=1), customers=["C1"], accounts=["A1"], txns=listed)
+    segment_plans.clear()
+
+    propagate_deletes(frame(spark, "export_keys", export), warehouse)
+
+    assert rows_of(warehouse.fact_transactions.read()) == staying and len(staying) == len(listed)
+    assert segment_plans and not re.search("(hash|range)partitioning", "".join(segment_plans))
+
+
+def test_a_file_that_loses_too_many_ids_for_a_broadcast_is_joined(
+    spark, tmp_path, monkeypatch, nothing_is_small, segment_plans
+):
+    monkeypatch.setattr(stored_table, "MAX_BROADCAST_IDS", 5)
+    table = StoredTable(spark, tmp_path, by_month(Layout({"id": "bigint"}, ("id",))))
+    table.append(spark.range(300).selectExpr("id", f"202501 + id DIV 100 AS {TXN_MONTH}"))
+    segment_plans.clear()
+    table.remove(table.read_located().where("id < 150 OR id = 299"), "id")
+    assert rows_of(table.read(), "id") == [(n,) for n in range(150, 299)]
+    assert {"Broadcast" in plan for plan in segment_plans} == {True, False}
+
+
 @pytest.mark.parametrize("parse", [assess, lambda records: record_entries(records, RULES)])
 def test_records_are_split_once_in_methods_that_the_jvm_compiles(extract, configure, parse):
     configure({"spark.sql.adaptive.enabled": "false"})
