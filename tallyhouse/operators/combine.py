@@ -13,6 +13,11 @@ from pyspark.sql import functions as F
 BLOOM_WORDS = 1 << 22
 BLOOM_BITS_PER_KEY = 4
 
+# A key with more rows than one part holds is busy. Its rows are estimated from one in ``SAMPLE_STEP``.
+ROWS_PER_PART = 200_000
+SAMPLE_STEP = 100
+MAX_BUSY_KEYS = 10_000
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames. Columns match by name, and are null where a frame lacks them."""
@@ -24,6 +29,22 @@ def conform(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     return rows.selectExpr(*(f"CAST({name} AS {type_name}) AS {name}" for name, type_name in columns.items()))
 
 
+def busy_keys(rows: DataFrame, keys: Sequence[Column | str], row_id: Column | str) -> dict[int, int]:
+    """About how many parts the rows of the busiest keys fill, by the keys' ``xxhash64``. This runs a job.
+
+    The estimate is for deciding where rows go, and no result may depend on it. Rows are sampled
+    by their ``row_id``, a filter that Spark can push below the joins and windows that made them.
+    """
+    return dict(
+        rows.where(F.xxhash64(row_id) % SAMPLE_STEP == 0)
+        .groupBy(F.xxhash64(*keys))
+        .agg(F.ceil(F.count("*") * SAMPLE_STEP / ROWS_PER_PART).alias("parts"))
+        .where("parts > 1")
+        .orderBy(F.desc("parts"))
+        .take(MAX_BUSY_KEYS)
+    )
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join many rows to a table with one row per key, even if one key holds most of the rows.
 

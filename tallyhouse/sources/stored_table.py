@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.model.operational import ddl
 from tallyhouse.model.star import WRITE_NO, Layout
-from tallyhouse.operators.combine import conform, lookup
+from tallyhouse.operators.combine import busy_keys, conform, lookup
 from tallyhouse.runtime.files import Folder, NewFolder
 from tallyhouse.runtime.session import concurrently, small_frame
 from tallyhouse.sources.commits import Commits
@@ -230,13 +230,22 @@ class StoredTable:
             self._commits.publish(number + 1, asdict(rewritten))
 
     def compact(self, resolve: Callable[[DataFrame], DataFrame], partitions: Collection[int] | None = None) -> None:
-        """Keep only what ``resolve`` keeps, in all or some of the partitions written since their last compaction."""
+        """Keep only what ``resolve`` keeps, in all or some of the partitions written since their last compaction.
+
+        ``resolve`` should group by partition and key. It then works inside the ranges that are written,
+        so the rows are shuffled once. Only if some key has too many versions for one task are they
+        resolved first, which lets every task reduce its own.
+        """
         number, state = self._state()
         due = state.partitions.difference(state.compacted)
         if partitions is not None:
             due &= set(partitions)
         if due:
-            compacted = replace(self._rewrite(state, resolve, due), compacted=sorted(due.union(state.compacted)))
+            versions, key = self._read(state.only(due)), self.layout.key
+            is_even = not (key and busy_keys(versions.select(*key), key, F.monotonically_increasing_id()))
+            kept = resolve(self._in_ranges(versions) if is_even else versions)
+            written = self._write(kept, state.only(state.partitions - due), {}, None, in_ranges=is_even)
+            compacted = replace(written, compacted=sorted(due.union(state.compacted)))
             self._commits.publish(number + 1, asdict(compacted))
 
     def write_files(self, rows: DataFrame, folder: str, measures: Mapping[str, Column]) -> dict[str, Any]:

@@ -56,9 +56,10 @@ def visible(versions: DataFrame, layout: Layout) -> DataFrame:
     """The stored versions that no other hides.
 
     The partition column follows from the key. It joins the key here so that Spark can push a
-    filter on it below this step, down to the choice of files.
+    filter on it below this step, down to the choice of files. It comes first, so that the rows
+    leave this step in the order in which they are stored.
     """
-    key = [*layout.key, layout.partition] if layout.partition else layout.key
+    key = [layout.partition, *layout.key] if layout.partition else layout.key
     return newest(versions, key, (*VERSION_ORDER, WRITE_NO))
 
 

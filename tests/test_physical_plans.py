@@ -9,10 +9,11 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallyhouse.jobs.deletes import propagate_deletes
+from tallyhouse.jobs.maintenance import compact
 from tallyhouse.jobs.refresh import refresh
 from tallyhouse.model.operational import DETAIL_TYPES
 from tallyhouse.model.rules import RULES
-from tallyhouse.model.star import TXN_MONTH, Layout, by_month
+from tallyhouse.model.star import TXN_MONTH, Layout, by_month, version_log
 from tallyhouse.operators import combine
 from tallyhouse.operators.combine import lookup, narrowed
 from tallyhouse.operators.records import assess, record_entries, without_headers
@@ -156,6 +157,20 @@ def test_a_file_that_loses_too_many_ids_for_a_broadcast_is_joined(
     assert {"Broadcast" in plan for plan in segment_plans} == {True, False}
 
 
+@pytest.mark.parametrize("busy_versions, shuffles", [(0, ["range"]), (5000, ["range", "hash"])])
+def test_compaction_shuffles_once_unless_a_key_is_busy(
+    spark, tmp_path, monkeypatch, segment_plans, busy_versions, shuffles
+):
+    monkeypatch.setattr(combine, "ROWS_PER_PART", 1000)
+    layout = by_month(version_log({"id": "bigint", "updated_at": "timestamp_ntz"}, ("id",)))
+    table = StoredTable(spark, tmp_path, layout)
+    versions = spark.range(-busy_versions, 200).selectExpr("greatest(id, 0) DIV 2 AS id", "id AS change_id")
+    table.append(versions.selectExpr("*", "'2025-01-10' AS updated_at", "1 AS batch_no", f"202501 AS {TXN_MONTH}"))
+    compact(table)
+    assert rows_of(table.read(), "id", "change_id") == [(n, 2 * n + 1) for n in range(100)]
+    assert re.findall("Exchange (hash|range)partitioning", segment_plans[-1]) == shuffles
+
+
 @pytest.mark.parametrize("parse", [assess, lambda records: record_entries(records, RULES)])
 def test_records_are_split_once_in_methods_that_the_jvm_compiles(extract, configure, parse):
     configure({"spark.sql.adaptive.enabled": "false"})
