@@ -9,6 +9,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.runtime.session import small_frame
+
 # A Bloom filter has at most this many 64-bit words. With 30 million keys it passes about 2% of other rows.
 BLOOM_WORDS = 1 << 22
 BLOOM_BITS_PER_KEY = 4
@@ -45,7 +47,9 @@ def busy_keys(rows: DataFrame, keys: Sequence[Column | str], row_id: Column | st
     )
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", spread_by: str | None = None
+) -> DataFrame:
     """Join many rows to a table with one row per key, even if one key holds most of the rows.
 
     Adaptive execution splits a busy key's partition only when both sides come straight from a
@@ -53,18 +57,36 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     the key, or a grouping by the key just after the join, silently prevents that. Comparing text
     keys as bytes gives the same matches, but makes the join's shuffles its own.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Nothing forces a broadcast:
-    Spark chooses one only where it finds the table small.
+    Spark splits a partition only at hundreds of compressed megabytes, when sorting it takes gigabytes.
+    Where busy keys are the rule, name a column that tells the rows apart in ``spread_by``. The
+    ``busy_keys``, null included, are then looked for at once. If there are any, their rows are dealt
+    into parts that each meet a copy of the table's row, and only the table's side is held in memory.
+
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Nothing forces a broadcast of the
+    table: Spark chooses one only where it finds it small.
     """
     keys = [on] if isinstance(on, str) else list(on)
     types = dict(table.dtypes)
     renamed = {key: f"_wanted_{key}" for key in keys}
 
-    def matches(key: str) -> Column:
+    def compared(column: str, key: str) -> Column:
         compared_as = "binary" if types[key] == "string" else types[key]
-        return F.expr(f"CAST({key} AS {compared_as}) = CAST({renamed[key]} AS {compared_as})")
+        return F.expr(f"CAST({column} AS {compared_as})")
+
+    values = [compared(key, key) for key in keys]
+    if spread_by and (busy := busy_keys(rows, values, spread_by)):
+        sizes = F.broadcast(small_frame(rows.sparkSession, busy.items(), "_hash bigint, _parts bigint"))
+        parts = F.coalesce("_parts", F.lit(1))
+
+        def with_part(side: DataFrame, part: Column) -> DataFrame:
+            sized = side.join(sizes, F.xxhash64(*values) == F.col("_hash"), "left")
+            return sized.withColumn("_part", part).drop("_hash", "_parts")
+
+        dealt = with_part(rows, F.pmod(F.xxhash64(spread_by), parts))
+        copies = with_part(table, F.explode(F.sequence(F.lit(0), parts - 1)))
+        return lookup(dealt, copies.hint("shuffle_hash"), [*keys, "_part"], how).drop("_part")
 
-    condition = reduce(operator.and_, map(matches, keys))
+    condition = reduce(operator.and_, (compared(key, key) == compared(renamed[key], key) for key in keys))
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 

@@ -68,17 +68,18 @@ def flattened(txns: DataFrame, related: Mapping[str, DataFrame]) -> DataFrame:
     return with_details(with_owner(txns, related["accounts"]), {name: related[name] for name in DETAIL_COLUMNS})
 
 
-def with_owner(txns: DataFrame, accounts: DataFrame, *account_columns: str) -> DataFrame:
+def with_owner(txns: DataFrame, accounts: DataFrame, *account_columns: str, spread_by: str | None = None) -> DataFrame:
     """Add the account's ``customer_id`` and ``account_columns``. Rows of unknown accounts drop out.
 
-    ``accounts`` must have one row per account.
+    ``accounts`` must have one row per account. ``spread_by`` is that of ``lookup``.
     """
-    return lookup(txns, accounts.select("account_id", "customer_id", *account_columns), "account_id")
+    owners = accounts.select("account_id", "customer_id", *account_columns)
+    return lookup(txns, owners, "account_id", spread_by=spread_by)
 
 
-def of_known_accounts(txns: DataFrame, account_versions: DataFrame) -> DataFrame:
+def of_known_accounts(txns: DataFrame, account_versions: DataFrame, spread_by: str | None = None) -> DataFrame:
     """The rows that ``with_owner`` would keep, for jobs that do not need the owner."""
-    return lookup(txns, account_versions.select("account_id").distinct(), "account_id", "left_semi")
+    return lookup(txns, account_versions.select("account_id").distinct(), "account_id", "left_semi", spread_by)
 
 
 def with_details(txns: DataFrame, details: Mapping[str, DataFrame]) -> DataFrame:

@@ -22,14 +22,15 @@ def current_facts(extract: Extract, *details: str) -> DataFrame:
 
     Spark cannot tell that a left join adds no rows, so it would run the joins of unused details.
     """
-    known = star.of_known_accounts(extract.history("txns"), extract.history("accounts"))
+    known = star.of_known_accounts(extract.history("txns"), extract.history("accounts"), spread_by="transaction_id")
     tables = {name: extract.table(name) for name in details}
     return star.with_defaults(star.with_details(newest(known, FACT_KEY), tables))
 
 
 def owned_facts(extract: Extract, *account_columns: str) -> DataFrame:
     """``current_facts`` without details, but with the account's present owner and ``account_columns``."""
-    return newest(star.with_owner(extract.history("txns"), extract.current("accounts"), *account_columns), FACT_KEY)
+    versions, accounts = extract.history("txns"), extract.current("accounts")
+    return newest(star.with_owner(versions, accounts, *account_columns, spread_by="transaction_id"), FACT_KEY)
 
 
 def scratch_table(extract: Extract, layout: Layout) -> StoredTable:

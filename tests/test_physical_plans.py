@@ -19,6 +19,7 @@ from tallyhouse.operators.combine import lookup, narrowed
 from tallyhouse.operators.records import assess, record_entries, without_headers
 from tallyhouse.operators.star import with_details
 from tallyhouse.plans import maintenance, reports
+from tallyhouse.plans.common import current_facts, owned_facts
 from tallyhouse.sources import stored_table
 from tallyhouse.sources.extract import Extract, Poll
 from tallyhouse.sources.stored_table import FILE, StoredTable
@@ -171,6 +172,36 @@ def test_compaction_shuffles_once_unless_a_key_is_busy(
     assert re.findall("Exchange (hash|range)partitioning", segment_plans[-1]) == shuffles
 
 
+@pytest.fixture
+def small_parts(monkeypatch, nothing_is_small, many_partitions, configure):
+    """A few hundred rows make a key busy, and are too few for Spark to split it."""
+    monkeypatch.setattr(combine, "ROWS_PER_PART", 200)
+    configure({"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m"})
+
+
+def most_rows_in_a_task(rows):
+    return max(rows.rdd.glom().map(len).collect())
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_spread_lookup_gives_the_rows_of_a_plain_join_in_even_tasks(spark, small_parts, how):
+    key = "CASE id % 4 WHEN 0 THEN '0' WHEN 1 THEN 'unknown' WHEN 2 THEN NULL ELSE string(id) END"
+    rows = spark.range(12_000, numPartitions=2).selectExpr(f"{key} AS key", "id")
+    table = spark.range(6002, numPartitions=2).selectExpr("string(nullif(id % 6000, 1)) AS key", "id AS value")
+    spread = lookup(rows, table, "key", how, spread_by="id")
+    assert rows_of(spread) == rows_of(rows.join(table, "key", how))
+    assert most_rows_in_a_task(spread) < 2500
+
+
+@pytest.mark.parametrize("facts_of", [owned_facts, current_facts])
+def test_the_versions_of_a_busy_account_are_not_sorted_to_meet_it(make_extract, small_parts, facts_of):
+    txns = [txn(f"T{n}", account_id="A1" if n else "unknown") for n in range(3000)]
+    facts = facts_of(make_extract(accounts=[account()], txns=txns))
+    assert facts.count() == 2999
+    assert "SortMergeJoin" not in plan_of(facts)
+    assert re.search(r"hashpartitioning\(cast\(account_id.*_part", plan_of(facts))
+
+
 @pytest.mark.parametrize("parse", [assess, lambda records: record_entries(records, RULES)])
 def test_records_are_split_once_in_methods_that_the_jvm_compiles(extract, configure, parse):
     configure({"spark.sql.adaptive.enabled": "false"})
