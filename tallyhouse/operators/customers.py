@@ -22,7 +22,8 @@ MIN_PHONE_DIGITS = 7
 def fact_with_customer(facts: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Facts that carry their ``account_type``, with the owner's name and age band. Unknown owners drop out."""
     shown = (*FACT_KEY, "transaction_type", "status", "amount", "account_id", "account_type", "customer_id")
-    return lookup(facts.select(*shown), dim_customer.select("customer_id", "full_name", "age_band"), "customer_id")
+    owners = dim_customer.select("customer_id", "full_name", "age_band")
+    return lookup(facts.select(*shown), owners, "customer_id", spread_by="transaction_id")
 
 
 def activity_summary(

@@ -16,8 +16,9 @@ from tallyhouse.model.rules import RULES
 from tallyhouse.model.star import TXN_MONTH, Layout, by_month, version_log
 from tallyhouse.operators import combine
 from tallyhouse.operators.combine import lookup, narrowed
+from tallyhouse.operators.customers import fact_with_customer
 from tallyhouse.operators.records import assess, record_entries, without_headers
-from tallyhouse.operators.star import with_details
+from tallyhouse.operators.star import dim_customer, with_details
 from tallyhouse.plans import maintenance, reports
 from tallyhouse.plans.common import current_facts, owned_facts
 from tallyhouse.sources import stored_table
@@ -202,6 +203,14 @@ def test_the_versions_of_a_busy_account_are_not_sorted_to_meet_it(make_extract,
     assert re.search(r"hashpartitioning\(cast\(account_id.*_part", plan_of(facts))
 
 
+def test_the_facts_of_a_busy_customer_are_shared_among_tasks(spark, small_parts):
+    txns = frame(spark, "txns", [txn(f"T{n}") for n in range(3000)])
+    facts = txns.selectExpr("*", "'C1' AS customer_id", "'BUSINESS' AS account_type")
+    named = fact_with_customer(facts, dim_customer(frame(spark, "customers", [customer()]), AS_OF))
+    assert [row.full_name for row in named.collect()] == ["Ada Example"] * 3000
+    assert most_rows_in_a_task(named) < 1000
+
+
 @pytest.mark.parametrize("parse", [assess, lambda records: record_entries(records, RULES)])
 def test_records_are_split_once_in_methods_that_the_jvm_compiles(extract, configure, parse):
     configure({"spark.sql.adaptive.enabled": "false"})
