@@ -44,7 +44,8 @@ def failure_inputs(txns: DataFrame, purchase: DataFrame, cashout: DataFrame, car
 
     Card status, ``updated_at`` and the authorisation code are left out: they are set by the outcome.
     """
-    detailed = with_details(txns, {"purchase": purchase, "cashout": cashout})
+    issued = cards.select("card_id", "card_type", "expiry_year", "expiry_month")
+    with_card = lookup(txns, issued, "card_id", "left", spread_by="transaction_id")
     derived = {
         "failed": F.when(F.col("status") != "PENDING", F.col("status") == "FAILED"),
         "time_of_day": F.floor(F.hour("transaction_date") / HOURS_PER_PERIOD),
@@ -52,7 +53,7 @@ def failure_inputs(txns: DataFrame, purchase: DataFrame, cashout: DataFrame, car
         "log_amount": F.log1p(F.abs("amount")),
     }
     return (
-        lookup(detailed, cards.select("card_id", "card_type", "expiry_year", "expiry_month"), "card_id", "left")
+        with_details(with_card, {"purchase": purchase, "cashout": cashout})
         .withColumns(derived)
         .select("transaction_id", "failed", *INPUTS)
     )

@@ -46,7 +46,7 @@ def card_usage_audit(txns: DataFrame, cards: DataFrame) -> DataFrame:
     }
     problem = F.explode(F.array(*(F.when(applies, name) for name, applies in problems.items())))
     return (
-        lookup(txns.where("card_id IS NOT NULL"), issued, "card_id", "left")
+        lookup(txns.where("card_id IS NOT NULL"), issued, "card_id", "left", spread_by="transaction_id")
         .select("transaction_id", problem.alias("problem"), "card_id", "status", "amount")
         .where("problem IS NOT NULL")
     )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.jobs.deletes import propagate_deletes
 from tallyhouse.jobs.maintenance import compact
 from tallyhouse.jobs.refresh import refresh
+from tallyhouse.learning.failures import failure_inputs
 from tallyhouse.model.operational import DETAIL_TYPES
 from tallyhouse.model.rules import RULES
 from tallyhouse.model.star import TXN_MONTH, Layout, by_month, version_log
@@ -25,7 +26,7 @@ from tallyhouse.sources import stored_table
 from tallyhouse.sources.extract import Extract, Poll
 from tallyhouse.sources.stored_table import FILE, StoredTable
 from tallyhouse.sources.warehouse import Warehouse
-from tests.building import AS_OF, account, customer, frame, key_export, later, txn
+from tests.building import AS_OF, account, card, customer, frame, key_export, later, txn
 from tests.comparing import plan_of, rows_of
 
 
@@ -211,6 +212,14 @@ def test_the_facts_of_a_busy_customer_are_shared_among_tasks(spark, small_parts)
     assert most_rows_in_a_task(named) < 1000
 
 
+def test_transactions_with_a_busy_card_or_none_are_shared_among_tasks(spark, small_parts):
+    txns = frame(spark, "txns", [txn(f"T{n}", card_id="K1" if n % 2 else None) for n in range(4000)])
+    details = (frame(spark, name, []) for name in ("purchase", "cashout"))
+    inputs = failure_inputs(txns, *details, frame(spark, "cards", [card()]))
+    assert rows_of(inputs, "card_type") == [(None,)] * 2000 + [("DEBIT",)] * 2000
+    assert most_rows_in_a_task(inputs) < 1000
+
+
 @pytest.mark.parametrize("parse", [assess, lambda records: record_entries(records, RULES)])
 def test_records_are_split_once_in_methods_that_the_jvm_compiles(extract, configure, parse):
     configure({"spark.sql.adaptive.enabled": "false"})
