Read the facts once for all five standard reports

Symptom: refreshed_warehouse_reports scanned the fact log and resolved its versions five times, once per report.
Evidence: with 1.4 million transactions, five stages each read 1,597,504 rows and shuffled 54 to 64 MB.
Fix: standard_reports sums the facts in one pass per kind, recipient and customer, and the same five report operators finish from those subtotals.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1500 -> 1229 s, shuffle 8.88 -> 6.79 GB, spill 0.00 -> 0.00 GB, read 3.25 -> 2.29 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 403 -> 537 MB; at 6 GB of input CPU 5982 -> 4630 s, shuffle 60.20 -> 47.91 GB, spill 0.00 -> 0.00 GB, read 18.75 -> 13.59 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 503 -> 671 MB; with hot keys, at 1 GB of input CPU 1410 -> 1227 s, shuffle 8.77 -> 6.67 GB, spill 0.00 -> 0.00 GB, read 3.22 -> 2.26 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 403 -> 537 MB.

@@ -1,20 +1,21 @@
 """The five standard reports.
 
-They take current facts and dimensions, that is, one version per key. Amounts are added
-regardless of currency; ``profiles.value_profile`` shows whether that is safe.
+They take current facts and dimensions, that is, one version per key, or subtotals of such facts.
+Amounts are added regardless of currency; ``profiles.value_profile`` shows whether that is safe.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import mean_amount, total
 from tallyhouse.functions.payments import is_fee_anomaly, is_settled, is_type
 from tallyhouse.functions.times import month_start
 from tallyhouse.operators.combine import stack
+from tallyhouse.runtime.scratch import materialize
 
 # Each standard report's group, count, total and further columns, in the order in which ``summary`` numbers them.
 _SUMMARIES = {
@@ -25,13 +26,16 @@ _SUMMARIES = {
     "age_band_activity": ("age_band", "transactions", "total_amount", "active_customers"),
 }
 
+# Columns of a subtotal: how many facts it stands for, and how many of those have a fee above their amount.
+_FACTS, _ANOMALIES = "_facts", "_anomalies"
+
 
 def monthly_volume(facts: DataFrame) -> DataFrame:
     """Count and value of settled transactions per month and type, in that order."""
     return (
         facts.where(is_settled())
         .groupBy(month_start("transaction_date").alias("month"), "transaction_type")
-        .agg(F.count("*").alias("txn_count"), total("amount").alias("total_amount"))
+        .agg(_fact_count(facts).alias("txn_count"), total("amount").alias("total_amount"))
         .orderBy("month", "transaction_type")
     )
 
@@ -41,7 +45,7 @@ def merchant_category_spend(facts: DataFrame) -> DataFrame:
     return (
         facts.where(is_settled("PURCHASE"))
         .groupBy("merchant_category")
-        .agg(F.count("*").alias("purchases"), total("amount").alias("total_spend"))
+        .agg(_fact_count(facts).alias("purchases"), total("amount").alias("total_spend"))
         .withColumn("avg_ticket", mean_amount(F.col("total_spend"), F.col("purchases")))
         .orderBy(F.desc("total_spend"), "merchant_category")
     )
@@ -53,9 +57,9 @@ def cashout_fee_revenue(facts: DataFrame) -> DataFrame:
         facts.where(is_type("CASHOUT"))
         .groupBy("cashout_channel")
         .agg(
-            F.count("*").alias("cashouts"),
+            _fact_count(facts).alias("cashouts"),
             total("fee_amount").alias("fee_revenue"),
-            F.count_if(is_fee_anomaly()).alias("anomalies_fee_gt_amount"),
+            _anomaly_count(facts).alias("anomalies_fee_gt_amount"),
         )
         .orderBy(F.desc("fee_revenue"), "cashout_channel")
     )
@@ -66,7 +70,7 @@ def top_transfer_recipients(facts: DataFrame, top: int = 10) -> DataFrame:
     return (
         facts.where(is_settled("TRANSFER"))
         .groupBy("destination_account_id")
-        .agg(F.count("*").alias("transfers_received"), total("amount").alias("total_received"))
+        .agg(_fact_count(facts).alias("transfers_received"), total("amount").alias("total_received"))
         .orderBy(F.desc("total_received"), "destination_account_id")
         .limit(top)
     )
@@ -78,7 +82,7 @@ def age_band_activity(facts: DataFrame, customers: DataFrame) -> DataFrame:
     Facts are summed per customer before the join. That evens out busy customers, and turns the
     distinct count of customers into a plain count.
     """
-    per_customer = facts.groupBy("customer_id").agg(F.count("*").alias("txns"), total("amount").alias("amount"))
+    per_customer = facts.groupBy("customer_id").agg(_fact_count(facts).alias("txns"), total("amount").alias("amount"))
     return (
         per_customer.join(customers.select("customer_id", "age_band"), "customer_id")
         .groupBy("age_band")
@@ -92,13 +96,17 @@ def age_band_activity(facts: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def standard_reports(facts: DataFrame, customers: DataFrame) -> dict[str, DataFrame]:
-    """All five reports by name."""
+    """All five reports by name. This runs one job over the facts, whose subtotals the reports then share."""
+    subtotals = materialize(_subtotals(facts), "per")
+    per_kind, per_recipient, per_customer = (
+        subtotals.where(F.col("per") == per) for per in ("kind", "recipient", "customer")
+    )
     return {
-        "monthly_volume": monthly_volume(facts),
-        "merchant_category_spend": merchant_category_spend(facts),
-        "cashout_fee_revenue": cashout_fee_revenue(facts),
-        "top_transfer_recipients": top_transfer_recipients(facts),
-        "age_band_activity": age_band_activity(facts, customers),
+        "monthly_volume": monthly_volume(per_kind),
+        "merchant_category_spend": merchant_category_spend(per_kind),
+        "cashout_fee_revenue": cashout_fee_revenue(per_kind),
+        "top_transfer_recipients": top_transfer_recipients(per_recipient),
+        "age_band_activity": age_band_activity(per_customer, customers),
     }
 
 
@@ -108,3 +116,29 @@ def summary(reports: Mapping[str, DataFrame]) -> DataFrame:
         reports[name].selectExpr(f"{number} AS report", f"{group} AS group_key", f"{n} AS n", f"{sum_} AS total", *more)
         for number, (name, (group, n, sum_, *more)) in enumerate(_SUMMARIES.items(), start=1)
     )
+
+
+def _subtotals(facts: DataFrame) -> DataFrame:
+    """Facts summed per month and kind, per recipient, and per customer. ``per`` says which of these a row is."""
+    kind = ["transaction_type", "status", "transaction_date", "merchant_category", "cashout_channel"]
+    recipient = ["transaction_type", "status", "destination_account_id"]
+    per = F.when(F.grouping("customer_id") == 0, "customer").when(F.grouping("transaction_date") == 0, "kind")
+    return (
+        facts.withColumn("transaction_date", month_start("transaction_date"))
+        .groupingSets([kind, recipient, ["customer_id"]], *kind, "destination_account_id", "customer_id")
+        .agg(
+            _fact_count(facts).alias(_FACTS),
+            _anomaly_count(facts).alias(_ANOMALIES),
+            total("amount").alias("amount"),
+            total("fee_amount").alias("fee_amount"),
+            per.otherwise("recipient").alias("per"),
+        )
+    )
+
+
+def _fact_count(facts: DataFrame) -> Column:
+    return F.sum(_FACTS) if _FACTS in facts.columns else F.count("*")
+
+
+def _anomaly_count(facts: DataFrame) -> Column:
+    return F.sum(_ANOMALIES) if _ANOMALIES in facts.columns else F.count_if(is_fee_anomaly())

@@ -3,11 +3,17 @@
 from datetime import date
 from decimal import Decimal
 
-from tallyhouse.jobs.reporting import files_to_reports, published_reports, refresh_to_reports
-from tallyhouse.operators.reports import summary
+import pytest
+
+from tallyhouse.jobs.refresh import refresh
+from tallyhouse.jobs.reporting import files_to_reports, published_reports, refresh_to_reports, warehouse_reports
+from tallyhouse.operators import reports as single
+from tallyhouse.operators import star
+from tallyhouse.operators.reports import standard_reports, summary
+from tallyhouse.sources.extract import Poll
 from tallyhouse.sources.operational_store import OperationalStore
 from tallyhouse.sources.warehouse import Warehouse
-from tests.building import AS_OF, account, change, customer, later, sound_tables, txn, write_csv_folder
+from tests.building import AS_OF, account, change, customer, frame, later, sound_tables, txn, write_csv_folder
 from tests.comparing import rows_of
 
 
@@ -49,3 +55,35 @@ def test_reports_keep_owners_and_age_bands_as_they_were_loaded(spark, make_extra
             (5, "18-24", 2, 10, None, None, 1),
             (5, "25-34", 2, 12, None, None, 1),
         ]
+
+
+def test_no_report_reads_the_fact_log_again(spark, make_extract, tmp_path):
+    warehouse = Warehouse.in_folder(spark, tmp_path)
+    refresh(Poll(make_extract(**sound_tables())), warehouse, AS_OF)
+    fact_files = set(warehouse.fact_transactions.read().inputFiles())
+    for report in warehouse_reports(warehouse).values():
+        assert report.count() and fact_files.isdisjoint(report.inputFiles())
+
+
+@pytest.mark.parametrize("rows", [0, 3000])
+def test_shared_subtotals_give_what_each_report_gives_alone(spark, rows):
+    values = {
+        "transaction_date": "TIMESTAMP_NTZ '2025-01-31 23:59:59', TIMESTAMP_NTZ '2025-02-01 00:00:00'",
+        "transaction_type": "'PURCHASE', 'CASHOUT', 'TRANSFER', ''",
+        "status": "'SETTLED', 'FAILED'",
+        "merchant_category": "'Grocery', ''",
+        "cashout_channel": "'ATM', ''",
+        "destination_account_id": "'A1', 'A2', ''",
+        "customer_id": "'C1', 'C2', 'unknown'",
+        "amount": "5.01, -2.00, 9999999999999999.99",
+        "fee_amount": "0.00, 5.01, 7.00",
+    }
+    choices = {name: f"array({listed}, NULL)" for name, listed in values.items()}
+    picks = (f"{among}[pmod(hash(id DIV 2, '{name}'), size({among}))] AS {name}" for name, among in choices.items())
+    facts = spark.range(rows).selectExpr(*picks)
+    customers = star.dim_customer(frame(spark, "customers", [customer(key) for key in ("C1", "C2", None)]), AS_OF)
+
+    for name, shared in standard_reports(facts, customers).items():
+        alone = getattr(single, name)(*((facts, customers) if name == "age_band_activity" else (facts,)))
+        assert (shared.dtypes, shared.collect()) == (alone.dtypes, alone.collect())
+        assert shared.isEmpty() == (rows == 0)
