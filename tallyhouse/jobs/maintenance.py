@@ -13,7 +13,7 @@ from tallyhouse.operators.combine import lookup, narrowed
 from tallyhouse.operators.star import with_month
 from tallyhouse.operators.versions import newest, version
 from tallyhouse.runtime.scratch import materialize_measured, temporary_tables
-from tallyhouse.sources.stored_table import FILE, StoredTable
+from tallyhouse.sources.stored_table import FILE, MAX_BROADCAST_IDS, Additions, StoredTable
 from tallyhouse.sources.warehouse import visible
 
 # A transaction table that physically holds one row per id.
@@ -34,22 +34,26 @@ def merge_by_id(table: StoredTable, changes: DataFrame) -> None:
     """Insert new transactions into a ``TXNS_BY_ID`` table, and replace those that have a newer version.
 
     A corrected date moves the row to its new month. Only the files that hold a replaced row are
-    rewritten. Merging the same changes again, or batches in another order, gives the same table.
+    rewritten; new and moved rows get files of their own. Merging the same changes again, or batches
+    in another order, gives the same table.
     """
     key = "transaction_id"
-    stored = narrowed(table.read_located(), key, changes, key).select(key, version().alias("stored_version"), FILE)
-    winners, files = materialize_measured(
+    stored = narrowed(table.read_located(), key, changes, key).select(
+        key, version().alias("stored_version"), F.col(TXN_MONTH).alias("stored_month"), FILE
+    )
+    destination = F.when(F.col(TXN_MONTH) == F.col("stored_month"), F.col(FILE))
+    winners, (files, replaced, unplaced) = materialize_measured(
         with_month(newest(changes, [key]))
         .join(stored, key, "left")
         .where(F.col("stored_version").isNull() | (version() > F.col("stored_version"))),
-        F.collect_set(FILE),
+        F.struct(F.collect_set(FILE), F.count(FILE), F.count_if(destination.isNull())),
     )
 
-    def merged(rows: DataFrame) -> DataFrame:
-        untouched = rows.join(winners.select(key), key, "left_anti")
-        return untouched.unionByName(winners.select(*rows.columns))
+    def untouched(rows: DataFrame) -> DataFrame:
+        ids = winners.where(F.col(FILE).isNotNull()).select(key)
+        return rows.join(F.broadcast(ids) if replaced <= MAX_BROADCAST_IDS else ids, key, "left_anti")
 
-    table.rewrite_files(merged, files)
+    table.rewrite_files(untouched, files, Additions(winners.withColumn(FILE, destination), unplaced))
 
 
 def repair_owners(table: StoredTable, accounts: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.model.operational import ddl
 from tallyhouse.model.star import WRITE_NO, Layout
-from tallyhouse.operators.combine import busy_keys, conform, lookup
+from tallyhouse.operators.combine import ROWS_PER_PART, busy_keys, conform, lookup
 from tallyhouse.runtime.files import Folder, NewFolder
 from tallyhouse.runtime.session import concurrently, small_frame
 from tallyhouse.sources.commits import Commits
@@ -48,6 +48,13 @@ class InputPiece(NamedTuple):
     number: int
 
 
+class Additions(NamedTuple):
+    """Rows to add in a rewrite, each with the ``FILE`` that it is to join. ``unplaced`` counts those without one."""
+
+    rows: DataFrame
+    unplaced: int
+
+
 @dataclass(frozen=True)
 class Segment:
     """The folder of one write, and those of its partitions that are in use."""
@@ -179,12 +186,23 @@ class StoredTable:
 
         return commit
 
-    def rewrite_files(self, change: Callable[[DataFrame], DataFrame], files: Collection[str]) -> None:
-        """Replace the rows of some files, as ``read_located`` names them, by ``change`` of those rows."""
+    def rewrite_files(
+        self, change: Callable[[DataFrame], DataFrame], files: Collection[str], added: Additions | None = None
+    ) -> None:
+        """Replace the rows of some files, as ``read_located`` names them, by ``change`` of those rows.
+
+        The result is cut into new ranges, which Spark finds by computing it one more time. To avoid that,
+        let ``change`` only drop rows, and pass the new ones as ``added``: each file then stays one range.
+        """
         number, state = self._state()
-        old_rows = self._located(state).where(_is_among(files)).drop(FILE)
+        old_rows = self._located(state).where(_is_among(files))
         others = replace(state, replaced_files=sorted({*state.replaced_files, *files}))
-        rewritten = self._write(change(old_rows), others, {}, None)
+        if added is None:
+            rewritten = self._write(change(old_rows.drop(FILE)), others, {}, None)
+        elif files:
+            rewritten = self._write(self._by_file(change, old_rows, files, added), others, {}, None, in_ranges=True)
+        else:
+            rewritten = self._write(added.rows, others, {}, None)
         if files or rewritten.counts["rows"]:
             self._commits.publish(number + 1, asdict(rewritten))
 
@@ -261,6 +279,20 @@ class StoredTable:
             return conform(rows, self.layout.columns).repartitionByRange(self.layout.partition, *self.layout.key)
         return rows
 
+    def _by_file(
+        self, keep: Callable[[DataFrame], DataFrame], old_rows: DataFrame, files: Collection[str], added: Additions
+    ) -> DataFrame:
+        """The kept and the added rows, in one task per file. Unplaced rows are dealt evenly to further tasks."""
+        tasks = F.broadcast(small_frame(self.spark, enumerate(sorted(files)), f"_task int, {FILE} string"))
+        further_tasks = added.unplaced // ROWS_PER_PART + 1
+
+        def with_task(rows: DataFrame) -> DataFrame:
+            task = F.coalesce("_task", len(files) + F.pmod(F.hash(*self.layout.columns), further_tasks))
+            return rows.join(tasks, FILE, "left").select(*self.layout.columns, task.alias("_task"))
+
+        rows = keep(with_task(old_rows)).unionByName(with_task(added.rows))
+        return rows.repartitionById(len(files) + further_tasks, "_task")
+
     def _write_ranges(self, rows: DataFrame, folder: str, measures: Mapping[str, Column]) -> dict[str, Any]:
         partition = [self.layout.partition] if self.layout.partition else []
         rows = conform(rows, self.layout.columns)

@@ -88,6 +88,25 @@ def test_merge_moves_a_corrected_row_whatever_the_order(spark, tmp_path, batches
     ]
 
 
+def test_merge_keeps_repeated_rows_and_those_without_id_or_date(spark, tmp_path):
+    table = StoredTable(spark, tmp_path, TXNS_BY_ID)
+    stored = [txn("kept"), txn("replaced")] * 2 + [txn(None), txn("dated"), txn("undated", transaction_date=None)]
+    table.append(star.with_month(frame(spark, "txn_updates", [change(1, 1, row) for row in stored])))
+    batch = [txn("replaced"), txn(None), txn("dated", transaction_date=None), txn("undated")] * 2
+
+    for rows in ([], batch):
+        merge_by_id(table, frame(spark, "txn_updates", [change(2, 2, row) for row in rows]))
+
+    assert rows_of(table.read(), "transaction_id", "txn_month", "batch_no") == [
+        (None, 202501, 1),
+        (None, 202501, 2),
+        ("dated", None, 2),
+        *[("kept", 202501, 1)] * 2,
+        *[("replaced", 202501, 2)] * 2,
+        ("undated", 202501, 2),
+    ]
+
+
 def test_merge_leaves_untouched_months_and_survives_a_stop(spark, tmp_path):
     table = StoredTable(spark, tmp_path, TXNS_BY_ID)
     merge_by_id(table, frame(spark, "txn_updates", FIRST))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallyhouse.jobs.deletes import propagate_deletes
-from tallyhouse.jobs.maintenance import compact
+from tallyhouse.jobs.maintenance import TXNS_BY_ID, compact, merge_by_id
 from tallyhouse.jobs.refresh import refresh
 from tallyhouse.learning.failures import failure_inputs
 from tallyhouse.model.operational import DETAIL_TYPES
@@ -19,14 +19,14 @@ from tallyhouse.operators import combine
 from tallyhouse.operators.combine import lookup, narrowed
 from tallyhouse.operators.customers import fact_with_customer
 from tallyhouse.operators.records import assess, record_entries, without_headers
-from tallyhouse.operators.star import dim_customer, with_details
+from tallyhouse.operators.star import dim_customer, with_details, with_month
 from tallyhouse.plans import maintenance, reports
 from tallyhouse.plans.common import current_facts, owned_facts
 from tallyhouse.sources import stored_table
 from tallyhouse.sources.extract import Extract, Poll
 from tallyhouse.sources.stored_table import FILE, StoredTable
 from tallyhouse.sources.warehouse import Warehouse
-from tests.building import AS_OF, account, card, customer, frame, key_export, later, txn
+from tests.building import AS_OF, account, card, change, customer, frame, key_export, later, txn
 from tests.comparing import plan_of, rows_of
 
 
@@ -160,6 +160,22 @@ def test_a_file_that_loses_too_many_ids_for_a_broadcast_is_joined(
     assert {"Broadcast" in plan for plan in segment_plans} == {True, False}
 
 
+@pytest.mark.parametrize("most_ids, join", [(100, "BroadcastHashJoin"), (1, "SortMergeJoin")])
+def test_a_merge_samples_no_ranges_and_spreads_its_new_rows(
+    spark, tmp_path, monkeypatch, nothing_is_small, segment_plans, most_ids, join
+):
+    monkeypatch.setattr("tallyhouse.jobs.maintenance.MAX_BROADCAST_IDS", most_ids, raising=False)
+    monkeypatch.setattr(stored_table, "ROWS_PER_PART", 20, raising=False)
+    table = StoredTable(spark, tmp_path, TXNS_BY_ID)
+    table.append(with_month(frame(spark, "txn_updates", [change(n, 1, txn(f"T{n:03}")) for n in range(20)])))
+
+    merge_by_id(table, frame(spark, "txn_updates", [change(100 + n, 2, txn(f"T{n:03}")) for n in range(10, 120)]))
+
+    assert rows_of(table.read(), "transaction_id", "batch_no") == [(f"T{n:03}", 1 + (n >= 10)) for n in range(120)]
+    assert "rangepartitioning" not in segment_plans[-1] and re.search(f"{join}.*LeftAnti", segment_plans[-1])
+    assert max(rows_of(table.read_located().groupBy(FILE).count(), "count")) < (40,)
+
+
 @pytest.mark.parametrize("busy_versions, shuffles", [(0, ["range"]), (5000, ["range", "hash"])])
 def test_compaction_shuffles_once_unless_a_key_is_busy(
     spark, tmp_path, monkeypatch, segment_plans, busy_versions, shuffles
