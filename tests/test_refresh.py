@@ -129,6 +129,32 @@ def test_a_batch_narrows_every_related_table_and_the_facts_are_the_same(make_ext
     assert rows_of(narrow) == rows_of(star.facts(batch, extract.related())) != []
 
 
+def test_one_filter_serves_all_related_tables(make_extract, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    extract = make_extract(**sound_tables())
+    plan = plan_of(star.batch_facts(extract.table("txns"), extract.related()))
+    assert len(re.findall("- BroadcastExchange", plan)) == 1
+
+
+def test_only_the_keys_of_a_small_batch_reach_the_scans(make_extract, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    extract = make_extract(**sound_tables())
+    for row_count, are_listed in [(3, True), (star.MAX_LISTED_ROWS + 1, False)]:
+        plan = plan_of(star.batch_facts(extract.table("txns"), extract.related(), row_count))
+        for key in ("account_id", "purchase_id", "cashout_id", "transfer_id"):
+            assert bool(re.search(rf"PushedFilters: .*(In|EqualTo)\({key},", plan)) == are_listed
+
+
+@pytest.mark.parametrize("condition, expected", [("TRUE", 4), ("reference_number IS NULL", 1), ("amount < 0", 0)])
+def test_narrowing_keeps_facts_with_null_repeated_or_shared_keys(make_extract, condition, expected):
+    txns = [txn(), txn(), txn("T2", reference_number="A1")]
+    txns += [txn("T3", reference_number=None), txn("T4", account_id=None)]
+    extract = make_extract(accounts=[account(), account(None)], txns=txns, cashout=map(cashout, ("R-T1", "A1", None)))
+    batch, related = extract.table("txns").where(condition), extract.related()
+    narrow = rows_of(star.batch_facts(batch, related, batch.count()))
+    assert narrow == rows_of(star.facts(batch, related)) and len(narrow) == expected
+
+
 def test_a_rebuild_from_a_failing_source_leaves_the_old_rows(spark, make_extract):
     warehouse = new_warehouse(spark)
     jobs.rebuild(Poll(make_extract(**sound_tables())), warehouse, AS_OF)
